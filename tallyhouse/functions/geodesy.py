@@ -1,7 +1,5 @@
 """Points and distances on the WGS84 ellipsoid. Angles are in degrees and lengths in metres."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,8 +11,8 @@ MEAN_RADIUS = (2 * EQUATORIAL_RADIUS + POLAR_RADIUS) / 3
 
 POINT_TYPE = "struct<lon:double,lat:double>"
 
-# Up to this range, ``short_distance`` is right to a fiftieth of a millimetre.
-SHORT_RANGE = 10_000.0
+# Up to this range, ``short_distance`` is right to a tenth of a micrometre.
+SHORT_RANGE = 1500.0
 
 
 def point(longitude: str, latitude: str) -> Column:
@@ -24,14 +22,7 @@ def point(longitude: str, latitude: str) -> Column:
 
 def earth_centred(longitude: str, latitude: str) -> dict[str, Column]:
     """``x``, ``y`` and ``z`` from the Earth's centre. Searching in these needs no cases for poles or the date line."""
-    squeeze = (1 - FLATTENING) ** 2
-    lon, lat = f"radians({longitude})", f"radians({latitude})"
-    radius = f"({EQUATORIAL_RADIUS}D / sqrt(1 - {1 - squeeze}D * pow(sin({lat}), 2)))"
-    return {
-        "x": F.expr(f"{radius} * cos({lat}) * cos({lon})"),
-        "y": F.expr(f"{radius} * cos({lat}) * sin({lon})"),
-        "z": F.expr(f"{radius} * {squeeze}D * sin({lat})"),
-    }
+    return dict(zip("xyz", map(F.expr, _earth_centred_sql(longitude, latitude))))
 
 
 def vector_length(side: str) -> Column:
@@ -68,64 +59,62 @@ def curve_position(longitude: str, latitude: str) -> Column:
 
 
 def distance(lon_1: str, lat_1: str, lon_2: str, lat_2: str) -> Column:
-    """The shortest distance along the ellipsoid, at any range; null if a coordinate is null.
+    """The shortest distance along the ellipsoid, at any range; null if a coordinate is null."""
+    ends = zip(_earth_centred_sql(lon_1, lat_1), _earth_centred_sql(lon_2, lat_2))
+    chord_length = F.expr(f"sqrt({' + '.join(f'pow({first} - {second}, 2)' for first, second in ends)})")
+    far = F.expr(_vincenty_sql(lon_1, lat_1, lon_2, lat_2))
+    return F.when(chord_length > SHORT_RANGE, far).otherwise(short_distance(chord_length))
+
+
+def _earth_centred_sql(longitude: str, latitude: str) -> tuple[str, str, str]:
+    squeeze = (1 - FLATTENING) ** 2
+    # Both spellings of the date line, and all longitudes of a pole, must give the very same point.
+    lon, lat = f"radians(IF({longitude} = 180, -180, {longitude}))", f"radians({latitude})"
+    radius = f"({EQUATORIAL_RADIUS}D / sqrt(1 - {1 - squeeze}D * pow(sin({lat}), 2)))"
+    from_axis = f"IF(abs({latitude}) = 90, 0, {radius} * cos({lat}))"
+    return f"{from_axis} * cos({lon})", f"{from_axis} * sin({lon})", f"{radius} * {squeeze}D * sin({lat})"
+
+
+def _vincenty_sql(lon_1: str, lat_1: str, lon_2: str, lat_2: str) -> str:
+    """Vincenty's inverse method (1975), with bisection for the nearly antipodal pairs on which it would not settle.
 
-    The formula is iterative, so it runs on Arrow batches instead of as a column expression.
+    The unknown is the ``gap`` by which the longitude difference on the auxiliary sphere falls short of half a turn.
     """
-    return F.arrow_udf(_distance_batch, "double")(lon_1, lat_1, lon_2, lat_2)
-
-
-def _distance_batch(lon_1: pa.Array, lat_1: pa.Array, lon_2: pa.Array, lat_2: pa.Array) -> pa.Array:
-    degrees = (angles.to_numpy(zero_copy_only=False) for angles in (lon_1, lat_1, lon_2, lat_2))
-    return pa.array(geodesic_lengths(*degrees), from_pandas=True)
-
-
-def geodesic_lengths(lon_1: np.ndarray, lat_1: np.ndarray, lon_2: np.ndarray, lat_2: np.ndarray) -> np.ndarray:
-    """Vincenty's inverse method (1975), with bisection for the nearly antipodal pairs on which it would not settle."""
-    latitudes = np.array([*_reduced_latitude(lat_1), *_reduced_latitude(lat_2)])
-    degrees_apart = np.abs(lon_2 - lon_1)
-    apart = np.radians(np.minimum(degrees_apart, 360 - degrees_apart))
-
-    shift = np.zeros_like(apart)
-    for _ in range(8):
-        shift, lengths = _auxiliary_arc(latitudes, np.sin(apart + shift), np.cos(apart + shift))
-
-    antipodal = lengths > 0.9 * np.pi * MEAN_RADIUS
-    if antipodal.any():
-        # Solved for what the longitude lacks to half a turn, which keeps its precision when it is tiny.
-        latitudes, lacking = latitudes[:, antipodal], np.pi - apart[antipodal]
-        low, high = np.zeros_like(lacking), lacking
-        for _ in range(80):
-            middle = (low + high) / 2
-            shift, lengths[antipodal] = _auxiliary_arc(latitudes, np.sin(middle), -np.cos(middle))
-            too_small = middle + shift < lacking
-            low, high = np.where(too_small, middle, low), np.where(too_small, high, middle)
-    return lengths
-
-
-def _reduced_latitude(degrees: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    reduced = np.arctan((1 - FLATTENING) * np.tan(np.radians(degrees)))
-    return np.sin(reduced), np.where(np.abs(degrees) == 90, 0.0, np.cos(reduced))
-
-
-def _auxiliary_arc(latitudes: np.ndarray, sin_lon: np.ndarray, cos_lon: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For a longitude difference on the auxiliary sphere: its excess over the ellipsoid's, and the line's length."""
-    sin_1, cos_1, sin_2, cos_2 = latitudes
-    sin_arc = np.hypot(cos_2 * sin_lon, cos_1 * sin_2 - sin_1 * cos_2 * cos_lon)
-    cos_arc = sin_1 * sin_2 + cos_1 * cos_2 * cos_lon
-    arc = np.arctan2(sin_arc, cos_arc)
-
-    # The tiny floors keep both quotients finite and continuous for coincident, antipodal and equatorial pairs.
-    sin_azimuth = cos_1 * cos_2 * sin_lon / np.hypot(sin_arc, 1e-12)
-    cos2_azimuth = np.maximum(1 - sin_azimuth**2, 1e-30)
-    cos_middle = np.clip(cos_arc - 2 * sin_1 * sin_2 / cos2_azimuth, -1, 1)
-    wave = cos_arc * (2 * cos_middle**2 - 1)
-
-    c = FLATTENING / 16 * cos2_azimuth * (4 + FLATTENING * (4 - 3 * cos2_azimuth))
-    shift = (1 - c) * FLATTENING * sin_azimuth * (arc + c * sin_arc * (cos_middle + c * wave))
-
-    u2 = cos2_azimuth * ((EQUATORIAL_RADIUS / POLAR_RADIUS) ** 2 - 1)
-    a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-    b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-    ripple = b / 6 * cos_middle * (4 * sin_arc**2 - 3) * (4 * cos_middle**2 - 3)
-    return shift, POLAR_RADIUS * a * (arc - b * sin_arc * (cos_middle + b / 4 * (wave - ripple)))
+    f = f"{FLATTENING}D"
+    u_1, u_2 = (f"atan((1 - {f}) * tan(radians({latitude})))" for latitude in (lat_1, lat_2))
+    ends = f"""
+        sin({u_1}) AS sin_1, cos({u_1}) AS cos_1, sin({u_2}) AS sin_2, cos({u_2}) AS cos_2,
+        radians(abs(180 - abs({lon_2} - {lon_1}))) AS gap"""
+
+    def on_sphere(result: str) -> str:
+        arc = """
+            hypot(ends.cos_2 * sin(gap), ends.cos_1 * ends.sin_2 + ends.sin_1 * ends.cos_2 * cos(gap)) AS sin,
+            ends.sin_1 * ends.sin_2 - ends.cos_1 * ends.cos_2 * cos(gap) AS cos"""
+        # The tiny floors keep both quotients finite and continuous for antipodal and equatorial pairs.
+        sin_azimuth = "ends.cos_1 * ends.cos_2 * sin(gap) / hypot(arc.sin, 1e-12)"
+        cos2_azimuth = f"greatest(1 - pow({sin_azimuth}, 2), 1e-30)"
+        line = f"""
+            {sin_azimuth} AS sin_azimuth, {cos2_azimuth} AS cos2_azimuth, atan2(arc.sin, arc.cos) AS angle,
+            greatest(-1, least(1, arc.cos - 2 * ends.sin_1 * ends.sin_2 / {cos2_azimuth})) AS cos_middle"""
+        return _given("arc", arc, _given("line", line, result))
+
+    wave = "arc.cos * (2 * pow(line.cos_middle, 2) - 1)"
+    c = f"({f} / 16 * line.cos2_azimuth * (4 + {f} * (4 - 3 * line.cos2_azimuth)))"
+    shift = f"(1 - {c}) * {f} * line.sin_azimuth * (line.angle + {c} * arc.sin * (line.cos_middle + {c} * {wave}))"
+    miss = on_sphere(f"ends.gap - {shift} - gap")
+
+    u2 = f"(line.cos2_azimuth * {(EQUATORIAL_RADIUS / POLAR_RADIUS) ** 2 - 1}D)"
+    a = f"(1 + {u2} / 16384 * (4096 + {u2} * (-768 + {u2} * (320 - 175 * {u2}))))"
+    b = f"({u2} / 1024 * (256 + {u2} * (-128 + {u2} * (74 - 47 * {u2}))))"
+    ripple = f"{b} / 6 * line.cos_middle * (4 * pow(arc.sin, 2) - 3) * (4 * pow(line.cos_middle, 2) - 3)"
+    length = f"{POLAR_RADIUS}D * {a} * (line.angle - {b} * arc.sin * (line.cos_middle + {b} / 4 * ({wave} - {ripple})))"
+
+    is_antipodal = "ends.sin_1 * ends.sin_2 - ends.cos_1 * ends.cos_2 * cos(ends.gap) < -0.95"
+    step = _given("last", f"{miss} AS miss", f"IF({is_antipodal}, sign(last.miss) * ends.gap / pow(2, n), last.miss)")
+    steps = f"sequence(1, IF({is_antipodal}, 80, 7))"
+    return _given("ends", ends, f"aggregate({steps}, ends.gap, (gap, n) -> gap + {step}, gap -> {on_sphere(length)})")
+
+
+def _given(name: str, fields: str, result: str) -> str:
+    """SQL for ``result`` with the struct ``name`` worked out once, however often it is used."""
+    return f"transform(array(struct({fields})), {name} -> {result})[0]"

@@ -13,23 +13,14 @@ from tallyhouse.functions.text import sql_text
 TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-"0-9]++'
 
 
-def document_sql(text: str) -> str:
-    """SQL for ``document``."""
-    # Spark's parser stops after the first value and ignores the rest. Parsing the text inside an array, followed
-    # by a marker that it cannot foresee, shows whether it was one whole value.
-    wrapped = f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
-    is_whole = f"try_variant_get({wrapped}, '$[1]', 'bigint') = xxhash64({text})"
-    return f"CASE WHEN {is_whole} THEN try_variant_get({wrapped}, '$[0]', 'variant') END"
-
-
 def document(text: str) -> Column:
     """The variant that a text column spells; null unless the whole text is one well-formed JSON value."""
-    return F.expr(document_sql(text))
+    return F.expr(f"CASE WHEN {_is_whole(text)} THEN try_variant_get({_wrapped(text)}, '$[0]', 'variant') END")
 
 
 def holds_object_sql(text: str) -> str:
     """SQL that tells whether a text column is one well-formed JSON object."""
-    return rf"(startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{') AND {document_sql(text)} IS NOT NULL)"
+    return rf"((startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{') AND {_is_whole(text)}) IS TRUE)"
 
 
 def members(value: Column) -> Column:
@@ -71,4 +62,14 @@ def canonical(text: str) -> Column:
             regexp_extract_all({compact}, {sql_text(TOKEN_PATTERN)}, 0),
             token -> IF(CAST({plain} AS DOUBLE) = try_cast(token AS DOUBLE), try_cast({plain} AS STRING), token)
         ), '')"""
-    return F.expr(f"to_json(try_parse_json(IF({compact} RLIKE '[0-9]E', {spelled_out}, {compact})))")
+    return F.expr(f"IF({compact} RLIKE '[0-9]E|[.]0[^0-9]', to_json(try_parse_json({spelled_out})), {compact})")
+
+
+def _wrapped(text: str) -> str:
+    # Spark's parser stops after the first value and ignores the rest. Parsing the text inside an array, followed
+    # by a marker that it cannot foresee, shows whether it was one whole value.
+    return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
+
+
+def _is_whole(text: str) -> str:
+    return f"try_variant_get({_wrapped(text)}, '$[1]', 'bigint') <=> xxhash64({text})"

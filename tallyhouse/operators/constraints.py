@@ -20,7 +20,8 @@ class ConstraintError(ValueError):
 
     def __init__(self, violations: Mapping[tuple[str, str], int]):
         self.violations = dict(violations)
-        super().__init__("; ".join(f"{table}: {n} rows break {rule}" for (table, rule), n in sorted(violations.items())))
+        findings = (f"{table}: {n_rows} rows break {rule}" for (table, rule), n_rows in sorted(violations.items()))
+        super().__init__("; ".join(findings))
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], primary: bool = False) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import join_many, lookup
+from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
 from tallyhouse.session import materialize
 
 
@@ -30,16 +30,12 @@ def with_period(rows: DataFrame, periods: DataFrame, by: Sequence[str], day: str
     A group's periods run from ``valid_from`` to ``valid_to`` (null if open) and do not overlap. They are filed
     under the months in which the group has rows, so a row meets at most 31 of them.
     """
-    values = [column for column in periods.columns if column not in by]
     dated = rows.withColumn("_month", F.trunc(day, "month"))
     by_month = (
         dated.select(*by, "_month")
         .distinct()
         .join(periods, list(by))
         .where("valid_from <= last_day(_month) AND (valid_to IS NULL OR valid_to >= _month)")
-        .groupBy(*by, "_month")
-        .agg(F.collect_list(F.struct(*values)).alias("_periods"))
     )
-    holding = f"get(filter(_periods, p -> `{day}` BETWEEN p.valid_from AND coalesce(p.valid_to, `{day}`)), 0)"
-    matched = lookup(dated, by_month, [*by, "_month"]).withColumn("_period", F.expr(holding))
-    return matched.select(*rows.columns, "_period.*")
+    holds_day = f"valid_from <= `{day}` AND (valid_to IS NULL OR valid_to >= `{day}`)"
+    return lookup(dated, broadcast_if_small(by_month), [*by, "_month"], also=holds_day).drop("_month")

@@ -5,14 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.session import materialize, shuffle_tasks
+
+MAX_BROADCAST_BYTES = 32 * 2**20
 PARTNERS_PER_BLOCK = 256
 
 
+def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a derived table and measure it; it is marked for broadcast only if it proves small.
+
+    Spark takes whatever comes of a large table for large, and shuffles the other side of a join before it learns
+    better. Measuring first saves that shuffle. A table beyond the limit is joined by shuffle like any other.
+    """
+    stored = materialize(table)
+    size = stored.selectExpr(f"sum(octet_length(STRING(struct(*))) + {8 * len(table.columns)})").first()[0]
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    nulls_match: bool = False,
+    also: str = "true",
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, keeping one copy of the key.
 
+    ``also`` is a further SQL condition that a match must meet.
+
     Spark broadcasts the table if it finds it small, and otherwise splits the hot keys of ``rows`` over many tasks.
     It only splits, however, when both sides come straight from a shuffle, which a table that was just grouped by
     the key does not. Null-safe equality hashes the key differently and so gives that table a shuffle of its own.
@@ -20,7 +41,7 @@ def lookup(
     if not nulls_match:
         table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
     copies = {key: f"_lookup_{key}" for key in on}
-    condition = F.expr(" AND ".join(f"`{key}` <=> `{copy}`" for key, copy in copies.items()))
+    condition = F.expr(" AND ".join([*(f"`{key}` <=> `{copy}`" for key, copy in copies.items()), f"({also})"]))
     return rows.join(table.withColumnsRenamed(copies), condition, how).drop(*copies.values())
 
 
@@ -41,6 +62,6 @@ def join_many(
     blocks = F.coalesce("_blocks", F.lit(1))
     dealt = lookup(partners, crowded, on).withColumn("_block", F.pmod(F.xxhash64(*partners.columns), blocks))
     repeated = lookup(rows, crowded, on).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows.sparkSession)
     key = [*on, "_block"]
     return repeated.drop("_blocks").repartition(tasks, *key).join(dealt.drop("_blocks"), key).drop("_block")

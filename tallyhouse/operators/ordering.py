@@ -7,13 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_tasks
 
 SLICE = "_slice"
 POSITION = "_position"
 
-# The most rows of one group that a window sorts in one task.
-MAX_GROUP_ROWS = 500_000
+# The size of the pieces into which a hot group is cut for a window.
+BLOCK_ROWS = 10_000
 
 
 def slices(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
@@ -43,21 +43,19 @@ def with_dense_rank(rows: DataFrame, value: str, name: str, order: Column | None
     return lookup(rows, ranks, [value], how="inner", nulls_match=True)
 
 
-def with_previous(
-    rows: DataFrame, by: Sequence[str], order: Sequence[str], max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
+def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``previous``: the row before in the same group as a struct, null for the first.
 
-    Rows that are equal in ``by`` and ``order`` must be copies, and count once. If a group has many more than
-    ``max_group_rows`` rows, the sorted table is cut into blocks that each get the last row of the block before.
+    Rows that are equal in ``by`` and ``order`` must be copies, and count once. If one group would hold up its
+    task, the sorted table is cut into blocks of ``block_rows`` that each get the last row of the block before.
     """
     previous = F.lag(F.struct(*(column for column in rows.columns if column not in by)))
-    if not _has_large_group(rows, by, max_group_rows):
+    if not _has_hot_group(rows, by, block_rows):
         is_copy = " AND ".join(f"previous.`{column}` <=> `{column}`" for column in order)
         paired = rows.withColumn("previous", previous.over(Window.partitionBy(*by).orderBy(*order)))
         return paired.where(f"previous IS NULL OR NOT ({is_copy})")
 
-    own_block, next_rows_block = f"_serial DIV {max_group_rows}", f"(_serial + 1) DIV {max_group_rows}"
+    own_block, next_rows_block = f"_serial DIV {block_rows}", f"(_serial + 1) DIV {block_rows}"
     return (
         with_serial(rows.distinct(), "_serial", [*by, *order])
         .withColumn("_block", F.expr(f"explode(sequence({own_block}, {next_rows_block}))"))
@@ -74,18 +72,22 @@ def with_running_total(
 
     Rows of one period share a total, and a null period comes last. The window sees one row per group and period.
     """
-    group = Window.partitionBy(*by)
+    so_far = Window.partitionBy(*by).orderBy(F.asc_nulls_last(period))
+    whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = (
         rows.groupBy(*by, period)
         .agg(F.sum(value).alias(total_name), F.count(value).alias(count_name))
-        .withColumn(total_name, F.sum(total_name).over(group.orderBy(F.asc_nulls_last(period))))
-        .withColumn(count_name, F.sum(count_name).over(group))
+        .withColumns({total_name: F.sum(total_name).over(so_far), count_name: F.sum(count_name).over(whole_group)})
     )
     return lookup(rows, totals, [*by, period], how="inner", nulls_match=True)
 
 
-def _has_large_group(rows: DataFrame, by: Sequence[str], max_group_rows: int) -> bool:
-    """A cheap estimate. It only chooses between two plans that give the same rows."""
-    share = min(1.0, 100 / max_group_rows)
+def _has_hot_group(rows: DataFrame, by: Sequence[str], block_rows: int) -> bool:
+    """Whether a group exceeds both a block and a task's fair share of the table.
+
+    This is a cheap estimate, and only chooses between two plans that give the same rows.
+    """
+    share = min(1.0, 100 / block_rows)
     sizes = rows.select(*by).sample(share, seed=0).groupBy(*by).count()
-    return not sizes.where(F.col("count") > max_group_rows * share).isEmpty()
+    largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    return largest > max(block_rows * share, total / shuffle_tasks(rows.sparkSession))

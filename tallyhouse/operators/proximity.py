@@ -18,7 +18,7 @@ from tallyhouse.session import materialize
 
 
 def pair_distance(at_most: float = math.inf) -> Column:
-    """The distance between ``a`` and ``b``. For pairs known to be near, it needs no Python worker."""
+    """The distance between ``a`` and ``b``. For pairs known to be near, the iterative formula is left out."""
     if at_most <= geodesy.SHORT_RANGE:
         return geodesy.short_distance(geodesy.chord("a", "b"))
     return geodesy.distance("a.longitude", "a.latitude", "b.longitude", "b.latitude")
@@ -80,7 +80,8 @@ def closest_pair(points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     that size holds only a handful of points however densely they stand; the grid then finds all pairs within it.
     """
     located = materialize(first_two_per_point(points, by, name))
-    neighbours = with_previous(located, by, ["curve", "longitude", "latitude", name]).withColumn("own", F.struct(*"xyz"))
+    along_curve = with_previous(located, by, ["curve", "longitude", "latitude", name])
+    neighbours = along_curve.withColumn("own", F.struct(*"xyz"))
     bound = neighbours.agg(F.min(geodesy.chord("own", "previous"))).first()[0] or 0.0
 
     pairs = pairs_within_chord(located, by, geodesy.longest_rival_chord(bound))

@@ -36,7 +36,9 @@ def expand(
     series = F.aggregate(F.array_repeat(F.lit(0), max_steps), start, extend, finish)
     by_value = seeds.select(value).distinct().withColumn("_series", series)
     others = [column for column in seeds.columns if column != value]
-    return lookup(seeds, by_value, [value], how="inner").select(*others, F.posexplode("_series").alias("step", value))
+    # A plain explode would make Spark test every seed for an empty series, working it out before the distinct.
+    steps = F.posexplode_outer("_series").alias("step", value)
+    return lookup(seeds, by_value, [value], how="inner").select(*others, steps)
 
 
 def fill_days(days: DataFrame, by: Sequence[str], day: str, value: str) -> DataFrame:

@@ -12,7 +12,8 @@ from tallyhouse.functions.text import sql_text
 
 def first_reason(rules: Mapping[str, str]) -> Column:
     """The name of the first rule whose SQL condition is true; null if none is. A null condition trips no rule."""
-    return F.expr(f"CASE {' '.join(f'WHEN {condition} THEN {sql_text(name)}' for name, condition in rules.items())} END")
+    cases = " ".join(f"WHEN {condition} THEN {sql_text(name)}" for name, condition in rules.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def passes_all(rules: Mapping[str, str]) -> str:
@@ -42,7 +43,7 @@ def merge_by_key(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Dat
     action = first_reason(
         {"kept": "new IS NULL", "inserted": "old IS NULL", "unchanged": "old <=> new", "updated": "true"}
     )
-    merged = old.join(new, list(key), "full").select(*key, F.coalesce("new", "old").alias("row"), action.alias("action"))
+    merged = old.join(new, list(key), "full").withColumns({"row": F.coalesce("new", "old"), "action": action})
     return merged.select(*key, "row.*", "action")
 
 

@@ -79,7 +79,8 @@ def yearly_differences(old: DataFrame, new: DataFrame) -> DataFrame:
     key = list(YEARLY_CHANGE.primary_key)
     before = old.selectExpr(*key, "year_avg AS old_avg", "true AS was_there")
     status = first_reason({"added": "was_there IS NULL", "same": "old_avg <=> year_avg", "changed": "true"})
-    return new.join(before, key, "left").select(*key, "old_avg", F.col("year_avg").alias("new_avg"), status.alias("status"))
+    compared = new.join(before, key, "left").withColumn("status", status)
+    return compared.selectExpr(*key, "old_avg", "year_avg AS new_avg", "status")
 
 
 def yearly_means(bills: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.updates import first_reason, passes_all, split_refused
 from tallyhouse.plans.cafes import bills, managers, menus, normalize, places, tables
 from tallyhouse.plans.totals import control_totals
-from tallyhouse.session import configure, materialize
+from tallyhouse.session import configure, materialize, side_by_side
 from tallyhouse.sources.catalog import expose, table_name
 from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS, input_path, read_checked_input
 from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
@@ -50,12 +50,19 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, namespace: s
 
 def load_all(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:
     """Rebuild the four normalised tables and their quarantines."""
-    load_restaurants(release, reports, raw_menus)
-    load_managers(release, reports)
+    load_dimensions(release, reports, raw_menus)
     load_bills(release, reports)
     load_tenures(release, reports)
 
 
+def load_dimensions(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:
+    side_by_side(
+        release.spark,
+        lambda: load_restaurants(release, reports, raw_menus),
+        lambda: load_managers(release, reports),
+    )
+
+
 def load_restaurants(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:
     usable_menus, rejected_menus = split_refused(materialize(normalize.judge_menus(raw_menus)))
     release.replace(tables.REJECTED_MENUS, rejected_menus)
@@ -95,9 +102,12 @@ def write_reports(release: Release, districts: DataFrame) -> None:
     release.replace(tables.YEARLY_CHANGE, yearly)
     release.replace(tables.MANAGER_TURNOVER, managers.turnover(assignments, release.read(tables.MANAGERS)))
     release.replace(tables.PRICIEST_PIZZA, menus.priciest_pizza(served, sites))
-    release.replace(tables.LARGEST_MENU, menus.largest_menu(served, sites))
-    release.replace(tables.CLOSEST_PAIR, places.closest_pair(sites))
-    release.replace(tables.DISTRICT_EXTREMES, places.district_extremes(sites, districts))
+    side_by_side(
+        release.spark,
+        lambda: release.replace(tables.LARGEST_MENU, menus.largest_menu(served, sites)),
+        lambda: release.replace(tables.CLOSEST_PAIR, places.closest_pair(sites)),
+        lambda: release.replace(tables.DISTRICT_EXTREMES, places.district_extremes(sites, districts)),
+    )
 
 
 def read_restaurants(snapshot: Snapshot) -> DataFrame:
@@ -109,7 +119,8 @@ def read_restaurants(snapshot: Snapshot) -> DataFrame:
 
 def read_tenures(snapshot: Snapshot) -> DataFrame:
     """The stored tenures by venue name and manager. All restaurants of a name have the same, so one stands for all."""
-    one_per_name = snapshot.read(tables.RESTAURANTS).groupBy("cafe_name").agg(F.min("restaurant_uuid").alias("restaurant_uuid"))
+    by_name = snapshot.read(tables.RESTAURANTS).groupBy("cafe_name")
+    one_per_name = by_name.agg(F.min("restaurant_uuid").alias("restaurant_uuid"))
     named = lookup(snapshot.read(tables.TENURES), one_per_name, ["restaurant_uuid"], how="inner")
     with_manager = lookup(named, snapshot.read(tables.MANAGERS), ["manager_uuid"], how="inner")
     return with_manager.select("cafe_name", "manager", "manager_phone", "date_begin", "date_end")
@@ -125,14 +136,17 @@ def define_top_three_view(spark: SparkSession, namespace: str) -> DataFrame:
 
 def define_raw_top_three_view(spark: SparkSession, input_folder: str, view: str = TOP_THREE_VIEW) -> DataFrame:
     """Define and return the same view straight over the raw feeds, so that a new report shows without a load."""
-    reports, raw_menus = (f"parquet.{sql_name(input_path(input_folder, spec))}" for spec in (CAFE_SALES_RAW, CAFE_MENUS))
+    reports, raw_menus = (
+        f"parquet.{sql_name(input_path(input_folder, spec))}" for spec in (CAFE_SALES_RAW, CAFE_MENUS)
+    )
     daily = f"""(
         SELECT cafe_name, max_by(avg_check, report_id) AS avg_check FROM {reports}
         WHERE {passes_all(normalize.BILL_FAULTS)}
         GROUP BY cafe_name, report_date)"""
     venues = f"""(
         SELECT * FROM (SELECT DISTINCT cafe_name, cafe_type FROM {reports} WHERE {passes_all(normalize.PLACE_FAULTS)})
-        JOIN (SELECT DISTINCT cafe_name FROM {raw_menus} WHERE {passes_all(normalize.MENU_FAULTS)}) USING (cafe_name))"""
+        JOIN (SELECT DISTINCT cafe_name FROM {raw_menus} WHERE {passes_all(normalize.MENU_FAULTS)})
+        USING (cafe_name))"""
     definition = bills.top_by_type_sql(daily, venues, "cafe_name")
     configure(spark).sql(f"CREATE OR REPLACE TEMPORARY VIEW {sql_name(view)} AS {definition}")
     return spark.table(sql_name(view))
@@ -159,7 +173,7 @@ def update_live_bills(release: Release, reports: DataFrame) -> None:
     if release.has(tables.LIVE_DAILY_BILLS):
         year = F.year("sales_date").alias("year")
         touched = changed.select("cafe_name", year).distinct()
-        stored = release.read(tables.LIVE_DAILY_BILLS).select("*", year).join(touched, ["cafe_name", "year"], "left_semi")
+        stored = release.read(tables.LIVE_DAILY_BILLS).select("*", year).join(touched, touched.columns, "left_semi")
         current = materialize(normalize.latest_bills(stored.drop("year").unionByName(changed)))
         changed = current.join(changed, "report_id", "left_semi")
     release.upsert(tables.LIVE_DAILY_BILLS, changed)

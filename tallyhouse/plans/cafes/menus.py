@@ -28,14 +28,16 @@ def largest_menu(menus: DataFrame, sites: DataFrame, category: str = PIZZA) -> D
     ``menus`` holds each name's distinct menus, every one of which is served at every site of the name.
     """
     dishes = menus.groupBy("cafe_name").agg(F.sum(F.array_size(F.map_keys(_dishes(category)))).alias("n_dishes"))
-    counts = dishes.join(sites.groupBy("cafe_name").count(), "cafe_name").selectExpr("cafe_name", "n_dishes * count AS cnt")
+    served = dishes.join(sites.groupBy("cafe_name").count(), "cafe_name")
+    counts = served.selectExpr("cafe_name", "n_dishes * count AS cnt")
     return highest(materialize(counts.where("cnt > 0")), "cnt")
 
 
 def priciest_pizza(menus: DataFrame, sites: DataFrame, category: str = PIZZA) -> DataFrame:
     """The dearest dish of a category for each name of the ``sites``, by price rounded to a whole number."""
     priced = (
-        menus.select("cafe_name", F.lit(category).alias("category"), F.explode(_dishes(category)).alias("pizza", "price"))
+        menus.withColumn("category", F.lit(category))
+        .select("cafe_name", "category", F.explode(_dishes(category)).alias("pizza", "price"))
         .withColumn("price", as_decimal(F.col("price"), 10, 0).try_cast("int"))
         .where("price IS NOT NULL")
     )

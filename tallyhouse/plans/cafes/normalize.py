@@ -14,6 +14,7 @@ from tallyhouse.operators.joins import join_many, lookup
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.updates import first_reason, passes_all
 from tallyhouse.plans.cafes.tables import CAFE_TYPES, MANAGER_LENGTH, PHONE_LENGTH
+from tallyhouse.session import spread
 
 SITE = ["cafe_name", "cafe_type", "longitude", "latitude"]
 
@@ -48,12 +49,13 @@ def valid_places(reports: DataFrame) -> DataFrame:
 
 def sites(reports: DataFrame, menus: DataFrame) -> DataFrame:
     """The valid places whose name has a usable menu."""
-    return lookup(valid_places(reports), _names(menus.where(passes_all(MENU_FAULTS))), ["cafe_name"], how="inner")
+    by_name = spread(menus).groupBy("cafe_name").agg(F.expr(f"any({passes_all(MENU_FAULTS)}) AS has_menu"))
+    return lookup(valid_places(reports), by_name.where("has_menu").select("cafe_name"), ["cafe_name"], how="inner")
 
 
 def judge_menus(menus: DataFrame) -> DataFrame:
     """The distinct menus with a ``reason`` for the unusable ones. Those equal as JSON values count once."""
-    judged = menus.withColumn("reason", first_reason(MENU_FAULTS))
+    judged = spread(menus).withColumn("reason", first_reason(MENU_FAULTS))
     spelling = F.when(F.isnull("reason"), json_values.canonical("menu")).otherwise(F.col("menu"))
     return judged.withColumn("menu", spelling).distinct()
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.functions.comparison import register_comparisons
 from tallyhouse.operators.joins import lookup
 from tallyhouse.plans.cafes import bills, corrections, jobs, managers, menus, normalize, places, tables
-from tallyhouse.session import new_run_folder
+from tallyhouse.session import new_run_folder, spread
 from tallyhouse.sources.catalog import expose
 from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS, read_input
 from tallyhouse.sources.warehouse import Warehouse
@@ -54,8 +54,7 @@ def manager_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the tenures with both their dimensions, and return them by venue name and manager."""
     reports = _reports(spark, data_dir)
     with Warehouse.trial(spark, "cafe-tenures").release() as release:
-        jobs.load_restaurants(release, reports, _menus(spark, data_dir))
-        jobs.load_managers(release, reports)
+        jobs.load_dimensions(release, reports, _menus(spark, data_dir))
         jobs.load_tenures(release, reports)
         release.check(tables.TENURES)
     return jobs.read_tenures(release)
@@ -74,7 +73,8 @@ def yearly_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly means as they stood at the first snapshot, refresh them, and return what changed."""
-    warehouse, reports, raw_menus = Warehouse.trial(spark, "cafe-yearly"), _reports(spark, data_dir), _menus(spark, data_dir)
+    warehouse = Warehouse.trial(spark, "cafe-yearly")
+    reports, raw_menus = _reports(spark, data_dir), _menus(spark, data_dir)
     old = jobs.refresh_yearly_change(warehouse, reports.where(IN_FIRST_SNAPSHOT), raw_menus, TRIAL_NAMESPACE)
     return bills.yearly_differences(old, jobs.refresh_yearly_change(warehouse, reports, raw_menus, TRIAL_NAMESPACE))
 
@@ -119,7 +119,7 @@ def manager_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def menu_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """All menus as one price list."""
-    return menus.price_list(_menus(spark, data_dir))
+    return menus.price_list(spread(_menus(spark, data_dir)))
 
 
 def largest_menu(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,7 @@ def largest_menu(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priciest_pizza(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dearest pizza of every venue that offers one."""
-    return menus.priciest_pizza(_menus(spark, data_dir), normalize.valid_places(_reports(spark, data_dir)))
+    return menus.priciest_pizza(spread(_menus(spark, data_dir)), normalize.valid_places(_reports(spark, data_dir)))
 
 
 def closest_pair(spark: SparkSession, data_dir: str) -> DataFrame:

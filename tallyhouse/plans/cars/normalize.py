@@ -93,7 +93,10 @@ def cars(described: DataFrame) -> DataFrame:
         .groupBy("brand", "model", *details)
         .agg(F.min("first_sale_id").alias("first_sale_id"))
         .groupBy("brand", "model")
-        .agg(*(F.min_by(column, "first_sale_id").alias(column) for column in details), F.count("*").alias("n_descriptions"))
+        .agg(
+            *(F.min_by(column, "first_sale_id").alias(column) for column in details),
+            F.count("*").alias("n_descriptions"),
+        )
     )
 
 
@@ -111,8 +114,7 @@ def judge_sales(sales: DataFrame, known_buyers: DataFrame, known_cars: DataFrame
 
     The dimensions may be stored ones, in which case their ids come along.
     """
-    parsed = with_person(sales).withColumns(label_parts("auto"))
-    own = parsed.drop("gasoline_consumption", "brand_origin").withColumnRenamed("id", "sale_id")
+    own = sales.drop("gasoline_consumption", "brand_origin").withColumnRenamed("id", "sale_id")
     with_buyer = own.join(known_buyers.drop(*PERSON).withColumn("has_buyer", F.lit(True)), "sale_id", "left")
     reason = first_reason(
         {
@@ -125,7 +127,7 @@ def judge_sales(sales: DataFrame, known_buyers: DataFrame, known_cars: DataFrame
         }
     )
     return (
-        lookup(with_buyer, known_cars, ["brand", "model"])
+        lookup(with_person(with_buyer).withColumns(label_parts("auto")), known_cars, ["brand", "model"])
         .withColumn("price", F.col("price").try_cast(PRICE_TYPE))
         .withColumn("reason", reason)
         .drop("has_buyer", "n_descriptions")

@@ -19,8 +19,9 @@ GROUPINGS = {
     "model": "lower(trim(substring_index(auto, ',', 1)))",
     "brand": "lower(substring_index(trim(substring_index(auto, ',', 1)), ' ', 1))",
     "origin": "lower(trim(brand_origin))",
-    "all": "''",
 }
+ALL_SALES = "all"
+
 DAY = "datediff(sale_date, DATE '2020-01-01')"
 LOG_SHARE_PAID = "ln(IF(discount BETWEEN 0 AND 99, 1 - discount / 100, 1))"
 MEDIAN_ACCURACY = 1000
@@ -33,33 +34,35 @@ def priced(sales: DataFrame) -> DataFrame:
 
 def train(sales: DataFrame) -> DataFrame:
     """The model as a table: a ``log_price`` per grouping and label, and the shared ``growth_per_day``."""
-    labels = ", ".join(f"'{grouping}', {label}" for grouping, label in GROUPINGS.items())
     examples = priced(sales).selectExpr("*", f"{DAY} AS day", f"ln(price) - {LOG_SHARE_PAID} AS log_list_price")
     growth = (
-        examples.groupBy(F.expr(GROUPINGS["model"]))
+        examples.groupBy("auto")
         .agg(F.regr_sxy("log_list_price", "day").alias("sxy"), F.regr_sxx("log_list_price", "day").alias("sxx"))
         .selectExpr("coalesce(try_divide(sum(sxy), sum(sxx)), 0)")
         .first()[0]
     )
     level = F.percentile_approx(F.col("log_list_price") - growth * F.col("day"), 0.5, MEDIAN_ACCURACY)
+    labels = ", ".join(f"'{grouping}', {label}" for grouping, label in {**GROUPINGS, ALL_SALES: "''"}.items())
     return (
-        examples.selectExpr("day", "log_list_price", f"stack({len(GROUPINGS)}, {labels}) AS (grouping, label)")
+        examples.groupBy(F.substring_index("auto", ",", 1).alias("auto"), "brand_origin")
+        .agg(level.alias("level"), F.count("*").alias("n_sales"))
+        .selectExpr("level", "n_sales", f"explode(map({labels})) AS (grouping, label)")
         .where("label IS NOT NULL")
         .groupBy("grouping", "label")
-        .agg(level.alias("log_price"))
+        .agg(F.expr("sum(level * n_sales) / sum(n_sales) AS log_price"))
         .withColumn("growth_per_day", F.lit(growth))
     )
 
 
 def predict(sales: DataFrame, model: DataFrame) -> DataFrame:
     """Add a finite ``predicted_price`` to dated sales. It is null only if the model was trained on nothing."""
-    scored = sales
+    line, scored = F.struct("log_price", "growth_per_day"), sales
     for grouping, label in GROUPINGS.items():
-        levels = model.where(F.col("grouping") == grouping)
-        lines = levels.select("label", F.struct("log_price", "growth_per_day").alias(f"_{grouping}"))
+        lines = model.where(F.col("grouping") == grouping).select("label", line.alias(f"_{grouping}"))
         scored = lookup(scored.withColumn("label", F.expr(label)), lines, ["label"])
+    overall = model.where(F.col("grouping") == ALL_SALES).select(line).scalar()
     log_price = f"_line.log_price + _line.growth_per_day * {DAY} + {LOG_SHARE_PAID}"
-    return scored.withColumn("_line", F.coalesce(*(f"_{grouping}" for grouping in GROUPINGS))).selectExpr(
+    return scored.withColumn("_line", F.coalesce(*(f"_{grouping}" for grouping in GROUPINGS), overall)).selectExpr(
         *sales.columns, f"IF(_line IS NULL, NULL, least(exp({log_price}), {PLACEHOLDER_PRICE})) AS predicted_price"
     )
 

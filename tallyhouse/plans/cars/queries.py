@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.cars import jobs, normalize, pricing, reports, staging, tables
-from tallyhouse.session import materialize, new_run_folder
+from tallyhouse.session import materialize, new_run_folder, spread
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.catalog import expose
 from tallyhouse.sources.inputs import CAR_FEED_LINES, CAR_SALES_RAW, input_path, read_input
@@ -48,7 +48,7 @@ def feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_input(spark, data_dir, CAR_FEED_LINES).where("line_no != 1").select("file_name", "line_text")
     with Warehouse.trial(spark, "car-merge").release() as release:
         release.adopt(tables.STAGING, input_path(data_dir, CAR_SALES_RAW))
-        return staging.merge_records(release, records)
+        return staging.merge_records(release, spread(records))
 
 
 def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +93,11 @@ def origins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the car dimension with its countries, and return it."""
-    described = _descriptions(spark, data_dir)
     with Warehouse.trial(spark, "car-models").release() as release:
-        jobs.load_origins(release, described)
-        jobs.load_cars(release, described)
+        jobs.load_cars(release, _descriptions(spark, data_dir))
         release.check(tables.CARS)
-    return jobs.read_cars(release).select("car_id", "brand", "model", "gasoline_consumption", "origin", "n_descriptions")
+    cars = jobs.read_cars(release)
+    return cars.select("car_id", "brand", "model", "gasoline_consumption", "origin", "n_descriptions")
 
 
 def buyers_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,8 @@ ENTRY_OUTCOMES = """
            CASE WHEN is_active = false THEN 'Project closed'
                 WHEN work_hours NOT BETWEEN 1 AND 24 THEN 'Hours out of bounds' ELSE 'logged' END AS outcome,
            IF(outcome = 'logged',
-              coalesce(work_hours > 16 OR CAST(submitted_at AS DATE) - work_date NOT IN (0, 1, 2, 3, 4, 5, 6, 7), false),
+              coalesce(work_hours > 16 OR work_date > CAST(submitted_at AS DATE)
+                       OR work_date < CAST(submitted_at AS DATE) - 7, false),
               NULL) AS required_review,
            IF(outcome = 'logged', false, NULL) AS is_paid
     FROM (SELECT DISTINCT * FROM work_entries) LEFT JOIN projects ON id = project_id"""

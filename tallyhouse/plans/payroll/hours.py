@@ -1,6 +1,6 @@
 """Reports on logged hours."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.comparison import compare_lists
@@ -74,15 +74,15 @@ def compare_paid_days(logs: DataFrame) -> DataFrame:
 
     A ``verdict`` of Less shows that payment skipped a day. The lists hold distinct days, so the calendar bounds them.
     """
-    days = logs.where("employee_id IS NOT NULL").groupBy("employee_id", "work_date").agg(F.max("is_paid").alias("is_paid"))
+
+    def days(which: str) -> Column:
+        undated = f"IF(any({which} AND work_date IS NULL), array(NULL), array())"
+        return F.expr(f"sort_array(collect_set(IF({which}, work_date, NULL))) || {undated}")
+
     return (
-        days.groupBy("employee_id")
-        .agg(F.collect_list(F.struct("work_date", "is_paid")).alias("days"))
-        .selectExpr(
-            "employee_id",
-            "array_sort(days.work_date) AS worked",
-            "array_sort(filter(days, day -> day.is_paid).work_date) AS paid",
-        )
+        logs.where("employee_id IS NOT NULL")
+        .groupBy("employee_id")
+        .agg(days("true").alias("worked"), days("is_paid").alias("paid"))
         .select(
             "employee_id",
             F.size("worked").alias("n_worked"),

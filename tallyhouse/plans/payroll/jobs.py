@@ -11,11 +11,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.joins import broadcast_if_small
 from tallyhouse.operators.updates import replace_by_key, split_refused, union_all
 from tallyhouse.plans.payroll import rates, salaries, staff, tables, timesheets
 from tallyhouse.plans.payroll.calls import CLOSE_PROJECT, INDEX_RATES, UPDATE_RATES, judge_rate_calls, of_kind
 from tallyhouse.plans.totals import control_totals
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.inputs import EMPLOYEE_CHANGES, PAYROLL_CALLS, WORK_ENTRIES, input_path, read_input
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.warehouse import Release, Warehouse
@@ -62,14 +63,19 @@ def run_replay(spark: SparkSession, input_folder: str, output_folder: str) -> Da
     """Rebuild staff, projects, timesheet and rate history from all feeds in one time order; return control totals.
 
     At one instant, staff changes come first, then calls by number, then work entries. No rule ties a rate to a
-    timesheet, so the two halves are replayed one after the other with the same result.
+    timesheet, so the two halves are replayed side by side with the same result.
     """
-    calls = read_input(spark, input_folder, PAYROLL_CALLS)
+    entries, calls, changes = (
+        read_input(spark, input_folder, spec) for spec in (WORK_ENTRIES, PAYROLL_CALLS, EMPLOYEE_CHANGES)
+    )
     with Warehouse(spark, output_folder).release() as release:
         open_tables(release, input_folder, tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS)
         seed_history(release)
-        replay_timesheets(release, read_input(spark, input_folder, WORK_ENTRIES), calls)
-        replay_rates(release, calls, read_input(spark, input_folder, EMPLOYEE_CHANGES))
+        side_by_side(
+            spark,
+            lambda: replay_timesheets(release, entries, calls),
+            lambda: replay_rates(release, calls, changes),
+        )
     return control_totals({spec.name: release.read(spec) for spec in REPLAY_OUTPUTS}, CONTROL_COLUMNS, scale=0)
 
 
@@ -142,7 +148,8 @@ def replay_rates(
 def log_work(release: Release, entries: DataFrame, closings: DataFrame | None = None) -> None:
     """Append new entries to the timesheet, or to the quarantine if they are refused."""
     new = release.unseen(entries, "entry_id", tables.WORK_LOGS, tables.REJECTED_ENTRIES)
-    accepted, refused = split_refused(materialize(timesheets.judge_entries(new, release.read(tables.PROJECTS), closings)))
+    judged = timesheets.judge_entries(new, release.read(tables.PROJECTS), closings)
+    accepted, refused = split_refused(materialize(judged))
     release.append(tables.WORK_LOGS, timesheets.new_logs(accepted))
     release.append(tables.REJECTED_ENTRIES, refused)
 
@@ -204,7 +211,7 @@ def _close(release: Release, closings: DataFrame) -> None:
 
     logs = release.read(tables.WORK_LOGS)
     estimates = done.select("call_id", "called_at", "project_id", "estimated_time")
-    granted = materialize(timesheets.bonuses(estimates, timesheets.worker_totals(logs)))
+    granted = broadcast_if_small(timesheets.bonuses(estimates, timesheets.worker_totals(logs)))
     release.append(tables.WORK_LOGS, timesheets.bonus_logs(logs, granted))
     outcomes = closings.join(granted.selectExpr("call_id", "bonus_hours", "n_logs AS bonus_rows"), "call_id", "left")
     release.append(tables.CLOSINGS, outcomes.fillna({"bonus_hours": 0, "bonus_rows": 0}))
@@ -212,7 +219,7 @@ def _close(release: Release, closings: DataFrame) -> None:
 
 def _pay_period(release: Release, begin: date, end: date) -> None:
     logs = release.read(tables.WORK_LOGS)
-    payslips = materialize(salaries.period_salary(logs, release.read(tables.EMPLOYEES), begin, end))
+    payslips = broadcast_if_small(salaries.period_salary(logs, release.read(tables.EMPLOYEES), begin, end))
     release.append(tables.PAYSLIPS, payslips.withColumn("month_start", F.lit(begin)))
     release.replace(tables.REVIEW_WARNINGS, salaries.review_warnings(payslips))
     release.upsert(tables.WORK_LOGS, salaries.paid_logs(logs, payslips, begin, end))

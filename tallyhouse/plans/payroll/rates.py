@@ -69,7 +69,9 @@ def indexed(employees: DataFrame, percent: int) -> DataFrame:
 def call_steps(accepted_calls: DataFrame) -> DataFrame:
     """One step per element of the accepted rate calls that names an employee."""
     items = accepted_calls.select("call_id", "called_at", F.posexplode("changes").alias("element_no", "change"))
-    steps = items.selectExpr("change.employee_id", "called_at AS happened_at", "call_id", "element_no", "change.percent")
+    steps = items.selectExpr(
+        "change.employee_id", "called_at AS happened_at", "call_id", "element_no", "change.percent"
+    )
     return steps.where("employee_id IS NOT NULL")
 
 

@@ -56,7 +56,8 @@ def with_settled(logs: DataFrame, employees: DataFrame, begin: date, end: date)
     """
     due = lookup(logs.where(is_due(begin, end)), _rates(employees), ["employee_id"])
     others = logs.where(f"({is_due(begin, end)}) IS NOT TRUE")
-    return due.selectExpr(*logs.columns, "rate IS NOT NULL AS settled").union(others.withColumn("settled", F.lit(False)))
+    judged = due.selectExpr(*logs.columns, "rate IS NOT NULL AS settled")
+    return judged.unionByName(others.withColumn("settled", F.lit(False)))
 
 
 def monthly_salaries(logs: DataFrame, employees: DataFrame) -> DataFrame:
@@ -69,7 +70,9 @@ def monthly_salaries(logs: DataFrame, employees: DataFrame) -> DataFrame:
         .join(_rates(employees), "employee_id")
         .withColumns({"overtime_hours": F.expr(OVERTIME_HOURS), "salary": F.expr(SALARY)})
         .withColumn("owed_to_date", F.sum("salary").over(months).try_cast("decimal(18,2)"))
-        .select("employee_id", "month_start", "worked_hours", "overtime_hours", "salary", "owed_to_date", "needs_review")
+        .select(
+            "employee_id", "month_start", "worked_hours", "overtime_hours", "salary", "owed_to_date", "needs_review"
+        )
     )
 
 

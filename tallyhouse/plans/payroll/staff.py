@@ -59,7 +59,8 @@ def rate_periods(employees: DataFrame, changes: DataFrame) -> DataFrame:
         first_per_group(entries, ["employee_id", "valid_from"], [F.desc("changed_at"), F.desc("change_id")])
         .withColumn("repeats_rate", repeats_rate)
         .where("NOT repeats_rate")
-        .select("employee_id", "valid_from", F.date_sub(F.lead("valid_from").over(timeline), 1).alias("valid_to"), "rate")
+        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(timeline), 1))
+        .select("employee_id", "valid_from", "valid_to", "rate")
     )
 
 

@@ -117,7 +117,8 @@ def bonus_per_worker(projects: DataFrame, logs: DataFrame, employees: DataFrame)
     """The bonuses due, and their price, if every open project closed now and each worker got the bonus once."""
     workers = materialize(worker_totals(logs))
     earned = lookup(workers.drop("n_logs"), bonuses(open_estimates(projects), workers), ["project_id"], how="inner")
-    priced = lookup(earned.dropna(subset="employee_id"), employees.selectExpr("id AS employee_id", "rate"), ["employee_id"])
+    rates = employees.selectExpr("id AS employee_id", "rate")
+    priced = lookup(earned.where("employee_id IS NOT NULL"), rates, ["employee_id"])
     return priced.selectExpr("project_id", "employee_id", "bonus_hours", "BIGINT(bonus_hours) * rate AS bonus_pay")
 
 

@@ -2,19 +2,22 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on this setting: of repeated keys in a JSON object, the last one counts.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
-# Applied unless the session has its own value. They make Spark split the hot keys of a join early, and even
-# where that costs an extra shuffle.
+# Applied unless the session has its own value. They make Spark split the hot keys of a join early, even where
+# that costs an extra shuffle, and hash instead of sort a side whose partitions it has measured to be small.
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # Used for sessions that the library starts itself.
@@ -70,3 +73,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal a scan that has too few splits to all cores, before costly work per row. A large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+    """Run independent steps at the same time, so that the small jobs of one do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
+            running.result()

@@ -10,7 +10,48 @@ from itertools import pairwise
 
 import numpy as np
 
-from tallyhouse.functions.geodesy import geodesic_lengths
+# The WGS84 ellipsoid.
+RADIUS = 6_378_137.0
+FLATTENING = 1 / 298.257223563
+
+
+def geodesic_lengths(lon_1, lat_1, lon_2, lat_2) -> np.ndarray:
+    """WGS84 distances from the geodesic's integrals, by numerical quadrature instead of series."""
+    u_1, u_2 = (np.arctan((1 - FLATTENING) * np.tan(np.radians(latitude))) for latitude in (lat_1, lat_2))
+    lon = apart = np.radians(np.minimum(np.abs(lon_2 - lon_1), 360 - np.abs(lon_2 - lon_1)))
+    for _ in range(8):
+        east, north = np.cos(u_2) * np.sin(lon), np.cos(u_1) * np.sin(u_2) - np.sin(u_1) * np.cos(u_2) * np.cos(lon)
+        arc = np.arctan2(np.hypot(east, north), np.sin(u_1) * np.sin(u_2) + np.cos(u_1) * np.cos(u_2) * np.cos(lon))
+        heading = np.arctan2(east, north)
+        start = np.arctan2(np.sin(u_1), np.cos(heading) * np.cos(u_1))
+        shift, lengths = _integrals(np.sin(heading) * np.cos(u_1), start, arc)
+        lon = apart + shift
+    far = lengths > 17e6
+    lengths[far] = _lengths_by_aiming(u_1[far], u_2[far], apart[far])
+    return lengths
+
+
+def _lengths_by_aiming(u_1, u_2, apart):
+    """Bisects the heading at which a line from the end nearer a pole, put in the south, hits the other end."""
+    outer, inner = np.where(np.abs(u_1) >= np.abs(u_2), [u_1, u_2], [u_2, u_1])
+    u = np.array([-np.abs(outer), -np.sign(outer) * inner])
+    heading = np.full_like(apart, np.pi / 2)
+    for step in range(2, 54):
+        sin_azimuth, northward = np.sin(heading) * np.cos(u[0]), np.cos(heading) * np.cos(u[0])
+        ends = np.arctan2(np.sin(u), [northward, np.sqrt(northward**2 + (np.cos(u[1]) ** 2 - np.cos(u[0]) ** 2))])
+        lon = np.arctan2(sin_azimuth * np.sin(ends), np.cos(ends))
+        shift, lengths = _integrals(sin_azimuth, ends[0], ends[1] - ends[0])
+        heading += np.sign(apart - (lon[1] - lon[0] - shift)) * np.pi / 2**step
+    return lengths
+
+
+def _integrals(sin_azimuth, start, arc):
+    """Along an arc of the auxiliary sphere: its excess in longitude over the ellipsoid's, and its true length."""
+    nodes, weights = np.polynomial.legendre.leggauss(12)
+    along = start + arc * (nodes[:, None] + 1) / 2
+    stretch = np.sqrt(1 + ((1 - FLATTENING) ** -2 - 1) * (1 - sin_azimuth**2) * np.sin(along) ** 2)
+    shift = FLATTENING * sin_azimuth * arc / 2 * (weights @ ((2 - FLATTENING) / (1 + (1 - FLATTENING) * stretch)))
+    return shift, RADIUS * (1 - FLATTENING) * arc / 2 * (weights @ stretch)
 
 
 def components_of(edges) -> set[frozenset]:
@@ -24,9 +65,12 @@ def components_of(edges) -> set[frozenset]:
 def site_distances(sites) -> np.ndarray:
     """The distance between every two (name, type, lon, lat); infinite between types and from a site to itself."""
     _, types, lon, lat = (np.array(column) for column in zip(*sites))
-    first, second = np.indices((len(sites), len(sites))).reshape(2, -1)
-    lengths = geodesic_lengths(lon[first], lat[first], lon[second], lat[second])
-    return np.where((types[first] == types[second]) & (first != second), lengths, np.inf).reshape(len(sites), -1)
+    first, second = np.nonzero(np.triu(types[:, None] == types, 1))
+    distances = np.full((len(sites), len(sites)), np.inf)
+    # Measured from west to east, so that the same two points always tie exactly.
+    first, second = np.where(lon[first] <= lon[second], [first, second], [second, first])
+    distances[first, second] = geodesic_lengths(lon[first], lat[first], lon[second], lat[second])
+    return np.minimum(distances, distances.T)
 
 
 def area_holds(rings, lon: float, lat: float) -> bool:

@@ -93,7 +93,7 @@ def test_the_view_shows_a_new_report_and_the_snapshot_does_not(spark, chain, tmp
 
 
 def test_bill_trends_are_least_squares_lines(spark, data_dir, duck):
-    expected = {name: pytest.approx(tuple(fit), abs=1e-6) for name, *fit in duck.sql(expected_sql.BILL_TREND).fetchall()}
+    expected = {row[0]: pytest.approx(row[1:], abs=1e-6) for row in duck.sql(expected_sql.BILL_TREND).fetchall()}
     assert {row[0]: row[1:] for row in queries.bill_trend(spark, data_dir).collect()} == expected
 
 

@@ -53,7 +53,8 @@ def test_the_whole_job_survives_a_stop_and_a_rerun(spark, warehouse, tmp_path, s
     people = warehouse.read(tables.REJECTED_BUYERS).select("name", "reason")
     assert bag(people) == bag([("Cy", "repeat buyer"), ("Flo", "phone taken")])
     descriptions = warehouse.read(tables.REJECTED_DESCRIPTIONS).select("first_sale_id", "reason")
-    assert bag(descriptions) == bag([(4, "conflicts with an earlier sale"), (5, "missing origin"), (7, "invalid label")])
+    reasons = {4: "conflicts with an earlier sale", 5: "missing origin", 7: "invalid label"}
+    assert bag(descriptions) == bag(reasons.items())
     assert values(warehouse.read(tables.REJECTED_COLORS).select("reason")) == ["too long"]
 
 

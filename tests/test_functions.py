@@ -14,6 +14,7 @@ from tallyhouse.functions.comparison import compare_lists, register_comparisons
 from tallyhouse.functions.ids import stable_uuid
 from tallyhouse.functions.numeric import exact_mean, percent_change, rounded_ratio
 from tallyhouse.functions.text import label_parts, name_parts, sql_text
+from tests.brute_force import geodesic_lengths
 from tests.helpers import table, values
 
 
@@ -28,7 +29,8 @@ def to_cents(exact: Fraction) -> Decimal:
 
 def test_ratio_is_the_exact_quotient_rounded_once(spark):
     chance = random.Random(1)
-    cents = [(chance.randint(-(10**d), 10**d), chance.choice([-800, -3, 1, 200, 10**14 + 1])) for d in range(18) for _ in range(30)]
+    tops = [chance.randint(-(10**digits), 10**digits) for digits in range(18) for _ in range(30)]
+    cents = [(top, chance.choice([-800, -3, 1, 200, 10**14 + 1])) for top in tops]
     pairs = [(Decimal(top).scaleb(-2), Decimal(bottom).scaleb(-2)) for top, bottom in cents]
     amounts = table(spark, "a decimal(18,2), b decimal(18,2)", pairs)
     assert values(amounts.select(rounded_ratio("a", "b", 24))) == [to_cents(Fraction(a, b)) for a, b in cents]
@@ -82,7 +84,8 @@ def test_uuids_tell_apart_keys_that_read_alike(spark):
 
 def test_only_whole_well_formed_texts_are_json(spark):
     # Deliberately broken JSON, made up for this test.
-    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2', '{"a": 1}]', '{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a', ""]
+    broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2', '{"a": 1}]']
+    broken += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a', ""]
     others = ["[{}]", '"{}"', "null", "3"]
     objects = ["{}", ' \n{"a": 1, "a": [2]}\t']
     judged = over_texts(
@@ -150,14 +153,16 @@ def test_lists_compare_with_nulls_last_and_prefixes_first(spark):
     first, second = date(2024, 1, 1), date(2024, 1, 2)
     ascending = [[], [first], [first, second], [first, None], [second], [None], [None, first]]
     cases = {(i, j): "Less" if i < j else "Greater" if i > j else "Equal" for i in range(7) for j in range(7)}
-    pairs = table(spark, "a array<date>, b array<date>", [(ascending[i], ascending[j]) for i, j in cases] + [([], None)])
+    lists = [(ascending[i], ascending[j]) for i, j in cases]
+    pairs = table(spark, "a array<date>, b array<date>", [*lists, ([], None)])
     assert values(pairs.select(compare_lists("a", "b"))) == [*cases.values(), None]
 
 
 def test_text_checksum_is_the_same_in_dataframes_and_sql(spark):
     register_checksums(spark)
     pepper = chr(97 + (ord("🌶") - 97) % 26)
-    cases = {"abc": "f", "ycb": "d", "z": "z", "za": "a", "A": "[", "": "N", None: "z", "🌶": pepper, "z" * 10**5 + "b": "b"}
+    cases = {"abc": "f", "ycb": "d", "z": "z", "za": "a", "A": "[", "": "N", None: "z"}
+    cases |= {"🌶": pepper, "z" * 10**5 + "b": "b"}
     both = over_texts(spark, cases, text_checksum("text"), F.expr("checksum_text(text)"))
     assert both.collect() == [(letter, letter) for letter in cases.values()]
 
@@ -187,19 +192,21 @@ def test_distances_match_published_lines(spark):
     assert unknown is None
 
 
-def test_chord_shortcuts_agree_with_distances(spark):
+def test_distances_and_chords_agree_with_numerical_integration(spark):
     chance = np.random.default_rng(2)
     lon, lat = chance.uniform(-180, 180, 20_000), chance.uniform(-90, 90, 20_000)
     reach = 10 ** chance.uniform(-5, 2.5, 20_000)
     other_lon = (lon + reach * chance.normal(size=20_000) + 180) % 360 - 180
     other_lat = np.clip(lat + reach * chance.normal(size=20_000), -90, 90)
+    other_lon[:2000], other_lat[:2000] = other_lon[:2000] % 360 - 180, -other_lat[:2000]
     ends = table(spark, "a double, b double, c double, d double", zip(lon, lat, other_lon, other_lat))
     for end, angles in {"first": ("a", "b"), "second": ("c", "d")}.items():
         ends = ends.withColumn(end, F.struct(*(v.alias(k) for k, v in geodesy.earth_centred(*angles).items())))
     chord = geodesy.chord("first", "second")
-    chords, shorts = np.array(ends.select(chord, geodesy.short_distance(chord)).collect()).T
-    distances = geodesy.geodesic_lengths(lon, lat, other_lon, other_lat)
+    chords, found = np.array(ends.select(chord, geodesy.distance("a", "b", "c", "d")).collect()).T
+    distances = geodesic_lengths(lon, lat, other_lon, other_lat)
 
-    assert np.abs(shorts - distances)[chords <= geodesy.SHORT_RANGE].max() < 2e-5
+    assert np.abs(found - distances).max() < 1e-4
+    assert np.abs(found - distances)[chords <= geodesy.SHORT_RANGE].max() < 1e-7
     by_distance = chords[np.argsort(distances)]
     assert (np.maximum.accumulate(by_distance) <= geodesy.longest_rival_chord(by_distance)).all()

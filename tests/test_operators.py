@@ -91,15 +91,15 @@ def test_dense_rank_over_the_whole_table(spark, many_tasks):
     assert bag(with_dense_rank(rows, "v", "r", order)) == bag(expected)
 
 
-@pytest.mark.parametrize("max_group_rows", [1, 7, 100_000])
-def test_previous_row_is_found_across_blocks_and_copies_count_once(spark, many_tasks, max_group_rows):
+@pytest.mark.parametrize("block_rows", [1, 7, 100_000])
+def test_previous_row_is_found_across_blocks_and_copies_count_once(spark, many_tasks, block_rows):
     rows = [(0 if i % 3 == 0 else i % 11 or None, i, None if i % 5 == 0 else f"v{i}") for i in range(200)]
     expected, last = [], {}
     for group, number, value in rows:
         expected.append((group, number, value, last.get(group)))
         last[group] = (number, value)
     with_copies = table(spark, "g int, n int, v string", rows + rows[::4] + [rows[9]] * 50)
-    assert bag(with_previous(with_copies, ["g"], ["n"], max_group_rows)) == bag(expected)
+    assert bag(with_previous(with_copies, ["g"], ["n"], block_rows)) == bag(expected)
 
 
 @pytest.mark.parametrize(
@@ -146,7 +146,8 @@ def test_overlapping_spans_equal_brute_force(spark):
     begins = [chance.choice([30, chance.randint(0, 90)]) for _ in range(900)]
     spans = [(min(i % 3, 1), f"s{i}", day(b), day(b + chance.choice([0, 1, 20]))) for i, b in enumerate(begins)]
     pairs = overlapping_pairs(table(spark, "g int, name string, a date, b date", spans), ["g"], "name", "a", "b")
-    expected = (sorted([s[1], t[1]]) for s, t in combinations(spans, 2) if s[0] == t[0] and s[2] <= t[3] and t[2] <= s[3])
+    rivals = [(s, t) for s, t in combinations(spans, 2) if s[0] == t[0]]
+    expected = (sorted([s[1], t[1]]) for s, t in rivals if s[2] <= t[3] and t[2] <= s[3])
     assert bag(map(sorted, pairs.select("earlier.name", "later.name").collect())) == bag(expected)
 
 
@@ -175,7 +176,8 @@ def test_components_of_a_long_chain_a_star_and_scattered_pairs(spark):
 
 def test_first_true_rule_names_the_reason(spark):
     rows = table(spark, "v int", [(-5,), (5,), (50,), (None,)])
-    assert values(rows.select(first_reason({"negative": "v < 0", "small": "v < 10"}))) == ["negative", "small", None, None]
+    reason = first_reason({"negative": "v < 0", "small": "v < 10"})
+    assert values(rows.select(reason)) == ["negative", "small", None, None]
 
 
 def test_changes_replace_whole_rows_including_nulls(spark):

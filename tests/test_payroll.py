@@ -119,7 +119,8 @@ def test_changes_compound_in_time_order_and_apply_once(spark, warehouse):
     assert values(warehouse.read(tables.EMPLOYEES).orderBy("id").select("rate")) == [550, 500, 300]
     history = warehouse.read(tables.RATE_HISTORY).orderBy("employee_id", "from_date")
     assert values(history.select("rate")) == [500, 550, 660, 500]
-    assert bag(warehouse.read(tables.REJECTED_CALLS).select("call_id", "reason")) == bag([(3, "employee_id is not a UUID")])
+    rejected = warehouse.read(tables.REJECTED_CALLS).select("call_id", "reason")
+    assert rejected.collect() == [(3, "employee_id is not a UUID")]
 
 
 def test_odd_call_arguments(spark):
@@ -175,7 +176,7 @@ def test_entries_at_the_limits(spark, warehouse):
     projects = [("open", 0, True), ("closed", 0, False), ("unset", 0, None)]
     warehouse.publish({tables.PROJECTS: table(spark, inputs.PROJECTS, projects)})
     refused, plain, review = ("Hours out of bounds", None, None), ("logged", False, False), ("logged", True, False)
-    cases = {("open", 10, claimed): outcome for claimed, outcome in [(0, refused), (1, plain), (16, plain), (17, review)]}
+    cases = {("open", 10, 0): refused, ("open", 10, 1): plain, ("open", 10, 16): plain, ("open", 10, 17): review}
     cases |= {("open", 10, 24): review, ("open", 10, 25): refused, ("open", 10, None): plain}
     cases |= {("open", 2, 8): review, ("open", 3, 8): plain, ("open", 11, 8): review}
     cases |= {("closed", 10, 30): ("Project closed", None, None), ("unset", 10, 8): plain, ("unknown", 10, 8): plain}
@@ -183,7 +184,8 @@ def test_entries_at_the_limits(spark, warehouse):
     with warehouse.release() as release:
         jobs.log_work(release, table(spark, inputs.WORK_ENTRIES, entries))
     outcomes = timesheets.entry_outcomes(warehouse.read(tables.WORK_LOGS), warehouse.read(tables.REJECTED_ENTRIES))
-    assert outcomes.orderBy("entry_id").select("outcome", "required_review", "is_paid").collect() == list(cases.values())
+    found = outcomes.orderBy("entry_id").select("outcome", "required_review", "is_paid").collect()
+    assert found == list(cases.values())
 
 
 def test_bonuses_are_capped_and_granted_once_per_timesheet_row(spark, warehouse):
@@ -228,7 +230,12 @@ def test_a_month_is_paid_once_even_after_a_stop(spark, warehouse, tmp_path, stop
 
 
 def test_settling_a_period_again_changes_nothing(spark, warehouse):
-    logs = [log("due", ANN, 8, review=True), log("no rate", BO, 8), log("unknown", CY, 8), log("null", ANN, 8, paid=None)]
+    logs = [
+        log("due", ANN, 8, review=True),
+        log("no rate", BO, 8),
+        log("unknown", CY, 8),
+        log("null", ANN, 8, paid=None),
+    ]
     staff = table(spark, inputs.EMPLOYEES, [(ANN, "Ann", 900), (BO, "Bo", None)])
     warehouse.publish({tables.EMPLOYEES: staff, tables.WORK_LOGS: table(spark, inputs.WORK_LOGS, logs)})
     for settled in (["due"], []):
@@ -253,13 +260,16 @@ def test_reports_by_name_in_sql(spark, data_dir, duck):
 
 
 def test_head_counts_of_the_sample_are_close(spark, data_dir, duck):
-    exact = {row[:3]: pytest.approx(row[3:], rel=0.05, abs=1) for row in duck.sql(expected_sql.EXACT_PROJECT_WORKERS).fetchall()}
+    counts = duck.sql(expected_sql.EXACT_PROJECT_WORKERS).fetchall()
+    exact = {row[:3]: pytest.approx(row[3:], rel=0.05, abs=1) for row in counts}
     assert {row[:3]: row[3:] for row in queries.project_workers(spark, data_dir).collect()} == exact
 
 
 def test_head_counts_far_larger_than_their_sketch_are_close(spark):
     logs = spark.range(200_000).selectExpr(
-        "'p' AS project_id", "STRING(id % 150000) AS employee_id", "make_date(2024, 1 + INT(id DIV 100000), 9) AS work_date"
+        "'p' AS project_id",
+        "STRING(id % 150000) AS employee_id",
+        "make_date(2024, 1 + INT(id DIV 100000), 9) AS work_date",
     )
     estimates = hours.project_workers(logs).orderBy("month_start").select("workers", "workers_to_date").collect()
     assert [*estimates[0], *estimates[1]] == pytest.approx([100_000, 100_000, 100_000, 150_000], rel=0.05)

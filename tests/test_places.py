@@ -8,11 +8,14 @@ import pytest
 from tallyhouse.operators.nearest import with_nearest_other
 from tallyhouse.plans.cafes import expected_sql, places, queries
 from tallyhouse.sources.inputs import DISTRICTS
-from tests.brute_force import area_holds, components_of, site_distances
+from tests.brute_force import area_holds, components_of, geodesic_lengths, site_distances
 from tests.helpers import bag, table
 
 SITES = "cafe_name string, cafe_type string, longitude double, latitude double"
 
+# A micrometre nearby, and a fifth of a millimetre across the globe, where Vincenty's series are cut off.
+PRECISION = {"abs": 1e-6, "rel": 1e-11}
+
 
 def scatter(chance, prefix, count, lon, lat, spread, names=None):
     return {
@@ -52,7 +55,7 @@ def expected_rivals(sites, distances):
     for site, row in zip(sites, distances):
         others = [(length, other[0]) for length, other in zip(row, sites) if other[0] != site[0] and length < np.inf]
         length, name = min(others, default=(None, None))
-        rivals[site] = (name, length and pytest.approx(length, abs=1e-6))
+        rivals[site] = (name, length and pytest.approx(length, **PRECISION))
     return rivals
 
 
@@ -64,7 +67,7 @@ def test_nearby_pairs(spark, sites, distances, metres):
             key = (sites[i][1], sites[i][0], sites[j][0])
             expected[key] = min(distances[i, j], expected.get(key, np.inf))
     found = places.nearby_pairs(table(spark, SITES, sites), metres).collect()
-    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, abs=1e-6)
+    assert {row[:3]: row[3] for row in found} == pytest.approx(expected, **PRECISION)
 
 
 def test_nearest_rival(spark, sites, distances):
@@ -82,7 +85,9 @@ def test_nearest_rival_through_many_levels(spark, many_tasks):
 def test_clusters(spark, sites, distances):
     links = [(i, j) for i, j in np.argwhere(distances <= 100) if i < j] + [(i, i) for i in range(len(sites))]
     expected = [
-        (*sites[i], min(sites[j][0] for j in cluster), len(cluster)) for cluster in components_of(links) for i in cluster
+        (*sites[i], min(sites[j][0] for j in cluster), len(cluster))
+        for cluster in components_of(links)
+        for i in cluster
     ]
     assert bag(places.site_clusters(table(spark, SITES, sites))) == bag(expected)
 
@@ -102,7 +107,8 @@ def test_closest_pair(spark, sites, shared_points):
     distances = site_distances(sites)
     ties = np.argwhere(distances == distances.min())
     expected = min((*sorted([sites[i][0], sites[j][0]]), sites[i][1]) for i, j in ties)
-    assert places.closest_pair(table(spark, SITES, sites)).collect() == [(*expected, pytest.approx(distances.min(), abs=1e-6))]
+    found = places.closest_pair(table(spark, SITES, sites)).collect()
+    assert found == [(*expected, pytest.approx(distances.min(), **PRECISION))]
 
 
 def test_closest_pair_may_share_a_name_or_be_absent(spark):
@@ -137,7 +143,7 @@ def test_districts_exclude_edges_vertices_and_holes(spark):
 
 def test_manager_moves(spark, data_dir, duck):
     ends = duck.sql(expected_sql.MOVE_ENDS).fetchall()
-    expected = {move[:4]: site_distances([("", "", *move[4:6]), ("", "", *move[6:])])[0, 1] for move in ends}
+    expected = dict(zip((move[:4] for move in ends), geodesic_lengths(*np.array([move[4:] for move in ends]).T)))
     found = queries.manager_moves(spark, data_dir).collect()
     assert len(found) == len(ends)
-    assert {row[:4]: row[4] for row in found} == pytest.approx(expected, abs=1e-6)
+    assert {row[:4]: row[4] for row in found} == pytest.approx(expected, **PRECISION)
