@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import sql_let
+
 # The WGS84 ellipsoid.
 EQUATORIAL_RADIUS = 6_378_137.0
 FLATTENING = 1 / 298.257223563
@@ -96,7 +98,7 @@ def _vincenty_sql(lon_1: str, lat_1: str, lon_2: str, lat_2: str) -> str:
         line = f"""
             {sin_azimuth} AS sin_azimuth, {cos2_azimuth} AS cos2_azimuth, atan2(arc.sin, arc.cos) AS angle,
             greatest(-1, least(1, arc.cos - 2 * ends.sin_1 * ends.sin_2 / {cos2_azimuth})) AS cos_middle"""
-        return _given("arc", arc, _given("line", line, result))
+        return sql_let("arc", f"struct({arc})", sql_let("line", f"struct({line})", result))
 
     wave = "arc.cos * (2 * pow(line.cos_middle, 2) - 1)"
     c = f"({f} / 16 * line.cos2_azimuth * (4 + {f} * (4 - 3 * line.cos2_azimuth)))"
@@ -110,11 +112,7 @@ def _vincenty_sql(lon_1: str, lat_1: str, lon_2: str, lat_2: str) -> str:
     length = f"{POLAR_RADIUS}D * {a} * (line.angle - {b} * arc.sin * (line.cos_middle + {b} / 4 * ({wave} - {ripple})))"
 
     is_antipodal = "ends.sin_1 * ends.sin_2 - ends.cos_1 * ends.cos_2 * cos(ends.gap) < -0.95"
-    step = _given("last", f"{miss} AS miss", f"IF({is_antipodal}, sign(last.miss) * ends.gap / pow(2, n), last.miss)")
+    step = sql_let("miss", miss, f"IF({is_antipodal}, sign(miss) * ends.gap / pow(2, n), miss)")
     steps = f"sequence(1, IF({is_antipodal}, 80, 7))"
-    return _given("ends", ends, f"aggregate({steps}, ends.gap, (gap, n) -> gap + {step}, gap -> {on_sphere(length)})")
-
-
-def _given(name: str, fields: str, result: str) -> str:
-    """SQL for ``result`` with the struct ``name`` worked out once, however often it is used."""
-    return f"transform(array(struct({fields})), {name} -> {result})[0]"
+    solved = f"aggregate({steps}, ends.gap, (gap, n) -> gap + {step}, gap -> {on_sphere(length)})"
+    return sql_let("ends", f"struct({ends})", solved)

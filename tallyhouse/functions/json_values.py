@@ -7,7 +7,7 @@ Of repeated keys the last counts, which needs a session prepared by ``tallyhouse
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import sql_text
+from tallyhouse.functions.sql import sql_let, sql_text
 
 # Compact JSON text falls into strings, numbers, and what stands between them.
 TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-"0-9]++'
@@ -15,12 +15,14 @@ TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-"0-9]++'
 
 def document(text: str) -> Column:
     """The variant that a text column spells; null unless the whole text is one well-formed JSON value."""
-    return F.expr(f"CASE WHEN {_is_whole(text)} THEN try_variant_get({_wrapped(text)}, '$[0]', 'variant') END")
+    value = f"IF({_is_whole(text, 'wrapped')}, try_variant_get(wrapped, '$[0]', 'variant'), NULL)"
+    return F.expr(sql_let("wrapped", _wrapped(text), value))
 
 
 def holds_object_sql(text: str) -> str:
     """SQL that tells whether a text column is one well-formed JSON object."""
-    return rf"((startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{') AND {_is_whole(text)}) IS TRUE)"
+    opens_object = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
+    return f"(({opens_object} AND {_is_whole(text, _wrapped(text))}) IS TRUE)"
 
 
 def members(value: Column) -> Column:
@@ -55,14 +57,14 @@ def canonical(text: str) -> Column:
     """
     # One pass through a variant settles everything but numbers written with an exponent, which come back as
     # floating point text. Those are spelled out, and a second pass drops their trailing zeros.
-    compact = f"to_json(try_parse_json({text}))"
     plain = "try_cast(token AS DECIMAL(38, 18))"
     spelled_out = f"""
         array_join(transform(
-            regexp_extract_all({compact}, {sql_text(TOKEN_PATTERN)}, 0),
+            regexp_extract_all(compact, {sql_text(TOKEN_PATTERN)}, 0),
             token -> IF(CAST({plain} AS DOUBLE) = try_cast(token AS DOUBLE), try_cast({plain} AS STRING), token)
         ), '')"""
-    return F.expr(f"IF({compact} RLIKE '[0-9]E|[.]0[^0-9]', to_json(try_parse_json({spelled_out})), {compact})")
+    settled = f"IF(compact RLIKE '[0-9]E|[.]0[^0-9]', to_json(try_parse_json({spelled_out})), compact)"
+    return F.expr(sql_let("compact", f"to_json(try_parse_json({text}))", settled))
 
 
 def _wrapped(text: str) -> str:
@@ -71,5 +73,5 @@ def _wrapped(text: str) -> str:
     return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
 
-def _is_whole(text: str) -> str:
-    return f"try_variant_get({_wrapped(text)}, '$[1]', 'bigint') <=> xxhash64({text})"
+def _is_whole(text: str, wrapped: str) -> str:
+    return f"try_variant_get({wrapped}, '$[1]', 'bigint') <=> xxhash64({text})"

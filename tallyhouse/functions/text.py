@@ -1,4 +1,4 @@
-"""Cutting names and labels into their parts, and quoting text for SQL."""
+"""Cutting names and labels into their parts."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,13 +28,3 @@ def label_parts(label: str) -> dict[str, Column]:
         "model": F.expr(f"IF(0 < {space} AND {space} < {comma}, substr({label}, {space}, {comma} - {space}), NULL)"),
         "color": F.expr(f"substr({label}, {comma} + 1)"),
     }
-
-
-def sql_text(value: str) -> str:
-    """``value`` as a Spark SQL string literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def sql_name(name: str) -> str:
-    """``name`` as a quoted Spark SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"

@@ -4,13 +4,17 @@ Parquet enforces nothing, so the rules of a ``TableSpec`` are checked in bulk. E
 themselves; ``enforce`` is the gate that raises if there are any.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from functools import cache
+from itertools import zip_longest
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import UUID_PATTERN
-from tallyhouse.functions.text import sql_text
+from tallyhouse.functions.sql import sql_text
 from tallyhouse.operators.updates import union_all
 from tallyhouse.sources.spec import TableSpec
 
@@ -63,36 +67,75 @@ def domain_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _offenders(rows, rules).select("*", F.inline(problems))
 
 
-def violations(specs: Sequence[TableSpec], read: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """``table_name``, ``rule`` and ``n_rows`` for every broken rule. ``read`` supplies tables and their parents."""
-    counts = (
-        offenders.select(F.lit(spec.name).alias("table_name"), "rule", "n_rows")
-        for spec in specs
-        for offenders in _offender_counts(spec, read)
-    )
-    return union_all(counts).groupBy("table_name", "rule").agg(F.sum("n_rows").alias("n_rows"))
-
-
 def enforce(specs: Sequence[TableSpec], read: Callable[[TableSpec], DataFrame]) -> None:
-    """Raise ``ConstraintError`` if any row breaks a rule. All rules of all tables are checked in one query."""
-    found = violations(specs, read).collect()
-    if found:
-        raise ConstraintError({(table, rule): n_rows for table, rule, n_rows in found})
-
-
-def _offender_counts(spec: TableSpec, read: Callable[[TableSpec], DataFrame]) -> Iterator[DataFrame]:
-    rows = read(spec)
-    rules = [(sql_text(f"check {name}"), test) for name, test in _check_rules(spec)]
-    rules += [(sql_text(f"{problem} of {column}"), test) for column, problem, test in _domain_rules(rows, spec)]
-    names = _broken(rules).cast("array<string>")
-    yield _offenders(rows, rules).select(F.explode(names).alias("rule"), F.lit(1).alias("n_rows"))
+    """Raise ``ConstraintError`` if any row breaks a rule. ``read`` supplies the tables and their parents.
 
+    Every rule is put as an allowance of rows per key value, so that one shuffle checks all rules of all tables.
+    """
+    read = cache(read)
+    tallies = [tally for spec in specs for tally in _tallies(spec, read(spec))]
+    if not tallies:
+        return
+    rules = list(dict.fromkeys(tally.rule for tally in tallies))
+    slots = [f"key_{position}" for position in range(max(len(tally.key) for tally in tallies))]
+
+    by_scan = defaultdict(list)
+    for tally in tallies:
+        by_scan[tally.table, bool(tally.key)].append(tally)
+    counted = union_all(
+        read(table)
+        .where(" OR ".join(f"({tally.applies})" for tally in group))
+        .selectExpr(f"inline(array({', '.join(tally.sql(rules.index(tally.rule), slots) for tally in group)}))")
+        for (table, _), group in by_scan.items()
+    )
+    broken = (
+        counted.where("applies")
+        .groupBy("rule", *slots)
+        .agg(F.sum("n_rows").alias("n_rows"), F.max("allowance").alias("allowance"))
+        .where("n_rows > allowance")
+        .groupBy("rule")
+        .sum("n_rows")
+        .collect()
+    )
+    if broken:
+        raise ConstraintError({rules[number]: n_rows for number, n_rows in broken})
+
+
+@dataclass(frozen=True)
+class _Tally:
+    """What the rows of one table that meet a condition add to a rule's count, and to its allowance, for their key."""
+
+    rule: tuple[str, str]
+    table: TableSpec
+    key: Sequence[str] = ()
+    condition: str = "true"
+    n_rows: int = 1
+    allowance: int = 0
+
+    @property
+    def applies(self) -> str:
+        return " AND ".join([f"({self.condition})", *(f"`{column}` IS NOT NULL" for column in self.key)])
+
+    def sql(self, number: int, slots: Sequence[str]) -> str:
+        parts = zip_longest((f"`{column}`" for column in self.key), slots, fillvalue="NULL")
+        key = "".join(f", STRING({part}) AS {slot}" for part, slot in parts)
+        counts = f"{self.n_rows} AS n_rows, {self.allowance}L AS allowance"
+        return f"struct({self.applies} AS applies, {number} AS rule, {counts}{key})"
+
+
+def _tallies(spec: TableSpec, rows: DataFrame) -> Iterator[_Tally]:
+    """A check allows no offending row, a unique key one row, and a foreign key any number if a parent has it."""
+    for name, test in _check_rules(spec):
+        yield _Tally((spec.name, f"check {name}"), spec, condition=test)
+    for column, problem, test in _domain_rules(rows, spec):
+        yield _Tally((spec.name, f"{problem} of {column}"), spec, condition=test)
     for key in filter(None, [spec.primary_key, *spec.unique]):
-        yield duplicate_keys(rows, key).withColumn("rule", F.lit(f"unique {', '.join(key)}"))
-    for column in spec.fields:
-        if column.parent:
-            dangling = orphans(rows, column.name, read(column.parent), column.parent.primary_key[0])
-            yield dangling.withColumn("rule", F.lit(f"foreign key {column.name}"))
+        yield _Tally((spec.name, f"unique {', '.join(key)}"), spec, key, allowance=1)
+    for field in spec.fields:
+        if field.parent:
+            rule = (spec.name, f"foreign key {field.name}")
+            yield _Tally(rule, spec, [field.name])
+            yield _Tally(rule, field.parent, field.parent.primary_key, n_rows=0, allowance=2**63 - 1)
 
 
 def _check_rules(spec: TableSpec) -> list[tuple[str, str]]:

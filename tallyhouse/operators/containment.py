@@ -34,12 +34,10 @@ def join_within(points: DataFrame, areas: DataFrame, area_id: str, geometry: str
         .select(*points.columns, area_id, F.expr(_band("latitude")).alias("_band"))
     )
 
-    side = "((e.b.lon - e.a.lon) * (latitude - e.a.lat) - (e.b.lat - e.a.lat) * (longitude - e.a.lon))"
-    passes_to_the_east = f"(e.a.lat > latitude) != (e.b.lat > latitude) AND ({side} > 0) = (e.b.lat > e.a.lat)"
+    side = "((e.x2 - e.x1) * (latitude - e.y1) - (e.y2 - e.y1) * (longitude - e.x1))"
+    passes_to_the_east = f"(e.y1 > latitude) != (e.y2 > latitude) AND ({side} > 0) = (e.y2 > e.y1)"
     touches = f"""
-        {side} = 0
-        AND longitude BETWEEN least(e.a.lon, e.b.lon) AND greatest(e.a.lon, e.b.lon)
-        AND latitude BETWEEN least(e.a.lat, e.b.lat) AND greatest(e.a.lat, e.b.lat)"""
+        (longitude - e.x1) * (longitude - e.x2) <= 0 AND (latitude - e.y1) * (latitude - e.y2) <= 0 AND {side} = 0"""
     return (
         lookup(candidates, _band_edges(boxed, area_id), [area_id, "_band"], how="inner")
         .where(f"size(filter(_edges, e -> {passes_to_the_east})) % 2 = 1 AND NOT exists(_edges, e -> {touches})")
@@ -74,12 +72,12 @@ def _box_cells(boxed: DataFrame) -> DataFrame:
 
 
 def _band_edges(boxed: DataFrame, area_id: str) -> DataFrame:
-    edges = "explode(transform(_ring, (vertex, i) -> struct(vertex AS a, get(_ring, i + 1) AS b)))"
+    edge = "struct(vertex.lon AS x1, vertex.lat AS y1, get(_ring, i + 1).lon AS x2, get(_ring, i + 1).lat AS y2)"
     return (
         boxed.withColumn("_ring", F.explode("_rings"))
-        .withColumn("_edge", F.expr(edges))
-        .where("(_edge.a.lon + _edge.a.lat + _edge.b.lon + _edge.b.lat) IS NOT NULL")
-        .withColumn("_band", F.expr(f"explode(sequence({_band('_edge.a.lat')}, {_band('_edge.b.lat')}))"))
+        .withColumn("_edge", F.expr(f"explode(transform(_ring, (vertex, i) -> {edge}))"))
+        .where("(_edge.x1 + _edge.y1 + _edge.x2 + _edge.y2) IS NOT NULL")
+        .withColumn("_band", F.expr(f"explode(sequence({_band('_edge.y1')}, {_band('_edge.y2')}))"))
         .groupBy(area_id, "_band")
         .agg(F.collect_list("_edge").alias("_edges"))
     )

@@ -2,26 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
 from tallyhouse.session import materialize
 
+SPANS_PER_STRETCH = 128
+
 
 def overlapping_pairs(spans: DataFrame, by: Sequence[str], name: str, begin: str, end: str) -> DataFrame:
     """Every two spans of a group that share a day, once, as the structs ``earlier`` and ``later``.
 
     ``name`` tells the spans of a group apart; both ends are included. Two spans overlap exactly if the later one
-    begins within the earlier one. Each span is therefore joined on just those of its days on which one begins, and
-    the work follows the number of pairs found.
+    begins within the earlier one. Each group's calendar is therefore cut into stretches in which few spans begin,
+    and a span is joined only to the stretches that it reaches. The work follows the number of pairs found.
     """
-    spans = materialize(spans.select(*by, F.struct(begin, name, end).alias("span")))
-    begin_days = spans.groupBy(*by).agg(F.collect_set(f"span.{begin}").alias("begin_days"))
-    covered = F.expr(f"explode(filter(begin_days, day -> day BETWEEN span.`{begin}` AND span.`{end}`))")
-    earlier = lookup(spans, begin_days, by).select(*by, F.col("span").alias("earlier"), covered.alias("_day"))
-    later = spans.select(*by, F.col("span").alias("later"), F.col(f"span.{begin}").alias("_day"))
-    return join_many(earlier, later, [*by, "_day"]).where("earlier < later").drop("_day")
+    spans = materialize(spans)
+    begun_before = F.sum("count").over(Window.partitionBy(*by).orderBy(begin)) - F.col("count")
+    stretches = (
+        spans.groupBy(*by, begin)
+        .count()
+        .withColumn("_stretch", F.floor(begun_before / SPANS_PER_STRETCH))
+        .groupBy(*by, "_stretch")
+        .agg(F.min(begin).alias("_first"), F.max(begin).alias("_last"))
+    )
+    reached = materialize(lookup(spans, stretches, by, how="inner", also=f"_first <= `{end}` AND _last >= `{begin}`"))
+    key, span = [*by, "_stretch"], F.struct(begin, name, end)
+    earlier = reached.select(*key, span.alias("earlier"))
+    later = reached.where(f"_first <= `{begin}`").select(*key, span.alias("later"))
+    overlaps = f"later.`{begin}` <= earlier.`{end}` AND earlier < later"
+    return join_many(earlier, later, key).where(overlaps).drop("_stretch")
 
 
 def with_period(rows: DataFrame, periods: DataFrame, by: Sequence[str], day: str) -> DataFrame:

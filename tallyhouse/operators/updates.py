@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.comparison import compare
-from tallyhouse.functions.text import sql_text
+from tallyhouse.functions.sql import sql_text
+from tallyhouse.operators.ranking import first_per_group
 
 
 def first_reason(rules: Mapping[str, str]) -> Column:
@@ -36,6 +37,14 @@ def replace_by_key(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     return rows.join(changes.select(*key), list(key), "left_anti").unionByName(changes).select(rows.columns)
 
 
+def last_by_key(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """For each key, its row in the last of the tables that has it."""
+    if len(versions) == 1:
+        return versions[0]
+    numbered = union_all(rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(versions))
+    return first_per_group(numbered, key, [F.desc("_version")]).drop("_version")
+
+
 def merge_by_key(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """Like ``replace_by_key``, with an ``action`` for each row: inserted, updated, unchanged or kept."""
     values = [column for column in rows.columns if column not in key]

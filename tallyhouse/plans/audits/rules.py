@@ -1,7 +1,7 @@
 """What the curated tables demand of the raw feeds.
 
 The audits list what breaks these declarations. To refuse a write instead, hand the same declaration to
-``Warehouse.publish`` or ``Release.check``, which raise ``ConstraintError`` and publish nothing.
+``Release.admit``, the gate that raises ``ConstraintError`` and writes nothing.
 """
 
 from tallyhouse.plans.cafes import tables as cafes

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import sql_name
+from tallyhouse.functions.sql import sql_name
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.updates import first_reason, passes_all, split_refused
 from tallyhouse.plans.cafes import bills, managers, menus, normalize, places, tables
@@ -51,8 +51,7 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, namespace: s
 def load_all(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:
     """Rebuild the four normalised tables and their quarantines."""
     load_dimensions(release, reports, raw_menus)
-    load_bills(release, reports)
-    load_tenures(release, reports)
+    side_by_side(release.spark, lambda: load_bills(release, reports), lambda: load_tenures(release, reports))
 
 
 def load_dimensions(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:

@@ -54,10 +54,17 @@ def sites(reports: DataFrame, menus: DataFrame) -> DataFrame:
 
 
 def judge_menus(menus: DataFrame) -> DataFrame:
-    """The distinct menus with a ``reason`` for the unusable ones. Those equal as JSON values count once."""
-    judged = spread(menus).withColumn("reason", first_reason(MENU_FAULTS))
-    spelling = F.when(F.isnull("reason"), json_values.canonical("menu")).otherwise(F.col("menu"))
-    return judged.withColumn("menu", spelling).distinct()
+    """The distinct menus with a ``reason`` for the unusable ones.
+
+    Menus that are equal as JSON values share a ``digest`` and count once, under one of their spellings.
+    """
+    value = F.when(F.isnull("reason"), json_values.canonical("menu")).otherwise(F.col("menu"))
+    return (
+        spread(menus)
+        .withColumn("reason", first_reason(MENU_FAULTS))
+        .groupBy("cafe_name", "reason", F.sha2(value, 256).alias("digest"))
+        .agg(F.min("menu").alias("menu"))
+    )
 
 
 def judge_places(reports: DataFrame, usable_menus: DataFrame) -> DataFrame:
@@ -70,7 +77,7 @@ def judge_places(reports: DataFrame, usable_menus: DataFrame) -> DataFrame:
 def restaurants(known_sites: DataFrame, usable_menus: DataFrame) -> DataFrame:
     """One row per site and menu of its name."""
     return join_many(known_sites, usable_menus, ["cafe_name"]).withColumns(
-        {"restaurant_uuid": stable_uuid("restaurant", *SITE, "menu"), "location": point("longitude", "latitude")}
+        {"restaurant_uuid": stable_uuid("restaurant", *SITE, "digest"), "location": point("longitude", "latitude")}
     )
 
 

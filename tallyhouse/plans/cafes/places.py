@@ -31,7 +31,10 @@ def district_extremes(sites: DataFrame, districts: DataFrame) -> DataFrame:
 
 
 def district_bills(sites: DataFrame, districts: DataFrame, bills: DataFrame) -> DataFrame:
-    """Districts ranked by mean bill within each type and year. Every site brings all bills of its name."""
+    """Districts ranked by mean bill within each type and year. Every site brings all bills of its name.
+
+    Sites and bills are both counted per name before they meet, and the window sees one row per district.
+    """
     by_name = _in_districts(sites, districts).groupBy("cafe_name", "cafe_type", "district_id").count()
     totals = yearly_totals(bills, "cafe_name").where("n_bills > 0")
     rivals = Window.partitionBy("cafe_type", "year_sales").orderBy(F.desc("avg_check"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import UUID_PATTERN
 from tallyhouse.functions.json_values import as_string, document, elements, member, members
-from tallyhouse.functions.text import sql_text
+from tallyhouse.functions.sql import sql_text
 from tallyhouse.operators.updates import first_reason
 
 UPDATE_RATES = "update_rates"

@@ -21,10 +21,11 @@ def last_changes(changes: DataFrame) -> DataFrame:
 
 def changed_rows(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """The staff rows that the changes insert or update. An older change that arrives later overwrites nothing."""
-    version = F.struct("changed_at", "change_id")
+    latest, version = last_changes(changes), F.struct("changed_at", "change_id")
     stored = employees.where("change_id IS NOT NULL").select("id", version.alias("stored"))
-    compared = last_changes(changes).join(stored, "id", "left")
-    return compared.where(F.isnull("stored") | (version > F.col("stored"))).drop("stored")
+    # An inner join lets Spark broadcast a small batch of changes, and so only scan the staff table.
+    outdated = latest.join(stored, "id").where(version <= F.col("stored")).select("id")
+    return latest.join(outdated, "id", "left_anti")
 
 
 def current_history(employees: DataFrame, from_date: date = HISTORY_START, occasion: str = "opening") -> DataFrame:

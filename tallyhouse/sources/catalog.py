@@ -3,7 +3,7 @@
 import posixpath
 from collections.abc import Sequence
 
-from tallyhouse.functions.text import sql_name, sql_text
+from tallyhouse.functions.sql import sql_name, sql_text
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.warehouse import Snapshot
 

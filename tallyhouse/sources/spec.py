@@ -67,26 +67,30 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{column.name}` {column.type}" for column in self.fields)
 
+    def with_defaults(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` exactly this table's columns; omitted ones take their defaults."""
+        given = set(rows.columns)
+        return rows.selectExpr(
+            [f"`{c.name}`" if c.name in given else f"CAST({c.default} AS {c.type}) AS `{c.name}`" for c in self.fields]
+        )
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """Give ``rows`` exactly this table's columns and types.
 
-        Omitted columns take their defaults. Fractions going into an integer column are rounded half away from
-        zero, where a plain cast would cut them off.
+        Fractions going into an integer column are rounded half away from zero, where a plain cast would cut them off.
         """
-        given = {column.name: column.dataType for column in rows.schema}
+        fractional = {column.name for column in rows.schema if isinstance(column.dataType, FractionalType)}
 
-        def value(column: Field) -> str:
-            if column.name not in given:
-                return column.default
-            if column.type in INTEGER_TYPES and isinstance(given[column.name], FractionalType):
-                return f"round(`{column.name}`)"
-            return f"`{column.name}`"
+        def typed(column: Field) -> str:
+            needs_rounding = column.type in INTEGER_TYPES and column.name in fractional
+            value = f"round(`{column.name}`)" if needs_rounding else f"`{column.name}`"
+            return f"CAST({value} AS {column.type}) AS `{column.name}`"
 
-        return rows.selectExpr([f"CAST({value(column)} AS {column.type}) AS `{column.name}`" for column in self.fields])
+        return self.with_defaults(rows).selectExpr([typed(column) for column in self.fields])
 
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table without rows. The optimizer removes joins and unions with it."""
-        return self.conform(spark.range(0).select().limit(0))
+        return self.with_defaults(spark.range(0).select().limit(0))
 
     def stricter(self, *fields: Field, **rules) -> TableSpec:
         """This table with some columns declared anew, and with the given keys or checks."""

@@ -17,15 +17,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.constraints import enforce
-from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.updates import replace_by_key, union_all
+from tallyhouse.operators.updates import last_by_key, replace_by_key, union_all
 from tallyhouse.session import configure, new_run_folder
 from tallyhouse.sources.files import Folder, absolute_path
 from tallyhouse.sources.spec import TableSpec
 
 PARALLEL_WRITES = 8
 
-# A table that has this many patches is rewritten by its next upsert.
+# When a table has this many patches, its next upsert merges them into one.
 MAX_PATCHES = 8
 
 
@@ -52,11 +51,8 @@ class Snapshot:
         if not self.has(spec):
             return spec.empty(self.spark)
         rows = self._scan(spec, *self._folders[spec.name])
-        patches = [self._scan(spec, folder) for folder in self._patches.get(spec.name, [])]
-        if len(patches) > 1:
-            versions = union_all(patch.withColumn("_patch", F.lit(number)) for number, patch in enumerate(patches))
-            patches = [first_per_group(versions, spec.primary_key, [F.desc("_patch")]).drop("_patch")]
-        return replace_by_key(rows, patches[0], spec.primary_key) if patches else rows
+        patches = self._read_patches(spec)
+        return replace_by_key(rows, last_by_key(patches, spec.primary_key), spec.primary_key) if patches else rows
 
     def unseen(self, feed: DataFrame, number: str, *specs: TableSpec) -> DataFrame:
         """The messages of a feed, each once, whose ``number`` stands in none of the given tables.
@@ -79,6 +75,9 @@ class Snapshot:
     def _scan(self, spec: TableSpec, *folders: str) -> DataFrame:
         return self.spark.read.schema(spec.ddl).parquet(*folders)
 
+    def _read_patches(self, spec: TableSpec) -> list[DataFrame]:
+        return [self._scan(spec, folder) for folder in self._patches.get(spec.name, [])]
+
     def _manifest(self) -> dict:
         return {"folders": self._folders, "patches": self._patches, "runs": self._runs}
 
@@ -89,11 +88,11 @@ class Release(Snapshot):
     Writes run side by side in the background. Reading a table waits for its writes and includes them.
     """
 
-    def __init__(self, base: Snapshot, manifests: Folder, max_patches: int):
+    def __init__(self, base: Snapshot, manifests: Folder, patch: bool):
         super().__init__(base.spark, base.root, base.number + 1, base._manifest())
         self._manifests = manifests
         self._base = base
-        self._max_patches = max_patches
+        self._patch = patch
         self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
         self._writes: dict[str, list[Future]] = {}
 
@@ -134,12 +133,22 @@ class Release(Snapshot):
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert or replace whole rows, at most one per primary key."""
-        patches = self._patches.get(spec.name, [])
-        if not self.has(spec) or len(patches) >= self._max_patches:
-            self.replace(spec, replace_by_key(self.read(spec), spec.conform(rows), spec.primary_key))
-        else:
-            folder, _ = self._write(spec, rows)
-            self._patches[spec.name] = [*patches, folder]
+        rows = spec.conform(rows)
+        if not (self._patch and self.has(spec)):
+            self.replace(spec, replace_by_key(self.read(spec), rows, spec.primary_key))
+            return
+        earlier = self._patches.get(spec.name, [])
+        if len(earlier) >= MAX_PATCHES:
+            self._await_writes(spec.name)
+            earlier, rows = [], last_by_key([*self._read_patches(spec), rows], spec.primary_key)
+        folder, _ = self._write(spec, rows)
+        self._patches[spec.name] = [*earlier, folder]
+
+    def admit(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Append ``rows``, but raise ``ConstraintError`` before writing if the table would then break a rule."""
+        proposed = self.read(spec).unionByName(spec.with_defaults(rows))
+        enforce([spec], lambda table: proposed if table is spec else self.read(table))
+        self.append(spec, rows)
 
     def compact(self, spec: TableSpec) -> None:
         """Rewrite a table that has grown by many appends or upserts into one folder."""
@@ -199,7 +208,7 @@ class Warehouse:
         With ``patch``, an upsert writes only its own rows, which readers lay over the table. That suits small
         changes to large tables; otherwise an upsert rewrites its table.
         """
-        return Release(self.snapshot(), self._manifests, MAX_PATCHES if patch else 0)
+        return Release(self.snapshot(), self._manifests, patch)
 
     def publish(self, tables: Mapping[TableSpec, DataFrame]) -> Snapshot:
         """Replace the given tables together, unless their rows break a declared rule."""

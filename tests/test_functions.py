@@ -13,7 +13,8 @@ from tallyhouse.functions.checksum import letters_checksum, register_checksums,
 from tallyhouse.functions.comparison import compare_lists, register_comparisons
 from tallyhouse.functions.ids import stable_uuid
 from tallyhouse.functions.numeric import exact_mean, percent_change, rounded_ratio
-from tallyhouse.functions.text import label_parts, name_parts, sql_text
+from tallyhouse.functions.sql import sql_text
+from tallyhouse.functions.text import label_parts, name_parts
 from tests.brute_force import geodesic_lengths
 from tests.helpers import table, values
 

@@ -61,7 +61,7 @@ def test_written_rows_take_defaults_and_round_to_integers(spark, warehouse):
     assert bag(stored.read(TEAMS)) == bag([(3, "unnamed"), (-1, "unnamed")])
 
 
-def test_patches_lie_over_an_adopted_table_until_it_is_rewritten(spark, warehouse, tmp_path):
+def test_patches_lie_over_an_adopted_table_and_do_not_pile_up(spark, warehouse, tmp_path):
     expected = {0: "kept", 1: "old"}
     source = input_path(deliver(tmp_path, TEAMS, expected.items()), TEAMS)
     original_files = sorted(Path(source).iterdir())
@@ -72,7 +72,8 @@ def test_patches_lie_over_an_adopted_table_until_it_is_rewritten(spark, warehous
             release.upsert(TEAMS, table(spark, TEAMS, changes.items()).coalesce(1))
         expected |= changes
         assert bag(warehouse.read(TEAMS)) == bag(expected.items())
-    assert not any(source in file for file in warehouse.read(TEAMS).inputFiles())
+    folders = {Path(file).parent for file in warehouse.read(TEAMS).inputFiles()}
+    assert len(folders) == 3 and any(str(folder).endswith(source) for folder in folders)
     assert sorted(Path(source).iterdir()) == original_files
 
 
