@@ -11,6 +11,11 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def all_present(*columns: str) -> str:
+    """A condition that none of the columns is null. Unlike ``dropna``, it reaches a Parquet scan."""
+    return " AND ".join(f"{sql_name(column)} IS NOT NULL" for column in columns) or "true"
+
+
 def sql_let(name: str, value: str, result: str) -> str:
     """``result`` with ``value`` worked out once as ``name``. Spark would repeat it in branches and in lambdas."""
     return f"transform(array({value}), {name} -> {result})[0]"

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import UUID_PATTERN
-from tallyhouse.functions.sql import sql_text
+from tallyhouse.functions.sql import all_present, sql_text
 from tallyhouse.operators.updates import union_all
 from tallyhouse.sources.spec import TableSpec
 
@@ -33,9 +33,9 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str], primary: bool = False) -
 
     A key with a null part always offends a primary key, and never a uniqueness rule.
     """
-    has_null = " OR ".join(f"`{column}` IS NULL" for column in key)
+    is_whole = all_present(*key)
     counts = rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
-    return counts.where(f"n_rows > 1 OR {has_null}" if primary else f"n_rows > 1 AND NOT ({has_null})")
+    return counts.where(f"n_rows > 1 OR NOT ({is_whole})" if primary else f"n_rows > 1 AND {is_whole}")
 
 
 def orphans(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -114,7 +114,7 @@ class _Tally:
 
     @property
     def applies(self) -> str:
-        return " AND ".join([f"({self.condition})", *(f"`{column}` IS NOT NULL" for column in self.key)])
+        return f"({self.condition}) AND {all_present(*self.key)}"
 
     def sql(self, number: int, slots: Sequence[str]) -> str:
         parts = zip_longest((f"`{column}`" for column in self.key), slots, fillvalue="NULL")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import all_present
 from tallyhouse.session import materialize, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 32 * 2**20
@@ -39,7 +40,7 @@ def lookup(
     the key does not. Null-safe equality hashes the key differently and so gives that table a shuffle of its own.
     """
     if not nulls_match:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
+        table = table.where(all_present(*on))
     copies = {key: f"_lookup_{key}" for key in on}
     condition = F.expr(" AND ".join([*(f"`{key}` <=> `{copy}`" for key, copy in copies.items()), f"({also})"]))
     return rows.join(table.withColumnsRenamed(copies), condition, how).drop(*copies.values())

@@ -16,9 +16,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_serial
 from tallyhouse.operators.proximity import first_two_per_point, pair_distance
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.session import materialize
+from tallyhouse.session import materialize, shuffle_tasks
 
 RUN_LENGTH = 32
+MIN_TASK_POINTS = 2000
 
 
 def with_nearest_other(points: DataFrame, by: Sequence[str], name: str, run_length: int = RUN_LENGTH) -> DataFrame:
@@ -30,9 +31,12 @@ def with_nearest_other(points: DataFrame, by: Sequence[str], name: str, run_leng
     ordered = with_serial(first_two_per_point(points, by, name), "serial", [*by, "curve"], start=0)
     spot = F.struct(F.col(name).alias("name"), "longitude", "latitude", *"xyz")
     targets = ordered.select(*by, F.expr(f"serial DIV {run_length} AS run"), spot.alias("b"))
-    levels = _levels(targets, by, ordered.count(), run_length)
+    n_points = ordered.count()
+    levels = _levels(targets, by, n_points, run_length)
 
     seekers = _with_first_bound(ordered.select(*by, "serial", spot.alias("a")), by, run_length)
+    # The walk costs much per byte, so Spark, which sizes tasks by bytes, would give it too few.
+    seekers = seekers.repartition(min(shuffle_tasks(points.sparkSession), n_points // MIN_TASK_POINTS + 1), "serial")
     seekers = seekers.withColumn("run", F.expr(f"serial DIV {run_length ** (len(levels) + 1)}"))
     for boxes in reversed(levels):
         seekers = _descend(seekers, boxes, by, run_length)

@@ -85,9 +85,9 @@ def with_running_total(
 def _has_hot_group(rows: DataFrame, by: Sequence[str], block_rows: int) -> bool:
     """Whether a group exceeds both a block and a task's fair share of the table.
 
-    This is a cheap estimate, and only chooses between two plans that give the same rows.
+    Groups are counted by hash bucket, a few per task, so that the count shuffles next to nothing.
     """
-    share = min(1.0, 100 / block_rows)
-    sizes = rows.select(*by).sample(share, seed=0).groupBy(*by).count()
+    tasks = shuffle_tasks(rows.sparkSession)
+    sizes = rows.groupBy(F.pmod(F.xxhash64(*by), 4 * tasks)).count()
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    return largest > max(block_rows * share, total / shuffle_tasks(rows.sparkSession))
+    return largest > max(block_rows, total / tasks)

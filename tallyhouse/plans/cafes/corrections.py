@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.comparison import compare
+from tallyhouse.functions.sql import all_present
 from tallyhouse.operators.ordering import with_previous
 
 VENUE_DAY = ["cafe_name", "report_date"]
@@ -11,9 +12,9 @@ VENUE_DAY = ["cafe_name", "report_date"]
 
 def compare_corrections(reports: DataFrame) -> DataFrame:
     """Each report that follows another for its name and day, compared with it in bill, manager and arrival."""
-    dated = reports.dropna(subset=VENUE_DAY).select(*VENUE_DAY, "report_id", "avg_check", "manager", "received_at")
+    versions = reports.select(*VENUE_DAY, "report_id", "avg_check", "manager", "received_at")
     return (
-        with_previous(dated, VENUE_DAY, ["report_id"])
+        with_previous(versions.where(all_present(*VENUE_DAY)), VENUE_DAY, ["report_id"])
         .where("previous IS NOT NULL")
         .select(
             "report_id",

@@ -64,6 +64,13 @@ DAILY_BILLS = f"""{_WITH_MENUS}
     SELECT cafe_name, cafe_type, longitude, latitude, report_date AS sales_date, avg_check
     FROM restaurants JOIN bills USING (cafe_name)"""
 
+REJECTED_REPORTS = f"""{_NORMALISED}
+    SELECT DISTINCT report_id,
+           CASE WHEN cafe_name IS NULL THEN 'missing name' WHEN report_date IS NULL THEN 'missing date'
+                WHEN avg_check < 0 THEN 'negative bill' ELSE 'no restaurant' END AS reason
+    FROM cafe_sales_raw
+    WHERE report_date IS NULL OR avg_check < 0 OR (cafe_name IN (SELECT cafe_name FROM sites)) IS NOT TRUE"""
+
 MANAGER_TENURE = f"""{_NORMALISED}
     SELECT cafe_name, manager, managers.manager_phone, min(report_date) AS date_begin, max(report_date) AS date_end
     FROM cafe_sales_raw JOIN managers USING (manager)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import geodesy
+from tallyhouse.functions.sql import all_present
 from tallyhouse.operators.intervals import overlapping_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_previous
@@ -29,7 +30,7 @@ def stints(reports: DataFrame) -> DataFrame:
     days = Window.partitionBy("cafe_name").orderBy("report_date")
     is_handover = ~F.col("manager_phone").eqNullSafe(F.lag("manager_phone").over(days))
     return (
-        reports.dropna(subset=SIGNED_REPORT)
+        reports.where(all_present(*SIGNED_REPORT))
         .groupBy("cafe_name", "report_date")
         .agg(F.max_by("manager_phone", "report_id").alias("manager_phone"))
         .withColumn("is_handover", is_handover)
@@ -46,7 +47,7 @@ def stints(reports: DataFrame) -> DataFrame:
 def tenure_overlaps(reports: DataFrame) -> DataFrame:
     """For each phone, every two names whose spans from first to last report share days, and those days."""
     spans = (
-        reports.dropna(subset=SIGNED_REPORT)
+        reports.where(all_present(*SIGNED_REPORT))
         .groupBy("manager_phone", "cafe_name")
         .agg(F.min("report_date").alias("first_day"), F.max("report_date").alias("last_day"))
     )

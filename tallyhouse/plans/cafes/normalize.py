@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import json_values
 from tallyhouse.functions.geodesy import point
 from tallyhouse.functions.ids import stable_uuid
+from tallyhouse.functions.sql import all_present
 from tallyhouse.operators.joins import join_many, lookup
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.updates import first_reason, passes_all
@@ -114,7 +115,7 @@ def rejected_contacts(contacts: DataFrame, known_managers: DataFrame) -> DataFra
 def assignments(reports: DataFrame, venues: DataFrame) -> DataFrame:
     """The first and last day on which each manager's name stood on a report of one of the ``venues``' names."""
     spans = (
-        reports.dropna(subset=["cafe_name", "manager", "report_date"])
+        reports.where(all_present("cafe_name", "manager", "report_date"))
         .groupBy("cafe_name", "manager")
         .agg(F.min("report_date").alias("date_begin"), F.max("report_date").alias("date_end"))
     )
@@ -132,9 +133,9 @@ def for_each_restaurant(rows: DataFrame, known_restaurants: DataFrame) -> DataFr
     return join_many(rows, known_restaurants.select("cafe_name", "restaurant_uuid"), ["cafe_name"])
 
 
-def rejected_reports(reports: DataFrame, known_restaurants: DataFrame) -> DataFrame:
-    """The reports that give no restaurant a bill, each once, with the reason."""
-    names = _names(known_restaurants).withColumn("is_known", F.lit(True))
+def rejected_reports(reports: DataFrame, venues: DataFrame) -> DataFrame:
+    """The reports that give none of the ``venues`` a bill, each once, with the reason."""
+    names = _names(venues).withColumn("is_known", F.lit(True))
     reason = first_reason({**BILL_FAULTS, "no restaurant": "is_known IS NULL"})
     return lookup(reports, names, ["cafe_name"]).withColumn("reason", reason).where("reason IS NOT NULL").distinct()
 

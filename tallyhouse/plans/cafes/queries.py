@@ -60,6 +60,11 @@ def manager_tenure(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_tenures(release)
 
 
+def rejected_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every report that gives no restaurant a bill, with the reason."""
+    return normalize.rejected_reports(_reports(spark, data_dir), _sites(spark, data_dir)).select("report_id", "reason")
+
+
 def top_three_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Define and return the view of the three venues with the highest mean bill in each type."""
     return jobs.define_raw_top_three_view(spark, data_dir)

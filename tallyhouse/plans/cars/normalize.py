@@ -87,11 +87,12 @@ def judge_descriptions(described: DataFrame) -> DataFrame:
 def cars(described: DataFrame) -> DataFrame:
     """One row per brand and model, as its earliest sale describes it. ``n_descriptions`` above 1 is a conflict."""
     details = ("gasoline_consumption", "origin")
+    # A plain filter would be pushed down to the sales, and cut up every label instead of every distinct one.
     return (
         judge_descriptions(described)
-        .where("reason IS NULL")
         .groupBy("brand", "model", *details)
-        .agg(F.min("first_sale_id").alias("first_sale_id"))
+        .agg(F.expr("min(first_sale_id) FILTER (WHERE reason IS NULL) AS first_sale_id"))
+        .where("first_sale_id IS NOT NULL")
         .groupBy("brand", "model")
         .agg(
             *(F.min_by(column, "first_sale_id").alias(column) for column in details),

@@ -3,7 +3,8 @@
 
 def ratio(numerator: str, denominator: str, precision: int = 18) -> str:
     """A quotient rounded to two places in whole numbers, because DuckDB divides decimals as floating point."""
-    top, bottom = f"CAST(({numerator}) * 100 AS HUGEINT)", f"nullif(CAST(({denominator}) * 100 AS HUGEINT), 0)"
+    top = f"CAST(CAST({numerator} AS DECIMAL(34, 2)) * 100 AS HUGEINT)"
+    bottom = f"nullif(CAST(CAST({denominator} AS DECIMAL(34, 2)) * 100 AS HUGEINT), 0)"
     hundredths = f"sign({top}) * sign({bottom}) * ((200 * abs({top}) + abs({bottom})) // (2 * abs({bottom})))"
     return f"CAST(CAST({hundredths} AS DECIMAL(30, 0)) * 0.01 AS DECIMAL({precision}, 2))"
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.comparison import compare_lists
+from tallyhouse.functions.sql import all_present
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_running_total
 from tallyhouse.operators.ranking import top_per_group
@@ -30,7 +31,7 @@ def best_workers(logs: DataFrame, employees: DataFrame, n: int = 3) -> DataFrame
 
 def busiest_days(logs: DataFrame, n: int = 3) -> DataFrame:
     """Each employee's ``n`` longest working days, ties included."""
-    timed = logs.dropna(subset=["employee_id", "work_date", "work_hours"])
+    timed = logs.where(all_present("employee_id", "work_date", "work_hours"))
     days = timed.groupBy("employee_id", "work_date").agg(F.sum("work_hours").alias("day_hours"))
     return top_per_group(days, ["employee_id"], [F.desc("day_hours")], n, ties="rank", name="day_rank")
 
@@ -43,7 +44,7 @@ def running_hours(logs: DataFrame) -> DataFrame:
 
 def project_calendar(logs: DataFrame) -> DataFrame:
     """Every day from each project's first logged day to its last, with the hours logged."""
-    dated = logs.dropna(subset=["project_id", "work_date"])
+    dated = logs.where(all_present("project_id", "work_date"))
     days = dated.groupBy("project_id", "work_date").agg(F.sum("work_hours").alias("day_hours"))
     return fill_days(days, ["project_id"], "work_date", "day_hours")
 
@@ -55,7 +56,7 @@ def project_workers(logs: DataFrame) -> DataFrame:
     """
     months = Window.partitionBy("project_id").orderBy("month_start")
     return (
-        logs.dropna(subset=["project_id", "employee_id", "work_date"])
+        logs.where(all_present("project_id", "employee_id", "work_date"))
         .groupBy("project_id", F.trunc("work_date", "month").alias("month_start"))
         .agg(F.count("*").alias("n_logs"), F.hll_sketch_agg(F.xxhash64("employee_id"), SKETCH_BITS).alias("sketch"))
         .withColumn("workers", F.hll_sketch_estimate("sketch"))

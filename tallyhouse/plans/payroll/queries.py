@@ -131,6 +131,11 @@ def monthly_salaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return salaries.monthly_salaries(_logs(spark, data_dir), _employees(spark, data_dir))
 
 
+def double_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work that salaries count more than once because it is stored under several ids."""
+    return salaries.double_payments(_logs(spark, data_dir), _employees(spark, data_dir))
+
+
 def cost_at_historic_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each project's monthly cost at the rates in force on the days worked."""
     return salaries.cost_at_historic_rates(_logs(spark, data_dir), rate_periods(spark, data_dir))

@@ -5,8 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.sql import all_present
+from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.intervals import with_period
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.plans.payroll.hours import WORK_RECORD
 
 # Hours above the norm are overtime, and are paid this share of the rate on top.
 NORM_HOURS = 160
@@ -44,7 +47,7 @@ def review_warnings(salaries: DataFrame) -> DataFrame:
 def paid_logs(logs: DataFrame, salaries: DataFrame, begin: date, end: date) -> DataFrame:
     """The timesheet rows behind a period's non-null salaries, marked as paid."""
     key = ["employee_id", "required_review"]
-    paid = salaries.where("salary IS NOT NULL").select(key)
+    paid = broadcast_if_small(salaries.where("salary IS NOT NULL").select(key))
     behind = lookup(logs.where(is_due(begin, end)), paid, key, how="inner", nulls_match=True)
     return behind.withColumn("is_paid", F.lit(True))
 
@@ -78,9 +81,7 @@ def monthly_salaries(logs: DataFrame, employees: DataFrame) -> DataFrame:
 
 def cost_at_historic_rates(logs: DataFrame, rate_periods: DataFrame) -> DataFrame:
     """Each project's monthly hours, priced at the rates in force on the days worked and without overtime."""
-    worked = logs.select("project_id", "employee_id", "work_date", "work_hours").dropna(
-        subset=["project_id", "work_date", "work_hours"]
-    )
+    worked = logs.where(all_present("project_id", "work_date", "work_hours"))
     return (
         with_period(worked, rate_periods, ["employee_id"], "work_date")
         .groupBy("project_id", F.trunc("work_date", "month").alias("month_start"))
@@ -92,5 +93,11 @@ def cost_at_historic_rates(logs: DataFrame, rate_periods: DataFrame) -> DataFram
     )
 
 
+def double_payments(logs: DataFrame, employees: DataFrame) -> DataFrame:
+    """The work that is stored under several ids, and what its extra rows cost at the current rate, before overtime."""
+    repeated = lookup(duplicate_keys(logs, WORK_RECORD), _rates(employees), ["employee_id"])
+    return repeated.selectExpr(*WORK_RECORD, "n_rows", "(n_rows - 1) * work_hours * rate AS extra_cost")
+
+
 def _rates(employees: DataFrame) -> DataFrame:
     return employees.selectExpr("id AS employee_id", "rate")

@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,12 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the busiest task produces."""
+    sizes = values(rows.groupBy(F.spark_partition_id()).count().select("count"))
+    return max(sizes) / sum(sizes)
+
+
 def connect(folder: str):
     """A DuckDB connection with a view for each input table in ``folder``."""
     connection = duckdb.connect()

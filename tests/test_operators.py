@@ -17,18 +17,13 @@ from tallyhouse.operators.scan import ordered_scan
 from tallyhouse.operators.series import expand, fill_days
 from tallyhouse.operators.updates import first_reason, merge_by_key, replace_by_key
 from tests.brute_force import components_of
-from tests.helpers import bag, final_plan, table, values
+from tests.helpers import bag, final_plan, largest_task_share, table, values
 
 
 def day(number: int) -> date:
     return date(2024, 1, 1) + timedelta(days=number)
 
 
-def largest_task_share(rows) -> float:
-    sizes = values(rows.groupBy(F.spark_partition_id()).count().select("count"))
-    return max(sizes) / sum(sizes)
-
-
 def test_lookup_matches_nulls_only_on_request(spark):
     rows, names = table(spark, "k int", [(1,), (2,), (None,)]), table(spark, "k int, v string", [(1, "a"), (None, "n")])
     assert bag(lookup(rows, names, ["k"])) == bag([(1, "a"), (2, None), (None, None)])

@@ -36,6 +36,7 @@ EXACT = [
     (cars.price_rank, cars_sql.PRICE_RANK),
     (cafes.feed_to_reports, cafes_sql.CONTROL_TOTALS),
     (cafes.manager_tenure, cafes_sql.MANAGER_TENURE),
+    (cafes.rejected_reports, cafes_sql.REJECTED_REPORTS),
     (cafes.top_three_by_type, cafes_sql.TOP_THREE_BY_TYPE),
     (cafes.yearly_change, cafes_sql.YEARLY_CHANGE),
     (cafes.yearly_refresh, cafes_sql.YEARLY_REFRESH),
@@ -59,6 +60,7 @@ EXACT = [
     (payroll.period_salary, payroll_sql.PERIOD_SALARY),
     (payroll.review_warnings, payroll_sql.REVIEW_WARNINGS),
     (payroll.monthly_salaries, payroll_sql.MONTHLY_SALARIES),
+    (payroll.double_payments, payroll_sql.DOUBLE_PAYMENTS),
     (payroll.cost_at_historic_rates, payroll_sql.COST_AT_HISTORIC_RATES),
     (payroll.bonus_per_worker, payroll_sql.BONUS_PER_WORKER),
     (payroll.rate_records, payroll_sql.RATE_RECORDS),
