@@ -1,8 +1,10 @@
-"""Command line for the whole jobs and the streams."""
+"""Command line for the whole jobs, the streams and the single reports."""
 
 import argparse
-from collections.abc import Sequence
+import inspect
+from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,21 +27,40 @@ STREAMS = {
     "cafe-yearly-bills": streams.cafe_yearly_bills,
     "daily-cumulative": streams.daily_cumulative,
 }
+QUERY_PACKAGES = (
+    "plans.cars",
+    "plans.cafes",
+    "plans.payroll",
+    "plans.timelines",
+    "plans.audits",
+    "plans.checksums",
+    "streaming",
+)
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job and report that runs straight from an input folder, by a name like ``cafes.nearest_rival``."""
+    return {
+        f"{package.removeprefix('plans.')}.{name}": function
+        for package in QUERY_PACKAGES
+        for name, function in vars(import_module(f"tallyhouse.{package}.queries")).items()
+        if _is_query(name, function)
+    }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its control totals."""
+    """Run one command and print its control totals or the first rows of its result."""
     options = _parser().parse_args(arguments)
-    totals = options.run(build_session(), options)
-    if totals is not None:
-        totals.show(truncate=False)
+    result = options.run(build_session(), options)
+    if result is not None:
+        result.show(truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Spark jobs for operational business data.")
     commands = parser.add_subparsers(title="jobs", required=True)
 
-    def command(name: str, summary: str, run) -> argparse.ArgumentParser:
+    def command(name: str, summary: str, run: Callable) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary)
         job.add_argument("--input", required=True, help="folder that holds the job's input")
         job.add_argument("--output", required=True, help="warehouse folder; created if absent")
@@ -57,9 +78,26 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=STREAMS)
     job.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
     job.add_argument("--files-per-batch", type=int, help="the most new files that one micro-batch takes")
+
+    queries = named_queries()
+    job = commands.add_parser(
+        "query",
+        help="run any single report, or try a job on a trial warehouse",
+        epilog="\n".join(f"{name}: {query.__doc__}" for name, query in queries.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    job.add_argument("name", choices=queries, metavar="name", help="one of the names below")
+    job.add_argument("--input", required=True, help="folder that holds the input tables")
+    job.add_argument("--output", help="new folder for the result as Parquet; default: print its first rows")
+    job.set_defaults(run=_query)
     return parser
 
 
+def _is_query(name: str, member: object) -> bool:
+    signature = {"spark": SparkSession, "data_dir": str, "return": DataFrame}
+    return inspect.isfunction(member) and not name.startswith("_") and inspect.get_annotations(member) == signature
+
+
 def _month(text: str) -> date:
     try:
         return datetime.strptime(text, "%Y-%m").date()
@@ -90,3 +128,11 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
         catch_up(writer)
+
+
+def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    result = named_queries()[options.name](spark, options.input)
+    if options.output is None:
+        return result
+    result.write.parquet(options.output)
+    return None

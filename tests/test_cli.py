@@ -1,6 +1,8 @@
+from pathlib import Path
+
 import pytest
 
-from tallyhouse.cli import main
+from tallyhouse.cli import main, named_queries
 from tallyhouse.plans.payroll.expected_sql import PAYSLIPS
 from tallyhouse.plans.timelines.expected_sql import DAILY_CUMULATIVE
 from tallyhouse.plans.timelines.tables import DAILY_POSTS
@@ -18,6 +20,16 @@ def test_a_stream_catches_up_and_stops(data_dir, duck, warehouse):
     assert bag(warehouse.read(DAILY_POSTS)) == bag(duck.sql(DAILY_CUMULATIVE).fetchall())
 
 
+def test_a_report_is_written_by_name(spark, data_dir, duck, tmp_path):
+    main(["query", "timelines.daily_cumulative", "--input", data_dir, "--output", str(tmp_path / "days")])
+    assert bag(spark.read.parquet(str(tmp_path / "days"))) == bag(duck.sql(DAILY_CUMULATIVE).fetchall())
+
+
+def test_the_readme_lists_every_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert [name for name in named_queries() if f"`{name}`" not in readme] == []
+
+
 def test_an_impossible_month_is_explained(capsys):
     with pytest.raises(SystemExit):
         main(["payroll-month", "--input", "a", "--output", "b", "--month", "2024-13"])
