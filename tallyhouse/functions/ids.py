@@ -5,14 +5,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import sql_text
 
+# 8-4-4-4-12 hexadecimal digits, in any case.
 UUID_PATTERN = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
 
 
-def is_uuid(text: Column) -> Column:
-    """Whether a text is 8-4-4-4-12 hexadecimal digits, in any case."""
-    return text.rlike(UUID_PATTERN)
-
-
 def stable_uuid(namespace: str, *key: str) -> Column:
     """A lower-case, name-based UUID for the row that the ``key`` columns identify within ``namespace``.
 

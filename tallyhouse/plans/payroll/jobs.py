@@ -63,12 +63,16 @@ def run_replay(spark: SparkSession, input_folder: str, output_folder: str) -> Da
     """Rebuild staff, projects, timesheet and rate history from all feeds in one time order; return control totals.
 
     At one instant, staff changes come first, then calls by number, then work entries. No rule ties a rate to a
-    timesheet, so the two halves are replayed side by side with the same result.
+    timesheet, so the two halves are replayed side by side with the same result. Every run starts again from the
+    input tables, so a message that arrived late takes its rightful place.
     """
     entries, calls, changes = (
         read_input(spark, input_folder, spec) for spec in (WORK_ENTRIES, PAYROLL_CALLS, EMPLOYEE_CHANGES)
     )
     with Warehouse(spark, output_folder).release() as release:
+        if release.has(tables.PAYSLIPS):
+            raise ValueError(f"A replay would undo the payments recorded in {output_folder}; give it its own folder")
+        release.forget(*REPLAY_OUTPUTS, tables.APPLIED_CALLS)
         open_tables(release, input_folder, tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS)
         seed_history(release)
         side_by_side(
@@ -88,7 +92,7 @@ def open_tables(release: Release, input_folder: str, *specs: TableSpec) -> None:
 def seed_history(release: Release) -> None:
     """Give the rate history its first row for every employee, once."""
     run_name = "rate history seed"
-    if not release.has_run(run_name):
+    if not (release.has(tables.RATE_HISTORY) and release.has_run(run_name)):
         release.append(tables.RATE_HISTORY, staff.current_history(release.read(tables.EMPLOYEES)))
         release.record_run(run_name)
 

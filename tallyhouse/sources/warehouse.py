@@ -154,9 +154,16 @@ class Release(Snapshot):
         """Rewrite a table that has grown by many appends or upserts into one folder."""
         self.replace(spec, self.read(spec))
 
+    def forget(self, *specs: TableSpec) -> None:
+        """Make tables absent, to build them anew. Their files stay, and earlier releases still read them."""
+        for spec in specs:
+            self._folders.pop(spec.name, None)
+            self._patches.pop(spec.name, None)
+
     def record_run(self, run: str) -> None:
         """Note, together with this release's data, that a run which must not be repeated is done."""
-        self._runs.append(run)
+        if not self.has_run(run):
+            self._runs.append(run)
 
     def check(self, *specs: TableSpec) -> None:
         """Raise ``ConstraintError``, and so publish nothing, if the written rows break a rule of their tables."""

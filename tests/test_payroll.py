@@ -1,6 +1,7 @@
 """The payroll jobs against hand-worked cases and a request-by-request replay. All ids and calls are made up."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ from tallyhouse.plans.payroll import calls, expected_sql, hours, jobs, queries,
 from tallyhouse.sources import inputs
 from tallyhouse.streaming import queries as streams
 from tests.brute_force import Payroll
-from tests.helpers import bag, deliver, final_plan, table, values
+from tests.helpers import bag, deliver, final_plan, largest_task_share, table, values
 
 ANN, BO, CY = (f"{letter * 8}-0000-4000-8000-000000000000" for letter in "abc")
 HISTORY = ["call_id", "element_no", "employee_id", "rate", "from_date"]
@@ -87,6 +88,15 @@ def test_replaying_all_feeds_equals_handling_each_request_in_turn(spark, data_di
         release.check(tables.EMPLOYEES, tables.WORK_LOGS, tables.RATE_HISTORY, tables.CLOSINGS)
 
 
+def test_a_second_replay_puts_a_late_call_in_its_place(spark, warehouse, tmp_path):
+    for spec in (inputs.PROJECTS, inputs.WORK_LOGS, inputs.WORK_ENTRIES, inputs.EMPLOYEE_CHANGES):
+        deliver(tmp_path, spec, [])
+    deliver(tmp_path, inputs.EMPLOYEES, [(ANN, "Ann", 600)])
+    for call in (rate_call(1, 9, (ANN, 10)), rate_call(2, 3, (ANN, -50))):
+        jobs.run_replay(spark, deliver(tmp_path, inputs.PAYROLL_CALLS, [call]), warehouse.root)
+    assert values(warehouse.read(tables.RATE_HISTORY).orderBy("from_date").select("rate")) == [600, 500, 550]
+
+
 @pytest.mark.parametrize(
     "rate, percent, expected",
     [
@@ -123,6 +133,25 @@ def test_changes_compound_in_time_order_and_apply_once(spark, warehouse):
     assert rejected.collect() == [(3, "employee_id is not a UUID")]
 
 
+def test_one_employee_with_most_changes_is_spread_over_tasks(spark, warehouse, many_tasks):
+    chance = random.Random(7)
+    feed = [
+        rate_call(n, chance.randint(1, 9), *((key, chance.choice([-12.5, 3, 10])) for key in [ANN] * 5 + [BO, CY]))
+        for n in range(400)
+    ]
+    feed.append((400, at(5), "index_rates", "-7"))
+    payroll = Payroll(staff={ANN: ("Ann", 600), BO: ("Bo", 900)})
+    warehouse.publish({tables.EMPLOYEES: table(spark, inputs.EMPLOYEES, [(k, *v) for k, v in payroll.staff.items()])})
+    with warehouse.release() as release:
+        jobs.replay_rates(release, table(spark, inputs.PAYROLL_CALLS, feed))
+
+    for call in sorted(feed, key=lambda call: (call[1], call[0])):
+        payroll.call(*call)
+    history = warehouse.read(tables.RATE_HISTORY)
+    assert bag(history.select(HISTORY)) == bag(payroll.history)
+    assert largest_task_share(history) < 0.25
+
+
 def test_odd_call_arguments(spark):
     cases = {
         "[]": (None, []),
@@ -227,6 +256,8 @@ def test_a_month_is_paid_once_even_after_a_stop(spark, warehouse, tmp_path, stop
     assert jobs.run_month(spark, folder, warehouse.root, DECEMBER[0]).collect() == [(ANN, False, 5, Decimal(5000))]
     counts = [warehouse.read(spec).count() for spec in (tables.WORK_LOGS, tables.RATE_HISTORY, tables.REJECTED_ENTRIES)]
     assert counts == [4, 4, 1]
+    with pytest.raises(ValueError, match="undo the payments"):
+        jobs.run_replay(spark, deliver(tmp_path, inputs.PAYROLL_CALLS, []), warehouse.root)
 
 
 def test_settling_a_period_again_changes_nothing(spark, warehouse):
