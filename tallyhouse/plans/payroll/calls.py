@@ -23,7 +23,7 @@ def of_kind(calls: DataFrame, *kinds: str) -> DataFrame:
 def rate_records(calls: DataFrame) -> DataFrame:
     """Every element of the rate calls' JSON arrays as a typed row, in its order and without judging it."""
     items = of_kind(calls, UPDATE_RATES).select("call_id", "argument").distinct()
-    percent = member(F.col("item"), "rate_change").cast("string")
+    percent = _percent(F.col("item"))
     return items.select("call_id", F.posexplode(elements(document("argument"))).alias("element_no", "item")).select(
         "call_id",
         "element_no",
@@ -42,7 +42,7 @@ def judge_rate_calls(calls: DataFrame) -> DataFrame:
         return F.struct(
             members(item).isNotNull().alias("is_object"),
             F.lower(member(item, "employee_id").cast("string")).alias("employee_id"),
-            member(item, "rate_change").cast("string").alias("percent"),
+            _percent(item).alias("percent"),
         )
 
     parsed = F.when(F.col("kind") == UPDATE_RATES, F.transform(elements(document("argument")), change))
@@ -57,3 +57,11 @@ def judge_rate_calls(calls: DataFrame) -> DataFrame:
         }
     )
     return calls.withColumn("changes", parsed).withColumn("reason", reason)
+
+
+def _percent(item: Column) -> Column:
+    """An element's ``rate_change`` as text, quoted or not. A bare number too large for a double stays a number."""
+    value = member(item, "rate_change")
+    text = value.cast("string")
+    overflowed = text.endswith("Infinity") & (F.schema_of_variant(value) == "DOUBLE")
+    return F.when(overflowed, F.replace(text, F.lit("Infinity"), F.lit("1e309"))).otherwise(text)

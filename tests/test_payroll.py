@@ -157,6 +157,8 @@ def test_odd_call_arguments(spark):
         "[]": (None, []),
         '[{"rate_change": "x", "rate_change": "-1.0000005"}, {}]': (None, [(None, Decimal("-1.000001")), (None, None)]),
         '[{"rate_change": 1e12}]': (None, [(None, None)]),
+        '[{"rate_change": -1e400}]': (None, [(None, None)]),
+        '[{"rate_change": "Infinity"}]': ("rate_change is not a number", [(None, None)]),
         '[{"employee_id": 7, "rate_change": 2E1}]': ("employee_id is not a UUID", [(None, Decimal(20))]),
         '[{"employee_id": "\\u0041", "rate_change": null}]': ("employee_id is not a UUID", [("A", None)]),
         '[{"rate_change": true}]': ("rate_change is not a number", [(None, None)]),
