@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize, shuffle_tasks
+from tallyhouse.session import materialize, shuffle_tasks, store
 
 SLICE = "_slice"
 POSITION = "_position"
@@ -16,20 +16,23 @@ POSITION = "_position"
 BLOCK_ROWS = 10_000
 
 
-def slices(rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+def slices(rows: DataFrame, order: Sequence[Column | str] = (), wide: bool = False) -> DataFrame:
     """Store ``rows`` in numbered slices, one per partition, with a ``POSITION`` that counts up within each.
 
     With an ``order``, the slices are consecutive ranges of it. Storing them fixes every row's place, so that later
-    passes agree on it even if an executor is lost between them.
+    passes agree on it even if an executor is lost between them. ``wide`` rows are stored by column.
     """
     if order:
         rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return materialize(rows.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()}))
+    placed = rows.withColumns({SLICE: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    return store(placed) if wide else materialize(placed)
 
 
-def with_serial(rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1) -> DataFrame:
+def with_serial(
+    rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1, wide: bool = False
+) -> DataFrame:
     """Number the rows from ``start`` without gaps. Without an ``order``, nothing is shuffled."""
-    sliced = slices(rows, order)
+    sliced = slices(rows, order, wide)
     extents = sorted(sliced.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=start)
     shifts = {number: first - position for (number, position, _), first in zip(extents, starts)}

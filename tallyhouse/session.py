@@ -76,6 +76,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for wide rows: they are kept as Parquet, so a later pass reads only what it needs."""
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "rows")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
