@@ -2,6 +2,10 @@
 
 A variant remembers whether a value was a number or a quoted text, and one odd member does not spoil the others.
 Of repeated keys the last counts, which needs a session prepared by ``tallyhouse.session.configure``.
+
+Spark would round a number that is very long or has an exponent, and refuses very deep nesting. Such numbers, and a
+digest of what lies too deep, are therefore held as strings that start with a NUL; a real string that starts with one
+gets a second. Read scalars with the ``as_`` functions, which undo that.
 """
 
 from pyspark.sql import Column
@@ -9,20 +13,52 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import sql_let, sql_text
 
-# Compact JSON text falls into strings, numbers, and what stands between them.
-TOKEN_PATTERN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-0-9.E]*+|[^-"0-9]++'
+MARK_IN_JSON = r"\u0000"
+DIGEST_MARK_IN_JSON = f"{MARK_IN_JSON}#"
+
+# A variant holds a number exactly if it has no exponent and at most this many digits on either side of the point.
+EXACT_DIGITS = 18
+# The limits of Spark's parser.
+MAX_DEPTH = 998
+MAX_KEY_LENGTH = 50_000
+MAX_TEXT_BYTES = 16 * 2**20
+
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+EXACT_NUMBER = rf"-?[0-9]{{1,{EXACT_DIGITS}}}+(?:\.[0-9]{{1,{EXACT_DIGITS}}}+)?+(?![0-9eE])"
+# All that needs no mark, then a number or the inside of a string value that does.
+NEXT_TO_MARK = (
+    rf'\G((?:[^-"0-9]++|(?!"\\u0000){STRING}|{STRING}(?=\s*+:)|{EXACT_NUMBER})*+)'
+    rf'(?:({NUMBER})(?!\s*+:)|"((?:[^"\\]++|\\.)*+)")'
+)
 
 
 def document(text: str) -> Column:
-    """The variant that a text column spells; null unless the whole text is one well-formed JSON value."""
-    value = f"IF({_is_whole(text, 'wrapped')}, try_variant_get(wrapped, '$[0]', 'variant'), NULL)"
-    return F.expr(sql_let("wrapped", _wrapped(text), value))
+    """The variant that a text column spells; null unless the whole text is one well-formed JSON value.
+
+    A text that Spark cannot read, and that has a key or a size beyond its limits, raises an error instead.
+    """
+    return F.expr(document_sql(text))
+
+
+def document_sql(text: str) -> str:
+    """SQL for ``document``."""
+    may_need_marks = sql_text(rf"[0-9](?:[eE][-+]?[0-9]++\s*+(?:[\]}},]|$)|[0-9]{{{EXACT_DIGITS}}})|\\u0000")
+    with_mark = sql_text(r'$1"\\u0000$2$3"')
+    marked = f"IF({text} RLIKE {may_need_marks}, regexp_replace({text}, {sql_text(NEXT_TO_MARK)}, {with_mark}), {text})"
+    long_key = sql_text(rf'(?<!\\)"(?:[^"\\]|\\.){{{MAX_KEY_LENGTH},}}+"\s*+:')
+    unreadable = f"""CASE
+        WHEN octet_length(marked) > {MAX_TEXT_BYTES} OR marked RLIKE {long_key}
+            THEN raise_error('A JSON text exceeds the limits of the parser: ' || left(marked, 100))
+        WHEN regexp_count(marked, '[\\\\[{{]') >= {MAX_DEPTH} THEN {sql_let("flat", _flattened("marked"), _whole("flat"))}
+        END"""
+    return sql_let("marked", marked, f"coalesce({_whole('marked')}, {unreadable})")
 
 
 def holds_object_sql(text: str) -> str:
     """SQL that tells whether a text column is one well-formed JSON object."""
     opens_object = rf"startswith(trim(LEADING ' \t\r\n' FROM {text}), '{{')"
-    return f"(({opens_object} AND {_is_whole(text, _wrapped(text))}) IS TRUE)"
+    return f"(({opens_object} AND ({_is_whole(text, _wrapped(text))} OR {document_sql(text)} IS NOT NULL)) IS TRUE)"
 
 
 def members(value: Column) -> Column:
@@ -40,31 +76,89 @@ def member(value: Column, key: str) -> Column:
     return F.try_element_at(members(value), F.lit(key))
 
 
+def as_text(value: Column) -> Column:
+    """A string's decoded text, a number's exact digits, or the JSON text of anything else; null for JSON's null."""
+    return F.regexp_replace(value.cast("string"), r"\A\x00", "")
+
+
 def as_string(value: Column) -> Column:
     """A JSON string's decoded text; null for any other value."""
-    return F.when(F.to_json(value).startswith('"'), value.cast("string"))
+    return F.when(F.to_json(value).rlike(r'\A"(?!\\u0000[^\\])'), as_text(value))
+
+
+def as_number(value: Column) -> Column:
+    """A JSON number's exact digits; null if it is quoted or no number."""
+    return F.when(F.to_json(value).rlike(r'\A(?:"\\u0000)?[-0-9]'), as_text(value))
 
 
 def as_decimal(value: Column, precision: int, scale: int) -> Column:
     """A JSON number, rounded half away from zero; null if it is too large, quoted or no number."""
-    return F.to_json(value).try_cast(f"decimal({precision},{scale})")
+    plain = F.to_json(value).try_cast(f"decimal({precision},{scale})")
+    return F.coalesce(plain, rounded(as_number(value), precision, scale))
+
+
+def rounded(number: Column, precision: int, scale: int) -> Column:
+    """The text of a number with any digits and exponent, rounded half away from zero; null if it is too large."""
+    # The magnitude decides the extremes, for which an exact cast would build an enormous power of ten.
+    magnitude = F.abs(number.try_cast("double"))
+    moderate = F.when(magnitude < 10.0 ** -(scale + 1), "0").when(magnitude < 10.0 ** (precision + 1), number)
+    return moderate.try_cast(f"decimal({precision},{scale})")
 
 
 def canonical(text: str) -> Column:
-    """One spelling for all well-formed texts with the same JSON value.
+    """One spelling for all well-formed texts with the same JSON value; null for a malformed one.
 
     White space, key order, escapes, repeated keys and the spelling of numbers make no difference.
     """
-    # One pass through a variant settles everything but numbers written with an exponent, which come back as
-    # floating point text. Those are spelled out, and a second pass drops their trailing zeros.
-    plain = "try_cast(token AS DECIMAL(38, 18))"
-    spelled_out = f"""
-        array_join(transform(
-            regexp_extract_all(compact, {sql_text(TOKEN_PATTERN)}, 0),
-            token -> IF(CAST({plain} AS DOUBLE) = try_cast(token AS DOUBLE), try_cast({plain} AS STRING), token)
-        ), '')"""
-    settled = f"IF(compact RLIKE '[0-9]E|[.]0[^0-9]', to_json(try_parse_json({spelled_out})), compact)"
-    return F.expr(sql_let("compact", f"to_json(try_parse_json({text}))", settled))
+    return F.expr(canonical_sql(document_sql(text)))
+
+
+def canonical_sql(value: str) -> str:
+    """SQL for the canonical text of a ``document``. Only what is nested too deep stays a digest."""
+    tokens = sql_text(f'{STRING}:?|[^"]++')
+    marked_number, marked_string = sql_text(r'\A"\\u0000[-0-9].*"\z'), sql_text(r'(?s)\A"\\u0000\\.*"\z')
+    inside = f"substr(token, {len(MARK_IN_JSON) + 2}, length(token) - {len(MARK_IN_JSON) + 2})"
+    unmarked = f"""CASE WHEN token RLIKE {marked_number} THEN {sql_let("number", inside, _shortest("number"))}
+                        WHEN token RLIKE {marked_string} THEN '"' || {inside} || '"' ELSE token END"""
+    respelled = f"array_join(transform(regexp_extract_all(compact, {tokens}, 0), token -> {unmarked}), '')"
+    return sql_let("compact", f"to_json({value})", f"IF(contains(compact, {sql_text(MARK_IN_JSON)}), {respelled}, compact)")
+
+
+def _shortest(number: str) -> str:
+    """A number as a variant would print it if it fits one, and otherwise as its significant digits and an exponent."""
+    digits = f"trim(LEADING '0' FROM regexp_replace({number}, '[eE].*|[-.]', ''))"
+    written = f"try_cast(regexp_extract({number} || 'e0', '[eE]([-+0-9]+)') AS DECIMAL(37, 0))"
+    significant = "trim(TRAILING '0' FROM digits)"
+    exponent = f"{written} + (length(digits) - length({significant}) - length(regexp_extract({number}, '[.]([0-9]+)')))"
+    plain = f"to_json(CAST(CAST({number} AS DECIMAL({2 * EXACT_DIGITS}, {EXACT_DIGITS})) AS VARIANT))"
+    spelled = f"""CASE WHEN digits = '' THEN '0'
+        WHEN exponent BETWEEN -{EXACT_DIGITS} AND {EXACT_DIGITS} - length({significant}) THEN {plain}
+        WHEN exponent IS NULL THEN {number}
+        ELSE concat_ws('e', IF(startswith({number}, '-'), '-', '') || {significant}, nullif(exponent, 0)) END"""
+    return sql_let("digits", digits, sql_let("exponent", exponent, spelled))
+
+
+def _flattened(text: str) -> str:
+    """The text with each value at a multiple of the greatest depth parsed by itself and replaced by its digest."""
+    pieces = sql_text(rf'[\[\]{{}}]|(?:{STRING}|[^\[\]{{}}])++')
+    step = "CASE WHEN piece IN ('[', '{') THEN 1 WHEN piece IN (']', '}') THEN -1 ELSE 0 END"
+    inner = sql_let("layer", "state.layers[0] || piece", _whole("layer"))
+    digest = f"""'"' || {sql_text(DIGEST_MARK_IN_JSON)} || sha2(to_json({inner}), 256) || '"'"""
+    layers = f"""CASE
+        WHEN {step} > 0 AND state.depth = size(state.layers) * {MAX_DEPTH} THEN concat(array(piece), state.layers)
+        WHEN {step} < 0 AND size(state.layers) > 1 AND state.depth = (size(state.layers) - 1) * {MAX_DEPTH} + 1
+            THEN concat(array(state.layers[1] || {digest}), slice(state.layers, 3, size(state.layers)))
+        ELSE concat(array(state.layers[0] || piece), slice(state.layers, 2, size(state.layers))) END"""
+    return f"""aggregate(
+        regexp_extract_all({text}, {pieces}, 0),
+        struct(0 AS depth, array('') AS layers),
+        (state, piece) -> struct(state.depth + {step} AS depth, {layers} AS layers),
+        state -> IF(state.depth = 0, state.layers[0], NULL))"""
+
+
+def _whole(text: str) -> str:
+    value = f"IF({_is_whole(text, 'wrapped')}, try_variant_get(wrapped, '$[0]', 'variant'), NULL)"
+    return sql_let("wrapped", _wrapped(text), value)
 
 
 def _wrapped(text: str) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import UUID_PATTERN
-from tallyhouse.functions.json_values import as_string, document, elements, member, members
+from tallyhouse.functions.json_values import as_string, as_text, document, elements, member, members, rounded
 from tallyhouse.functions.sql import sql_text
 from tallyhouse.operators.updates import first_reason
 
@@ -12,7 +12,7 @@ UPDATE_RATES = "update_rates"
 INDEX_RATES = "index_rates"
 CLOSE_PROJECT = "close_project"
 
-NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,4})?\z"
+NUMBER_PATTERN = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 INTEGER_PATTERN = r"\A[+-]?[0-9]+\z"
 
 
@@ -28,7 +28,7 @@ def rate_records(calls: DataFrame) -> DataFrame:
         "call_id",
         "element_no",
         as_string(member(F.col("item"), "employee_id")).alias("employee_id"),
-        F.when(percent.rlike(NUMBER_PATTERN), percent.try_cast("decimal(18,6)")).alias("rate_change"),
+        F.when(percent.rlike(NUMBER_PATTERN), rounded(percent, 18, 6)).alias("rate_change"),
     )
 
 
@@ -60,8 +60,5 @@ def judge_rate_calls(calls: DataFrame) -> DataFrame:
 
 
 def _percent(item: Column) -> Column:
-    """An element's ``rate_change`` as text, quoted or not. A bare number too large for a double stays a number."""
-    value = member(item, "rate_change")
-    text = value.cast("string")
-    overflowed = text.endswith("Infinity") & (F.schema_of_variant(value) == "DOUBLE")
-    return F.when(overflowed, F.replace(text, F.lit("Infinity"), F.lit("1e309"))).otherwise(text)
+    """An element's ``rate_change`` as text with all its digits, quoted or not."""
+    return as_text(member(item, "rate_change"))
