@@ -85,7 +85,7 @@ def fit_models(vectors: DataFrame, support: float, start_rows: int) -> DataFrame
         centre, products = weights @ bins[AXES].to_numpy(), np.zeros((len(AXES), len(AXES)))
         products[np.triu_indices(len(AXES))] = weights @ bins[PRODUCTS].to_numpy()
         covariance = products + np.triu(products, 1).T - np.outer(centre, centre)
-        return _model_row(bins["peers"][0], centre, _scatter(covariance, support), bins["log_determinant"][0])
+        return _model_row(bins["peers"][0], centre, consistent_scatter(covariance, support), bins["log_determinant"][0])
 
     drawn = vectors.select("peers", "n_peers", *AXES, F.xxhash64("doc_id", *AXES).alias("draw"))
     sample = drawn.where(F.pmod("draw", "n_peers") < start_rows).distinct()
@@ -109,12 +109,12 @@ def best_start(points: np.ndarray, support: float) -> tuple[np.ndarray, np.ndarr
     size = _subset_size(len(points), support)
 
     def concentrate(centre: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        scatter, before = _scatter(0, support), math.inf
+        scatter, before = consistent_scatter(0, support), math.inf
         while True:
             distances = np.square((points - centre) @ _whitening(scatter).T).sum(axis=1)
             subset = points[np.argsort(distances, kind="stable")[:size]]
             centre = subset.mean(axis=0)
-            scatter = _scatter((subset - centre).T @ (subset - centre) / size, support)
+            scatter = consistent_scatter((subset - centre).T @ (subset - centre) / size, support)
             log_determinant = np.linalg.slogdet(scatter)[1]
             if log_determinant > before - TOLERANCE:
                 return log_determinant, centre, scatter
@@ -124,6 +124,18 @@ def best_start(points: np.ndarray, support: float) -> tuple[np.ndarray, np.ndarr
     return min(map(concentrate, centres), key=lambda fit: fit[0])[1:]
 
 
+def consistent_scatter(covariance: np.ndarray | float, support: float) -> np.ndarray:
+    """A subset's covariance, widened to that of the normal whose core it would be, with the floors added.
+
+    The chi-squared quantile and probability in that factor are Wilson and Hilferty's approximations.
+    """
+    normal, size = NormalDist(), len(AXES)
+    spread, wider_spread = 2 / (9 * size), 2 / (9 * (size + 2))
+    radius = size * (1 - spread + normal.inv_cdf(support) * math.sqrt(spread)) ** 3
+    inside = normal.cdf(((radius / (size + 2)) ** (1 / 3) - 1 + wider_spread) / math.sqrt(wider_spread))
+    return covariance * support / inside + np.diag(np.square(list(COORDINATES.values())))
+
+
 def _peer_groups(passed: DataFrame, min_peers: int) -> DataFrame:
     """``peers`` names the group of each language and source, and ``n_peers`` is its size."""
     sources = broadcast_if_small(passed.groupBy("lang", "source").count())
@@ -150,18 +162,6 @@ def _subset_size(rows: int, support: float) -> int:
     return min(int(rows * support) + 1, rows)
 
 
-def _scatter(covariance: np.ndarray | float, support: float) -> np.ndarray:
-    """A subset's covariance, widened to that of the normal whose core it would be, with the floors added.
-
-    The chi-squared quantile and probability in that factor are Wilson and Hilferty's approximations.
-    """
-    normal, size = NormalDist(), len(AXES)
-    spread, wider_spread = 2 / (9 * size), 2 / (9 * (size + 2))
-    radius = size * (1 - spread + normal.inv_cdf(support) * math.sqrt(spread)) ** 3
-    inside = normal.cdf(((radius / (size + 2)) ** (1 / 3) - 1 + wider_spread) / math.sqrt(wider_spread))
-    return covariance * support / inside + np.diag(np.square(list(COORDINATES.values())))
-
-
 def _whitening(scatter: np.ndarray) -> np.ndarray:
     return np.linalg.inv(np.linalg.cholesky(scatter))
 

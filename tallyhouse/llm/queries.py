@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm import (
     decontamination,
     language_id,
+    licenses,
     near_duplicates,
     packing,
     quality_model,
@@ -84,6 +85,18 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's licence family, with how many of its paragraphs are notices and which families they confirm."""
+    docs = _documents(spark, data_dir)
+    return licenses.with_licenses(docs, licenses.train_license_model(docs)).selectExpr(
+        "doc_id",
+        "license",
+        "probability",
+        "size(notices) AS n_notices",
+        "array_join(array_sort(array_distinct(filter(notices, notice -> notice.confirmed).family)), ',') AS families",
+    )
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with whether it holds a benchmark item, and which."""
     return decontamination.flag_contaminated(_documents(spark, data_dir), read_input(spark, data_dir, BENCHMARK))
