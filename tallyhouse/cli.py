@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,20 +61,28 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description="Spark jobs for operational business data.")
     commands = parser.add_subparsers(title="jobs", required=True)
 
-    def command(name: str, summary: str, run: Callable) -> argparse.ArgumentParser:
+    def command(name: str, summary: str, run: Callable, namespace: str | None = None) -> argparse.ArgumentParser:
         job = commands.add_parser(name, help=summary, description=summary)
         job.add_argument("--input", required=True, help="folder that holds the job's input")
         job.add_argument("--output", required=True, help="warehouse folder; created if absent")
+        if namespace:
+            job.add_argument("--namespace", default=namespace, help="catalog namespace of the tables")
         job.set_defaults(run=run)
         return job
 
-    job = command("cars", "load delivered CSV files, normalise them and write the car reports", _cars)
-    job.add_argument("--namespace", default=cars.NAMESPACE, help="catalog namespace of the tables")
-    job = command("cafes", "normalise venue reports and menus and write the restaurant reports", _cafes)
-    job.add_argument("--namespace", default=cafes.NAMESPACE, help="catalog namespace of the tables")
-    job = command("payroll-month", "merge staff changes, log submitted work and pay one month", _payroll_month)
-    job.add_argument("--month", required=True, type=_month, help="the month to pay, as YYYY-MM")
-    command("payroll-replay", "rebuild the payroll tables from all feeds in time order", _payroll_replay)
+    for name, summary, module, run in (
+        ("cars", "load delivered CSV files, normalise them and write the car reports", cars, cars.run),
+        ("cars-delivery", "merge delivered CSV files into the kept car tables by sale id", cars, cars.run_delivery),
+        ("cafes", "normalise venue reports and menus and write the restaurant reports", cafes, cafes.run),
+        ("payroll-update", "apply new staff changes, calls and work to the kept tables", payroll, payroll.run_updates),
+        ("payroll-replay", "rebuild the payroll tables from all feeds in time order", payroll, payroll.run_replay),
+    ):
+        command(name, summary, partial(_whole_job, run), module.NAMESPACE)
+    month = command("payroll-month", "merge staff changes, log work and pay a month", _payroll_month, payroll.NAMESPACE)
+    payday = command("payroll-payday", "apply all feeds up to a month's end and pay it", _payday, payroll.NAMESPACE)
+    payday.add_argument("--since", type=_month, help="also pay what is left over from this month on, as YYYY-MM")
+    for job in (month, payday):
+        job.add_argument("--month", required=True, type=_month, help="the month to pay, as YYYY-MM")
     job = command("stream", "follow a feed from where the last run stopped", _stream)
     job.add_argument("name", choices=STREAMS)
     job.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
@@ -105,21 +114,21 @@ def _month(text: str) -> date:
         raise argparse.ArgumentTypeError(f"{text!r} is not a month like 2024-01") from None
 
 
-def _cars(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return cars.run(spark, options.input, options.output, options.namespace)
+def _whole_job(run: Callable[..., DataFrame], spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return run(spark, options.input, options.output, options.namespace)
 
 
-def _cafes(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return cafes.run(spark, options.input, options.output, options.namespace)
+def _payroll_month(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return _total_pay(payroll.run_month(spark, options.input, options.output, options.month, options.namespace))
 
 
-def _payroll_month(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    payslips = payroll.run_month(spark, options.input, options.output, options.month)
-    return control_totals({"payslips": payslips}, {"payslips": "salary"}, scale=2)
+def _payday(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    payslips = payroll.run_payday(spark, options.input, options.output, options.month, options.since, options.namespace)
+    return _total_pay(payslips.where(payslips.month_start == options.month))
 
 
-def _payroll_replay(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return payroll.run_replay(spark, options.input, options.output)
+def _total_pay(payslips: DataFrame) -> DataFrame:
+    return control_totals({"payslips": payslips}, {"payslips": "salary"}, scale=2)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ alphabet. Nothing is validated: a sum below 1 gives a character before ``a``. Wi
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,8 +52,12 @@ def _check_letter(worth: Column) -> Column:
 
 
 def _text_worth(texts: pa.Array) -> pa.Array:
-    def worth(text: str) -> int:
-        code_points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-        return int(code_points.sum(dtype=np.int64)) - BEFORE_A * max(len(text), 1)
-
-    return pa.array([None if text is None else worth(text) for text in texts.to_pylist()], pa.int64())
+    """Decodes the batch's buffer at once, and adds up the code points between the texts' offsets."""
+    filled = pc.fill_null(texts, "").cast(pa.large_string())
+    _, offsets, content = filled.buffers()
+    start, stop = np.frombuffer(offsets, np.int64)[[filled.offset, filled.offset + len(filled)]].tolist()
+    code_points = np.frombuffer(str(content[start:stop], "utf-8").encode("utf-32-le"), "<u4")
+    lengths = pc.utf8_length(filled).to_numpy()
+    sums = np.zeros(len(texts), np.int64)
+    sums[lengths > 0] = np.add.reduceat(code_points, (np.cumsum(lengths) - lengths)[lengths > 0], dtype=np.int64)
+    return pa.array(sums - BEFORE_A * np.maximum(lengths, 1), mask=texts.is_null().to_numpy(zero_copy_only=False))

@@ -51,18 +51,30 @@ def join_many(
 ) -> DataFrame:
     """Inner join for keys that may be frequent on both sides.
 
-    Such a key is small going in and huge coming out, so Spark sees no skew. Here its partners are dealt into
-    blocks, and each block meets the key's rows in a task of its own. ``partners`` is read more than once.
+    Such a key is small going in and huge coming out, so Spark sees no skew. Here both its sides are dealt into
+    blocks, and each two blocks meet in a task of their own. The keys with few partners go through ``lookup``, which
+    splits those that are hot in ``rows`` alone. Both sides are read more than once.
     """
-    crowded = (
-        partners.groupBy(*on).agg(F.expr(f"ceil(count(*) / {partners_per_block}) AS _blocks")).where("_blocks > 1")
-    )
+
+    def blocks(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy(*on).agg(F.ceil(F.count("*") / partners_per_block).alias(name))
+
+    crowded = blocks(partners, "_partner_blocks").where("_partner_blocks > 1")
     if crowded.isEmpty():
         return lookup(rows, partners, on, how="inner")
 
-    blocks = F.coalesce("_blocks", F.lit(1))
-    dealt = lookup(partners, crowded, on).withColumn("_block", F.pmod(F.xxhash64(*partners.columns), blocks))
-    repeated = lookup(rows, crowded, on).withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    tasks = shuffle_tasks(rows.sparkSession)
-    key = [*on, "_block"]
-    return repeated.drop("_blocks").repartition(tasks, *key).join(dealt.drop("_blocks"), key).drop("_block")
+    grids = broadcast_if_small(crowded.join(blocks(rows, "_row_blocks"), list(on)))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            lookup(side, grids, on, how="inner")
+            .withColumn(f"{own}_block", F.pmod(F.xxhash64(*side.columns), f"{own}_blocks"))
+            .withColumn(f"{other}_block", F.expr(f"explode(sequence(0, {other}_blocks - 1))"))
+            .drop("_row_blocks", "_partner_blocks")
+        )
+
+    key = [*on, "_row_block", "_partner_block"]
+    spread_out = dealt(rows, "_row", "_partner").repartition(shuffle_tasks(rows.sparkSession), *key)
+    in_blocks = spread_out.join(dealt(partners, "_partner", "_row"), key).drop("_row_block", "_partner_block")
+    uncrowded = (lookup(side, grids, on, how="left_anti") for side in (rows, partners))
+    return lookup(*uncrowded, on, how="inner").unionByName(in_blocks)

@@ -29,15 +29,29 @@ def slices(rows: DataFrame, order: Sequence[Column | str] = (), wide: bool = Fal
 
 
 def with_serial(
-    rows: DataFrame, name: str, order: Sequence[Column | str] = (), start: int = 1, wide: bool = False
+    rows: DataFrame,
+    name: str,
+    order: Sequence[Column | str] = (),
+    start: int = 1,
+    wide: bool = False,
+    only: str | None = None,
 ) -> DataFrame:
-    """Number the rows from ``start`` without gaps. Without an ``order``, nothing is shuffled."""
+    """Number the rows from ``start`` without gaps. Without an ``order``, nothing is shuffled.
+
+    With the SQL condition ``only``, the rows that do not meet it get null.
+    """
+    is_skipped = F.expr(f"({only or 'true'}) IS NOT TRUE")
+    if only and order:
+        order = [is_skipped, *order]
+    elif only:
+        rows = rows.sortWithinPartitions(is_skipped)
     sliced = slices(rows, order, wide)
-    extents = sorted(sliced.groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect())
+    extents = sorted(sliced.where(~is_skipped).groupBy(SLICE).agg(F.min(POSITION), F.count("*")).collect())
     starts = accumulate((size for _, _, size in extents), initial=start)
     shifts = {number: first - position for (number, position, _), first in zip(extents, starts)}
     by_slice = ", ".join(f"{shifts.get(number, 0)}L" for number in range(max(shifts, default=0) + 1))
-    return sliced.withColumn(name, F.expr(f"{POSITION} + array({by_slice})[{SLICE}]")).drop(SLICE, POSITION)
+    serial = F.when(~is_skipped, F.expr(f"{POSITION} + array({by_slice})[{SLICE}]"))
+    return sliced.withColumn(name, serial).drop(SLICE, POSITION)
 
 
 def with_dense_rank(rows: DataFrame, value: str, name: str, order: Column | None = None) -> DataFrame:

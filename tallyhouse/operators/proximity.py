@@ -11,11 +11,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import geodesy
-from tallyhouse.operators.joins import join_many
+from tallyhouse.operators.joins import join_many, lookup
 from tallyhouse.operators.ordering import with_previous
 from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.operators.updates import union_all
 from tallyhouse.session import materialize
 
+# Two names are compared through this many points of each of their cubes. A cube with more is split into
+# CUBE_SPLIT ** 3, at most until a cube is smaller than the precision of the coordinates.
+PROBE_POINTS = 4
+CUBE_SPLIT = 4
+SMALLEST_CUBE_METRES = 1e-10
+
 
 def pair_distance(at_most: float = math.inf) -> Column:
     """The distance between ``a`` and ``b``. For pairs known to be near, the iterative formula is left out."""
@@ -67,10 +74,43 @@ def pairs_within_chord(located: DataFrame, by: Sequence[str], length: float) ->
     return pairs.where((geodesy.chord("a", "b") <= length) & F.expr("a < b")).select(*by, "a", "b")
 
 
-def pairs_within(points: DataFrame, by: Sequence[str], metres: float) -> DataFrame:
-    """Every two of the distinct ``points`` at most ``metres`` apart, once, as ``a`` and ``b`` with ``distance_m``."""
-    pairs = pairs_within_chord(materialize(with_xyz(points)), by, metres)
-    return pairs.withColumn("distance_m", pair_distance(at_most=metres)).where(F.col("distance_m") <= metres)
+def names_within(points: DataFrame, by: Sequence[str], name: str, metres: float) -> DataFrame:
+    """Every two names that have points at most ``metres`` apart, as ``name_1``, ``name_2`` and the least ``distance_m``.
+
+    What is paired is each name's cubes, not its points. A few points of each give an upper bound, which is exact if
+    they are all. Fuller cubes are split only while their boxes are nearer to each other than that bound.
+    """
+    located, names = materialize(with_xyz(points.withColumnRenamed(name, "name"))), [*by, "name_1", "name_2"]
+    gap = geodesy.vector_length("greatest(one.low_{axis} - two.high_{axis}, two.low_{axis} - one.high_{axis}, 0)")
+    side = 2 * metres
+    cubes = _cubes(located, by, side)
+    seekers = cubes.select(*by, F.struct("*").alias("one"))
+    for axis in "xyz":
+        ends = f"floor((one.low_{axis} - {metres}D) / {side}D), floor((one.high_{axis} + {metres}D) / {side}D)"
+        seekers = seekers.withColumn(axis, F.expr(f"explode(sequence({ends}))"))
+    filed = cubes.select(*by, "cube.*", F.struct("*").alias("two"))
+    pairs = join_many(seekers, filed, [*by, *"xyz"]).where(F.expr("one.name < two.name") & (gap <= metres))
+    pairs, found = pairs.selectExpr(*by, "one.name AS name_1", "two.name AS name_2", "one", "two"), []
+
+    while True:
+        probes = pairs.withColumn("a", F.explode("one.points")).withColumn("b", F.explode("two.points"))
+        probes = probes.where(geodesy.chord("a", "b") <= metres).select(*names, pair_distance(metres).alias("distance_m"))
+        nearest = union_all([*found, probes]).groupBy(names).agg(F.min("distance_m").alias("distance_m"))
+        if side < SMALLEST_CUBE_METRES or cubes.where("is_full").isEmpty():
+            return nearest.where(F.col("distance_m") <= metres)
+
+        found, side = [materialize(nearest)], side / CUBE_SPLIT
+        may_be_nearer = (gap <= metres) & ~(gap >= F.col("distance_m")).eqNullSafe(True)
+        unsettled = lookup(pairs.where("one.is_full OR two.is_full"), found[0], names).where(may_be_nearer)
+        unsettled = materialize(unsettled.selectExpr(*names, "distance_m", "one.cube AS cube_1", "two.cube AS cube_2"))
+        parents = union_all(unsettled.select(*by, f"name_{end}", f"cube_{end}").toDF(*by, "name", "parent") for end in "12")
+        located = located.withColumn("parent", _cube(side * CUBE_SPLIT))
+        located = materialize(lookup(located, parents.distinct(), [*by, "name", "parent"], how="left_semi"))
+        cubes, pairs = _cubes(located, [*by, "parent"], side), unsettled
+        for end, role in (("1", "one"), ("2", "two")):
+            children = cubes.selectExpr(*by, f"name AS name_{end}", f"parent AS cube_{end}", f"struct(*) AS {role}")
+            pairs = lookup(pairs, children, [*by, f"name_{end}", f"cube_{end}"], how="inner")
+        pairs = pairs.where(may_be_nearer).select(*names, "one", "two")
 
 
 def closest_pair(points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
@@ -87,3 +127,18 @@ def closest_pair(points: DataFrame, by: Sequence[str], name: str) -> DataFrame:
     pairs = pairs_within_chord(located, by, geodesy.longest_rival_chord(bound))
     named = pairs.select(*ordered_names(name), *by, pair_distance(at_most=bound).alias("distance_m"))
     return named.orderBy("distance_m", "name_1", "name_2", *by).limit(1)
+
+
+def _cube(side: float) -> Column:
+    return F.struct(*(F.floor(F.col(axis) / side).alias(axis) for axis in "xyz"))
+
+
+def _cubes(located: DataFrame, by: Sequence[str], side: float) -> DataFrame:
+    """Per name and cube: the box around its points, some of those ``points``, and whether it ``is_full`` of more."""
+    key = [*by, "name", "cube"]
+    filed = located.withColumn("cube", _cube(side))
+    box = (F.expr(f"{end}({axis}) AS {label}_{axis}") for axis in "xyz" for end, label in (("min", "low"), ("max", "high")))
+    boxes = filed.groupBy(key).agg((F.count("*") > PROBE_POINTS).alias("is_full"), *box)
+    probes = top_per_group(filed, key, [F.xxhash64(*"xyz")], PROBE_POINTS).groupBy(key)
+    points = probes.agg(F.collect_list(F.struct(*"xyz", "longitude", "latitude")).alias("points"))
+    return materialize(boxes.join(points, key))

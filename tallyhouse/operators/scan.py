@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import chain, count, pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from tallyhouse.operators.ordering import POSITION, SLICE, slices
+from tallyhouse.session import store
 
 State = int | None
 
+# In how many passes the slices of a key are also tried from states that are only guessed.
+GUESSING_PASSES = 3
+
 
 def ordered_scan(
     rows: DataFrame,
@@ -32,9 +36,9 @@ def ordered_scan(
     memory, and a key with very many rows spans many slices: the state in which it enters each is worked out first,
     and then all slices run side by side.
     """
-    sliced = slices(rows, [key, *order]).drop(POSITION)
-    scan = _Scan(key, inputs, step, initial, _cut_keys(sliced, key))
-    entering = scan.entering_states(sliced)
+    placed = slices(rows, [key, *order])
+    scan = _Scan(key, inputs, step, initial, _cut_keys(placed, key))
+    entering, sliced = scan.entering_states(placed), placed.drop(POSITION)
     schema = StructType([*sliced.schema, StructField("state", LongType()), StructField("is_last", BooleanType())])
     return sliced.mapInArrow(lambda batches: scan.annotate(batches, entering), schema).drop(SLICE)
 
@@ -64,19 +68,22 @@ class _Scan:
     def entering_states(self, sliced: DataFrame) -> dict[int, State]:
         """By slice, the state in which a cut key enters it.
 
-        Each pass settles at least one more slice of every key. It also tries the later slices from likely states,
-        and a trial counts only if its start turns out to be the true one. A state that forgets its past, as one
-        with a floor or a reset does, is settled in about three passes however many slices there are.
+        Each pass settles at least one more slice of every key. The first few also try the later slices from likely
+        states, and a trial counts only if its start turns out to be the true one. That settles a state which forgets
+        its past, as one with a floor or a reset does, however many slices there are. Any other state then goes on
+        from slice to slice, reading each once, so the work stays linear in the rows.
         """
         ends: dict[tuple[int, State], State] = {}
         tried_last: dict[object, State] = {}
-        while True:
+        for passes in count():
             entering, trials = {}, defaultdict(set)
             for value, span in self.cut_keys.items():
                 state, open_slices = self.initial, span
                 while len(open_slices) > 1 and (open_slices[0], state) in ends:
                     state = entering[open_slices[1]] = ends[open_slices[0], state]
                     open_slices = open_slices[1:]
+                if passes >= GUESSING_PASSES:
+                    open_slices = open_slices[:2]
                 for number in open_slices[:-1]:
                     trials[number].add(state)
                 for before, number in pairwise(open_slices[:-1]):
@@ -84,7 +91,13 @@ class _Scan:
                 tried_last[value] = state
             if not trials:
                 return entering
-            ends |= self._run_trials(sliced, dict(trials))
+            if passes == GUESSING_PASSES:
+                # Unlike a checkpoint, Parquet lets a pass skip the slices that it does not try.
+                sliced = store(sliced.where(F.col(self.key).isin(list(self.cut_keys))))
+            wanted = sliced.where(F.col(SLICE).isin(list(trials)))
+            if passes >= GUESSING_PASSES:
+                wanted = wanted.coalesce(len(trials)).repartition(len(trials), SLICE).sortWithinPartitions(POSITION)
+            ends |= self._run_trials(wanted.select(SLICE, self.key, *self.inputs), dict(trials))
 
     def annotate(self, batches: Iterator[pa.RecordBatch], entering: Mapping[int, State]) -> Iterator[pa.RecordBatch]:
         """Add the two result columns to the batches of one slice."""
@@ -100,7 +113,7 @@ class _Scan:
                 state = self.initial if ends_key else states[-1]
             yield batch.append_column("state", pa.array(states, pa.int64())).append_column("is_last", pa.array(is_last))
 
-    def _run_trials(self, sliced: DataFrame, trials: Mapping[int, set[State]]) -> dict[tuple[int, State], State]:
+    def _run_trials(self, wanted: DataFrame, trials: Mapping[int, set[State]]) -> dict[tuple[int, State], State]:
         """For each slice and starting state, the state in which the cut key leaves the slice."""
         leaving_keys = self.leaving_keys
 
@@ -117,7 +130,6 @@ class _Scan:
             results = [{"slice": number, "start": start, "end": end} for (number, start), end in states.items()]
             yield pa.RecordBatch.from_pylist(results, pa.schema(dict.fromkeys(["slice", "start", "end"], pa.int64())))
 
-        wanted = sliced.where(F.col(SLICE).isin(list(trials))).select(SLICE, self.key, *self.inputs)
         outcomes = wanted.mapInArrow(run, "slice bigint, start bigint, end bigint").collect()
         return {(number, start): end for number, start, end in outcomes}
 

@@ -67,9 +67,13 @@ DAILY_BILLS = f"""{_WITH_MENUS}
 REJECTED_REPORTS = f"""{_NORMALISED}
     SELECT DISTINCT report_id,
            CASE WHEN cafe_name IS NULL THEN 'missing name' WHEN report_date IS NULL THEN 'missing date'
-                WHEN avg_check < 0 THEN 'negative bill' ELSE 'no restaurant' END AS reason
+                WHEN avg_check < 0 THEN 'negative bill'
+                WHEN cafe_name IN (SELECT cafe_name FROM sites) THEN 'superseded' ELSE 'no restaurant' END AS reason
     FROM cafe_sales_raw
-    WHERE report_date IS NULL OR avg_check < 0 OR (cafe_name IN (SELECT cafe_name FROM sites)) IS NOT TRUE"""
+    WHERE report_id NOT IN (
+        SELECT max(report_id) FROM cafe_sales_raw
+        WHERE report_date IS NOT NULL AND (avg_check < 0) IS NOT TRUE AND cafe_name IN (SELECT cafe_name FROM sites)
+        GROUP BY cafe_name, report_date)"""
 
 MANAGER_TENURE = f"""{_NORMALISED}
     SELECT cafe_name, manager, managers.manager_phone, min(report_date) AS date_begin, max(report_date) AS date_end

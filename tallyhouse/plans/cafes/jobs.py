@@ -9,7 +9,7 @@ from tallyhouse.operators.updates import first_reason, passes_all, split_refused
 from tallyhouse.plans.cafes import bills, managers, menus, normalize, places, tables
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.session import configure, materialize, side_by_side
-from tallyhouse.sources.catalog import expose, table_name
+from tallyhouse.sources.catalog import define_view, expose, table_name
 from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS, input_path, read_checked_input
 from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
 
@@ -87,8 +87,8 @@ def load_tenures(release: Release, reports: DataFrame) -> None:
 def load_bills(release: Release, reports: DataFrame) -> None:
     """Needs the restaurants loaded."""
     restaurants = release.read(tables.RESTAURANTS)
-    release.replace(tables.REJECTED_REPORTS, normalize.rejected_reports(reports, restaurants))
     release.replace(tables.DAILY_BILLS, normalize.for_each_restaurant(normalize.bills(reports), restaurants))
+    release.replace(tables.REJECTED_REPORTS, normalize.rejected_reports(reports, restaurants))
 
 
 def write_reports(release: Release, districts: DataFrame) -> None:
@@ -129,7 +129,7 @@ def define_top_three_view(spark: SparkSession, namespace: str) -> DataFrame:
     """Define and return the view of the best three venues per type, over the tables exposed in ``namespace``."""
     view = table_name(namespace, TOP_THREE_VIEW)
     sources = (table_name(namespace, spec.name) for spec in (tables.DAILY_BILLS, tables.RESTAURANTS))
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {bills.top_by_type_sql(*sources, 'restaurant_uuid')}")
+    define_view(spark, view, bills.top_by_type_sql(*sources, "restaurant_uuid"))
     return spark.table(view)
 
 
@@ -172,7 +172,10 @@ def update_live_bills(release: Release, reports: DataFrame) -> None:
     if release.has(tables.LIVE_DAILY_BILLS):
         year = F.year("sales_date").alias("year")
         touched = changed.select("cafe_name", year).distinct()
-        stored = release.read(tables.LIVE_DAILY_BILLS).select("*", year).join(touched, touched.columns, "left_semi")
+        years = [number for (number,) in touched.select("year").distinct().collect()]
+        in_years = " OR ".join(f"sales_date BETWEEN make_date({n}, 1, 1) AND make_date({n}, 12, 31)" for n in years)
+        stored = release.read(tables.LIVE_DAILY_BILLS).where(in_years or "false")
+        stored = stored.select("*", year).join(touched, touched.columns, "left_semi")
         current = materialize(normalize.latest_bills(stored.drop("year").unionByName(changed)))
         changed = current.join(changed, "report_id", "left_semi")
     release.upsert(tables.LIVE_DAILY_BILLS, changed)

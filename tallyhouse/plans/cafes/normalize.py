@@ -11,7 +11,7 @@ from tallyhouse.functions import json_values
 from tallyhouse.functions.geodesy import point
 from tallyhouse.functions.ids import stable_uuid
 from tallyhouse.functions.sql import all_present
-from tallyhouse.operators.joins import join_many, lookup
+from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.updates import first_reason, passes_all
 from tallyhouse.plans.cafes.tables import CAFE_TYPES, MANAGER_LENGTH, PHONE_LENGTH
@@ -135,9 +135,13 @@ def for_each_restaurant(rows: DataFrame, known_restaurants: DataFrame) -> DataFr
 
 def rejected_reports(reports: DataFrame, venues: DataFrame) -> DataFrame:
     """The reports that give none of the ``venues`` a bill, each once, with the reason."""
+    day = ["cafe_name", "report_date"]
+    ends = F.min("report_id").alias("first_id"), F.max("report_id").alias("last_id")
+    corrected = reports.where(passes_all(BILL_FAULTS)).groupBy(day).agg(*ends).where("first_id < last_id")
     names = _names(venues).withColumn("is_known", F.lit(True))
-    reason = first_reason({**BILL_FAULTS, "no restaurant": "is_known IS NULL"})
-    return lookup(reports, names, ["cafe_name"]).withColumn("reason", reason).where("reason IS NOT NULL").distinct()
+    reason = first_reason({**BILL_FAULTS, "no restaurant": "is_known IS NULL", "superseded": "report_id < last_id"})
+    judged = lookup(lookup(reports, names, ["cafe_name"]), broadcast_if_small(corrected), day)
+    return judged.select(*reports.columns, reason.alias("reason")).where("reason IS NOT NULL").distinct()
 
 
 def _names(rows: DataFrame) -> DataFrame:

@@ -13,6 +13,8 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.updates import first_reason
 
 PLACEHOLDER_PRICE = 9_999_999
+# Beyond this logarithm a double overflows.
+LARGEST_LOG = 709
 
 # What a sale's level is looked up by, most specific first.
 GROUPINGS = {
@@ -63,7 +65,7 @@ def predict(sales: DataFrame, model: DataFrame) -> DataFrame:
     overall = model.where(F.col("grouping") == ALL_SALES).select(line).scalar()
     log_price = f"_line.log_price + _line.growth_per_day * {DAY} + {LOG_SHARE_PAID}"
     return scored.withColumn("_line", F.coalesce(*(f"_{grouping}" for grouping in GROUPINGS), overall)).selectExpr(
-        *sales.columns, f"IF(_line IS NULL, NULL, least(exp({log_price}), {PLACEHOLDER_PRICE})) AS predicted_price"
+        *sales.columns, f"IF(_line IS NULL, NULL, exp(least({log_price}, {LARGEST_LOG}))) AS predicted_price"
     )
 
 

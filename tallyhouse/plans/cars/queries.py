@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.updates import first_reason
 from tallyhouse.plans.cars import jobs, normalize, pricing, reports, staging, tables
 from tallyhouse.session import materialize, new_run_folder, spread
 from tallyhouse.sources import csv_files
@@ -14,6 +15,13 @@ from tallyhouse.sources.warehouse import Snapshot, Warehouse
 
 TRIAL_NAMESPACE = f"trial_{jobs.NAMESPACE}"
 
+PURCHASE_IDS = ["purchase_id", "buyer_id", "car_id", "color_id"]
+PURCHASE_DETAILS = [
+    *normalize.PERSON,
+    *("brand", "model", "color", "gasoline_consumption", "origin"),
+    *("sale_date", "price", "discount"),
+]
+
 # The batches in which history is loaded into the growing buyer dimension.
 BUYER_BATCHES = {
     1: "sale_date < DATE '2020-01-01'",
@@ -62,9 +70,25 @@ def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
         jobs.load_all(release, _sales(spark, data_dir))
         release.check(*tables.CURATED)
     expose(release, TRIAL_NAMESPACE, tables.CURATED)
-    keys = ["sale_id", "purchase_id", "buyer_id", "car_id", "color_id"]
-    car = ["brand", "model", "color", "gasoline_consumption", "origin"]
-    return jobs.read_purchases(release).select(*keys, *normalize.PERSON, *car, "sale_date", "price", "discount")
+    return jobs.read_purchases(release).select("sale_id", *PURCHASE_IDS, *PURCHASE_DETAILS)
+
+
+def delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five tables, carry the deliveries into them, and return each purchase with what happened to it."""
+    warehouse = Warehouse.trial(spark, "car-refresh")
+    with warehouse.release() as before:
+        before.adopt(tables.STAGING, input_path(data_dir, CAR_SALES_RAW))
+        jobs.load_all(before, before.read(tables.STAGING))
+        before.check(*tables.CURATED)
+    jobs.run_delivery(spark, restore_deliveries(spark, data_dir), warehouse.root, TRIAL_NAMESPACE)
+
+    details, old_ids = f"struct({', '.join(PURCHASE_DETAILS)})", [f"old_{name}" for name in PURCHASE_IDS]
+    old = jobs.read_purchases(before).selectExpr("sale_id", details, *PURCHASE_IDS).toDF("sale_id", "old", *old_ids)
+    status = first_reason(
+        {"added": "old IS NULL", "removed": "purchase_id IS NULL", "same": f"old <=> {details}", "changed": "true"}
+    )
+    both = old.join(jobs.read_purchases(warehouse.snapshot()), "sale_id", "full")
+    return both.select("sale_id", status.alias("status"), *old_ids, *PURCHASE_IDS, *PURCHASE_DETAILS)
 
 
 def buyers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +186,7 @@ def price_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a model of the earlier sales' prices, and return its prediction for each later sale."""
-    return _score_later_sales(spark, data_dir).select("id", "price", "predicted_price")
+    return _score_later_sales(spark, data_dir).where("auto IS NOT NULL").select("id", "price", "predicted_price")
 
 
 def mispriced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,7 +216,7 @@ def _stage_deliveries(spark: SparkSession, data_dir: str) -> Snapshot:
 
 
 def _score_later_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    sales = _sales(spark, data_dir).where("auto IS NOT NULL")
+    sales = _sales(spark, data_dir)
     is_later = F.col("sale_date") >= FIRST_PREDICTED_DAY
     with Warehouse.trial(spark, "car-prices").release() as release:
         return jobs.train_price_model(release, sales.where(~is_later), sales.where(is_later))

@@ -14,13 +14,15 @@ PRICE_TYPE = "decimal(9,2)"
 
 STAGING = TableSpec("staging", CAR_SALES_RAW.fields, primary_key=["id"])
 LANDED_SALES = TableSpec("landed_sales", [Field("file_name", "string"), *CAR_SALES_RAW.fields])
-LOADED_FILES = TableSpec(
-    "loaded_files",
+# Each table that files are loaded into has its own record of them, and its own quarantine.
+STAGED_FILES = TableSpec(
+    "staged_files",
     plain_fields(
         file_path="string", file_name="string", n_valid="bigint", n_invalid="bigint", total_price="decimal(28,5)"
     ),
     primary_key=["file_path"],
 )
+LANDED_FILES = TableSpec("landed_files", STAGED_FILES.fields, primary_key=["file_path"])
 
 BUYERS = TableSpec(
     "buyers",
@@ -86,6 +88,7 @@ ALL_BUYERS = TableSpec(
 )
 
 REJECTED_LINES = TableSpec("rejected_lines", plain_fields(file_name="string", line_text="string", reason="string"))
+UNLANDED_LINES = TableSpec("unlanded_lines", REJECTED_LINES.fields)
 REJECTED_BUYERS = TableSpec(
     "rejected_buyers", plain_fields(name="string", surname="string", phone="string", n_sales="bigint", reason="string")
 )

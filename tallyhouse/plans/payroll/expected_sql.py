@@ -167,7 +167,6 @@ DOUBLE_PAYMENTS = """
     SELECT employee_id, project_id, work_date, work_hours, count(*) AS n_rows,
            CAST((sum(work_hours) - work_hours) * any_value(rate) AS BIGINT) AS extra_cost
     FROM work_logs LEFT JOIN employees ON employees.id = employee_id
-    WHERE employee_id IS NOT NULL AND project_id IS NOT NULL AND work_date IS NOT NULL AND work_hours IS NOT NULL
     GROUP BY employee_id, project_id, work_date, work_hours HAVING count(*) > 1"""
 
 SETTLED_LOGS = """

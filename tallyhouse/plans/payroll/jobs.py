@@ -1,25 +1,29 @@
 """Changing the stored payroll tables.
 
-``run_month`` and ``run_replay`` are whole jobs. The other steps write into an open release, so any number of them
-are published together or not at all. Each step skips what the stored tables show to be done, and can be repeated.
+The ``run_`` functions are whole jobs: they check the kept tables, publish them together, and offer them to SQL users.
+The other steps write into an open release, so any number of them are published together or not at all. Each step
+skips what the stored tables show to be done, and can be repeated.
 """
 
 import calendar
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.updates import replace_by_key, split_refused, union_all
-from tallyhouse.plans.payroll import rates, salaries, staff, tables, timesheets
+from tallyhouse.plans.payroll import rates, salaries, sql_reports, staff, tables, timesheets
 from tallyhouse.plans.payroll.calls import CLOSE_PROJECT, INDEX_RATES, UPDATE_RATES, judge_rate_calls, of_kind
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.session import materialize, side_by_side
 from tallyhouse.sources.inputs import EMPLOYEE_CHANGES, PAYROLL_CALLS, WORK_ENTRIES, input_path, read_input
 from tallyhouse.sources.spec import TableSpec
-from tallyhouse.sources.warehouse import Release, Warehouse
+from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
+
+NAMESPACE = "payroll"
 
 # The outputs of a replay, and the column that each one's control total adds up.
 REPLAY_OUTPUTS = (
@@ -41,46 +45,86 @@ CONTROL_COLUMNS = {
 }
 
 
-def run_month(spark: SparkSession, input_folder: str, output_folder: str, month: date) -> DataFrame:
+def run_month(
+    spark: SparkSession, input_folder: str, output_folder: str, month: date, namespace: str = NAMESPACE
+) -> DataFrame:
     """Merge staff changes, log submitted work, pay the month that holds ``month``, and return its payslips.
 
     A month is paid once: running it again returns the stored payslips.
     """
-    begin, end = month.replace(day=1), month.replace(day=calendar.monthrange(month.year, month.month)[1])
-    run_name = f"month end {begin:%Y-%m}"
-    with Warehouse(spark, output_folder).release(patch=True) as release:
-        if not release.has_run(run_name):
-            open_tables(release, input_folder, tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS)
-            seed_history(release)
+    begin, end = _month_of(month)
+    with _kept_tables(spark, input_folder, output_folder, namespace) as release:
+        if not release.has_run(_payment_name(begin)):
             merge_staff(release, read_input(spark, input_folder, EMPLOYEE_CHANGES))
             log_work(release, read_input(spark, input_folder, WORK_ENTRIES))
-            _pay_period(release, begin, end)
-            release.record_run(run_name)
-    return release.read(tables.PAYSLIPS).where(F.col("month_start") == begin).drop("month_start")
+            _pay(release, begin, end)
+    return release.read(tables.PAYSLIPS).where(F.col("month_start") == begin).drop("month_start", "rate")
+
+
+def run_updates(spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE) -> DataFrame:
+    """Apply the staff changes, calls and entries that the kept tables lack, and return control totals.
+
+    Nothing is paid, and earlier payments stand.
+    """
+    with _kept_tables(spark, input_folder, output_folder, namespace) as release:
+        apply_feeds(release, input_folder)
+    return _control_totals(release)
+
+
+def run_payday(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str,
+    month: date,
+    since: date | None = None,
+    namespace: str = NAMESPACE,
+) -> DataFrame:
+    """Apply all that is timed up to the end of a month, pay that month, and return the payslips of all months.
+
+    The payment covers the unpaid hours from ``since``, by default the month's first day, so it can include what
+    earlier months left over. A month is paid once; running it again only applies what has arrived in the meantime.
+    """
+    begin, end = _month_of(month)
+    with _kept_tables(spark, input_folder, output_folder, namespace) as release:
+        apply_feeds(release, input_folder, last_day=end)
+        if not release.has_run(_payment_name(begin)):
+            _pay(release, since or begin, end)
+    return release.read(tables.PAYSLIPS)
+
 
+def run_opening(spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE) -> Snapshot:
+    """Only start the kept tables from the input tables, and offer them to SQL users."""
+    with _kept_tables(spark, input_folder, output_folder, namespace) as release:
+        return release
 
-def run_replay(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+
+def run_replay(spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE) -> DataFrame:
     """Rebuild staff, projects, timesheet and rate history from all feeds in one time order; return control totals.
 
+    Every run starts again from the input tables, so a message that arrived late takes its rightful place.
+    """
+    with _kept_tables(spark, input_folder, output_folder, namespace, afresh=True) as release:
+        apply_feeds(release, input_folder)
+    return _control_totals(release)
+
+
+def apply_feeds(release: Release, input_folder: str, last_day: date | None = None) -> None:
+    """Apply the new messages of all feeds in one time order, leaving those timed after ``last_day`` for later.
+
     At one instant, staff changes come first, then calls by number, then work entries. No rule ties a rate to a
-    timesheet, so the two halves are replayed side by side with the same result. Every run starts again from the
-    input tables, so a message that arrived late takes its rightful place.
+    timesheet, so the two halves are replayed side by side with the same result.
     """
-    entries, calls, changes = (
-        read_input(spark, input_folder, spec) for spec in (WORK_ENTRIES, PAYROLL_CALLS, EMPLOYEE_CHANGES)
+
+    def feed(spec: TableSpec, time: str) -> DataFrame:
+        messages = read_input(release.spark, input_folder, spec)
+        return messages.where(f"{time} < TIMESTAMP_NTZ '{last_day + timedelta(days=1)}'") if last_day else messages
+
+    calls = feed(PAYROLL_CALLS, "called_at")
+    side_by_side(
+        release.spark,
+        lambda: replay_timesheets(release, feed(WORK_ENTRIES, "submitted_at"), calls),
+        lambda: replay_rates(release, calls, feed(EMPLOYEE_CHANGES, "changed_at")),
     )
-    with Warehouse(spark, output_folder).release() as release:
-        if release.has(tables.PAYSLIPS):
-            raise ValueError(f"A replay would undo the payments recorded in {output_folder}; give it its own folder")
-        release.forget(*REPLAY_OUTPUTS, tables.APPLIED_CALLS)
-        open_tables(release, input_folder, tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS)
-        seed_history(release)
-        side_by_side(
-            spark,
-            lambda: replay_timesheets(release, entries, calls),
-            lambda: replay_rates(release, calls, changes),
-        )
-    return control_totals({spec.name: release.read(spec) for spec in REPLAY_OUTPUTS}, CONTROL_COLUMNS, scale=0)
 
 
 def open_tables(release: Release, input_folder: str, *specs: TableSpec) -> None:
@@ -89,11 +133,11 @@ def open_tables(release: Release, input_folder: str, *specs: TableSpec) -> None:
         release.adopt(spec, input_path(input_folder, spec))
 
 
-def seed_history(release: Release) -> None:
-    """Give the rate history its first row for every employee, once."""
+def seed_history(release: Release, employees: DataFrame) -> None:
+    """Give the rate history a first row for each of the opening ``employees``, once."""
     run_name = "rate history seed"
     if not (release.has(tables.RATE_HISTORY) and release.has_run(run_name)):
-        release.append(tables.RATE_HISTORY, staff.current_history(release.read(tables.EMPLOYEES)))
+        release.append(tables.RATE_HISTORY, staff.current_history(employees))
         release.record_run(run_name)
 
 
@@ -136,14 +180,15 @@ def replay_rates(
     if changes is None:
         changes = EMPLOYEE_CHANGES.empty(release.spark)
     else:
-        changes = materialize(release.unseen(changes, "change_id", tables.RATE_HISTORY))
+        changes = materialize(release.unseen(changes, "change_id", tables.APPLIED_CHANGES))
+        release.append(tables.APPLIED_CHANGES, changes)
     steps = union_all([rates.call_steps(accepted), rates.staff_steps(changes)])
-    raises = rates.indexations(accepted)
-    employees = affected = release.read(tables.EMPLOYEES)
-    if not raises:
-        affected = employees.join(steps.selectExpr("employee_id AS id").distinct(), "id", "left_semi")
+    employees = release.read(tables.EMPLOYEES)
+    final_rates, updates = rates.replay(employees, steps, rates.indexations(accepted), order)
 
-    final_rates, updates = rates.replay(affected, steps, raises, order)
+    # Another job may have recorded a change without applying it in this order.
+    recorded = release.read(tables.RATE_HISTORY).select("change_id").join(changes, "change_id", "left_semi")
+    updates = lookup(updates, recorded, ["change_id"], how="left_anti")
     release.append(tables.RATE_HISTORY, staff.update_history(updates))
     renamed = replace_by_key(employees, staff.changed_rows(employees, changes), ["id"])
     release.upsert(tables.EMPLOYEES, renamed.drop("rate").join(final_rates, "id"))
@@ -171,16 +216,18 @@ def replay_timesheets(release: Release, entries: DataFrame, calls: DataFrame) ->
 
 
 def settle_period(release: Release, begin: date, end: date) -> DataFrame:
-    """Mark a paid period's rows as paid, replacing the timesheet. Returns it with whether each row was ``settled``."""
-    logs = salaries.with_settled(release.read(tables.WORK_LOGS), release.read(tables.EMPLOYEES), begin, end)
-    settled = logs.where("settled").withColumn("is_paid", F.lit(True))
-    if settled.isEmpty():
-        return logs
-    written = {
-        False: release.replace(tables.WORK_LOGS, logs.where("NOT settled")),
-        True: release.append(tables.WORK_LOGS, settled),
-    }
-    return union_all(rows.result().withColumn("settled", F.lit(flag)) for flag, rows in written.items())
+    """Mark a paid period's rows as paid, and return the timesheet with whether each row was ``settled``.
+
+    Only the period's due rows are joined and written; all others stay in their files.
+    """
+    logs, is_due = release.read(tables.WORK_LOGS), salaries.is_due(begin, end)
+    due = salaries.with_settled(logs, release.read(tables.EMPLOYEES), begin, end)
+    if due.where("settled").isEmpty():
+        return logs.withColumn("settled", F.lit(False))
+    still_due = release.replace_where(tables.WORK_LOGS, is_due, due.where("NOT settled"))
+    settled = release.append(tables.WORK_LOGS, due.where("settled").withColumn("is_paid", F.lit(True)))
+    unchanged = logs.where(f"({is_due}) IS NOT TRUE").unionByName(still_due.result())
+    return unchanged.withColumn("settled", F.lit(False)).unionByName(settled.result().withColumn("settled", F.lit(True)))
 
 
 def watch_estimates(release: Release, projects: DataFrame, logs: DataFrame) -> None:
@@ -197,6 +244,36 @@ def count_entries(release: Release, entries: DataFrame) -> None:
     _store_hours(release, timesheets.add_hours(release.read(tables.PROJECT_HOURS), new))
 
 
+@contextmanager
+def _kept_tables(
+    spark: SparkSession, input_folder: str, output_folder: str, namespace: str, afresh: bool = False
+) -> Iterator[Release]:
+    """The release of a whole job: opened from the input tables, and in the end checked, published and offered."""
+    with Warehouse(spark, output_folder).release(patch=not afresh) as release:
+        if afresh:
+            if release.has(tables.PAYSLIPS):
+                raise ValueError(f"A replay would undo the payments recorded in {output_folder}; give it its own folder")
+            release.forget(*REPLAY_OUTPUTS, tables.APPLIED_CALLS, tables.APPLIED_CHANGES)
+        open_tables(release, input_folder, tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS)
+        seed_history(release, read_input(spark, input_folder, tables.EMPLOYEES))
+        release.record_note(sql_reports.NAMESPACE_NOTE, namespace)
+        yield release
+        release.check(tables.EMPLOYEES, tables.PROJECTS, tables.RATE_HISTORY)
+    sql_reports.offer(release)
+
+
+def _control_totals(snapshot: Snapshot) -> DataFrame:
+    return control_totals({spec.name: snapshot.read(spec) for spec in REPLAY_OUTPUTS}, CONTROL_COLUMNS, scale=0)
+
+
+def _month_of(day: date) -> tuple[date, date]:
+    return day.replace(day=1), day.replace(day=calendar.monthrange(day.year, day.month)[1])
+
+
+def _payment_name(month: date) -> str:
+    return f"month end {month:%Y-%m}"
+
+
 def _store_hours(release: Release, project_hours: DataFrame) -> None:
     # Hours only grow, so no project ever has to leave the list.
     project_hours = materialize(project_hours)
@@ -213,17 +290,20 @@ def _close(release: Release, closings: DataFrame) -> None:
     done = closings.where(F.col("outcome") == timesheets.DONE)
     release.upsert(tables.PROJECTS, done.selectExpr("project_id AS id", "estimated_time", "false AS is_active"))
 
-    logs = release.read(tables.WORK_LOGS)
-    estimates = done.select("call_id", "called_at", "project_id", "estimated_time")
-    granted = broadcast_if_small(timesheets.bonuses(estimates, timesheets.worker_totals(logs)))
+    estimates = broadcast_if_small(done.select("call_id", "called_at", "project_id", "estimated_time"))
+    logs = tables.WORK_LOGS.empty(release.spark) if estimates.isEmpty() else release.read(tables.WORK_LOGS)
+    granted = broadcast_if_small(timesheets.closing_bonuses(estimates, logs))
     release.append(tables.WORK_LOGS, timesheets.bonus_logs(logs, granted))
     outcomes = closings.join(granted.selectExpr("call_id", "bonus_hours", "n_logs AS bonus_rows"), "call_id", "left")
     release.append(tables.CLOSINGS, outcomes.fillna({"bonus_hours": 0, "bonus_rows": 0}))
 
 
-def _pay_period(release: Release, begin: date, end: date) -> None:
-    logs = release.read(tables.WORK_LOGS)
-    payslips = materialize(salaries.period_salary(logs, release.read(tables.EMPLOYEES), begin, end))
-    release.append(tables.PAYSLIPS, payslips.withColumn("month_start", F.lit(begin)))
-    release.replace(tables.REVIEW_WARNINGS, salaries.review_warnings(payslips))
-    release.upsert(tables.WORK_LOGS, salaries.paid_logs(logs, payslips, begin, end))
+def _pay(release: Release, begin: date, end: date) -> None:
+    """Pay a period as the payment of the month in which it ends."""
+    logs, month_start = release.read(tables.WORK_LOGS), F.lit(end.replace(day=1))
+    payslips = materialize(salaries.payslips(logs, release.read(tables.EMPLOYEES), begin, end))
+    release.append(tables.PAYSLIPS, payslips.withColumn("month_start", month_start))
+    release.append(tables.REVIEW_WARNINGS, salaries.review_warnings(payslips).withColumn("month_start", month_start))
+    due = salaries.after_payment(logs, payslips, begin, end)
+    release.replace_where(tables.WORK_LOGS, salaries.is_due(begin, end), due)
+    release.record_run(_payment_name(end))

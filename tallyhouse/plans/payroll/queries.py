@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.comparison import register_comparisons
+from tallyhouse.operators.updates import union_all
 from tallyhouse.plans.payroll import calls, hours, jobs, rates, salaries, sql_reports, staff, tables, timesheets
 from tallyhouse.session import materialize, new_run_folder
 from tallyhouse.sources import inputs
@@ -16,16 +17,40 @@ from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
 INDEXATION_PERCENT = 10
 PAY_PERIOD = (date(2023, 12, 1), date(2023, 12, 31))
 PAYROLL_MONTH = date(2024, 1, 1)
+TRIAL_NAMESPACE = f"trial_{jobs.NAMESPACE}"
 
 
 def month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the payroll month from the feeds, and return its payslips."""
-    return jobs.run_month(spark, data_dir, new_run_folder(spark, "payroll-month"), PAYROLL_MONTH)
+    return jobs.run_month(spark, data_dir, new_run_folder(spark, "payroll-month"), PAYROLL_MONTH, TRIAL_NAMESPACE)
 
 
 def replay_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild all payroll tables from all feeds, and return their control totals."""
-    return jobs.run_replay(spark, data_dir, new_run_folder(spark, "payroll-replay"))
+    return jobs.run_replay(spark, data_dir, new_run_folder(spark, "payroll-replay"), TRIAL_NAMESPACE)
+
+
+def running_payroll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one payroll through two paydays, the second also paying what the first left over; return all payslips."""
+    folder, first_month = new_run_folder(spark, "payroll-running"), PAY_PERIOD[0]
+    jobs.run_payday(spark, data_dir, folder, first_month, namespace=TRIAL_NAMESPACE)
+    return jobs.run_payday(spark, data_dir, folder, PAYROLL_MONTH, since=first_month, namespace=TRIAL_NAMESPACE)
+
+
+def live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the payroll to SQL users, apply all feeds, and return what its two reports then answer."""
+    folder = new_run_folder(spark, "payroll-live")
+    jobs.run_opening(spark, data_dir, folder, TRIAL_NAMESPACE)
+    jobs.run_updates(spark, data_dir, folder, TRIAL_NAMESPACE)
+    best = spark.table(f"{TRIAL_NAMESPACE}.{sql_reports.BEST_WORKERS_VIEW}")
+    month = f"DATE '{PAYROLL_MONTH}'"
+    due = spark.sql(f"SELECT * FROM {TRIAL_NAMESPACE}.period_salary({month}, last_day({month}))")
+    reports = [
+        best.selectExpr("*", "'best_workers' AS report", "total_hours AS hours"),
+        due.selectExpr("*", "'salary' AS report", "worked_hours AS hours"),
+    ]
+    columns = ["report", "project_id", "place", "name", "employee_id", "required_review", "hours", "salary"]
+    return union_all(reports).select(columns)
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +87,7 @@ def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seed the rate history, record every staff change, and return it."""
     with _open(spark, data_dir, tables.EMPLOYEES) as release:
-        jobs.seed_history(release)
+        jobs.seed_history(release, _employees(spark, data_dir))
         jobs.record_changes(release, _changes(spark, data_dir))
     return release.read(tables.RATE_HISTORY).select("history_id", "employee_id", "rate", "from_date")
 
@@ -116,7 +141,8 @@ def period_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     sql_reports.register_period_salary(logs, employees)
     due = materialize(salaries.period_salary(logs, employees, *PAY_PERIOD))
     with _open(spark, data_dir) as release:
-        release.replace(tables.REVIEW_WARNINGS, salaries.review_warnings(due))
+        warnings = salaries.review_warnings(due).withColumn("month_start", F.lit(PAY_PERIOD[0]))
+        release.append(tables.REVIEW_WARNINGS, warnings)
     return due
 
 

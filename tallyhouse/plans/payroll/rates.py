@@ -4,7 +4,8 @@ Every change is rounded and lifted to the minimum before the next applies, so ch
 into one factor. A *step* is one thing that happens to one rate: a percentage from a call, or a rate set outright.
 """
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.scan import ordered_scan
 from tallyhouse.operators.series import expand
-from tallyhouse.operators.updates import union_all
+from tallyhouse.operators.updates import replace_by_key, union_all
 from tallyhouse.plans.payroll.calls import INDEX_RATES, of_kind
 from tallyhouse.session import materialize
 
@@ -23,6 +24,9 @@ MINIMUM_RATE = 500
 BELOW_MEAN_EXTRA = 2
 
 LARGEST_RATE = 2**31 - 1
+# A larger percentage overflows every rate but 0, and one below its reciprocal changes none.
+LARGEST_PERCENT = 10**12
+REMEMBERED_PERCENTAGES = 100_000
 
 # The state of an id until a rate is set for it. Percentages for such an id do nothing.
 NOT_HIRED = -(2**62)
@@ -50,18 +54,14 @@ def changed_rate(rate: int | None, percent: str | None) -> int | None:
     """A rate after one exact percentage change; null if either is null or the result is too large to store."""
     if rate is None or percent is None:
         return None
-    numerator, denominator = Decimal(percent).as_integer_ratio()
-    whole = 100 * denominator
-    result = max(MINIMUM_RATE, (2 * rate * (whole + numerator) + whole) // (2 * whole))
-    return result if result <= LARGEST_RATE else None
+    return _scaled(rate, *_factor(percent))
 
 
 def indexed(employees: DataFrame, percent: int) -> DataFrame:
     """Raise every ``rate`` by ``percent``, or by a little more if it is strictly below the mean. No minimum applies."""
     # A whole number is below the mean exactly if it is below the mean rounded up.
     mean_ceiling = employees.selectExpr("(sum(rate) + pmod(-sum(rate), count(rate))) DIV count(rate)").scalar()
-    # Beyond this bound, every rate but 0 overflows anyway.
-    bounded = max(-(10**12), min(percent, 10**12))
+    bounded = max(-LARGEST_PERCENT, min(percent, LARGEST_PERCENT))
     points = F.when(F.col("rate") < mean_ceiling, bounded + BELOW_MEAN_EXTRA).otherwise(bounded)
     return employees.withColumn("rate", _raised(F.col("rate"), points).try_cast("int"))
 
@@ -91,18 +91,20 @@ def replay(
 ) -> tuple[DataFrame, DataFrame]:
     """Apply the steps in ``order``, and each indexation at its time.
 
-    Returns the final ``id`` and ``rate`` of all employees and new hires, and every update on the way with the
-    ``rate`` it left. Employees advance independently, except that each indexation needs the mean just before it
-    and so ends a phase.
+    Returns the final ``id`` and ``rate`` of the employees and new hires who got an update, and every update on the
+    way with the ``rate`` it left. Employees advance independently, except that each indexation needs the mean just
+    before it and so ends a phase. Only those who have steps in a phase go through its scan.
     """
     rates = employees.selectExpr("id AS employee_id", "rate")
     updates = []
     for indexation in raises:
         is_earlier = F.expr(f"struct(happened_at, call_id) < {indexation.moment}")
-        rates, applied = _apply_steps(rates, steps.where(is_earlier), order)
-        rates, steps = materialize(indexed(rates, indexation.percent)), steps.where(~is_earlier)
+        stepped, applied = _apply_steps(rates, steps.where(is_earlier), order)
+        rates = materialize(indexed(replace_by_key(rates, stepped, ["employee_id"]), indexation.percent))
+        steps = steps.where(~is_earlier)
         updates += [applied, rates.selectExpr("*", f"inline(array({indexation.moment}))")]
-    rates, applied = _apply_steps(rates, steps, order)
+    stepped, applied = _apply_steps(rates, steps, order)
+    rates = replace_by_key(rates, stepped, ["employee_id"]) if updates else stepped
     return rates.withColumnRenamed("employee_id", "id"), union_all([*updates, applied])
 
 
@@ -129,16 +131,46 @@ def _raised(rate: Column, points: Column) -> Column:
     return F.round(rate.cast("decimal(10,0)") * (100 + points) * F.lit(Decimal("0.01")))
 
 
+def _factor(percent: str) -> tuple[int, int]:
+    """1 + percent / 100 as a fraction. The magnitude decides the extremes, whose exact fractions are enormous."""
+    rough = float(percent)
+    if abs(rough) < 1 / LARGEST_PERCENT:
+        return 1, 1
+    exact = Decimal(percent) if abs(rough) < LARGEST_PERCENT else math.copysign(LARGEST_PERCENT, rough)
+    numerator, denominator = exact.as_integer_ratio()
+    return 100 * denominator + numerator, 100 * denominator
+
+
+def _scaled(rate: int, numerator: int, denominator: int) -> int | None:
+    result = max(MINIMUM_RATE, (2 * rate * numerator + denominator) // (2 * denominator))
+    return result if result <= LARGEST_RATE else None
+
+
 def _apply_steps(rates: DataFrame, steps: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rates after the steps, and the steps that applied with the rate after each."""
-    timeline = union_all([rates.withColumn("sets_rate", F.lit(True)), steps])
-    scanned = ordered_scan(timeline, "employee_id", order, ["sets_rate", "rate", "percent"], _step, NOT_HIRED)
+    """The rates that the steps name as they leave them, and the steps that applied with the rate after each."""
+    named = rates.join(steps.select("employee_id").distinct(), "employee_id", "left_semi")
+    timeline = union_all([named.withColumn("sets_rate", F.lit(True)), steps])
+    scanned = ordered_scan(timeline, "employee_id", order, ["sets_rate", "rate", "percent"], _stepper(), NOT_HIRED)
     hired = scanned.where(~F.col("state").eqNullSafe(NOT_HIRED))
     applied = materialize(hired.selectExpr("employee_id", "CAST(state AS INT) AS rate", "is_last", *TIME_ORDER))
     return applied.where("is_last").select(rates.columns), applied.where("happened_at IS NOT NULL").drop("is_last")
 
 
-def _step(current: int | None, sets_rate: bool | None, rate: int | None, percent: str | None) -> int | None:
-    if sets_rate:
-        return rate
-    return NOT_HIRED if current == NOT_HIRED else changed_rate(current, percent)
+def _stepper() -> Callable[..., int | None]:
+    """The step of the scan. Each task parses a percentage only once."""
+    factors = {}
+
+    def step(current: int | None, sets_rate: bool | None, rate: int | None, percent: str | None) -> int | None:
+        if sets_rate:
+            return rate
+        if current is None or current == NOT_HIRED:
+            return current
+        if percent is None:
+            return None
+        if percent not in factors:
+            if len(factors) >= REMEMBERED_PERCENTAGES:
+                factors.clear()
+            factors[percent] = _factor(percent)
+        return _scaled(current, *factors[percent])
+
+    return step

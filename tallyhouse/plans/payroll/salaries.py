@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import all_present
-from tallyhouse.operators.constraints import duplicate_keys
 from tallyhouse.operators.intervals import with_period
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.plans.payroll.hours import WORK_RECORD
@@ -24,8 +23,8 @@ def is_due(begin: date, end: date) -> str:
     return f"work_date BETWEEN DATE '{begin}' AND DATE '{end}' AND NOT is_paid"
 
 
-def period_salary(logs: DataFrame, employees: DataFrame, begin: date, end: date) -> DataFrame:
-    """Pay for a period's unpaid hours at current rates.
+def payslips(logs: DataFrame, employees: DataFrame, begin: date, end: date) -> DataFrame:
+    """Pay for a period's unpaid hours, with the current ``rate`` at which it is due.
 
     Hours that await a review are paid too, but on a row of their own with its own overtime threshold.
     """
@@ -34,33 +33,33 @@ def period_salary(logs: DataFrame, employees: DataFrame, begin: date, end: date)
         .groupBy("employee_id", "required_review")
         .agg(F.sum("work_hours").alias("worked_hours"))
         .join(_rates(employees), "employee_id")
-        .selectExpr("employee_id", "required_review", "worked_hours", f"{SALARY} AS salary")
+        .selectExpr("employee_id", "required_review", "rate", "worked_hours", f"{SALARY} AS salary")
     )
 
 
+def period_salary(logs: DataFrame, employees: DataFrame, begin: date, end: date) -> DataFrame:
+    """The hours and the salary of each of a period's ``payslips``."""
+    return payslips(logs, employees, begin, end).drop("rate")
+
+
 def review_warnings(salaries: DataFrame) -> DataFrame:
     """A warning for each employee who is paid for hours that await a review."""
     warning = F.format_string("Hours of employee %s need a review", "employee_id")
     return salaries.where("required_review").select("employee_id", "worked_hours", warning.alias("warning"))
 
 
-def paid_logs(logs: DataFrame, salaries: DataFrame, begin: date, end: date) -> DataFrame:
-    """The timesheet rows behind a period's non-null salaries, marked as paid."""
+def after_payment(logs: DataFrame, salaries: DataFrame, begin: date, end: date) -> DataFrame:
+    """A period's due timesheet rows, with those behind a non-null salary marked as paid."""
     key = ["employee_id", "required_review"]
-    paid = broadcast_if_small(salaries.where("salary IS NOT NULL").select(key))
-    behind = lookup(logs.where(is_due(begin, end)), paid, key, how="inner", nulls_match=True)
-    return behind.withColumn("is_paid", F.lit(True))
+    paid = broadcast_if_small(salaries.where("salary IS NOT NULL").selectExpr(*key, "true AS has_salary"))
+    due = lookup(logs.where(is_due(begin, end)), paid, key, nulls_match=True)
+    return due.withColumn("is_paid", F.isnotnull("has_salary"))
 
 
 def with_settled(logs: DataFrame, employees: DataFrame, begin: date, end: date) -> DataFrame:
-    """Add whether paying a period has ``settled`` each row: it was due, and its employee has a rate.
-
-    Only the due rows are joined; the rest of the timesheet passes by without a shuffle.
-    """
+    """A period's due timesheet rows, with whether paying it has ``settled`` each: its employee has a rate."""
     due = lookup(logs.where(is_due(begin, end)), _rates(employees), ["employee_id"])
-    others = logs.where(f"({is_due(begin, end)}) IS NOT TRUE")
-    judged = due.selectExpr(*logs.columns, "rate IS NOT NULL AS settled")
-    return judged.unionByName(others.withColumn("settled", F.lit(False)))
+    return due.selectExpr(*logs.columns, "rate IS NOT NULL AS settled")
 
 
 def monthly_salaries(logs: DataFrame, employees: DataFrame) -> DataFrame:
@@ -94,8 +93,12 @@ def cost_at_historic_rates(logs: DataFrame, rate_periods: DataFrame) -> DataFram
 
 
 def double_payments(logs: DataFrame, employees: DataFrame) -> DataFrame:
-    """The work that is stored under several ids, and what its extra rows cost at the current rate, before overtime."""
-    repeated = lookup(duplicate_keys(logs, WORK_RECORD), _rates(employees), ["employee_id"])
+    """The work that is stored under several ids, and what its extra rows cost at the current rate, before overtime.
+
+    Nulls count as equal: two like rows without a project are paid twice all the same.
+    """
+    copies = logs.groupBy(WORK_RECORD).agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    repeated = lookup(copies, _rates(employees), ["employee_id"])
     return repeated.selectExpr(*WORK_RECORD, "n_rows", "(n_rows - 1) * work_hours * rate AS extra_cost")
 
 

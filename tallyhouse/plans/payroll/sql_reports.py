@@ -1,33 +1,85 @@
-"""Payroll reports as table functions for SQL users."""
+"""The payroll for SQL users: its tables by name, and its reports as table functions."""
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.plans.payroll.hours import best_workers
+from tallyhouse.plans.payroll import tables
 from tallyhouse.plans.payroll.salaries import SALARY
+from tallyhouse.sources.catalog import define_view, expose, table_name
+from tallyhouse.sources.warehouse import Snapshot
 
+# The note in which a warehouse remembers the namespace that its tables are offered in.
+NAMESPACE_NOTE = "payroll namespace"
+BEST_WORKERS_VIEW = "best_workers_by_project"
 
-def register_best_workers(logs: DataFrame, employees: DataFrame) -> None:
-    """Offer ``best_workers(project)``. The project id reaches the timesheet scan as a filter."""
-    best_workers(logs, employees).createOrReplaceTempView("payroll_best_workers")
-    logs.sparkSession.sql(
-        """CREATE OR REPLACE TEMPORARY FUNCTION best_workers(project STRING)
-           RETURNS TABLE (place INT, name STRING, total_hours BIGINT)
-           RETURN SELECT place, name, total_hours FROM payroll_best_workers WHERE project_id = project"""
+
+def offer(snapshot: Snapshot) -> None:
+    """Show a release under the names of its warehouse's namespace, if a job has given it one.
+
+    The namespace holds the kept tables, the view ``best_workers_by_project``, and the functions
+    ``best_workers(project)`` and ``period_salary(first_day, last_day)``. The reports read the tables by name, and so
+    follow them.
+    """
+    namespace, spark = snapshot.note(NAMESPACE_NOTE), snapshot.spark
+    if namespace is None:
+        return
+    expose(snapshot, namespace, tables.KEPT)
+    logs, employees, view, best_workers, period_salary = (
+        table_name(namespace, name)
+        for name in (tables.WORK_LOGS.name, tables.EMPLOYEES.name, BEST_WORKERS_VIEW, "best_workers", "period_salary")
     )
+    define_view(spark, view, _best_workers_by_project(logs, employees))
+    spark.sql(f"CREATE FUNCTION IF NOT EXISTS {best_workers}{_best_workers(logs, employees)}")
+    spark.sql(f"CREATE FUNCTION IF NOT EXISTS {period_salary}{_period_salary(logs, employees)}")
+
+
+def register_best_workers(logs: DataFrame, employees: DataFrame) -> None:
+    """Offer ``best_workers(project)`` over the given rows, to this session. The project id reaches the scan."""
+    definition = _best_workers(*_session_views("best_workers", logs, employees))
+    logs.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION best_workers{definition}")
 
 
 def register_period_salary(logs: DataFrame, employees: DataFrame) -> None:
-    """Offer ``period_salary(first_day, last_day)``."""
-    logs.createOrReplaceTempView("payroll_work_logs")
-    employees.createOrReplaceTempView("payroll_employees")
-    logs.sparkSession.sql(
-        f"""CREATE OR REPLACE TEMPORARY FUNCTION period_salary(first_day DATE, last_day DATE)
-            RETURNS TABLE (employee_id STRING, required_review BOOLEAN, worked_hours BIGINT, salary DECIMAL(18, 2))
-            RETURN SELECT employee_id, required_review, worked_hours, {SALARY}
+    """Offer ``period_salary(first_day, last_day)`` over the given rows, to this session."""
+    definition = _period_salary(*_session_views("period_salary", logs, employees))
+    logs.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION period_salary{definition}")
+
+
+def _session_views(report: str, logs: DataFrame, employees: DataFrame) -> tuple[str, str]:
+    logs.createOrReplaceTempView(f"{report}_logs")
+    employees.createOrReplaceTempView(f"{report}_employees")
+    return f"{report}_logs", f"{report}_employees"
+
+
+def _best_workers_by_project(logs: str, employees: str) -> str:
+    return f"""
+        SELECT * FROM (
+            SELECT project_id,
+                   row_number() OVER (
+                       PARTITION BY project_id ORDER BY sum(hours) DESC NULLS FIRST, sum(n_logs) DESC, name NULLS LAST
+                   ) AS place,
+                   name, sum(hours) AS total_hours
             FROM (
-                SELECT employee_id, required_review, sum(work_hours) AS worked_hours
-                FROM payroll_work_logs
-                WHERE work_date >= first_day AND work_date <= last_day AND NOT is_paid
-                GROUP BY employee_id, required_review
-            ) JOIN payroll_employees ON id = employee_id"""
-    )
+                SELECT project_id, employee_id, sum(work_hours) AS hours, count(*) AS n_logs
+                FROM {logs} WHERE project_id IS NOT NULL GROUP BY project_id, employee_id
+            ) JOIN {employees} ON id = employee_id
+            GROUP BY project_id, name
+        ) WHERE place <= 3"""
+
+
+def _best_workers(logs: str, employees: str) -> str:
+    return f"""(project STRING)
+        RETURNS TABLE (place INT, name STRING, total_hours BIGINT)
+        RETURN SELECT place, name, total_hours FROM ({_best_workers_by_project(logs, employees)})
+        WHERE project_id = project"""
+
+
+def _period_salary(logs: str, employees: str) -> str:
+    return f"""(first_day DATE, last_day DATE)
+        RETURNS TABLE (employee_id STRING, required_review BOOLEAN, worked_hours BIGINT, salary DECIMAL(18, 2))
+        RETURN SELECT employee_id, required_review, worked_hours, {SALARY}
+        FROM (
+            SELECT employee_id, required_review, sum(work_hours) AS worked_hours
+            FROM {logs}
+            WHERE work_date >= first_day AND work_date <= last_day AND NOT is_paid
+            GROUP BY employee_id, required_review
+        ) JOIN {employees} ON id = employee_id"""

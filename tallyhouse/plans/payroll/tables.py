@@ -33,7 +33,9 @@ RATE_HISTORY = TableSpec(
     ],
     primary_key=["history_id"],
 )
+KEPT = (EMPLOYEES, PROJECTS, WORK_LOGS, RATE_HISTORY)
 
+APPLIED_CHANGES = TableSpec("applied_changes", plain_fields(change_id="bigint"), primary_key=["change_id"])
 APPLIED_CALLS = TableSpec(
     "applied_calls", plain_fields(call_id="bigint", called_at="timestamp_ntz", kind="string"), primary_key=["call_id"]
 )
@@ -59,12 +61,13 @@ PAYSLIPS = TableSpec(
         month_start="date",
         employee_id="string",
         required_review="boolean",
+        rate="int",
         worked_hours="bigint",
         salary="decimal(18,2)",
     ),
 )
 REVIEW_WARNINGS = TableSpec(
-    "review_warnings", plain_fields(employee_id="string", worked_hours="bigint", warning="string")
+    "review_warnings", plain_fields(month_start="date", employee_id="string", worked_hours="bigint", warning="string")
 )
 
 COUNTED_ENTRIES = TableSpec("counted_entries", plain_fields(entry_id="bigint"), primary_key=["entry_id"])

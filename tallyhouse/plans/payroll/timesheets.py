@@ -97,6 +97,12 @@ def bonuses(estimates: DataFrame, workers: DataFrame) -> DataFrame:
     return earning.selectExpr(*estimates.columns, f"INT(least({share}, {MAX_BONUS_HOURS})) AS bonus_hours", "n_logs")
 
 
+def closing_bonuses(estimates: DataFrame, logs: DataFrame) -> DataFrame:
+    """``bonuses`` for a few projects. The rows of all others are left out before anything is added up."""
+    own_logs = lookup(logs, estimates.select("project_id"), ["project_id"], how="left_semi")
+    return bonuses(estimates, worker_totals(own_logs))
+
+
 def bonus_logs(logs: DataFrame, granted: DataFrame) -> DataFrame:
     """Timesheet rows for granted bonuses: one per existing row of the project, not one per worker."""
     return lookup(logs, granted, ["project_id"], how="inner").select(

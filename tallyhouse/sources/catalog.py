@@ -1,8 +1,15 @@
-"""Names in the Spark catalog, so that SQL users can query published tables."""
+"""Names in the Spark catalog, so that SQL users can query published tables.
 
-import posixpath
+A catalog changes one name at a time, but the tables of a release must change together. Each name is therefore a fixed
+view of its rows in one common view, and a single statement points that view at the next release. Spark removes the
+other tables from a reader's plan, and pushes filters and columns down to the files as usual.
+"""
+
+import hashlib
 from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
 from tallyhouse.functions.sql import sql_name, sql_text
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.warehouse import Snapshot
@@ -12,25 +19,57 @@ def table_name(namespace: str, name: str) -> str:
     return f"{sql_name(namespace)}.{sql_name(name)}"
 
 
-def expose(snapshot: Snapshot, namespace: str, specs: Sequence[TableSpec]) -> None:
-    """Create the namespace and its typed tables if they are absent, and point each at its published files.
+def expose(snapshot: Snapshot, namespace: str, specs: Sequence[TableSpec], raw: Sequence[TableSpec] = ()) -> None:
+    """Offer the tables in ``namespace``, and the ``raw`` ones in ``<namespace>_raw``, all as of one release.
 
-    The tables are external: dropping one removes no data. Each switches to the new release in one step.
+    After a stop at any point, readers see either the release that was offered before or this one. The files are
+    reached through external tables in ``<namespace>_files``; dropping one of those removes no data.
     """
-    spark = snapshot.spark
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(namespace)} LOCATION {sql_text(snapshot.root + '/_catalog')}")
-    for spec in specs:
-        name = table_name(namespace, spec.name)
-        location = sql_text(_one_location(snapshot.folders(spec)))
-        if spark.catalog.tableExists(name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
-        else:
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION {location}")
-
-
-def _one_location(folders: Sequence[str]) -> str:
-    """A path or glob that matches exactly the given folders."""
-    if len(folders) == 1:
-        return folders[0]
-    parent = posixpath.commonprefix(folders).rpartition("/")[0] + "/"
-    return parent + "{" + ",".join(folder.removeprefix(parent) for folder in folders) + "}"
+    spark, files = snapshot.spark, f"{namespace}_files"
+    homes = dict.fromkeys(specs, namespace) | dict.fromkeys(raw, f"{namespace}_raw")
+    for name in {files, *homes.values()}:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(name)} LOCATION {sql_text(snapshot.root + '/_catalog')}")
+
+    def branch(own: TableSpec) -> str:
+        cells = (
+            f"{sql_name(column.name) if spec is own else f'CAST(NULL AS {column.type})'} AS {_cell(spec, column.name)}"
+            for spec in homes
+            for column in spec.fields
+        )
+        return f"SELECT {sql_text(own.name)} AS owner, {', '.join(cells)} FROM ({_rows_sql(snapshot, own, files)})"
+
+    common = table_name(files, _unique_name("current", [(spec.name, spec.ddl) for spec in homes]))
+    define_view(spark, common, " UNION ALL ".join(map(branch, homes)))
+    for spec, home in homes.items():
+        columns = ", ".join(f"{_cell(spec, column)} AS {sql_name(column)}" for column in spec.columns)
+        own_rows = f"SELECT {columns} FROM {common} WHERE owner = {sql_text(spec.name)}"
+        define_view(spark, table_name(home, spec.name), own_rows)
+
+
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view or change it in one step. Replacing it would drop it first."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
+def _rows_sql(snapshot: Snapshot, spec: TableSpec, namespace: str) -> str:
+    """SQL for what ``snapshot.read`` returns, over one external table per folder."""
+
+    def scan(folder: str) -> str:
+        name = table_name(namespace, _unique_name(spec.name, [folder, spec.ddl]))
+        snapshot.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION {sql_text(folder)}")
+        return f"SELECT * FROM {name} WHERE {snapshot.current_rows(folder)}"
+
+    rows = " UNION ALL ".join(map(scan, snapshot.folders(spec)))
+    for patch in map(scan, snapshot.patches(spec)):
+        key = ", ".join(map(sql_name, spec.primary_key))
+        columns = ", ".join(map(sql_name, spec.columns))
+        rows = f"SELECT {columns} FROM ({rows}) LEFT ANTI JOIN ({patch}) USING ({key}) UNION ALL {patch}"
+    return rows
+
+
+def _cell(spec: TableSpec, column: str) -> str:
+    return sql_name(f"{spec.name}__{column}")
+
+
+def _unique_name(prefix: str, content: object) -> str:
+    return f"{prefix}_{hashlib.sha256(repr(content).encode()).hexdigest()[:16]}"

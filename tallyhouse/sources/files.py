@@ -11,6 +11,12 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return given.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(given).toString()
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under a path."""
+    given = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return given.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(given).getLength()
+
+
 class Folder:
     """A folder of small text files that are written once and never changed."""
 

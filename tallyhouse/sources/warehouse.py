@@ -8,8 +8,10 @@ earlier leaves nothing that a reader can see, and is simply run again. One job w
 from __future__ import annotations
 
 import json
+import math
 import uuid
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -19,13 +21,15 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.constraints import enforce
 from tallyhouse.operators.updates import last_by_key, replace_by_key, union_all
 from tallyhouse.session import configure, new_run_folder
-from tallyhouse.sources.files import Folder, absolute_path
+from tallyhouse.sources.files import Folder, absolute_path, stored_bytes
 from tallyhouse.sources.spec import TableSpec
 
 PARALLEL_WRITES = 8
 
-# When a table has this many patches, its next upsert merges them into one.
-MAX_PATCHES = 8
+# Small folders or patches are merged when at least this many of them can be.
+MERGE_FAN_IN = 4
+# A folder larger than this holds more than the description of a table without rows.
+MAX_EMPTY_BYTES = 8192
 
 
 class Snapshot:
@@ -38,6 +42,12 @@ class Snapshot:
         self._folders: dict[str, list[str]] = dict(manifest.get("folders", {}))
         self._patches: dict[str, list[str]] = dict(manifest.get("patches", {}))
         self._runs: list[str] = list(manifest.get("runs", []))
+        self._notes: dict[str, object] = dict(manifest.get("notes", {}))
+        # The tables that were adopted or written whole, and so lack none of their input.
+        self._opened: list[str] = list(manifest.get("opened", []))
+        # By folder: the conditions of its rows that were replaced, and the bytes once written that it holds.
+        self._replaced: dict[str, list[str]] = dict(manifest.get("replaced", {}))
+        self._weights: dict[str, int] = dict(manifest.get("weights", {}))
 
     def has(self, spec: TableSpec) -> bool:
         return spec.name in self._folders
@@ -46,13 +56,16 @@ class Snapshot:
         """Whether a release has recorded this run as done."""
         return run in self._runs
 
+    def note(self, name: str, default: object = None) -> object:
+        """A small value that a release has recorded under this name."""
+        return self._notes.get(name, default)
+
     def read(self, spec: TableSpec) -> DataFrame:
         """The table's rows. A table that was never written is empty."""
         if not self.has(spec):
             return spec.empty(self.spark)
-        rows = self._scan(spec, *self._folders[spec.name])
-        patches = self._read_patches(spec)
-        return replace_by_key(rows, last_by_key(patches, spec.primary_key), spec.primary_key) if patches else rows
+        rows, patches = self._scan(spec, self.folders(spec)), self.patches(spec)
+        return replace_by_key(rows, self._scan_patches(spec, patches), spec.primary_key) if patches else rows
 
     def unseen(self, feed: DataFrame, number: str, *specs: TableSpec) -> DataFrame:
         """The messages of a feed, each once, whose ``number`` stands in none of the given tables.
@@ -67,19 +80,37 @@ class Snapshot:
         return feed.distinct().join(known, number, "left_anti")
 
     def folders(self, spec: TableSpec) -> list[str]:
-        """The folders whose files are the table, for readers outside this library."""
-        if spec.name in self._patches:
-            raise ValueError(f"Table {spec.name} has patches; compact it before reading its files directly")
-        return list(self._folders[spec.name])
+        """The folders whose ``current_rows`` make up the table, before its patches."""
+        return list(self._folders.get(spec.name, []))
+
+    def patches(self, spec: TableSpec) -> list[str]:
+        """The folders whose rows are laid over the table by key, oldest first."""
+        return list(self._patches.get(spec.name, []))
+
+    def current_rows(self, folder: str) -> str:
+        """SQL for the rows of a folder that have not been replaced."""
+        return " AND ".join(f"({condition}) IS NOT TRUE" for condition in self._replaced.get(folder, [])) or "true"
 
-    def _scan(self, spec: TableSpec, *folders: str) -> DataFrame:
-        return self.spark.read.schema(spec.ddl).parquet(*folders)
+    def _scan(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
+        alike = defaultdict(list)
+        for folder in folders:
+            alike[self.current_rows(folder)].append(folder)
+        return union_all(self.spark.read.schema(spec.ddl).parquet(*own).where(rows) for rows, own in alike.items())
 
-    def _read_patches(self, spec: TableSpec) -> list[DataFrame]:
-        return [self._scan(spec, folder) for folder in self._patches.get(spec.name, [])]
+    def _scan_patches(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
+        return last_by_key([self._scan(spec, [folder]) for folder in folders], spec.primary_key)
 
     def _manifest(self) -> dict:
-        return {"folders": self._folders, "patches": self._patches, "runs": self._runs}
+        named = {folder for own in (*self._folders.values(), *self._patches.values()) for folder in own}
+        return {
+            "folders": self._folders,
+            "patches": {table: own for table, own in self._patches.items() if own},
+            "runs": self._runs,
+            "notes": self._notes,
+            "opened": sorted(set(self._opened)),
+            "replaced": {folder: value for folder, value in self._replaced.items() if folder in named},
+            "weights": {folder: value for folder, value in self._weights.items() if folder in named},
+        }
 
 
 class Release(Snapshot):
@@ -105,6 +136,7 @@ class Release(Snapshot):
             return
         for table in self._writes:
             self._await_writes(table)
+            self._leave_out_empty_folders(table)
         if self._manifest() == self._base._manifest():
             self.number = self._base.number
         else:
@@ -115,32 +147,43 @@ class Release(Snapshot):
         return super().read(spec)
 
     def adopt(self, spec: TableSpec, path: str) -> None:
-        """Start a table from existing Parquet data, without copying or ever changing it. A no-op if it exists."""
-        self._folders.setdefault(spec.name, [absolute_path(self.spark, path)])
+        """Start a table from existing Parquet data, once, without copying or ever changing it.
+
+        Rows that were appended before stay beside it. A table that was written whole is left as it is.
+        """
+        if spec.name not in self._opened:
+            self._opened.append(spec.name)
+            self._folders[spec.name] = [absolute_path(self.spark, path), *self.folders(spec)]
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> Future[DataFrame]:
         """Make ``rows`` the whole table. The result holds them as read back."""
-        folder, written = self._write(spec, rows)
-        self._folders[spec.name] = [folder]
-        self._patches.pop(spec.name, None)
-        return written
+        self._opened.append(spec.name)
+        return self._rewrite(spec, rows)
 
     def append(self, spec: TableSpec, rows: DataFrame) -> Future[DataFrame]:
         """Add rows with new keys, creating the table if it is absent. The result holds them as read back."""
+        earlier = self.folders(spec)
+        if self._patch:
+            earlier = self._merge_tail(spec, sorted(earlier, key=self._weight, reverse=True), self._scan)
         folder, written = self._write(spec, rows)
-        self._folders[spec.name] = [*self._folders.get(spec.name, []), folder]
+        self._folders[spec.name] = [*earlier, folder]
         return written
 
+    def replace_where(self, spec: TableSpec, condition: str, rows: DataFrame) -> Future[DataFrame]:
+        """Put ``rows`` in place of those that meet an SQL condition. All other rows stay in the files they are in."""
+        if self.patches(spec):
+            self.compact(spec)
+        for folder in self.folders(spec):
+            self._replaced[folder] = list(dict.fromkeys([*self._replaced.get(folder, []), condition]))
+        return self.append(spec, rows)
+
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert or replace whole rows, at most one per primary key."""
         rows = spec.conform(rows)
         if not (self._patch and self.has(spec)):
             self.replace(spec, replace_by_key(self.read(spec), rows, spec.primary_key))
             return
-        earlier = self._patches.get(spec.name, [])
-        if len(earlier) >= MAX_PATCHES:
-            self._await_writes(spec.name)
-            earlier, rows = [], last_by_key([*self._read_patches(spec), rows], spec.primary_key)
+        earlier = self._merge_tail(spec, self.patches(spec), self._scan_patches)
         folder, _ = self._write(spec, rows)
         self._patches[spec.name] = [*earlier, folder]
 
@@ -151,14 +194,20 @@ class Release(Snapshot):
         self.append(spec, rows)
 
     def compact(self, spec: TableSpec) -> None:
-        """Rewrite a table that has grown by many appends or upserts into one folder."""
-        self.replace(spec, self.read(spec))
+        """Rewrite a table into one folder, without its replaced rows and with its patches applied."""
+        self._rewrite(spec, self.read(spec)).result()
 
     def forget(self, *specs: TableSpec) -> None:
         """Make tables absent, to build them anew. Their files stay, and earlier releases still read them."""
         for spec in specs:
             self._folders.pop(spec.name, None)
             self._patches.pop(spec.name, None)
+            self._opened = [table for table in self._opened if table != spec.name]
+        self._replaced = self._manifest()["replaced"]
+
+    def record_note(self, name: str, value: object) -> None:
+        """Keep a small JSON value together with this release's data."""
+        self._notes[name] = value
 
     def record_run(self, run: str) -> None:
         """Note, together with this release's data, that a run which must not be repeated is done."""
@@ -169,13 +218,46 @@ class Release(Snapshot):
         """Raise ``ConstraintError``, and so publish nothing, if the written rows break a rule of their tables."""
         enforce(specs, self.read)
 
-    def _write(self, spec: TableSpec, rows: DataFrame) -> tuple[str, Future[DataFrame]]:
+    def _rewrite(self, spec: TableSpec, rows: DataFrame) -> Future[DataFrame]:
+        folder, written = self._write(spec, rows)
+        self._folders[spec.name] = [folder]
+        self._patches.pop(spec.name, None)
+        return written
+
+    def _weight(self, folder: str) -> float:
+        """Adopted data, and what this release is still writing, is never merged."""
+        return self._base._weights.get(folder, math.inf)
+
+    def _merge_tail(self, spec: TableSpec, folders: list[str], read: Callable[..., DataFrame]) -> list[str]:
+        """The folders, with the longest tail merged whose first weighs no more than the rest of it.
+
+        Weights thus fall off geometrically, so a table has logarithmically many folders however often it is added to.
+        A row's folder about doubles with each merge, so the row is rewritten only logarithmically often.
+        """
+        weights = list(map(self._weight, folders))
+        for first in range(len(folders) - MERGE_FAN_IN + 1):
+            if 2 * weights[first] <= sum(weights[first:]) < math.inf:
+                merged, _ = self._write(spec, read(spec, folders[first:]), sum(weights[first:]))
+                return [*folders[:first], merged]
+        return folders
+
+    def _leave_out_empty_folders(self, table: str) -> None:
+        if table in self._folders:
+            own, patches = self._folders[table], self._patches.get(table, [])
+            self._folders[table] = [folder for folder in own if self._weights.get(folder) != 0] or own[:1]
+            self._patches[table] = [folder for folder in patches if self._weights.get(folder) != 0]
+
+    def _write(self, spec: TableSpec, rows: DataFrame, weight: int | None = None) -> tuple[str, Future[DataFrame]]:
         folder = f"{self.root}/{spec.name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
+        is_addition = self._base.has(spec)
 
         @inheritable_thread_target(self.spark)
         def write() -> DataFrame:
             spec.conform(rows).write.parquet(folder)
-            return self._scan(spec, folder)
+            stored, size = self.spark.read.schema(spec.ddl).parquet(folder), stored_bytes(self.spark, folder)
+            adds_nothing = is_addition and size <= MAX_EMPTY_BYTES and stored.isEmpty()
+            self._weights[folder] = 0 if adds_nothing else weight or size
+            return stored
 
         written = self._pool.submit(write)
         self._writes.setdefault(spec.name, []).append(written)

@@ -2,7 +2,8 @@
 
 Each follows one feed of an input folder, applies the same step as the batch job with the same rules, and returns a
 writer that is not started yet. Tables that a job needs and the warehouse lacks start from the input folder.
-``files_per_batch`` limits how much of a backlog one micro-batch takes on.
+``files_per_batch`` limits how much of a backlog one micro-batch takes on. If a payroll job has offered the warehouse's
+tables to SQL users, the payroll streams keep those names current.
 """
 
 from collections.abc import Callable
@@ -15,6 +16,7 @@ from tallyhouse.plans.cars import staging
 from tallyhouse.plans.payroll import jobs as payroll
 from tallyhouse.plans.payroll.calls import UPDATE_RATES, of_kind
 from tallyhouse.plans.payroll.rates import ARRIVAL_ORDER
+from tallyhouse.plans.payroll.sql_reports import offer
 from tallyhouse.plans.payroll.tables import EMPLOYEES, PROJECTS, WORK_LOGS
 from tallyhouse.plans.timelines.reports import daily_counts, with_running_count
 from tallyhouse.plans.timelines.tables import DAILY_POSTS
@@ -32,20 +34,20 @@ def log_work(input_folder: str, warehouse: Warehouse, files_per_batch: int | Non
     """Validate work entries into the timesheet or the quarantine. Late and future ones are flagged, never dropped."""
     _open(warehouse, input_folder, PROJECTS)
     entries = stream_input(warehouse.spark, input_folder, inputs.WORK_ENTRIES, files_per_batch)
-    return into_warehouse(entries, warehouse, "log_work", payroll.log_work)
+    return into_warehouse(entries, warehouse, "log_work", payroll.log_work, offer)
 
 
 def rate_history(input_folder: str, warehouse: Warehouse, files_per_batch: int | None = None) -> DataStreamWriter:
     """Append a history row for every staff change."""
     changes = stream_input(warehouse.spark, input_folder, inputs.EMPLOYEE_CHANGES, files_per_batch)
-    return into_warehouse(changes, warehouse, "rate_history", payroll.record_changes)
+    return into_warehouse(changes, warehouse, "rate_history", payroll.record_changes, offer)
 
 
 def employee_upsert(input_folder: str, warehouse: Warehouse, files_per_batch: int | None = None) -> DataStreamWriter:
     """Keep every employee at their latest change, in whatever order the changes arrive."""
     _open(warehouse, input_folder, EMPLOYEES)
     changes = stream_input(warehouse.spark, input_folder, inputs.EMPLOYEE_CHANGES, files_per_batch)
-    return into_warehouse(changes, warehouse, "employee_upsert", payroll.upsert_staff)
+    return into_warehouse(changes, warehouse, "employee_upsert", payroll.upsert_staff, offer)
 
 
 def rate_changes(input_folder: str, warehouse: Warehouse, files_per_batch: int | None = None) -> DataStreamWriter:
@@ -56,7 +58,7 @@ def rate_changes(input_folder: str, warehouse: Warehouse, files_per_batch: int |
 
     _open(warehouse, input_folder, EMPLOYEES)
     calls = stream_input(warehouse.spark, input_folder, inputs.PAYROLL_CALLS, files_per_batch)
-    return into_warehouse(calls, warehouse, "rate_changes", step)
+    return into_warehouse(calls, warehouse, "rate_changes", step, offer)
 
 
 def project_overruns(input_folder: str, warehouse: Warehouse, files_per_batch: int | None = None) -> DataStreamWriter:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.plans.cafes.tables import LIVE_YEARLY_BILLS
 from tallyhouse.plans.cars.queries import restore_deliveries
-from tallyhouse.plans.cars.tables import LOADED_FILES
+from tallyhouse.plans.cars.tables import LANDED_FILES
 from tallyhouse.plans.payroll import tables
 from tallyhouse.plans.payroll.timesheets import entry_outcomes
 from tallyhouse.plans.timelines.tables import DAILY_POSTS
@@ -46,7 +46,7 @@ def car_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The load record of every delivery that has any lines."""
     return (
         _run(jobs.car_files, spark, restore_deliveries(spark, data_dir))
-        .read(LOADED_FILES)
+        .read(LANDED_FILES)
         .groupBy("file_name")
         .agg(
             F.sum("n_valid").alias("n_valid"),

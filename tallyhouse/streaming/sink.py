@@ -5,22 +5,26 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.sources.warehouse import Release, Warehouse
+from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
 
 Step = Callable[[Release, DataFrame], None]
 
 
-def into_warehouse(stream: DataFrame, warehouse: Warehouse, name: str, step: Step) -> DataStreamWriter:
+def into_warehouse(
+    stream: DataFrame, warehouse: Warehouse, name: str, step: Step, announce: Callable[[Snapshot], None] | None = None
+) -> DataStreamWriter:
     """A writer that runs ``step`` on every micro-batch; the caller picks the trigger and starts it.
 
     After a stop, Spark may deliver the last batch again. ``step`` must therefore tell from the stored tables what
     it has already done, which it needs anyway to skip a feed's own copies. Those tables take the place of
-    in-memory state and watermarks, so nothing is dropped for being late.
+    in-memory state and watermarks, so nothing is dropped for being late. ``announce`` gets each published release.
     """
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         with warehouse.release(patch=True) as release:
             step(release, batch)
+        if announce:
+            announce(release)
 
     return stream.writeStream.foreachBatch(publish).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
