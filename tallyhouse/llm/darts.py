@@ -18,7 +18,9 @@ from tallyhouse.llm.texts import GOLDEN_GAMMA, mix, repeat_numbered
 DART_COUNT_LIMITS = (np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(15)]) * 2**64).astype(np.uint64)
 
 
-def dart_signatures(elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_sets: int, length: int) -> np.ndarray:
+def dart_signatures(
+    elements: np.ndarray, weights: np.ndarray, sets: np.ndarray, n_sets: int, length: int
+) -> np.ndarray:
     """The earliest rank by set and coordinate. An empty set has infinity everywhere.
 
     ``elements`` are 64-bit hashes with positive ``weights``, and ``sets`` says which set each belongs to.

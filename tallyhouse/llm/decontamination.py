@@ -39,7 +39,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``contaminated``, ``n_items``, and the best ``item_id`` with its ``containment``.
+    """Per row: ``doc_id``, ``contaminated``, ``n_items``, and the best ``item_id`` with its ``containment``.
 
     The last two are null for a clean document. Of equally contained items, the one with the lowest id is named.
     """

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.linear import fit_logistic, softmax
 from tallyhouse.llm.sampling import sample_texts
 from tallyhouse.llm.statistics import WordForms, is_repeated
-from tallyhouse.llm.texts import Words, as_lists, as_numpy, as_struct, hash_strings, mix, per_text
+from tallyhouse.llm.texts import Words, as_lists, as_struct, hash_strings, mix, per_text
 
 JUNK, PROSE, ABSTAIN = 0, 1, 2
 # Before the data is seen, each labeller is credited with these votes (junk, prose, abstain) on junk and on prose.

@@ -80,9 +80,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether it passes the base rules and resembles its peers."""
-    return quality_rules.judge_documents(_documents(spark, data_dir)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
-    )
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality_rules.judge_documents(_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -91,7 +91,8 @@ def _read_alone(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         f"{_in_dependency_order('tool_calls')} AS calls",
     )
     arguments = sql_let("value", document_sql("call.arguments"), f"struct(value, {canonical_sql('value')} AS json)")
-    read = F.zip_with("calls", F.expr(f"transform(calls, call -> {arguments})"), lambda call, own: _read(call, own, tools))
+    parsed = F.expr(f"transform(calls, call -> {arguments})")
+    read = F.zip_with("calls", parsed, lambda call, own: _read(call, own, tools))
     return ordered.withColumn("read", read).select(
         "conv_id",
         F.struct("conv_id").alias("conversation"),
@@ -123,7 +124,8 @@ def _in_dependency_order(calls: str) -> str:
         struct(slice({given}, 1, 0) AS taken, {given} AS waiting),
         (state, _) -> {sql_let("ids", "state.waiting.id", after_round)},
         state -> transform(
-            concat(state.taken, state.waiting), (call, rank) -> struct({fields}, rank >= size(state.taken) AS is_stuck)))"""
+            concat(state.taken, state.waiting),
+            (call, rank) -> struct({fields}, rank >= size(state.taken) AS is_stuck)))"""
 
 
 def _read(call: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Column:

@@ -30,7 +30,8 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     members, elements = json_values.members(value), json_values.elements(value)
     rules = _own_rules(value, members, elements, schema)
     broken = [F.when(~holds, f"{path}: {keyword}") for keyword, holds in rules.items()]
-    broken += [F.when(~F.map_contains_key(members, key), f"{path}.{key}: required") for key in schema.get("required", ())]
+    for key in schema.get("required", ()):
+        broken.append(F.when(~F.map_contains_key(members, key), f"{path}.{key}: required"))
     found = [F.array_compact(F.array(*broken).cast("array<string>"))]
     for key, inner in schema.get("properties", {}).items():
         found.append(violations(F.try_element_at(members, F.lit(key)), inner, f"{path}.{key}"))

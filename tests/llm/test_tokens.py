@@ -57,7 +57,8 @@ def test_a_cache_stays_bounded_and_keeps_its_oldest_entries():
 
 def test_the_first_tier_holds_the_most_frequent_pre_tokens(spark):
     sample = documents(spark, ["a the the the kikutota kikutota end"])
-    assert frequent_lengths(sample, BYTE_LEVEL, 2) == {" the": 1, " kikutota": len(ids_of(BYTE_LEVEL, [" kikutota"])[0])}
+    [ids] = ids_of(BYTE_LEVEL, [" kikutota"])
+    assert frequent_lengths(sample, BYTE_LEVEL, 2) == {" the": 1, " kikutota": len(ids)}
 
 
 def test_counts_of_the_sample(spark, sample_dir, sample):

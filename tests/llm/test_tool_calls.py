@@ -134,8 +134,8 @@ def test_odd_rows(spark):
 
 
 def test_a_huge_conversation_is_spread_over_tasks_and_parts(spark, many_tasks):
-    messages = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS conv_id", "id AS turn", "'user' AS role", "'' AS text")
-    ordered = link_tool_calls(messages, {})
+    messages = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS conv_id", "id AS turn")
+    ordered = link_tool_calls(messages.selectExpr("*", "'user' AS role", "'' AS text"), {})
     assert ordered.where("conv_id = 0 AND turn = 3 * position").count() == 3000
     parts = transcripts(ordered, part_messages=10).where("conv_id = 0")
     assert values(parts.select("n_messages")) == [10] * 300 and largest_task_share(parts) < 0.25
