@@ -47,11 +47,11 @@ def document_sql(text: str) -> str:
     with_mark = sql_text(r'$1"\\u0000$2$3"')
     marked = f"IF({text} RLIKE {may_need_marks}, regexp_replace({text}, {sql_text(NEXT_TO_MARK)}, {with_mark}), {text})"
     long_key = sql_text(rf'(?<!\\)"(?:[^"\\]|\\.){{{MAX_KEY_LENGTH},}}+"\s*+:')
+    flattened = sql_let("flat", _flattened("marked"), _whole("flat"))
     unreadable = f"""CASE
         WHEN octet_length(marked) > {MAX_TEXT_BYTES} OR marked RLIKE {long_key}
             THEN raise_error('A JSON text exceeds the limits of the parser: ' || left(marked, 100))
-        WHEN regexp_count(marked, '[\\\\[{{]') >= {MAX_DEPTH} THEN {sql_let("flat", _flattened("marked"), _whole("flat"))}
-        END"""
+        WHEN regexp_count(marked, '[\\\\[{{]') >= {MAX_DEPTH} THEN {flattened} END"""
     return sql_let("marked", marked, f"coalesce({_whole('marked')}, {unreadable})")
 
 
@@ -121,7 +121,8 @@ def canonical_sql(value: str) -> str:
     unmarked = f"""CASE WHEN token RLIKE {marked_number} THEN {sql_let("number", inside, _shortest("number"))}
                         WHEN token RLIKE {marked_string} THEN '"' || {inside} || '"' ELSE token END"""
     respelled = f"array_join(transform(regexp_extract_all(compact, {tokens}, 0), token -> {unmarked}), '')"
-    return sql_let("compact", f"to_json({value})", f"IF(contains(compact, {sql_text(MARK_IN_JSON)}), {respelled}, compact)")
+    has_marks = f"contains(compact, {sql_text(MARK_IN_JSON)})"
+    return sql_let("compact", f"to_json({value})", f"IF({has_marks}, {respelled}, compact)")
 
 
 def _shortest(number: str) -> str:

@@ -75,18 +75,18 @@ def pairs_within_chord(located: DataFrame, by: Sequence[str], length: float) ->
 
 
 def names_within(points: DataFrame, by: Sequence[str], name: str, metres: float) -> DataFrame:
-    """Every two names that have points at most ``metres`` apart, as ``name_1``, ``name_2`` and the least ``distance_m``.
+    """Every two names with points at most ``metres`` apart, as ``name_1``, ``name_2`` and the least ``distance_m``.
 
     What is paired is each name's cubes, not its points. A few points of each give an upper bound, which is exact if
     they are all. Fuller cubes are split only while their boxes are nearer to each other than that bound.
     """
     located, names = materialize(with_xyz(points.withColumnRenamed(name, "name"))), [*by, "name_1", "name_2"]
-    gap = geodesy.vector_length("greatest(one.low_{axis} - two.high_{axis}, two.low_{axis} - one.high_{axis}, 0)")
+    gap = geodesy.vector_length("greatest(one.min_{axis} - two.max_{axis}, two.min_{axis} - one.max_{axis}, 0)")
     side = 2 * metres
     cubes = _cubes(located, by, side)
     seekers = cubes.select(*by, F.struct("*").alias("one"))
     for axis in "xyz":
-        ends = f"floor((one.low_{axis} - {metres}D) / {side}D), floor((one.high_{axis} + {metres}D) / {side}D)"
+        ends = f"floor((one.min_{axis} - {metres}D) / {side}D), floor((one.max_{axis} + {metres}D) / {side}D)"
         seekers = seekers.withColumn(axis, F.expr(f"explode(sequence({ends}))"))
     filed = cubes.select(*by, "cube.*", F.struct("*").alias("two"))
     pairs = join_many(seekers, filed, [*by, *"xyz"]).where(F.expr("one.name < two.name") & (gap <= metres))
@@ -94,7 +94,8 @@ def names_within(points: DataFrame, by: Sequence[str], name: str, metres: float)
 
     while True:
         probes = pairs.withColumn("a", F.explode("one.points")).withColumn("b", F.explode("two.points"))
-        probes = probes.where(geodesy.chord("a", "b") <= metres).select(*names, pair_distance(metres).alias("distance_m"))
+        probes = probes.where(geodesy.chord("a", "b") <= metres)
+        probes = probes.select(*names, pair_distance(at_most=metres).alias("distance_m"))
         nearest = union_all([*found, probes]).groupBy(names).agg(F.min("distance_m").alias("distance_m"))
         if side < SMALLEST_CUBE_METRES or cubes.where("is_full").isEmpty():
             return nearest.where(F.col("distance_m") <= metres)
@@ -103,7 +104,7 @@ def names_within(points: DataFrame, by: Sequence[str], name: str, metres: float)
         may_be_nearer = (gap <= metres) & ~(gap >= F.col("distance_m")).eqNullSafe(True)
         unsettled = lookup(pairs.where("one.is_full OR two.is_full"), found[0], names).where(may_be_nearer)
         unsettled = materialize(unsettled.selectExpr(*names, "distance_m", "one.cube AS cube_1", "two.cube AS cube_2"))
-        parents = union_all(unsettled.select(*by, f"name_{end}", f"cube_{end}").toDF(*by, "name", "parent") for end in "12")
+        parents = union_all(unsettled.selectExpr(*by, f"name_{end} AS name", f"cube_{end} AS parent") for end in "12")
         located = located.withColumn("parent", _cube(side * CUBE_SPLIT))
         located = materialize(lookup(located, parents.distinct(), [*by, "name", "parent"], how="left_semi"))
         cubes, pairs = _cubes(located, [*by, "parent"], side), unsettled
@@ -137,7 +138,7 @@ def _cubes(located: DataFrame, by: Sequence[str], side: float) -> DataFrame:
     """Per name and cube: the box around its points, some of those ``points``, and whether it ``is_full`` of more."""
     key = [*by, "name", "cube"]
     filed = located.withColumn("cube", _cube(side))
-    box = (F.expr(f"{end}({axis}) AS {label}_{axis}") for axis in "xyz" for end, label in (("min", "low"), ("max", "high")))
+    box = (F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in "xyz" for end in ("min", "max"))
     boxes = filed.groupBy(key).agg((F.count("*") > PROBE_POINTS).alias("is_full"), *box)
     probes = top_per_group(filed, key, [F.xxhash64(*"xyz")], PROBE_POINTS).groupBy(key)
     points = probes.agg(F.collect_list(F.struct(*"xyz", "longitude", "latitude")).alias("points"))

@@ -56,12 +56,7 @@ def closest_pair(sites: DataFrame) -> DataFrame:
 
 def nearby_pairs(sites: DataFrame, metres: float = NEXT_DOOR_METRES) -> DataFrame:
     """Every two names with sites of one type at most ``metres`` apart, and their smallest distance."""
-    return (
-        proximity.pairs_within(sites, ["cafe_type"], metres)
-        .where("a.cafe_name != b.cafe_name")
-        .groupBy("cafe_type", *proximity.ordered_names("cafe_name"))
-        .agg(F.min("distance_m").alias("distance_m"))
-    )
+    return proximity.names_within(sites, ["cafe_type"], "cafe_name", metres)
 
 
 def nearest_rival(sites: DataFrame) -> DataFrame:

@@ -226,8 +226,8 @@ def settle_period(release: Release, begin: date, end: date) -> DataFrame:
         return logs.withColumn("settled", F.lit(False))
     still_due = release.replace_where(tables.WORK_LOGS, is_due, due.where("NOT settled"))
     settled = release.append(tables.WORK_LOGS, due.where("settled").withColumn("is_paid", F.lit(True)))
-    unchanged = logs.where(f"({is_due}) IS NOT TRUE").unionByName(still_due.result())
-    return unchanged.withColumn("settled", F.lit(False)).unionByName(settled.result().withColumn("settled", F.lit(True)))
+    parts = [(logs.where(f"({is_due}) IS NOT TRUE"), False), (still_due.result(), False), (settled.result(), True)]
+    return union_all(rows.withColumn("settled", F.lit(flag)) for rows, flag in parts)
 
 
 def watch_estimates(release: Release, projects: DataFrame, logs: DataFrame) -> None:
@@ -250,9 +250,9 @@ def _kept_tables(
 ) -> Iterator[Release]:
     """The release of a whole job: opened from the input tables, and in the end checked, published and offered."""
     with Warehouse(spark, output_folder).release(patch=not afresh) as release:
+        if afresh and release.has(tables.PAYSLIPS):
+            raise ValueError(f"A replay would undo the payments recorded in {output_folder}; give it its own folder")
         if afresh:
-            if release.has(tables.PAYSLIPS):
-                raise ValueError(f"A replay would undo the payments recorded in {output_folder}; give it its own folder")
             release.forget(*REPLAY_OUTPUTS, tables.APPLIED_CALLS, tables.APPLIED_CHANGES)
         open_tables(release, input_folder, tables.EMPLOYEES, tables.PROJECTS, tables.WORK_LOGS)
         seed_history(release, read_input(spark, input_folder, tables.EMPLOYEES))

@@ -44,7 +44,7 @@ def live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     jobs.run_updates(spark, data_dir, folder, TRIAL_NAMESPACE)
     best = spark.table(f"{TRIAL_NAMESPACE}.{sql_reports.BEST_WORKERS_VIEW}")
     month = f"DATE '{PAYROLL_MONTH}'"
-    due = spark.sql(f"SELECT * FROM {TRIAL_NAMESPACE}.period_salary({month}, last_day({month}))")
+    due = spark.sql(f"SELECT * FROM {TRIAL_NAMESPACE}_period_salary({month}, last_day({month}))")
     reports = [
         best.selectExpr("*", "'best_workers' AS report", "total_hours AS hours"),
         due.selectExpr("*", "'salary' AS report", "worked_hours AS hours"),

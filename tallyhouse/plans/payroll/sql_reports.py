@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tallyhouse.functions.sql import sql_name
 from tallyhouse.plans.payroll import tables
 from tallyhouse.plans.payroll.salaries import SALARY
 from tallyhouse.sources.catalog import define_view, expose, table_name
@@ -15,21 +16,19 @@ BEST_WORKERS_VIEW = "best_workers_by_project"
 def offer(snapshot: Snapshot) -> None:
     """Show a release under the names of its warehouse's namespace, if a job has given it one.
 
-    The namespace holds the kept tables, the view ``best_workers_by_project``, and the functions
-    ``best_workers(project)`` and ``period_salary(first_day, last_day)``. The reports read the tables by name, and so
-    follow them.
+    The namespace holds the kept tables and the view ``best_workers_by_project``. As Spark cannot call a table
+    function by a qualified name, the reports are ``<namespace>_best_workers(project)`` and
+    ``<namespace>_period_salary(first_day, last_day)``. They read the tables by name, and so follow them.
     """
     namespace, spark = snapshot.note(NAMESPACE_NOTE), snapshot.spark
     if namespace is None:
         return
     expose(snapshot, namespace, tables.KEPT)
-    logs, employees, view, best_workers, period_salary = (
-        table_name(namespace, name)
-        for name in (tables.WORK_LOGS.name, tables.EMPLOYEES.name, BEST_WORKERS_VIEW, "best_workers", "period_salary")
-    )
-    define_view(spark, view, _best_workers_by_project(logs, employees))
-    spark.sql(f"CREATE FUNCTION IF NOT EXISTS {best_workers}{_best_workers(logs, employees)}")
-    spark.sql(f"CREATE FUNCTION IF NOT EXISTS {period_salary}{_period_salary(logs, employees)}")
+    logs, employees = (table_name(namespace, spec.name) for spec in (tables.WORK_LOGS, tables.EMPLOYEES))
+    define_view(spark, table_name(namespace, BEST_WORKERS_VIEW), _best_workers_by_project(logs, employees))
+    for report, definition in (("best_workers", _best_workers), ("period_salary", _period_salary)):
+        if not spark.catalog.functionExists(name := sql_name(f"{namespace}_{report}")):
+            spark.sql(f"CREATE FUNCTION {name}{definition(logs, employees)}")
 
 
 def register_best_workers(logs: DataFrame, employees: DataFrame) -> None:

@@ -1,5 +1,6 @@
 import os
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -82,3 +83,20 @@ def stopped_before_publishing(monkeypatch):
             yield
 
     return block
+
+
+@pytest.fixture
+def stop_at_each_statement(spark, monkeypatch):
+    """Runs a step again and again, stopping it one SQL statement later each time, and yields after each run."""
+
+    def attempts(step):
+        for allowed in count():
+            answers = [spark.sql] * allowed + [Mock(side_effect=InterruptedError)]
+            with monkeypatch.context() as patched, suppress(InterruptedError):
+                patched.setattr(spark, "sql", lambda statement, answers=answers: answers.pop(0)(statement))
+                step()
+            yield
+            if answers:
+                return
+
+    return attempts

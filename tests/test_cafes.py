@@ -6,9 +6,9 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.plans.cafes import bills, expected_sql, jobs, queries, tables
-from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS
-from tests.helpers import bag, deliver, values
+from tallyhouse.plans.cafes import bills, expected_sql, jobs, menus, normalize, queries, tables
+from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS, read_input
+from tests.helpers import bag, deliver, table, values
 
 
 def report(report_id, name, day, bill, **others):
@@ -75,8 +75,9 @@ def test_the_whole_job_survives_a_stop(spark, warehouse, chain, stopped_before_p
     assert spark.table("chain.closest_pair").collect() == [("A", "B", "bar", pytest.approx(1113.1949))]
     assert spark.table("chain.district_extremes").collect() == [("Centre", 2)]
 
+    unbilled = {2: "superseded", 4: "negative bill", 11: "no restaurant", 12: "missing date"}
     for spec, column, reasons in [
-        (tables.REJECTED_REPORTS, "report_id", {4: "negative bill", 11: "no restaurant", 12: "missing date"}),
+        (tables.REJECTED_REPORTS, "report_id", unbilled),
         (tables.REJECTED_PLACES, "cafe_name", {"A": "unknown type", "D": "no menu"}),
         (tables.REJECTED_MENUS, "cafe_name", {"D": "not a JSON object"}),
         (tables.REJECTED_MANAGERS, "manager", {"Cy": "phone taken"}),
@@ -126,3 +127,20 @@ def test_percentiles_of_a_group_far_larger_than_its_sketch(spark):
         "'bar' AS cafe_type", "DATE '2020-01-01' AS report_date", "CAST(id * id AS DECIMAL(18, 2)) AS avg_check"
     )
     assert_within_rank_error(bills.percentiles(reports).first(), [number**2 for number in range(200_000)])
+
+
+def test_every_report_gives_a_bill_or_is_listed(spark, data_dir):
+    reports, raw_menus = (read_input(spark, data_dir, spec) for spec in (CAFE_SALES_RAW, CAFE_MENUS))
+    billed = normalize.bills(reports).join(normalize.sites(reports, raw_menus), "cafe_name", "left_semi")
+    listed = queries.rejected_reports(spark, data_dir).select("report_id")
+    assert bag(billed.select("report_id").union(listed)) == bag(reports.select("report_id").distinct())
+
+
+def test_one_outlandish_member_spoils_no_menu(spark):
+    # Menus made up to pass the limits of a JSON parser.
+    members = ['"Soup": {"huge": 1' + "0" * 1100 + "}", '"deep": ' + "[" * 1100 + "]" * 1100]
+    texts = [f'{{{member}, "Tea": {{"green": 1.004{"9" * 40}}}}}' for member in members]
+    raw_menus = table(spark, CAFE_MENUS, zip("AB", texts))
+    expected = [("A", "Soup", "huge", None), *((name, "Tea", "green", Decimal("1.00")) for name in "AB")]
+    assert bag(menus.price_list(raw_menus)) == bag(expected)
+    assert values(normalize.judge_menus(raw_menus).select("reason")) == [None, None]

@@ -1,5 +1,6 @@
 """The car jobs on hand-worked cases. All people and phone numbers are made up."""
 
+import math
 from datetime import date
 from decimal import Decimal
 from statistics import median
@@ -8,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.cars import jobs, pricing, queries, reports, staging, tables
-from tallyhouse.plans.cars.expected_sql import LOADED_SALES, TYPED_LINES
+from tallyhouse.plans.cars.expected_sql import LOADED_SALES, MERGED_SALES, PURCHASES, TYPED_LINES
 from tallyhouse.sources.csv_files import read_lines
 from tallyhouse.sources.inputs import CAR_SALES_RAW, read_input
+from tallyhouse.streaming.jobs import car_files
+from tallyhouse.streaming.sink import catch_up
 from tests.helpers import bag, deliver, table, values
 
 DELIVERY = """id,auto,gasoline_consumption,price,sale_date,person,phone,discount,brand_origin
@@ -76,9 +79,60 @@ def test_later_files_add_to_staging_without_breaking_its_key(spark, warehouse, t
 
 
 def test_every_delivered_line_is_loaded_or_set_aside(spark, data_dir, duck):
-    kept = f"SELECT count(*) FROM ({TYPED_LINES}) WHERE is_valid AND id IN (SELECT id FROM ({LOADED_SALES}))"
-    [(n_rejected,)] = duck.sql(f"SELECT count(*) - ({kept}) FROM car_feed_lines WHERE line_no > 1").fetchall()
-    assert sum(row.n_lines for row in queries.rejected_lines(spark, data_dir).collect()) == n_rejected > 0
+    reason = """CASE WHEN is_valid THEN 'clashing id' WHEN line_text = '' THEN 'blank line'
+                     WHEN has_nine_fields THEN 'value' ELSE 'shape' END"""
+    is_loaded = f"is_valid AND id IN (SELECT id FROM ({LOADED_SALES}))"
+    expected = duck.sql(f"SELECT file_name, {reason} FROM ({TYPED_LINES}) WHERE NOT ({is_loaded})")
+    kinds = {"misplaced": "shape", "wrong": "shape", "bad": "value", "missing": "value"}
+    found = queries.rejected_lines(spark, data_dir).collect()
+    lines = [(name, kinds.get(reason.split()[0], reason)) for name, reason, count in found for _ in range(count)]
+    assert bag(lines) == bag(expected.fetchall()) != bag([])
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_a_stream_and_a_batch_load_each_take_all_files(spark, warehouse, tmp_path, stream_first):
+    folder = tmp_path / "files"
+    folder.mkdir()
+    (folder / "first.csv").write_text(DELIVERY + "cut short\n")
+    for is_stream in (stream_first, not stream_first):
+        if is_stream:
+            catch_up(car_files(str(folder), warehouse))
+        else:
+            with warehouse.release() as release:
+                staging.stage_files(release, read_lines(spark, str(folder)))
+    filled = (tables.STAGING, tables.LANDED_SALES, tables.REJECTED_LINES, tables.UNLANDED_LINES)
+    assert [warehouse.read(spec).count() for spec in filled] == [7, 7, 1, 1]
+
+
+def test_deliveries_keep_ids_and_never_reuse_one(spark, warehouse, tmp_path):
+    def purchase(sale_id, person, price):
+        return f'{sale_id},"Acme One, red",5.0,{price},2022-01-01,{person} X,{person},0,USA'
+
+    folder = tmp_path / "files"
+    folder.mkdir()
+    deliveries = [[(1, "A", 10)], [(2, "B", 20)], [(1, "A", 11), (3, "B", 30)], [(4, "C", 40)]]
+    for number, sales in enumerate(deliveries):
+        (folder / f"{number}.csv").write_text("\n".join(["header", *(purchase(*sale) for sale in sales)]))
+        jobs.run_delivery(spark, str(folder), warehouse.root, "dealer")
+    jobs.run_delivery(spark, str(folder), warehouse.root, "dealer")
+    assert warehouse.snapshot().number == len(deliveries)
+    purchases = spark.sql("SELECT sale_id, purchase_id, buyer_id, car_id, price FROM dealer.purchases")
+    assert bag(purchases) == bag([(1, 1, 1, 1, 11), (4, 3, 3, 1, 40)])
+
+
+def test_refreshed_purchases_equal_a_fresh_normalisation(spark, data_dir, duck):
+    fresh = f"WITH merged AS ({MERGED_SALES}) FROM ({PURCHASES.replace('car_sales_raw', 'merged')})"
+    before, after = ({row[0]: row[1:] for row in duck.sql(sql).fetchall()} for sql in (PURCHASES, fresh))
+    statuses = dict.fromkeys(before, "removed") | dict.fromkeys(after, "added")
+    statuses |= {key: "same" if before[key] == after[key] else "changed" for key in before.keys() & after.keys()}
+
+    rows, nothing = queries.delivery_refresh(spark, data_dir).collect(), (None,) * len(queries.PURCHASE_DETAILS)
+    expected = [(key, status, *after.get(key, nothing)) for key, status in statuses.items()]
+    assert bag(row[:2] + row[10:] for row in rows) == bag(expected)
+    assert all(row[2:6] == row[6:10] for row in rows if row.status == "same")
+    assert all(row.purchase_id == row.old_purchase_id for row in rows if row.status == "changed")
+    new_ids = sorted(row.purchase_id for row in rows if row.status == "added")
+    assert new_ids == list(range(len(before) + 1, len(statuses) + 1))
 
 
 def test_merging_the_same_records_again_writes_nothing(spark, warehouse):
@@ -131,6 +185,7 @@ def test_predictions_ignore_later_prices_and_cover_unseen_cars(spark, tmp_path):
         row(2, "Acme One, red", 2023, 5000, discount=50),
         row(3, "Acme Unseen, red", 2023, 10),
         row(4, "", 9999, None, discount=100),
+        row(5, None, 2023, None),
     ]
     folder = deliver(tmp_path, CAR_SALES_RAW, later)
     assert values(queries.predicted_prices(spark, folder).select("predicted_price")) == [None] * 4
@@ -139,4 +194,11 @@ def test_predictions_ignore_later_prices_and_cover_unseen_cars(spark, tmp_path):
     predicted = values(queries.predicted_prices(spark, folder).orderBy("id").select("predicted_price"))
     assert predicted == pytest.approx([1000, 500, 1000, 1000])
     findings = queries.mispriced_sales(spark, folder).select("id", "finding")
-    assert bag(findings) == bag([(2, "too high"), (3, "too low"), (4, "unpriced")])
+    assert bag(findings) == bag([(2, "too high"), (3, "too low"), (4, "unpriced"), (5, "unpriced")])
+
+
+def test_predictions_are_not_capped_but_stay_finite(spark):
+    model = table(spark, tables.PRICE_MODEL, [(pricing.ALL_SALES, "", 20.0, 1.0)])
+    sales = table(spark, CAR_SALES_RAW, [{"sale_date": date(year, 1, 1)} for year in (2020, 9999)])
+    near, far = values(pricing.predict(sales, model).orderBy("sale_date").select("predicted_price"))
+    assert near == pytest.approx(math.exp(20)) and math.isfinite(far)

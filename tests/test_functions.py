@@ -87,15 +87,17 @@ def test_only_whole_well_formed_texts_are_json(spark):
     # Deliberately broken JSON, made up for this test.
     broken = ['{"a": 1} x', '{"a": 1}{"a": 2}', '{"a": 1},2', '{"a": 1}]']
     broken += ['{"a": 1,}', "{'a': 1}", '{"a": NaN}', '{"a', ""]
+    broken += ["{1e1: 2}", '{"a": 01e1}', '{"a": 1.e1}', '{"a": 1e1e1}']
+    broken += ['{"a": ' + "[" * 1100 + "1 2" + "]" * 1100 + "}"]
     others = ["[{}]", '"{}"', "null", "3"]
-    objects = ["{}", ' \n{"a": 1, "a": [2]}\t']
+    objects = ["{}", ' \n{"a": 1, "a": [2]}\t', '{"a": ' + '[{"]": ' * 1100 + "1e1" + "}]" * 1100 + "}"]
     judged = over_texts(
         spark,
         broken + others + objects,
         json_values.document("text").isNotNull(),
         F.expr(json_values.holds_object_sql("text")),
     )
-    assert judged.collect() == [(False, False)] * len(broken) + [(True, False)] * len(others) + [(True, True)] * 2
+    assert judged.collect() == [(False, False)] * len(broken) + [(True, False)] * len(others) + [(True, True)] * 3
 
 
 def test_equal_json_values_get_one_spelling(spark):
@@ -105,6 +107,10 @@ def test_equal_json_values_get_one_spelling(spark):
         ['{"a": [12000000, 0.00001, "10000000"]}'],
         ['{"a": "100"}'],
         ['{"a": 100}'],
+        ['{"a": 0}', '{"a": -0e999999999999}', '{"a": 0.00000000000000000000000}'],
+        ['{"a": 1e50}', '{"a": 0.1E51}', '{"a": 1' + "0" * 50 + "}"],
+        ['{"a": 1.' + "0" * 50 + "1e50}"],
+        ['{"\\u0000a": "\\u00001e50"}'],
     ]
     spellings = [set(values(over_texts(spark, texts, json_values.canonical("text")))) for texts in groups]
     assert [len(group) for group in spellings] == [1] * len(groups)
@@ -116,6 +122,12 @@ def test_json_numbers_and_strings_are_told_apart(spark):
         "1.005": (Decimal("1.01"), None),
         "-25e-3": (Decimal("-0.03"), None),
         "1e30": (None, None),
+        "1.004" + "9" * 40: (Decimal("1.00"), None),
+        "1" + "0" * 1100 + "e-1099": (Decimal(10), None),
+        "1e999999999": (None, None),
+        "1e-999999999999": (Decimal(0), None),
+        "0e99": (Decimal(0), None),
+        '"\\u00001e2"': (None, "\x001e2"),
         '"12"': (None, "12"),
         '"\\u0041\\""': (None, 'A"'),
         "true": (None, None),

@@ -52,6 +52,17 @@ def test_join_many_spreads_a_key_that_is_frequent_on_both_sides(spark, many_task
     assert largest_task_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("crowded_key", [0, 1], ids=["the hot key", "another key"])
+def test_join_many_splits_a_hot_key_of_one_side_when_some_key_is_crowded(spark, many_tasks, set_conf, crowded_key):
+    tiny = {"skewJoin.skewedPartitionThresholdInBytes": "1k", "advisoryPartitionSizeInBytes": "1k"}
+    set_conf({f"spark.sql.adaptive.{key}": size for key, size in tiny.items()} | {"spark.sql.shuffle.partitions": "32"})
+    rows = spark.range(60_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS k", "id AS a")
+    partners = spark.range(60_300).selectExpr(f"IF(id < 60000, id, {crowded_key}) AS k", "id AS b")
+    joined = join_many(rows, partners, ["k"])
+    assert joined.count() == 60_000 + 300 * (1 if crowded_key else 20_000)
+    assert largest_task_share(joined.where("a + b >= 0")) < 0.1
+
+
 @pytest.mark.parametrize("ties, places", [("cut", [1, 2]), ("rank", [1, 1]), ("dense", [1, 1, 2])])
 def test_top_per_group_limits_each_task_before_the_shuffle(spark, ties, places):
     rows = table(spark, "g int, v int", [(1, 9), (1, 9), (1, 5), (1, 1)])
@@ -122,6 +133,20 @@ def test_scan_carries_state_across_batches_and_slices(spark, many_tasks, set_con
     assert largest_task_share(scanned) < 0.25
 
 
+@pytest.mark.parametrize("n_slices", [8, 64])
+def test_scan_stays_linear_for_a_state_that_never_forgets(spark, many_tasks, set_conf, n_slices):
+    set_conf({"spark.sql.shuffle.partitions": str(n_slices)})
+    evaluations, size = spark.sparkContext.accumulator(0), 6400
+
+    def add(state: int, value: int) -> int:
+        evaluations.add(1)
+        return state + value
+
+    scanned = ordered_scan(spark.range(size).withColumn("key", F.lit("hot")), "key", ["id"], ["id"], add, initial=0)
+    assert bag(scanned.select("id", "state")) == bag((n, n * (n + 1) // 2) for n in range(size))
+    assert size < evaluations.value <= 7 * size
+
+
 def test_expand_stops_at_its_condition_and_never_cuts_short(spark):
     seeds = table(spark, "id string, v int", [("a", 3), ("b", 3), ("c", 20), ("d", None)])
     doubled = expand(seeds, "v", lambda v: v * 2, lambda v: v < 10, max_steps=2)

@@ -2,20 +2,27 @@
 
 import json
 import random
+from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
+from tallyhouse.cli import main
+from tallyhouse.operators.constraints import ConstraintError
+from tallyhouse.operators.updates import union_all
 from tallyhouse.plans.payroll import calls, expected_sql, hours, jobs, queries, rates, sql_reports, tables, timesheets
 from tallyhouse.sources import inputs
+from tallyhouse.streaming import jobs as stream_jobs
 from tallyhouse.streaming import queries as streams
+from tallyhouse.streaming.sink import catch_up
 from tests.brute_force import Payroll
 from tests.helpers import bag, deliver, final_plan, largest_task_share, table, values
 
 ANN, BO, CY = (f"{letter * 8}-0000-4000-8000-000000000000" for letter in "abc")
 HISTORY = ["call_id", "element_no", "employee_id", "rate", "from_date"]
 DECEMBER = (date(2023, 12, 1), date(2023, 12, 31))
+JANUARY = (date(2024, 1, 1), date(2024, 1, 31))
 
 
 def at(day: int) -> datetime:
@@ -47,6 +54,36 @@ def after_calls(duck, kinds: str, order: str) -> Payroll:
     return payroll
 
 
+def handle_requests(duck, payroll: Payroll, first_day: date = date.min, last_day: date = date.max) -> None:
+    feeds = {"employee_changes": payroll.change_staff, "payroll_calls": payroll.call, "work_entries": payroll.submit}
+    requests = [
+        (row[1], rank, row[0], handle, row)
+        for rank, (feed, handle) in enumerate(feeds.items())
+        for row in duck.sql(f"SELECT DISTINCT * FROM {feed}").fetchall()
+        if first_day <= row[1].date() <= last_day
+    ]
+    for *_, handle, row in sorted(requests):
+        handle(*row)
+
+
+def pay(payroll: Payroll, begin: date, end: date) -> list[tuple]:
+    """Each payslip's employee, review flag, rate, hours and salary. Marks the rows behind a salary as paid."""
+    due, payslips = defaultdict(list), []
+    for rows in payroll.logs.values():
+        for number, (employee, _, day, _, review, paid) in enumerate(rows):
+            if employee in payroll.staff and paid is False and day and begin <= day <= end:
+                due[employee, review].append((rows, number))
+    for (employee, review), places in due.items():
+        timed = [rows[number][3] for rows, number in places if rows[number][3] is not None]
+        rate, worked, salary = payroll.staff[employee][1], sum(timed) if timed else None, None
+        if rate is not None and timed:
+            salary = rate * (min(worked, 160) + Decimal("1.25") * max(worked - 160, 0))
+            for rows, number in places:
+                rows[number] = (*rows[number][:5], True)
+        payslips.append((employee, review, rate, worked, salary))
+    return payslips
+
+
 @pytest.mark.parametrize("query, kinds", [(queries.rate_changes, "update_rates"), (queries.replay_rates, "%rates")])
 def test_rates_equal_a_call_by_call_replay(spark, data_dir, duck, query, kinds):
     before, after = stored_payroll(duck), after_calls(duck, kinds, "called_at, call_id")
@@ -67,14 +104,7 @@ def test_rejected_calls_are_those_a_replay_rejects(spark, data_dir, duck):
 def test_replaying_all_feeds_equals_handling_each_request_in_turn(spark, data_dir, duck, warehouse):
     payroll = stored_payroll(duck)
     payroll.history = [(None, None, key, rate, date(2020, 12, 26)) for key, (_, rate) in payroll.staff.items()]
-    feeds = {"employee_changes": payroll.change_staff, "payroll_calls": payroll.call, "work_entries": payroll.submit}
-    requests = [
-        (row[1], rank, row[0], handle, row)
-        for rank, (feed, handle) in enumerate(feeds.items())
-        for row in duck.sql(f"SELECT DISTINCT * FROM {feed}").fetchall()
-    ]
-    for *_, handle, row in sorted(requests):
-        handle(*row)
+    handle_requests(duck, payroll)
 
     totals = bag(jobs.run_replay(spark, data_dir, warehouse.root))
     assert bag(jobs.run_replay(spark, data_dir, warehouse.root)) == totals
@@ -88,6 +118,74 @@ def test_replaying_all_feeds_equals_handling_each_request_in_turn(spark, data_di
         release.check(tables.EMPLOYEES, tables.WORK_LOGS, tables.RATE_HISTORY, tables.CLOSINGS)
 
 
+def test_two_paydays_equal_handling_each_request_in_turn(spark, data_dir, duck):
+    payroll, expected = stored_payroll(duck), []
+    for first_day, (month, last_day) in [(date.min, DECEMBER), (JANUARY[0], JANUARY)]:
+        handle_requests(duck, payroll, first_day, last_day)
+        expected += [(month, *payslip) for payslip in pay(payroll, DECEMBER[0], last_day)]
+    assert bag(queries.running_payroll(spark, data_dir)) == bag(expected)
+
+
+def test_live_reports_show_the_payroll_after_all_requests(spark, data_dir, duck):
+    payroll, reports = stored_payroll(duck), queries.live_reports(spark, data_dir).collect()
+    handle_requests(duck, payroll)
+    salaries = [(employee, review, *figures) for employee, review, _, *figures in pay(payroll, *JANUARY)]
+    assert bag(row[4:] for row in reports if row.report == "salary") == bag(salaries)
+
+    logs = table(spark, inputs.WORK_LOGS, [(None, *row) for rows in payroll.logs.values() for row in rows])
+    staff = table(spark, inputs.EMPLOYEES, [(key, *row) for key, row in payroll.staff.items()])
+    best = [(*row[1:4], row.hours) for row in reports if row.report == "best_workers"]
+    assert bag(best) == bag(hours.best_workers(logs, staff))
+
+
+def test_a_paid_payroll_runs_on_and_sql_users_follow_it(spark, warehouse, tmp_path):
+    deliver(tmp_path, inputs.EMPLOYEES, [(ANN, "Ann", 1000)])
+    deliver(tmp_path, inputs.PROJECTS, [("p", 100, True), ("q", 0, True)])
+    deliver(tmp_path, inputs.WORK_LOGS, [log("a", ANN, 20, review=True)])
+    deliver(tmp_path, inputs.EMPLOYEE_CHANGES, [(1, at(2), BO, "Bo", 600)])
+    deliver(tmp_path, inputs.PAYROLL_CALLS, [(1, at(3), "index_rates", "10"), (2, at(9), "close_project", "p")])
+    folder = deliver(tmp_path, inputs.WORK_ENTRIES, [(1, at(9), BO, "q", at(9).date(), 17)])
+
+    december = (DECEMBER[0], ANN, True, 1000, 20, 20_000)
+    assert jobs.run_payday(spark, folder, warehouse.root, DECEMBER[0], namespace="firm").collect() == [december]
+    catch_up(stream_jobs.rate_history(folder, warehouse))
+    main(["payroll-update", "--input", folder, "--output", warehouse.root, "--namespace", "firm"])
+    assert bag(spark.sql("SELECT name, rate FROM firm.employees")) == bag([("Ann", 1100), ("Bo", 672)])
+    assert spark.sql("SELECT * FROM firm_best_workers('p')").collect() == [(1, "Ann", 36)]
+
+    january = [(JANUARY[0], ANN, False, 1100, 16, 17_600), (JANUARY[0], BO, True, 672, 17, 11_424)]
+    for _ in range(2):
+        payslips = jobs.run_payday(spark, folder, warehouse.root, JANUARY[0], namespace="firm")
+        assert bag(payslips) == bag([december, *january])
+    warnings = warehouse.read(tables.REVIEW_WARNINGS).select("month_start", "employee_id")
+    assert bag(warnings) == bag([(DECEMBER[0], ANN), (JANUARY[0], BO)])
+    assert sorted(values(spark.sql("SELECT rate FROM firm.rate_history"))) == [600, 672, 1000, 1100]
+
+    deliver(tmp_path, inputs.WORK_ENTRIES, [(2, at(20), BO, "q", at(20).date(), 1)])
+    catch_up(stream_jobs.log_work(folder, warehouse))
+    owed = spark.sql("SELECT * FROM firm_period_salary(DATE '2023-12-01', DATE '2024-01-31')")
+    assert owed.collect() == [(BO, False, 1, 672)]
+
+
+def test_history_without_its_employee_stops_a_job(spark, data_dir, warehouse):
+    with warehouse.release() as release:
+        jobs.record_changes(release, table(spark, inputs.EMPLOYEE_CHANGES, [(-1, at(2), CY, "Cy", 600)]))
+    with pytest.raises(ConstraintError, match="foreign key employee_id"):
+        jobs.run_opening(spark, data_dir, warehouse.root)
+    assert warehouse.snapshot().number == 1
+
+
+@pytest.mark.parametrize("stream_first", [True, False])
+def test_a_stream_before_or_after_the_month_end_changes_no_payslip(spark, data_dir, duck, warehouse, stream_first):
+    if stream_first:
+        catch_up(stream_jobs.log_work(data_dir, warehouse))
+    payslips = jobs.run_month(spark, data_dir, warehouse.root, JANUARY[0])
+    catch_up(stream_jobs.log_work(data_dir, warehouse))
+    assert bag(payslips) == bag(duck.sql(expected_sql.PAYSLIPS).fetchall())
+    logged = duck.sql(f"FROM ({expected_sql.ENTRY_OUTCOMES}) WHERE outcome = 'logged'")
+    assert warehouse.read(tables.WORK_LOGS).count() == len(duck.sql("FROM work_logs")) + len(logged)
+
+
 def test_a_second_replay_puts_a_late_call_in_its_place(spark, warehouse, tmp_path):
     for spec in (inputs.PROJECTS, inputs.WORK_LOGS, inputs.WORK_ENTRIES, inputs.EMPLOYEE_CHANGES):
         deliver(tmp_path, spec, [])
@@ -107,6 +205,10 @@ def test_a_second_replay_puts_a_late_call_in_its_place(spark, warehouse, tmp_pat
         (1000, "5e-2", 1001),
         (2**31 - 1, "0", 2**31 - 1),
         (2**31 - 1, "0.001", None),
+        (1000, "1e999999999", None),
+        (0, "1e99999999999999999999", 500),
+        (1000, "-1e999999999", 500),
+        (1000, "-1e-999999999", 1000),
         (600, None, None),
         (None, "-200", None),
     ],
@@ -133,6 +235,31 @@ def test_changes_compound_in_time_order_and_apply_once(spark, warehouse):
     assert rejected.collect() == [(3, "employee_id is not a UUID")]
 
 
+def test_bare_and_quoted_percentages_are_equally_exact(spark):
+    cases = {"1e00001": (1100, 10), "4.9999999999999999999e-2": (1000, Decimal("0.05")), "1e999999999": (None, None)}
+    cases |= {"0.04" + "9" * 1100: (1000, Decimal("0.05")), "-1e-999999999": (1000, 0)}
+    arguments = [f'[{{"rate_change": {quote}{percent}{quote}}}]' for quote in ("", '"') for percent in cases]
+    feed = table(spark, inputs.PAYROLL_CALLS, [(n, at(1), "update_rates", text) for n, text in enumerate(arguments)])
+    percents = values(calls.judge_rate_calls(feed).where("reason IS NULL").selectExpr("changes[0].percent"))
+    recorded = values(calls.rate_records(feed).orderBy("call_id").select("rate_change"))
+    assert list(zip((rates.changed_rate(1000, percent) for percent in percents), recorded)) == [*cases.values()] * 2
+
+
+def test_employees_without_steps_bypass_the_scan(spark, monkeypatch):
+    scanned, scan = set(), rates.ordered_scan
+
+    def watched(rows, *arguments):
+        scanned.update(values(rows.select("employee_id")))
+        return scan(rows, *arguments)
+
+    monkeypatch.setattr(rates, "ordered_scan", watched)
+    accepted = calls.judge_rate_calls(table(spark, inputs.PAYROLL_CALLS, [rate_call(1, 2, (ANN, 10))]))
+    steps = union_all([rates.call_steps(accepted), rates.staff_steps(inputs.EMPLOYEE_CHANGES.empty(spark))])
+    staff = table(spark, inputs.EMPLOYEES, [(ANN, "Ann", 1000), (BO, "Bo", 1000)])
+    final_rates, _ = rates.replay(staff, steps, [rates.Indexation(at(5), 2, 10)])
+    assert bag(final_rates) == bag([(ANN, 1210), (BO, 1120)]) and scanned == {ANN}
+
+
 def test_one_employee_with_most_changes_is_spread_over_tasks(spark, warehouse, many_tasks):
     chance = random.Random(7)
     feed = [
@@ -278,6 +405,18 @@ def test_settling_a_period_again_changes_nothing(spark, warehouse):
     assert bag(warehouse.read(inputs.WORK_LOGS)) == bag([log("due", ANN, 8, review=True, paid=True), *logs[1:]])
 
 
+def test_settling_a_month_writes_only_its_due_rows(spark, data_dir, duck, warehouse):
+    with warehouse.release() as release:
+        jobs.open_tables(release, data_dir, tables.EMPLOYEES, tables.WORK_LOGS)
+        jobs.settle_period(release, *DECEMBER)
+    adopted, *written = release.folders(tables.WORK_LOGS)
+    due = duck.sql("FROM work_logs WHERE strftime(work_date, '%Y-%m') = '2023-12' AND NOT is_paid")
+    assert adopted.endswith(inputs.input_path(data_dir, tables.WORK_LOGS))
+    assert spark.read.parquet(*written).count() == len(due)
+    stored = warehouse.read(tables.WORK_LOGS).select("id", "employee_id", "work_date", "is_paid")
+    assert bag(stored) == bag(row[:4] for row in duck.sql(expected_sql.SETTLED_LOGS).fetchall())
+
+
 def test_reports_by_name_in_sql(spark, data_dir, duck):
     logs, staff = (inputs.read_input(spark, data_dir, spec) for spec in (inputs.WORK_LOGS, inputs.EMPLOYEES))
     sql_reports.register_period_salary(logs, staff)

@@ -70,6 +70,19 @@ def test_nearby_pairs(spark, sites, distances, metres):
     assert {row[:3]: row[3] for row in found} == pytest.approx(expected, **PRECISION)
 
 
+@pytest.mark.parametrize("n_names", [1, 2])
+def test_nearby_pairs_among_very_many_sites_of_few_names(spark, n_names):
+    """Two interleaved lattices with steps of about 20 cm, and one site that is planted closer."""
+    lattices = spark.range(100_000).selectExpr(
+        f"concat('van', id % {n_names}) AS cafe_name",
+        "'bar' AS cafe_type",
+        "IF(id = 50001, 1e-8, id % 500 * 1e-6) AS longitude",
+        "id DIV 500 * 2e-6 AS latitude",
+    )
+    expected = [("bar", "van0", "van1", pytest.approx(0.00111319, abs=1e-7))]
+    assert places.nearby_pairs(lattices).collect() == expected[: n_names - 1]
+
+
 def test_nearest_rival(spark, sites, distances):
     found = places.nearest_rival(table(spark, SITES, sites)).collect()
     assert len(found) == len(sites)

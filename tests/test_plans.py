@@ -11,7 +11,9 @@ from tallyhouse.plans.cafes import queries as cafes
 from tallyhouse.plans.cars import queries as cars
 from tallyhouse.plans.payroll import queries as payroll
 from tallyhouse.plans.payroll.tables import COUNTED_ENTRIES
-from tests.helpers import final_plan, largest_task_share
+from tallyhouse.plans.payroll.timesheets import closing_bonuses
+from tallyhouse.sources.inputs import WORK_LOGS, read_input
+from tests.helpers import final_plan, largest_task_share, table
 
 
 @pytest.fixture(autouse=True)
@@ -62,3 +64,10 @@ def test_looking_for_copies_skips_older_files(spark, warehouse):
     new = stored.unseen(spark.range(98, 101).toDF("entry_id"), "entry_id", COUNTED_ENTRIES)
     assert "GreaterThanOrEqual(entry_id,98)" in final_plan(new)
     assert new.collect() == [(100,)]
+
+
+def test_closing_projects_are_picked_before_the_timesheet_is_added_up(spark, data_dir):
+    closing = table(spark, "project_id string, estimated_time int", [("p", 100)])
+    plan = closing_bonuses(closing, read_input(spark, data_dir, WORK_LOGS))._jdf.queryExecution().optimizedPlan()
+    steps = re.findall("Aggregate|LeftSemi|parquet", plan.toString())
+    assert steps[-3:] == ["Aggregate", "LeftSemi", "parquet"]

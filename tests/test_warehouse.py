@@ -1,4 +1,6 @@
 from decimal import Decimal
+from itertools import groupby
+from math import log2
 from pathlib import Path
 
 import pytest
@@ -8,8 +10,8 @@ from tallyhouse.operators.constraints import ConstraintError, enforce
 from tallyhouse.sources.catalog import expose
 from tallyhouse.sources.inputs import SchemaError, input_path, read_checked_input
 from tallyhouse.sources.spec import Field, TableSpec
-from tallyhouse.sources.warehouse import MAX_PATCHES, Warehouse
-from tests.helpers import bag, deliver, table
+from tallyhouse.sources.warehouse import MERGE_FAN_IN, Warehouse
+from tests.helpers import bag, deliver, final_plan, table
 
 TEAMS = TableSpec("teams", [Field("id", "int"), Field("name", "string", default="'unnamed'")], primary_key=["id"])
 PLAYERS = TableSpec(
@@ -65,7 +67,7 @@ def test_patches_lie_over_an_adopted_table_and_do_not_pile_up(spark, warehouse,
     expected = {0: "kept", 1: "old"}
     source = input_path(deliver(tmp_path, TEAMS, expected.items()), TEAMS)
     original_files = sorted(Path(source).iterdir())
-    for number in range(MAX_PATCHES + 2):
+    for number in range(10):
         changes = {1: f"v{number}" if number % 2 else None, 10 + number: "new"}
         with warehouse.release(patch=True) as release:
             release.adopt(TEAMS, source)
@@ -73,7 +75,7 @@ def test_patches_lie_over_an_adopted_table_and_do_not_pile_up(spark, warehouse,
         expected |= changes
         assert bag(warehouse.read(TEAMS)) == bag(expected.items())
     folders = {Path(file).parent for file in warehouse.read(TEAMS).inputFiles()}
-    assert len(folders) == 3 and any(str(folder).endswith(source) for folder in folders)
+    assert len(folders) <= 1 + MERGE_FAN_IN and any(str(folder).endswith(source) for folder in folders)
     assert sorted(Path(source).iterdir()) == original_files
 
 
@@ -85,13 +87,61 @@ def test_catalog_tables_follow_the_releases(spark, warehouse):
         assert spark.sql("SELECT count(*), max(id) FROM league.teams").first() == (number, number)
 
     with warehouse.release(patch=True) as release:
-        release.upsert(TEAMS, table(spark, TEAMS, [(1, "b")]))
-    with pytest.raises(ValueError, match="compact"):
-        expose(release, "league", [TEAMS])
+        release.replace_where(TEAMS, "id > 1", table(spark, TEAMS, [(3, "c")]))
+        for name in "xb":
+            release.upsert(TEAMS, table(spark, TEAMS, [(1, name)]))
+    expose(release, "league", [TEAMS])
+    assert bag(spark.table("league.teams")) == bag(release.read(TEAMS)) == bag([(1, "b"), (3, "c")])
     with warehouse.release() as release:
         release.compact(TEAMS)
     expose(release, "league", [TEAMS])
-    assert bag(spark.table("league.teams")) == bag([(1, "b"), (2, "a")])
+    assert bag(spark.table("league.teams")) == bag([(1, "b"), (3, "c")])
+
+
+def test_sql_readers_see_one_release_after_a_stop_at_any_statement(spark, warehouse, stop_at_each_statement):
+    def publish(team_id: int, name: str):
+        players = table(spark, PLAYERS, [{"id": 1, "team_id": team_id, "name": name}])
+        return warehouse.publish({TEAMS: table(spark, TEAMS, [(team_id, name)]), PLAYERS: players})
+
+    old, new = publish(1, "old"), publish(2, "new")
+    expose(old, "club", [PLAYERS], raw=[TEAMS])
+    joined = "SELECT t.name, p.name FROM club.players AS p JOIN club_raw.teams AS t ON t.id = team_id"
+    attempts = stop_at_each_statement(lambda: expose(new, "club", [PLAYERS], raw=[TEAMS]))
+    seen = [spark.sql(joined).collect() for _ in attempts]
+    assert [rows for rows, _ in groupby(seen)] == [[("old", "old")], [("new", "new")]]
+
+    plan = final_plan(spark.sql("SELECT name FROM club.players WHERE id = 1"))
+    assert plan.count("FileScan") == 1 and "EqualTo(id,1)" in plan and "struct<id:int,name:string>" in plan
+
+
+def test_an_input_is_adopted_once_even_after_an_append(spark, warehouse, tmp_path):
+    source = input_path(deliver(tmp_path, TEAMS, [(1, "stored")]), TEAMS)
+    with warehouse.release() as release:
+        release.append(TEAMS, table(spark, TEAMS, [(2, "streamed")]))
+    for _ in range(2):
+        with warehouse.release() as release:
+            release.compact(TEAMS)
+            release.adopt(TEAMS, source)
+        assert bag(warehouse.read(TEAMS)) == bag([(1, "stored"), (2, "streamed")])
+
+
+def test_many_small_batches_leave_few_folders_and_rewrite_few_rows(spark, warehouse):
+    batches, most_folders = 64, 0
+    for number in range(batches):
+        with warehouse.release(patch=True) as release:
+            release.append(TEAMS, spark.range(number, number + 1, numPartitions=1))
+            release.upsert(PLAYERS, spark.range(number, number + 1, numPartitions=1))
+        most_folders = max(most_folders, len(release.folders(TEAMS)), len(release.patches(PLAYERS)))
+    assert most_folders <= log2(batches) + MERGE_FAN_IN
+    for spec in (TEAMS, PLAYERS):
+        assert sorted(row.id for row in warehouse.read(spec).collect()) == list(range(batches))
+        ever_written = spark.read.schema(spec.ddl).parquet(f"{warehouse.root}/{spec.name}", recursiveFileLookup=True)
+        assert max(bag(ever_written).values()) <= 1 + log2(batches)
+
+    with warehouse.release(patch=True) as release:
+        release.append(TEAMS, TEAMS.empty(spark))
+        release.upsert(PLAYERS, PLAYERS.empty(spark))
+    assert release.number == batches
 
 
 def test_the_gate_counts_every_broken_rule_and_publishes_nothing(spark, warehouse):
