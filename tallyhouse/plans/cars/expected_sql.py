@@ -19,7 +19,7 @@ TYPED_LINES = f"""
                TRY_CAST(v[4] AS DECIMAL(12, 5)) AS price, TRY_CAST(v[5] AS DATE) AS sale_date, v[6] AS person,
                v[7] AS phone, TRY_CAST(v[8] AS INTEGER) AS discount, v[9] AS brand_origin
         FROM cut)
-    SELECT file_name, line_text, {_COLUMNS},
+    SELECT file_name, line_text, has_nine_fields, {_COLUMNS},
            has_nine_fields AND id IS NOT NULL AND regexp_full_match(v[1], '{_INTEGER}')
            AND (v[3] IS NULL OR gasoline_consumption IS NOT NULL AND regexp_full_match(v[3], '{_DECIMAL}'))
            AND (v[4] IS NULL OR price IS NOT NULL AND regexp_full_match(v[4], '{_DECIMAL}'))
