@@ -7,7 +7,6 @@ A tournament tree over the free room finds that sequence in logarithmic time.
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,12 +14,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import Tokenizer
 
-from tallyhouse.llm.texts import ROW_BYTES, Words, as_numpy, readable, slices
-from tallyhouse.llm.tokenizing import Cache, PerWorker
+from tallyhouse.llm.encoding import TOKEN, Encoder
+from tallyhouse.llm.texts import ROW_BYTES, readable
+from tallyhouse.llm.tokenizing import PerWorker
+from tallyhouse.session import shuffle_tasks
 
-TOKEN = np.dtype("<u4")
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -49,7 +48,7 @@ def pack_documents(
     end_id: int,
     group_bytes: int = 4 * 2**20,
     seed: int = 0,
-    cache_entries: int = 600_000,
+    cache_entries: int = 1_200_000,
 ) -> DataFrame:
     """One row per piece, with the columns of ``PIECES``.
 
@@ -62,8 +61,10 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    total_bytes = texts.agg(F.sum(F.octet_length("text") + ROW_BYTES // 8)).first()[0] or 1
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(math.ceil(total_bytes / group_bytes)))
+    total_bytes = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES // 8})").first()[0] or 1
+    groups = math.ceil(total_bytes / group_bytes)
+    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)).cast("int")
+    dealt = texts.withColumn("group", group).repartitionById(min(groups, shuffle_tasks(docs.sparkSession)), "group")
     encoder = PerWorker(docs.sparkSession, Encoder, tokenizer_json, cache_entries)
     end = np.array([end_id], TOKEN).tobytes()
 
@@ -82,7 +83,7 @@ def pack_documents(
             yield pa.record_batch(columns, PIECES)
             next_sequence += max(bins) + 1
 
-    return texts.withColumn("group", group).groupBy("group").applyInArrow(pack_group, from_arrow_schema(PIECES))
+    return dealt.groupBy("group").applyInArrow(pack_group, from_arrow_schema(PIECES))
 
 
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
@@ -118,52 +119,6 @@ def first_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[in
     return bins, offsets
 
 
-class Encoder:
-    """Turns texts into ids in one worker. If the tokenizer drops white space, each word is encoded only once."""
-
-    SEPARATOR = "\n"
-
-    def __init__(self, tokenizer_json: str, cache_entries: int):
-        self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        probe = " Two words,\t12 34\r\n! ?\x0b's\x0c."
-        self._by_word = self._ids(probe).tobytes() == b"".join(self._ids(word).tobytes() for word in probe.split())
-        if self._by_word:
-            self._tokenizer.add_special_tokens([self.SEPARATOR])
-        self._known = Cache(lambda word: self._ids(word.decode()).tobytes(), cache_entries)
-
-    def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for rows in slices(texts):
-            if self._by_word:
-                yield from self._encode_by_word(texts[rows])
-            else:
-                yield from (self._ids(text).tobytes() for text in texts[rows].to_pylist())
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
-
-    def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
-        words = Words.of(texts)
-        vocabulary = as_numpy(words.vocabulary.cast(pa.large_binary())).tolist()
-        encoded = list(map(self._known.get, vocabulary))
-        missing = [entry for entry, ids in enumerate(encoded) if ids is None]
-        for entry, ids in zip(missing, self._encode_each([vocabulary[entry] for entry in missing])):
-            encoded[entry] = ids
-            self._known.remember(vocabulary[entry], ids)
-
-        _, offsets, stream = pa.array(encoded, pa.large_binary()).take(words.entries).buffers()
-        bounds = np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(words.per_row))].tolist()
-        return (stream[start:stop].to_pybytes() for start, stop in pairwise(bounds))
-
-    def _encode_each(self, words: Sequence[bytes], words_per_call: int = 512) -> Iterator[bytes]:
-        separator, separator_id = self.SEPARATOR.encode(), self._tokenizer.token_to_id(self.SEPARATOR)
-        for first in range(0, len(words), words_per_call):
-            ids = self._ids(separator.join(words[first : first + words_per_call]).decode())
-            cuts = [-1, *np.flatnonzero(ids == separator_id).tolist(), len(ids)]
-            yield from (ids[before + 1 : after].tobytes() for before, after in pairwise(cuts))
-
-
 def _cut(doc_id: int | None, ids: bytes, sequence_length: int) -> Iterator[Piece]:
     doc_tokens = len(ids) // TOKEN.itemsize
     for start in range(0, doc_tokens, sequence_length):

@@ -37,10 +37,10 @@ def per_text(function: Callable[..., pa.Array], result_type: str, *texts: Column
     return apply.asNondeterministic()(*map(readable, texts))
 
 
-def slices(*texts: pa.Array) -> Iterator[slice]:
+def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive runs of rows whose texts are small enough to work on at once."""
     sizes = sum(as_numpy(pc.binary_length(column)).astype(np.int64) for column in texts) + ROW_BYTES
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 

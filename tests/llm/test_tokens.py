@@ -10,7 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import queries
-from tallyhouse.llm.packing import TOKEN, Encoder, assemble_sequences, first_fit, pack_documents
+from tallyhouse.llm.encoding import TOKEN, Encoder
+from tallyhouse.llm.packing import assemble_sequences, first_fit, pack_documents
 from tallyhouse.llm.token_counts import TokenCounter, frequent_lengths, with_token_count
 from tallyhouse.llm.tokenizing import Cache, read_tokenizer
 from tests.helpers import bag, final_plan
