@@ -4,13 +4,16 @@ Two texts are linked if the weighted Jaccard similarity of their word shingles,
 reaches a threshold. A class is whatever links connect. Every link is verified exactly, and no bucket is capped:
 
 1. Equal texts become one node. Nodes that agree in a band of their signatures meet in a bucket.
-2. Each member is compared with its bucket's most central member. That settles a group of near copies in linear time.
-3. Where the other members are not yet known to belong together, their shingles are counted to see how much each could
-   share with an outsider at best. That clears, in linear time too, texts that merely quote the same passage.
-4. Only the pairs that this bound leaves possible are compared.
+2. Each member is compared with its bucket's most central member, the leader, and keeps only how it differs from it.
+   That settles a group of near copies in linear time.
+3. Where a leader's followers are not yet known to belong together, those with too many shingles of their own to be
+   like any other are cleared. That settles, in linear time too, texts that merely quote the same passage.
+4. The strays that remain are compared with the other followers in tiles of bounded size, each a matrix product of
+   their differences in a task of its own. A tile returns a spanning forest, so pairs are never listed.
 """
 
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -22,12 +25,17 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.darts import dart_signatures
 from tallyhouse.llm.texts import Words, as_lists, mix, per_text, repeat_numbered
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.session import materialize, store
 
 DIGEST = "unhex(md5(coalesce(text, ''))) AS digest"
 IDENTITY = ["doc_id", "digest"]
 
+# One side of a tile has about this many texts, or fewer if their differences add up to this many shingles.
+BLOCK_TEXTS = 1024
+BLOCK_SHINGLES = 2**20
+SHINGLES_PER_PRODUCT = 4096
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -56,9 +64,19 @@ class Likeness:
         numbered = shingles[owners].view(np.int64) + numbers
         return as_lists(numbered, np.bincount(rows[owners], minlength=len(texts)))
 
-    def suffices(self, common: str, size: str, other_size: str) -> str:
-        """SQL for whether bags of these sizes are alike if they have so many shingles in ``common``."""
-        return f"{common} >= {self.threshold}BD * ({size} + {other_size} - {common})"
+    def suffices(self, common: str, union: str) -> str:
+        """SQL for whether two bags are alike, given the sizes of their intersection and their union."""
+        return f"{common} >= {self.threshold}BD * ({union})"
+
+    def link_tile(self, tile: pa.Table) -> pa.Table:
+        """As few edges between labels as connect the alike texts of a tile's ``low`` and ``high`` block."""
+        sides = [tile.filter(pc.field("block") == pc.field(end)) for end in ("low", "high")]
+        sizes = np.add.outer(*(side["size"].to_numpy().astype(np.int64) for side in sides))
+        differences = [side["difference"].combine_chunks() for side in sides]
+        apart = np.add.outer(*(own.value_lengths().to_numpy() for own in differences)) - 2 * _overlaps(*differences)
+        numerator, denominator = Fraction(self.threshold).limit_denominator().as_integer_ratio()
+        pairs = np.nonzero(denominator * (sizes - apart) >= numerator * (sizes + apart))
+        return _spanning_forest(*(side["label"].to_numpy()[rows] for side, rows in zip(sides, pairs)))
 
     def _weighted_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words.of(pc.utf8_lower(texts))
@@ -111,7 +129,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     bag = per_text(likeness.bags, "array<bigint>", "text").alias("bag")
     bags = store(texts.dropDuplicates(["node"]).select("node", bag))
     ranked = lookup(members, candidates.select("node", "centrality"), ["node"], how="inner")
-    components = _components(ranked, bags, likeness)
+    components = _components(candidates.select("node"), store(_followers(ranked, bags, likeness)), likeness)
 
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, digest, row)) AS first")
     copies = rows.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"), first)
@@ -127,71 +145,110 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _components(members: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """``node`` and ``component`` for the members of buckets that are linked to another."""
-    leaders = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS leader"))
-    followers = materialize(
+def _followers(members: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each node with each ``leader`` of its buckets: the shingles ``added`` and ``lost``, and whether it is alike."""
+    leaders = members.groupBy("bucket").agg(F.expr("max(struct(centrality, node)) AS best"))
+    pairs = (
         lookup(members, leaders, ["bucket"], how="inner")
-        .where("node != leader.node")
-        .selectExpr("bucket", "node", "leader.node AS other", "leader.centrality AS centrality")
+        .where("node != best.node")
+        .groupBy("node")
+        .agg(F.collect_set("best").alias("leaders"))
+        .join(bags, "node")
+        .selectExpr("node", "bag", "inline(leaders) AS (centrality, leader)")
+    )
+    return (
+        lookup(pairs, bags.toDF("leader", "leader_bag"), ["leader"], how="inner")
+        .withColumns({"added": F.array_except("bag", "leader_bag"), "lost": F.array_except("leader_bag", "bag")})
+        .selectExpr("node", "leader", "centrality", "size(bag) AS size", "added", "lost")
+        .withColumn("is_alike", F.expr(likeness.suffices("size - size(added)", "size + size(lost)")))
     )
-    links = materialize(_verified(followers.drop("bucket").distinct(), bags, likeness))
-    # Nodes that are linked to the same leader need no comparison with each other.
-    labels = links.groupBy("node").agg(F.expr("max_by(other, struct(centrality, other)) AS label"))
-    labels = broadcast_if_small(labels)
-
-    def labelled(nodes: DataFrame) -> DataFrame:
-        return lookup(nodes, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
-
-    links = links.select("node", "other")
-    followers = labelled(followers.select("bucket", "node"))
-    mixed = followers.groupBy("bucket").agg(F.expr("min(label) < max(label) AS is_mixed")).where("is_mixed")
-    undecided = materialize(lookup(followers, mixed, ["bucket"], how="left_semi"))
-    if not undecided.isEmpty():
-        links = links.unionByName(materialize(_verified(_possible_pairs(undecided, bags, likeness), bags, likeness)))
-
-    one_end = labelled(links).selectExpr("label AS source", "other AS node")
-    merged = connected_components(labelled(one_end).selectExpr("source", "label AS target"))
-    ends = labelled(links.selectExpr("explode(array(node, other)) AS node").distinct())
-    return lookup(ends, merged.toDF("label", "component"), ["label"]).selectExpr(
+
+
+def _components(nodes: DataFrame, followers: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each ``node`` with its ``component``. Nodes that are like the same leader share a label, and need no more."""
+    best_leader = F.expr("max(struct(centrality, leader)).leader AS label")
+    labels = broadcast_if_small(followers.where("is_alike").groupBy("node").agg(best_leader))
+
+    def labelled(rows: DataFrame) -> DataFrame:
+        return lookup(rows, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
+
+    followers = labelled(followers)
+    to_leaders = labelled(followers.where("is_alike").selectExpr("label AS source", "leader AS node"))
+    tiles = _tiles(_undecided(followers, likeness)).groupBy("leader", "low", "high")
+    among_followers = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), "source bigint, target bigint")
+    merged = connected_components(to_leaders.selectExpr("source", "label AS target").unionByName(among_followers))
+    return lookup(labelled(nodes), merged.toDF("label", "component"), ["label"]).selectExpr(
         "node", "coalesce(component, label) AS component"
     )
 
 
-def _possible_pairs(undecided: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs with a common bucket and different labels, except those that provably share too little."""
-    owners = broadcast_if_small(undecided.select("node", "label").distinct())
-    shingles = bags.join(owners, "node").selectExpr("node", "label", "size(bag) AS size", "bag")
-    shingles = shingles.selectExpr("node", "label", "size", "explode(bag) AS shingle")
-    crossing = shingles.groupBy("shingle").agg(F.expr("min(label) < max(label) AS crosses")).where("crosses")
-    reach = (
-        lookup(shingles, crossing, ["shingle"], how="left_semi")
-        .groupBy("node", "size")
-        .agg(F.count("*").alias("shared"))
-        .where(likeness.suffices("shared", "size", "shared"))
+def _undecided(followers: DataFrame, likeness: Likeness) -> DataFrame:
+    """The followers that may be like one with another label. One ``is_stray`` unless its label is the commonest."""
+    mixed = broadcast_if_small(
+        followers.groupBy("leader", "label")
+        .agg(F.count("*").alias("count"), F.min("size").alias("size"))
+        .groupBy("leader")
+        .agg(F.expr("max(struct(count, label)).label AS main"), F.min("size").alias("least"), F.count("*").alias("n"))
+        .where("n > 1")
     )
-    hopeful = materialize(lookup(undecided, reach, ["node"], how="inner"))
-
-    by_label = hopeful.groupBy("bucket", "label").agg(F.count("*").alias("count"), F.min("size").alias("size"))
-    summary = by_label.groupBy("bucket").agg(F.expr("max(struct(count, label)).label AS main"), F.min("size"))
-    hopeful = lookup(hopeful, summary.toDF("bucket", "main", "least_size"), ["bucket"], how="inner")
-    hopeful = materialize(hopeful.where(likeness.suffices("shared", "size", "least_size")))
-    strays = hopeful.where("label != main").selectExpr(
-        "bucket", "node AS other", "label AS other_label", "size AS other_size", "shared AS other_shared"
+    open_followers = lookup(followers, mixed, ["leader"], how="inner")
+    own_shingles = (
+        open_followers.selectExpr("leader", "node", "explode(added) AS shingle")
+        .groupBy("leader", "shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("leader", "node")
+        .agg(F.count("*").alias("own"))
     )
-    return (
-        join_many(hopeful, strays, ["bucket"])
-        .where("label = main OR label < other_label")
-        .where(likeness.suffices("least(shared, other_shared)", "size", "other_size"))
-        .select("node", "other")
-        .distinct()
+    return materialize(
+        open_followers.join(own_shingles, ["leader", "node"], "left")
+        .where(f"own IS NULL OR {likeness.suffices('size - own', 'greatest(size, least + own)')}")
+        .selectExpr("leader", "node", "label", "label != main AS is_stray", "size", "concat(added, lost) AS difference")
     )
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that are alike. The bag of a much-wanted ``other`` is shuffled only once."""
-    with_bags = lookup(pairs.join(bags, "node"), bags.toDF("other", "other_bag"), ["other"], how="inner")
-    alike = likeness.suffices("common", "size(bag)", "size(other_bag)")
-    return with_bags.where(f"exists(array(size(array_intersect(bag, other_bag))), common -> {alike})").select(
-        pairs.columns
+def _tiles(undecided: DataFrame) -> DataFrame:
+    """Each follower once for every tile of its block. Blocks of strays come first, and meet all other blocks."""
+    load = f"1 / {BLOCK_TEXTS} + size(difference) / {BLOCK_SHINGLES}"
+    layouts = undecided.groupBy("leader").agg(
+        F.expr(f"ceil(sum(IF(is_stray, {load}, 0))) AS strays"), F.expr(f"ceil(sum(IF(is_stray, 0, {load}))) AS others")
+    )
+    block = "IF(is_stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
+    return (
+        lookup(undecided, broadcast_if_small(layouts.where("strays > 0")), ["leader"], how="inner")
+        .withColumn("block", F.expr(block))
+        .withColumn("partner", F.expr("explode(sequence(0, strays - 1 + IF(is_stray, others, 0)))"))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .select("leader", "low", "high", "block", "label", "size", "difference")
     )
+
+
+def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """How many values each set on the left shares with each set on the right."""
+    common = pa.array(np.intersect1d(left.flatten(), right.flatten()))
+    cells = [
+        (len(own), own.value_parent_indices().to_numpy(), pc.index_in(own.flatten(), common).fill_null(-1).to_numpy())
+        for own in (left, right)
+    ]
+
+    def incidence(part: int, n_sets: int, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        matrix = np.zeros((n_sets, min(len(common), SHINGLES_PER_PRODUCT)), np.float32)
+        inside = columns // SHINGLES_PER_PRODUCT == part
+        matrix[rows[inside], columns[inside] % SHINGLES_PER_PRODUCT] = 1
+        return matrix
+
+    overlaps = np.zeros((len(left), len(right)), np.int64)
+    for part in range(-(-len(common) // SHINGLES_PER_PRODUCT)):
+        overlaps += (incidence(part, *cells[0]) @ incidence(part, *cells[1]).T).astype(np.int64)
+    return overlaps
+
+
+def _spanning_forest(sources: np.ndarray, targets: np.ndarray) -> pa.Table:
+    names, ends = np.unique(np.append(sources, targets), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(names))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return pa.table({"source": names, "target": names[roots]})

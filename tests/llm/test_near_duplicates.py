@@ -38,7 +38,9 @@ def test_classes_of_the_sample(spark, sample_dir, sample):
     assert bag(queries.duplicate_classes(spark, sample_dir)) == bag(expected_rows(sample("documents", "text")))
 
 
-def test_chains_and_crowds_around_the_threshold_lose_no_link(spark, many_tasks):
+def test_chains_and_crowds_around_the_threshold_lose_no_link(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    monkeypatch.setattr(near_duplicates, "SHINGLES_PER_PRODUCT", 16)
     chance = random.Random(12)
     absent, exact, chain = words(chance, 104), words(chance, 54), [words(chance, 80)]
     for _ in range(25):
@@ -51,23 +53,23 @@ def test_chains_and_crowds_around_the_threshold_lose_no_link(spark, many_tasks):
     assert bag(classes) == bag(expected_rows(dict(enumerate(texts))))
 
 
-def test_huge_groups_and_shared_passages_take_linearly_many_comparisons(spark, monkeypatch):
+def test_huge_groups_and_shared_passages_are_settled_before_the_tiles(spark, monkeypatch):
     chance = random.Random(13)
     original, passage = words(chance, 150), words(chance, 70)
     near = [edited(chance, original, 2) for _ in range(1000)]
     quoting = [passage + words(chance, 14) for _ in range(1000)]
     texts = [" ".join(own) for own in [*near, *[original] * 1000, *quoting]]
 
-    compared, verify = [], near_duplicates._verified
+    tiled, deal = [], near_duplicates._tiles
 
-    def counting(pairs, *others):
-        compared.append(pairs.count())
-        return verify(pairs, *others)
+    def counting(undecided):
+        tiled.append(deal(undecided).count())
+        return deal(undecided)
 
-    monkeypatch.setattr(near_duplicates, "_verified", counting)
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
     classes = near_duplicates.near_duplicate_classes(documents(spark, texts))
     assert bag(classes.select("doc_id", "class_id")) == bag((key, key * (key >= 2000)) for key in range(3000))
-    assert sum(compared) < 10 * len(texts)
+    assert sum(tiled) < len(texts) / 10
 
 
 def test_odd_rows(odd_docs):
