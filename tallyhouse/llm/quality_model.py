@@ -22,9 +22,9 @@ from tallyhouse.llm.statistics import WordForms, is_repeated
 from tallyhouse.llm.texts import Words, as_lists, as_struct, hash_strings, mix, per_text
 
 JUNK, PROSE, ABSTAIN = 0, 1, 2
-# Before the data is seen, each labeller is credited with these votes (junk, prose, abstain) on junk and on prose.
+# Before the data is seen, each labeller is credited with these votes (junk, prose) on junk and on prose.
 # They settle which class is which, and keep a corpus without junk from being split in two.
-PRIOR_VOTES = np.array([[2.0, 2.0, 0.5], [0.1, 20.0, 2.0]])
+PRIOR_VOTES = np.array([[2.0, 2.0], [0.1, 20.0]])
 
 
 class Labeller(NamedTuple):
@@ -55,7 +55,10 @@ MIN_WORDS_TO_VOTE = 5
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``prior`` is by class, and ``votes`` is the probability of a vote by labeller, class and vote."""
+    """``prior`` is by class, and ``votes`` is the probability of a vote by labeller, class and vote.
+
+    An abstention is no evidence, so a text on which all abstain keeps the prior.
+    """
 
     prior: np.ndarray
     votes: np.ndarray
@@ -63,7 +66,7 @@ class LabelModel:
     @classmethod
     def fit(cls, patterns: np.ndarray, counts: np.ndarray, tolerance: float = 1e-7, rounds: int = 500) -> "LabelModel":
         """Expectation-maximisation over patterns of votes, given how many documents show each."""
-        cast = np.eye(3)[patterns]
+        cast = np.eye(3, 2)[patterns]
         expected = np.zeros((len(patterns), 2))
         for _ in range(rounds):
             votes = np.einsum("pc,plv->lcv", expected, cast) + PRIOR_VOTES
@@ -76,11 +79,11 @@ class LabelModel:
 
     def posterior(self, patterns: np.ndarray) -> np.ndarray:
         """The probability of each class, for each pattern of votes."""
-        return softmax(np.log(self.prior) + np.einsum("plv,lcv->pc", np.eye(3)[patterns], np.log(self.votes)))
+        return softmax(np.log(self.prior) + np.einsum("plv,lcv->pc", np.eye(3, 2)[patterns], np.log(self.votes)))
 
     def accuracies(self) -> np.ndarray:
         """How often each labeller is right when it does not abstain."""
-        joint = self.votes[:, :, :ABSTAIN] * self.prior[:, None]
+        joint = self.votes * self.prior[:, None]
         return np.einsum("lcc->l", joint) / joint.sum(axis=(1, 2))
 
 
