@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.json_values import DIGEST_MARK_IN_JSON, canonical_sql, document_sql
 from tallyhouse.functions.sql import sql_let
 from tallyhouse.llm.tool_schemas import violations
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.ordering import with_serial
-from tallyhouse.operators.updates import first_reason
+from tallyhouse.operators.updates import first_reason, union_all
 from tallyhouse.session import configure, store
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
@@ -49,7 +49,9 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         {"orphan_result": "role = 'tool' AND caller IS NULL", "duplicate_result": "answer != place"}
     )
     issues = F.concat("issues", F.coalesce("link_issues", F.array()), F.array_compact(F.array(result_issue)))
-    judged = lookup(lookup(own, links, CALL_KEY), _link_issues(calls, links), ["place"]).select(
+    results, others = own.where("role = 'tool'"), own.where("role IS DISTINCT FROM 'tool'")
+    with_callers = union_all([lookup(results, links, CALL_KEY), others])
+    judged = lookup(with_callers, broadcast_if_small(_link_issues(calls, links)), ["place"]).select(
         "conv_id",
         "turn",
         "role",
@@ -60,7 +62,7 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
         F.when(is_linked, F.col("caller.rank")).otherwise(-1).alias("step"),
     )
     ordered = with_serial(judged, "serial", ["conv_id", "anchor", "step"], wide=True)
-    firsts = ordered.groupBy("conv_id").agg(F.min("serial").alias("first"))
+    firsts = broadcast_if_small(ordered.groupBy("conv_id").agg(F.min("serial").alias("first")))
     return lookup(ordered, firsts, ["conv_id"], how="inner", nulls_match=True).selectExpr(
         "conv_id", "serial - first AS position", "turn", "role", "n_calls", "json", "issues"
     )
