@@ -24,6 +24,8 @@ UNDETERMINED = "und"
 SPACE = ord(" ")
 # A phrase ends with its block, which costs every language at most one more phrase per block.
 BLOCK_CHARS = 256
+# A longer text is parsed in stretches of this length, one after another, which bounds the memory that it takes.
+STRETCH_CHARS = 2**19
 # Symbols of an automaton: one that fills up a block, one for all characters foreign to the reference, then its own.
 PADDING, FOREIGN, FIRST_OWN, MAX_SYMBOLS = 0, 1, 2, 64
 # A foreign character has to be spelled out as a code point.
@@ -44,12 +46,19 @@ class Automaton(NamedTuple):
     phrase_bits: float
 
 
-def learn_references(labelled: DataFrame, sample_size: int = 256, excerpt_chars: int = 128) -> dict[str, str]:
+def learn_references(
+    labelled: DataFrame, sample_size: int = 256, excerpt_chars: int = 128, max_total_chars: int = 2**19
+) -> dict[str, str]:
     """A reference text for each non-null ``lang`` whose texts hold a letter.
 
-    It joins the middle ``excerpt_chars`` characters of at most ``sample_size`` different texts. Their product bounds
-    the model: an automaton takes at most 512 bytes per character, and about half of that for an alphabet.
+    It joins the middle ``excerpt_chars`` characters of at most ``sample_size`` different texts, and of fewer if all
+    languages together would exceed ``max_total_chars``. That bounds the model, whose automata take at most 512 bytes
+    per character. Raises ``ValueError`` if it leaves no room for even one excerpt of each language.
     """
+    languages = labelled.agg(F.count_distinct("lang")).first()[0]
+    sample_size = min(sample_size, max_total_chars // (max(languages, 1) * excerpt_chars))
+    if sample_size < 1:
+        raise ValueError(f"{languages} languages do not fit into {max_total_chars} characters")
     text = readable("text")
     excerpt = F.substring(text, F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(1)).cast("int"), excerpt_chars)
     sample = sample_texts_by(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", sample_size)
@@ -95,6 +104,15 @@ def build_automaton(reference: str) -> Automaton:
 
 def cross_parse(texts: Sequence[str], automata: Sequence[Automaton]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By text and automaton the phrases, and the foreign characters among them; and by text the letters."""
+    totals = _parse([text[:STRETCH_CHARS] for text in texts], automata)
+    for row, text in enumerate(texts):
+        for start in range(STRETCH_CHARS, len(text), STRETCH_CHARS):
+            for total, further in zip(totals, _parse([text[start : start + STRETCH_CHARS]], automata)):
+                total[row] += further[0]
+    return totals
+
+
+def _parse(texts: Sequence[str], automata: Sequence[Automaton]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     points, lengths, letters = _normalized(texts)
     blocks = -(-lengths // BLOCK_CHARS)
     owners = np.repeat(np.arange(len(texts)), blocks)

@@ -87,7 +87,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's licence family, with how many of its paragraphs are notices and which families they confirm."""
-    docs = _documents(spark, data_dir)
+    docs = read_input(spark, data_dir, DOCUMENTS)
     return licenses.with_licenses(docs, licenses.train_license_model(docs)).selectExpr(
         "doc_id",
         "license",
@@ -99,7 +99,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with whether it holds a benchmark item, and which."""
-    return decontamination.flag_contaminated(_documents(spark, data_dir), read_input(spark, data_dir, BENCHMARK))
+    docs, items = (read_input(spark, data_dir, spec) for spec in (DOCUMENTS, BENCHMARK))
+    return decontamination.flag_contaminated(docs, items)
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

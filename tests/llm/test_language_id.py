@@ -49,7 +49,7 @@ def test_held_out_documents_of_the_sample(spark, sample_dir, sample):
 
 def test_the_whole_text_decides_and_a_foreign_script_is_rejected(spark, references):
     chance = random.Random(8)
-    mostly_second = prose(chance, 200, "ka") + prose(chance, 600, "wel")
+    mostly_second = prose(chance, 12_000, "ka") + prose(chance, 30_000, "wel")
     docs = documents(spark, [mostly_second, prose(chance, 1, "wel").upper(), prose(chance, 50, "sla")])
     assert sorted(references) == ["ka", "wel"]
     assert values(language_id.with_language(docs, references).select("lang_pred"))[:2] == ["wel", "wel"]
@@ -61,6 +61,9 @@ def test_copies_do_not_crowd_the_sample(spark):
     rows = [(0, prose(chance, 1), "ka") for _ in range(10)]
     once, often = (language_id.learn_references(documents(spark, rows * n), sample_size=4) for n in (1, 30))
     assert once == often and once["ka"].count(".") == 4
+    assert language_id.learn_references(documents(spark, rows), max_total_chars=4 * 128) == once
+    with pytest.raises(ValueError, match="do not fit"):
+        language_id.learn_references(documents(spark, rows), max_total_chars=100)
 
 
 def test_a_tie_goes_to_the_first_name(spark):
