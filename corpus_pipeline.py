@@ -38,7 +38,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the benchmark. A null text holds none."""
-    return decontamination.drop_contaminated(_prepared(spark, docs), read_input(spark, sf_dir, BENCHMARK))
+    return decontamination.drop_contaminated(docs, read_input(spark, sf_dir, BENCHMARK))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
