@@ -1,5 +1,6 @@
 """Shipping a tokenizer to the workers, and remembering there what it answered."""
 
+import gc
 import os
 from collections.abc import Callable, Sized
 from pathlib import Path
@@ -34,6 +35,8 @@ class PerWorker(Generic[Tool]):
     def get(self) -> Tool:
         own = self._shared.value
         if "built" not in own:
+            # The caches of an earlier job refer to their owner, and would otherwise linger beside the new ones.
+            gc.collect()
             own["built"] = self._build(*own["arguments"])
         return own["built"]
 
