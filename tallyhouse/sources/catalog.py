@@ -41,9 +41,11 @@ def expose(snapshot: Snapshot, namespace: str, specs: Sequence[TableSpec], raw:
     common = table_name(files, _unique_name("current", [(spec.name, spec.ddl) for spec in homes]))
     define_view(spark, common, " UNION ALL ".join(map(branch, homes)))
     for spec, home in homes.items():
-        columns = ", ".join(f"{_cell(spec, column)} AS {sql_name(column)}" for column in spec.columns)
-        own_rows = f"SELECT {columns} FROM {common} WHERE owner = {sql_text(spec.name)}"
-        define_view(spark, table_name(home, spec.name), own_rows)
+        name, origin = table_name(home, spec.name), f"Rows of {common}"
+        if not (spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == origin):
+            columns = ", ".join(f"{_cell(spec, column)} AS {sql_name(column)}" for column in spec.columns)
+            own_rows = f"SELECT {columns} FROM {common} WHERE owner = {sql_text(spec.name)}"
+            spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(origin)} AS {own_rows}")
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:

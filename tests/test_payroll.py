@@ -12,6 +12,7 @@ from tallyhouse.cli import main
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.operators.updates import union_all
 from tallyhouse.plans.payroll import calls, expected_sql, hours, jobs, queries, rates, sql_reports, tables, timesheets
+from tallyhouse.plans.payroll.salaries import double_payments
 from tallyhouse.sources import inputs
 from tallyhouse.streaming import jobs as stream_jobs
 from tallyhouse.streaming import queries as streams
@@ -417,6 +418,12 @@ def test_settling_a_month_writes_only_its_due_rows(spark, data_dir, duck, wareho
     assert bag(stored) == bag(row[:4] for row in duck.sql(expected_sql.SETTLED_LOGS).fetchall())
 
 
+def test_repeated_work_without_a_project_is_a_double_payment(spark):
+    logs = table(spark, inputs.WORK_LOGS, [log(log_id, ANN, 8, project=None) for log_id in "ab"])
+    doubled = double_payments(logs, table(spark, inputs.EMPLOYEES, [(ANN, "Ann", 1000)]))
+    assert doubled.collect() == [(ANN, None, date(2023, 12, 5), 8, 2, 8000)]
+
+
 def test_reports_by_name_in_sql(spark, data_dir, duck):
     logs, staff = (inputs.read_input(spark, data_dir, spec) for spec in (inputs.WORK_LOGS, inputs.EMPLOYEES))
     sql_reports.register_period_salary(logs, staff)
