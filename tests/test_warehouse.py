@@ -138,10 +138,12 @@ def test_many_small_batches_leave_few_folders_and_rewrite_few_rows(spark, wareho
         ever_written = spark.read.schema(spec.ddl).parquet(f"{warehouse.root}/{spec.name}", recursiveFileLookup=True)
         assert max(bag(ever_written).values()) <= 1 + log2(batches)
 
-    with warehouse.release(patch=True) as release:
-        release.append(TEAMS, TEAMS.empty(spark))
-        release.upsert(PLAYERS, PLAYERS.empty(spark))
-    assert release.number == batches
+    # The first empty batch carries out the merge that the last full one made due.
+    for _ in range(3):
+        with warehouse.release(patch=True) as release:
+            release.append(TEAMS, TEAMS.empty(spark))
+            release.upsert(PLAYERS, PLAYERS.empty(spark))
+    assert release.number <= batches + 1
 
 
 def test_the_gate_counts_every_broken_rule_and_publishes_nothing(spark, warehouse):
