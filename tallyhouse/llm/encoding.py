@@ -33,9 +33,10 @@ class Encoder:
     """
 
     def __init__(self, tokenizer_json: str, cache_entries: int):
-        self._tokenizer = tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        self._encode_whole = lambda text: _ids(tokenizer, text).tobytes()
         word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(word_end and tokenizer.pre_tokenizer)
         if self._by_word:
@@ -52,9 +53,6 @@ class Encoder:
             part = texts[rows]
             yield from self._encode_by_word(part) if self._by_word else map(self._encode_whole, part.to_pylist())
 
-    def _encode_whole(self, text: str) -> bytes:
-        return _ids(self._tokenizer, text).tobytes()
-
     def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
         words = Words.of(texts.cast(pa.string()))
         endings = pc.utf8_ltrim(words.vocabulary, LETTERS)

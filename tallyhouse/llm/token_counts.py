@@ -9,6 +9,7 @@ import json
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 import regex
@@ -75,7 +76,8 @@ class TokenCounter:
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self._pattern, self._unusual = regex.compile(PRE_TOKEN_PATTERN), re.compile(UNUSUAL_CHARACTER)
-        self._is_cut_alike = Cache(self._probe, cache_entries)
+        self._is_cut_alike = Cache(partial(_is_cut_alike, self._tokenizer), cache_entries)
+        self.encoded_length = partial(_encoded_length, self._tokenizer)
         self._lengths = _FirstTier(frequent, Cache(self.encoded_length, cache_entries))
 
     def count(self, text: str) -> int:
@@ -86,17 +88,7 @@ class TokenCounter:
         """The tokenizer's own slower cut is used where it may know another version of Unicode than the pattern."""
         if all(self._is_cut_alike[character] for character in set(self._unusual.findall(text))):
             return self._pattern.findall(text)
-        return self._own_cut(text)
-
-    def encoded_length(self, pre_token: str) -> int:
-        return len(self._tokenizer.encode(pre_token, add_special_tokens=False))
-
-    def _own_cut(self, text: str) -> list[str]:
-        return [text[start:end] for _, (start, end) in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
-
-    def _probe(self, character: str) -> bool:
-        among_all_classes = character.join(["a", "1", "!", "\n", ""])
-        return self._pattern.findall(among_all_classes) == self._own_cut(among_all_classes)
+        return _own_cut(self._tokenizer, text)
 
 
 class _FirstTier(dict):
@@ -108,6 +100,19 @@ class _FirstTier(dict):
         return self._second_tier[pre_token]
 
 
+def _encoded_length(tokenizer: Tokenizer, pre_token: str) -> int:
+    return len(tokenizer.encode(pre_token, add_special_tokens=False))
+
+
+def _own_cut(tokenizer: Tokenizer, text: str) -> list[str]:
+    return [text[start:end] for _, (start, end) in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
+def _is_cut_alike(tokenizer: Tokenizer, character: str) -> bool:
+    among_all_classes = character.join(["a", "1", "!", "\n", ""])
+    return regex.findall(PRE_TOKEN_PATTERN, among_all_classes) == _own_cut(tokenizer, among_all_classes)
+
+
 def _require_byte_level(definition: dict) -> None:
     cut = definition["pre_tokenizer"] or {}
     is_plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut["add_prefix_space"]

@@ -1,6 +1,5 @@
 """Shipping a tokenizer to the workers, and remembering there what it answered."""
 
-import gc
 import os
 from collections.abc import Callable, Sized
 from pathlib import Path
@@ -25,7 +24,8 @@ def read_tokenizer(file: str, folder: str | None = None) -> str:
 class PerWorker(Generic[Tool]):
     """An object that each Python worker builds once from broadcast arguments, and keeps for its later tasks.
 
-    Only speed may depend on what it remembers: a worker that replaces a lost one starts afresh.
+    Only speed may depend on what it remembers: a worker that replaces a lost one starts afresh. It should hold
+    no reference to itself, so that its memory is free as soon as the worker moves on to another job.
     """
 
     def __init__(self, spark: SparkSession, build: Callable[..., Tool], *arguments):
@@ -35,8 +35,6 @@ class PerWorker(Generic[Tool]):
     def get(self) -> Tool:
         own = self._shared.value
         if "built" not in own:
-            # The caches of an earlier job refer to their owner, and would otherwise linger beside the new ones.
-            gc.collect()
             own["built"] = self._build(*own["arguments"])
         return own["built"]
 

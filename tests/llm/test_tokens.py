@@ -1,6 +1,7 @@
 """Token counts and packing against the tokenizer itself."""
 
 import random
+import weakref
 import zlib
 from collections import defaultdict
 
@@ -56,6 +57,11 @@ def test_a_cache_stays_bounded_and_keeps_its_oldest_entries():
     assert len(cache) <= 10 and "0" in cache
 
 
+def test_caches_are_freed_without_the_garbage_collector():
+    dropped = [weakref.ref(TokenCounter(BYTE_LEVEL, {}, 10)), weakref.ref(Encoder(WORD_LEVEL, 10))]
+    assert [owner() for owner in dropped] == [None, None]
+
+
 def test_the_first_tier_holds_the_most_frequent_pre_tokens(spark):
     sample = documents(spark, ["a the the the kikutota kikutota end"])
     [ids] = ids_of(BYTE_LEVEL, [" kikutota"])
