@@ -1,9 +1,11 @@
 """Bounded samples to fit models on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.ranking import top_per_group
+from tallyhouse.session import materialize
 
 
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:
@@ -19,8 +21,11 @@ def sample_texts(docs: DataFrame, size: int) -> DataFrame:
 def sample_texts_by(docs: DataFrame, label: str, size: int) -> DataFrame:
     """Like ``sample_texts``, with at most ``size`` texts for each value of the column ``label`` other than null."""
     drawn, key = _drawn(docs.where(F.col(label).isNotNull()), label), [label, "draw"]
-    place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))
-    chosen = drawn.select(key).distinct().withColumn("place", place).where(F.col("place") <= size).select(key)
+    draws = materialize(drawn.select(key).distinct())
+    counted = draws.join(broadcast_if_small(draws.groupBy(label).count()), label)
+    # Draws are uniform, so only those expected among the first few need to meet in their label's task.
+    hopeful = counted.where((F.col("draw") / 2.0**64 + 0.5) * F.col("count") <= 2 * size + 64)
+    chosen = top_per_group(hopeful, [label], ["draw"], size).select(key)
     return drawn.join(broadcast_if_small(chosen), key, "left_semi").dropDuplicates(key)
 
 
