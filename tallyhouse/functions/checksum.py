@@ -5,6 +5,8 @@ alphabet. Nothing is validated: a sum below 1 gives a character before ``a``. Wi
 ``z``; an empty text counts as one character with code point 0. Order never matters.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,6 +16,8 @@ from pyspark.sql import functions as F
 ALPHABET_SIZE = 26
 BEFORE_A = ord("a") - 1
 EMPTY_CHECKSUM = "z"
+# About this much text is decoded at a time, so that its code points stay in the processor's cache.
+DECODED_BYTES = 2**18
 
 
 def letters_checksum(letter: Column) -> Column:
@@ -52,7 +56,13 @@ def _check_letter(worth: Column) -> Column:
 
 
 def _text_worth(texts: pa.Array) -> pa.Array:
-    """Decodes the batch's buffer at once, and adds up the code points between the texts' offsets."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy())
+    cuts = [0, *(np.flatnonzero(np.diff(ends // DECODED_BYTES)) + 1).tolist(), len(texts)]
+    return pa.concat_arrays([_slice_worth(texts[start:stop]) for start, stop in pairwise(cuts)])
+
+
+def _slice_worth(texts: pa.Array) -> pa.Array:
+    """Decodes the texts' buffer at once, and adds up the code points between their offsets."""
     filled = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, content = filled.buffers()
     start, stop = np.frombuffer(offsets, np.int64)[[filled.offset, filled.offset + len(filled)]].tolist()
