@@ -18,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A batch for Python is held several times over outside the heap, so long texts must travel in small ones.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
 }
 
 # Used for sessions that the library starts itself.
