@@ -15,6 +15,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from tallyhouse.llm.sampling import sample_texts
 from tallyhouse.llm.texts import per_text, readable
@@ -22,6 +23,8 @@ from tallyhouse.llm.tokenizing import MAX_CACHED_LENGTH, Cache, PerWorker
 
 # How byte-level BPE cuts a text into pre-tokens.
 PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Byte-level BPE spells the bytes that are no visible Latin-1 character, in order, as the characters from 256 on.
+BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 # All but plain white space and the Latin letters and signs, which every version of Unicode classes alike.
 UNUSUAL_CHARACTER = r"[^\t\n\r\x20-\x7e\xa1-\u024f]"
 
@@ -30,7 +33,7 @@ def with_token_count(
     docs: DataFrame,
     tokenizer_json: str,
     table_entries: int = 100_000,
-    cache_entries: int = 400_000,
+    cache_entries: int = 1_000_000,
     sample_size: int = 2_000,
 ) -> DataFrame:
     """Add ``n_tokens``: how many ids a byte-level BPE tokenizer gives the whole text, adding no special token.
@@ -77,7 +80,7 @@ class TokenCounter:
         self._added = re.compile("|".join(map(re.escape, sorted(added, key=len, reverse=True))) or "(?!)")
         self._pattern, self._unusual = regex.compile(PRE_TOKEN_PATTERN), re.compile(UNUSUAL_CHARACTER)
         self._is_cut_alike = Cache(partial(_is_cut_alike, self._tokenizer), cache_entries)
-        self.encoded_length = partial(_encoded_length, self._tokenizer)
+        self.encoded_length = partial(_encoded_length, self._tokenizer.model)
         self._lengths = _FirstTier(frequent, Cache(self.encoded_length, cache_entries))
 
     def count(self, text: str) -> int:
@@ -100,8 +103,8 @@ class _FirstTier(dict):
         return self._second_tier[pre_token]
 
 
-def _encoded_length(tokenizer: Tokenizer, pre_token: str) -> int:
-    return len(tokenizer.encode(pre_token, add_special_tokens=False))
+def _encoded_length(model: Model, pre_token: str) -> int:
+    return len(model.tokenize(pre_token.encode().decode("latin-1").translate(BYTE_SPELLING)))
 
 
 def _own_cut(tokenizer: Tokenizer, text: str) -> list[str]:
