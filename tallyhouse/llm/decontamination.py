@@ -9,19 +9,23 @@ similarity is then still tiny, so one signature length for all would find nothin
 - Documents are partitioned by which of those partitions they are large enough to hold. A document's signature is its
   lowest hashes, up to the highest value in the signatures of these partitions, and so grows with the document.
 
-Signatures are joined by value. A pair with enough hits is verified on all shingles. Only Spark expressions are used.
+Signatures are joined by value. Equal items are searched once, and a template that many items share stays out of their
+signatures wherever the rest suffices. A pair with enough hits is verified by a join on all the item's shingles, so a
+document that holds a whole benchmark is still read only twice. Only Spark expressions are used.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import sql_let, sql_text
-from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.session import store
+from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
+from tallyhouse.session import materialize, store
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # How far a signature exceeds the shingles that may be lost, so that one common phrase makes no candidate.
 SPARE_HITS = 2
+# A shingle of more items than this belongs to a template. That changes which pairs are verified, not which are found.
+TEMPLATE_ITEMS = 16
 # Up to this size the items' signatures are broadcast; beyond it the documents' signatures are shuffled to them.
 MAX_INDEX_BYTES = 256 * 2**20
 
@@ -35,7 +39,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingl
     Words are runs of letters and digits, and case is ignored. A text with fewer words than a shingle, such as a null
     one, neither holds nor is a leak: so short a phrase proves nothing. Repeated documents or items count once.
     """
-    return _leaks(docs, items, threshold, shingle_words).drop("digest")
+    sets = _shingle_sets(items, shingle_words)
+    leaks = materialize(_leaks(docs, sets, threshold, shingle_words))
+    return join_many(leaks, sets.select("item", "item_id"), ["item"]).select("doc_id", "item_id", "containment")
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -43,10 +49,12 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
 
     The last two are null for a clean document. Of equally contained items, the one with the lowest id is named.
     """
+    sets = _shingle_sets(items, shingle_words)
+    names = sets.groupBy("item").agg(F.count("*").alias("copies"), F.expr("min(struct(item_id)).item_id AS item_id"))
     by_document = (
-        _leaks(docs, items, threshold, shingle_words)
+        lookup(_leaks(docs, sets, threshold, shingle_words), names, ["item"], how="inner")
         .groupBy(IDENTITY)
-        .agg(F.count("*").alias("n_items"), F.expr("min(struct(-containment, item_id, containment)) AS best"))
+        .agg(F.sum("copies").alias("n_items"), F.expr("min(struct(-containment, item_id, containment)) AS best"))
     )
     return lookup(docs.selectExpr("doc_id", DIGEST), by_document, IDENTITY, nulls_match=True).selectExpr(
         "doc_id",
@@ -59,59 +67,76 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8,
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """The rows of ``docs`` that hold no item, with all their columns."""
-    leaking = broadcast_if_small(_leaks(docs, items, threshold, shingle_words).select(IDENTITY).distinct())
+    sets = _shingle_sets(items, shingle_words)
+    leaking = broadcast_if_small(_leaks(docs, sets, threshold, shingle_words).select(IDENTITY).distinct())
     rows = docs.selectExpr("struct(*) AS row", "doc_id", DIGEST)
     return lookup(rows, leaking, IDENTITY, how="left_anti", nulls_match=True).select("row.*")
 
 
-def _leaks(docs: DataFrame, items: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+def _leaks(docs: DataFrame, sets: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+    """Each different document with each ``item`` that it holds, and the ``containment``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    shingles = _shingles(shingle_words)
-    items = store(_signed_items(items, shingles, threshold))
+    texts, shingles = docs.selectExpr("doc_id", DIGEST, "text"), _shingles(shingle_words)
+    items = store(_signed_items(sets, threshold))
+    candidates = _signature_hits(texts, items, shingles).where("count >= needed_hits").select(*IDENTITY, "item")
+    return _verified(materialize(candidates), texts, items, shingles)
+
+
+def _signature_hits(texts: DataFrame, items: DataFrame, shingles: str) -> DataFrame:
+    """The ``count`` of the values that a document's signature shares with an item's, where there are any."""
     partitions = items.groupBy("partition").agg(F.min("needed"), F.max(F.array_max("signature"))).collect()
     ceilings = "".join(f", IF(size(hashes) >= {needed}, {highest}L, NULL)" for _, needed, highest in partitions)
     lowest = sql_let("ceiling", f"greatest(BIGINT(NULL), NULL{ceilings})", "filter(hashes, hash -> hash <= ceiling)")
-    signature = f"array_distinct({sql_let('hashes', shingles, lowest)})"
-
+    signatures = texts.selectExpr(*IDENTITY, f"explode(array_distinct({sql_let('hashes', shingles, lowest)})) AS hash")
     index = broadcast_if_small(items.selectExpr("explode(signature) AS hash", "item", "needed_hits"), MAX_INDEX_BYTES)
-    texts = docs.selectExpr("doc_id", DIGEST, "text")
-    candidates = broadcast_if_small(
-        lookup(texts.selectExpr(*IDENTITY, f"explode({signature}) AS hash"), index, ["hash"], how="inner")
-        .groupBy(*IDENTITY, "item", "needed_hits")
-        .count()
-        .where("count >= needed_hits")
-        .groupBy(IDENTITY)
-        .agg(F.collect_list("item").alias("suspects"))
+    return lookup(signatures, index, ["hash"], how="inner").groupBy(*IDENTITY, "item", "needed_hits").count()
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, shingles: str) -> DataFrame:
+    """The candidates that hold enough shingles. Of a document, only those that a suspected item has are shuffled."""
+    wanted = lookup(candidates, items, ["item"], how="inner").selectExpr(
+        *IDENTITY, "item", "needed", "size", "explode(shingles) AS hash"
     )
-    suspected = (
-        lookup(texts, candidates, IDENTITY, how="inner", nulls_match=True)
-        .dropDuplicates(IDENTITY)
-        .selectExpr(*IDENTITY, "suspects", f"{shingles} AS own")
-        .selectExpr(*IDENTITY, "own", "explode(suspects) AS item")
+    suspects = broadcast_if_small(candidates.select(IDENTITY).distinct())
+    sought = broadcast_if_small(wanted.select("hash").distinct(), MAX_INDEX_BYTES)
+    own = lookup(texts, suspects, IDENTITY, how="left_semi", nulls_match=True).selectExpr(
+        *IDENTITY, f"explode({shingles}) AS hash"
     )
-    wanted = broadcast_if_small(items.select("item", "item_id", "shingles", "needed"), MAX_INDEX_BYTES)
+    held = lookup(own, sought, ["hash"], how="left_semi").distinct()
     return (
-        lookup(suspected, wanted, ["item"], how="inner")
-        .withColumn("found", F.expr("size(array_intersect(own, shingles))"))
-        .where("found >= needed")
-        .selectExpr(*IDENTITY, "item_id", "found / size(shingles) AS containment")
+        lookup(wanted, held, [*IDENTITY, "hash"], how="left_semi", nulls_match=True)
+        .groupBy(*IDENTITY, "item", "needed", "size")
+        .count()
+        .where("count >= needed")
+        .selectExpr(*IDENTITY, "item", "count / size AS containment")
     )
 
 
-def _signed_items(items: DataFrame, shingles: str, threshold: float) -> DataFrame:
+def _shingle_sets(items: DataFrame, shingle_words: int) -> DataFrame:
+    """Each ``item_id`` with its sorted ``shingles``. Equal sets have the same ``item``."""
+    sets = items.selectExpr("item_id", f"sort_array(array_distinct({_shingles(shingle_words)})) AS shingles")
+    return store(sets.distinct().withColumn("item", F.xxhash64("shingles"))).where("size(shingles) > 0")
+
+
+def _signed_items(sets: DataFrame, threshold: float) -> DataFrame:
     """A leak holds ``needed`` of an item's ``shingles``, and hence ``needed_hits`` of its ``signature``."""
-    signature_length = f"INT(floor((1 - {threshold}BD) * shiftleft(1, partition))) + {SPARE_HITS}"
+    items = sets.select("item", "shingles").distinct()
+    holders = items.selectExpr("item", "explode(shingles) AS hash")
+    templates = (
+        lookup(holders, holders.groupBy("hash").count().where(F.col("count") > TEMPLATE_ITEMS), ["hash"], how="inner")
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(struct(count, hash))).hash AS template"))
+    )
+    of_partition = f"INT(floor((1 - {threshold}BD) * shiftleft(1, partition))) + {SPARE_HITS}"
+    length = f"greatest(least({of_partition}, size - size(template)), size - needed + 1)"
     return (
-        items.select("item_id", "text")
-        .distinct()
-        .selectExpr("item_id", f"sort_array(array_distinct({shingles})) AS shingles")
-        .where("size(shingles) > 0")
-        .withColumn("item", F.monotonically_increasing_id())
-        .withColumn("needed", F.expr(f"INT(ceil({threshold}BD * size(shingles)))"))
-        .withColumn("partition", F.expr("length(bin(size(shingles) - 1))"))
-        .withColumn("signature", F.expr(f"slice(shingles, 1, {signature_length})"))
-        .withColumn("needed_hits", F.expr("size(signature) - (size(shingles) - needed)"))
+        lookup(items, templates, ["item"])
+        .withColumns({"size": F.size("shingles"), "template": F.coalesce("template", F.array())})
+        .withColumn("needed", F.expr(f"INT(ceil({threshold}BD * size))"))
+        .withColumn("partition", F.expr("length(bin(size - 1))"))
+        .withColumn("signature", F.expr(f"slice(concat(array_except(shingles, template), template), 1, {length})"))
+        .withColumn("needed_hits", F.expr("size(signature) - (size - needed)"))
     )
 
 

@@ -35,6 +35,28 @@ def test_partial_leaks_of_all_sizes_equal_brute_force(spark, many_tasks, monkeyp
     assert bag(found) == bag(brute_force.leaks(texts, items, threshold))
 
 
+def test_a_template_of_many_items_hides_no_leak_and_meets_few_signatures(spark):
+    chance = random.Random(16)
+    template = words(chance, 40)
+    items = [[*template, *words(chance, size)] for size in [2, 5, *[15] * 60]]
+    items += [items[2]] * 300
+    texts = [[*words(chance, 30), *template] for _ in range(20)] + [items[2], items[3][:-9], items[4][:-12]]
+    items, texts = ({key: " ".join(own) for key, own in enumerate(side)} for side in (items, texts))
+    docs, benchmark = documents(spark, texts.items()), table(spark, BENCHMARK, items.items())
+    assert bag(decontamination.find_leaks(docs, benchmark)) == bag(brute_force.leaks(texts, items))
+
+    signed = decontamination._signed_items(decontamination._shingle_sets(benchmark, 5), 0.8)
+    quoting = docs.where("doc_id < 20").selectExpr("doc_id", decontamination.DIGEST, "text")
+    assert decontamination._signature_hits(quoting, signed, decontamination._shingles(5)).count() == 20 * 2
+
+
+def test_a_document_that_holds_a_whole_benchmark(spark):
+    chance = random.Random(17)
+    items = [" ".join(words(chance, 12)) for _ in range(20_000)]
+    docs, benchmark = documents(spark, ["\n".join(items)]), table(spark, BENCHMARK, enumerate([*items, items[0]]))
+    assert decontamination.flag_contaminated(docs, benchmark).collect() == [(0, True, 20_001, 0, 1.0)]
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     at_the_very_end, repeated, unnamed = (" ".join(ODD_ROWS[row][1].split()[-12:]) for row in (6, 8, 10))
     rows = [(1, at_the_very_end.upper().replace(" ", ", ")), (3, repeated), (2, repeated), (2, repeated)]
