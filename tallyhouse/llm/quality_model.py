@@ -110,6 +110,7 @@ def train_quality_model(docs: DataFrame, sample_size: int = 5_000, dimension: in
     """Estimate the labellers on all documents, and train the scorer on at most ``sample_size`` different texts.
 
     Training holds ``sample_size`` times ``dimension`` numbers. Without any text to learn from, every score is 0.5.
+    The model depends on neither the order nor the partitioning of the rows, so a rerun keeps the same documents.
     """
     votes = per_text(lambda texts: _as_rows(_Reading(texts).votes()), "array<bigint>", "text")
     tally = sorted(docs.select(votes.alias("votes")).groupBy("votes").count().collect())
@@ -198,7 +199,8 @@ def _training_set(sample: DataFrame, dimension: int) -> tuple[np.ndarray, np.nda
         )
 
     example = per_text(describe, "struct<votes: array<bigint>, features: array<int>, values: array<float>>", "text")
-    table = sample.select(example.alias("example")).select("example.*").toArrow()
+    drawn = sample.select("draw", example.alias("example")).select("draw", "example.*").toArrow()
+    table = drawn.sort_by("draw").drop_columns("draw")
     votes, features, values = (pc.list_flatten(column).to_numpy() for column in table.columns)
     matrix = np.zeros((len(table), dimension), np.float32)
     matrix[np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy()), features] = values
