@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm import (
+    collocations,
     decontamination,
+    fill_in_middle,
+    jaccard_join,
     language_id,
     licenses,
     near_duplicates,
@@ -27,6 +30,9 @@ SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 1
 # The third of the documents that language identification does not learn from.
 HELD_OUT = "crc32(STRING(doc_id)) % 3 <=> 1"
+JOIN_SIMILARITY = jaccard_join.Similarity(threshold=0.9, shingle_words=3)
+PHRASES_PER_LANGUAGE = 2000
+INFILLING_SEED = 7
 
 
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,5 +116,32 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.with_language(docs, references).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the lowest id that it reaches by way of texts sharing nine tenths of their word triples."""
+    return jaccard_join.similarity_components(_documents(spark, data_dir), JOIN_SIMILARITY)
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's best phrases, with their count ``a``, those of their parts, and its number of words ``n``."""
+    found = collocations.find_collocations(read_input(spark, data_dir, DOCUMENTS))
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "n_words AS n"]
+    best = collocations.best_collocations(found, PHRASES_PER_LANGUAGE)
+    return best.selectExpr("lang", "BIGINT(rank) AS rank", "phrase", *counts, "score")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts between lines, with digests of its rearranged text and of the text restored from that."""
+    infilled = fill_in_middle.with_infilling(_documents(spark, data_dir), INFILLING_SEED)
+    return infilled.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(infilled.output, infilled.form), 256).alias("restored_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_input(spark, data_dir, DOCUMENTS))

@@ -1,5 +1,6 @@
 """Working on Arrow batches of texts inside a task: bounded slices, words, and hashes of word windows."""
 
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 2**20
 # What a row costs besides its text, so that a slice of tiny texts stays small too.
 ROW_BYTES = 1024
+WHITE_SPACE = re.compile(rb"\s")
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +46,31 @@ def slices(*texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(sizes)]))
 
 
+def stretches(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """The texts in slices of about ``size`` bytes, with the row of each part. A long text is cut between words."""
+    offsets, content = as_bytes(texts)
+    bounds, rows = offsets, np.arange(len(texts))
+    for row in np.flatnonzero(np.diff(offsets) > size)[::-1]:
+        cuts = [offsets[row]]
+        while gap := WHITE_SPACE.search(content.data, cuts[-1] + size, offsets[row + 1]):
+            cuts.append(gap.start())
+        bounds, rows = np.insert(bounds, row + 1, cuts[1:]), np.insert(rows, row, [row] * (len(cuts) - 1))
+    parts = from_bytes(bounds, content)
+    return ((parts[own], rows[own]) for own in slices(parts, size=size))
+
+
+def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets at which texts without nulls begin and end, and all their UTF-8 bytes, which are not copied."""
+    _, offsets, content = texts.buffers()
+    width = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    offsets = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :].astype(np.int64)
+    return offsets - offsets[0], np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]]
+
+
+def from_bytes(offsets: np.ndarray, content: np.ndarray) -> pa.Array:
+    return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(content))
+
+
 def as_struct(**columns) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
