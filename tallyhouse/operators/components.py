@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
-from tallyhouse.session import materialize
+from tallyhouse.operators.joins import is_small, lookup
+from tallyhouse.session import materialize, narrowed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,26 +14,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbours has the lowest hash. That shrinks any graph by a constant share, so even a long chain takes a
     logarithmic number of passes, and no task ever holds a whole component.
     """
-    moves = []
-    edges = _stored_links(edges)
-    while not edges.isEmpty():
-        moves.append(materialize(_moves(edges, seed=len(moves))))
+    moves, offers = [], []
+    edges = materialize(_links(edges))
+    while n_edges := edges.count():
+        edges = narrowed(edges, n_edges)
+        moves.append(materialize(narrowed(_moves(edges, seed=len(moves)), 2 * n_edges)))
+        offers.append(F.broadcast if is_small(moves[-1]) else lambda table: table)
         for end in ("source", "target"):
-            moved = moves[-1].toDF(end, "component")
+            moved = offers[-1](moves[-1].toDF(end, "component"))
             edges = lookup(edges, moved, [end], how="inner").drop(end).withColumnRenamed("component", end)
-        edges = _stored_links(edges)
+        edges = materialize(narrowed(_links(edges), n_edges))
 
     # Composed from the last pass backwards, so that the large early tables are each joined only once.
-    components = edges.toDF("node", "component").limit(0)
-    for moved in reversed(moves):
-        onward = lookup(moved, components.toDF("component", "final"), ["component"])
+    components = later = edges.toDF("node", "component").limit(0)
+    for moved, offer in zip(reversed(moves), reversed(offers)):
+        onward = lookup(moved, later.toDF("component", "final"), ["component"])
         components = onward.selectExpr("node", "coalesce(final, component) AS component")
+        later = offer(components)
     return components
 
 
-def _stored_links(edges: DataFrame) -> DataFrame:
+def _links(edges: DataFrame) -> DataFrame:
     links = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    return materialize(links.where("source != target").distinct())
+    return links.where("source != target").distinct()
 
 
 def _moves(edges: DataFrame, seed: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import all_present
-from tallyhouse.session import materialize, shuffle_tasks
+from tallyhouse.session import materialize, narrowed, shuffle_tasks
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 PARTNERS_PER_BLOCK = 256
@@ -19,8 +19,13 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     better. Measuring first saves that shuffle. A table beyond the limit is joined by shuffle like any other.
     """
     stored = materialize(table)
-    size = stored.selectExpr(f"sum(octet_length(STRING(struct(*))) + {8 * len(table.columns)})").first()[0]
-    return F.broadcast(stored) if (size or 0) <= max_bytes else stored
+    n_rows, size = _measure(stored)
+    return F.broadcast(narrowed(stored, n_rows)) if size <= max_bytes else stored
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table that is cheap to read again measures little enough to be broadcast."""
+    return _measure(stored)[1] <= MAX_BROADCAST_BYTES
 
 
 def lookup(
@@ -78,3 +83,8 @@ def join_many(
     in_blocks = spread_out.join(dealt(partners, "_partner", "_row"), key).drop("_row_block", "_partner_block")
     uncrowded = (lookup(side, grids, on, how="left_anti") for side in (rows, partners))
     return lookup(*uncrowded, on, how="inner").unionByName(in_blocks)
+
+
+def _measure(table: DataFrame) -> tuple[int, int]:
+    size = f"coalesce(sum(octet_length(STRING(struct(*))) + {8 * len(table.columns)}), 0)"
+    return table.selectExpr("count(*)", size).first()

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,10 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+ROWS_PER_TASK = 250_000
+
+Result = TypeVar("Result")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -96,8 +101,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> None:
+def narrowed(rows: DataFrame, at_most: int) -> DataFrame:
+    """Rows known to number ``at_most`` so many, in no more tasks than they need, though on all cores."""
+    return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, at_most // ROWS_PER_TASK))
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that the small jobs of one do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        for running in [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]:
-            running.result()
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [running.result() for running in started]
