@@ -6,14 +6,14 @@ into chunks of a few megabytes, which are read twice:
 1. A chunk sends four-byte fingerprints of its distinct n-grams, with their counts, to their hash partitions. Each
    partition merges them into a Misra-Gries summary whose capacity exceeds its mass divided by the threshold, so every
    frequent n-gram survives. It tells each chunk which of that chunk's fingerprints did.
-2. A chunk spells out only those n-grams, and Spark adds up their counts by their text. Fingerprints that collide
-   only let a rare n-gram through to this count, which is exact.
+2. A chunk spells out only those n-grams and its single words, and the partitions add up their counts by their text.
+   Fingerprints that collide only let a rare n-gram through to this count, which is exact.
 
 Chunks and partitions grow in number with the corpus, not in size. Nothing is broadcast or collected.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,8 +24,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import sql_text
-from tallyhouse.llm.misra_gries import Summary, tally
-from tallyhouse.llm.texts import SLICE_BYTES, Words, as_bytes, as_lists, as_numpy, from_bytes, hash_strings, readable
+from tallyhouse.llm.misra_gries import Summary
+from tallyhouse.llm.texts import (
+    GOLDEN_GAMMA,
+    SLICE_BYTES,
+    Words,
+    as_bytes,
+    as_lists,
+    as_numpy,
+    from_bytes,
+    hash_strings,
+    mix,
+    readable,
+)
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import shuffle_tasks, store
@@ -37,7 +48,10 @@ SCORE_SCALE = 1_000_000
 CHUNK_BYTES = 8 * 2**20
 
 CHUNK = ["chunk", "lang"]
-SURVIVORS = "chunk int, lang string, part int, fingerprints array<int>"
+FINGERPRINTS = "chunk int, lang string, part int, fingerprints binary, counts binary"
+SURVIVORS = "chunk int, lang string, fingerprints binary"
+SPELLINGS = "lang string, part int, phrases string, counts binary"
+COUNTS = "lang string, phrase string, count bigint"
 
 
 def find_collocations(
@@ -93,16 +107,16 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, chunk_byte
     if min(min_count, max_words) < 1:
         raise ValueError("min_count and max_words must be at least 1")
     chunks, n_chunks = _chunks(docs, chunk_bytes)
-    counter = _PhraseCounter(min_count, max_words, n_parts=n_chunks)
-    sent = chunks.groupBy(CHUNK).applyInArrow(lambda own: counter.fingerprints(own), f"{SURVIVORS}, counts array<int>")
-    by_part = sent.repartitionById(n_chunks, "part").groupBy("part")
-    survivors = by_part.applyInArrow(lambda own: counter.survivors(own), SURVIVORS)
-    spelled = (
-        chunks.groupBy(CHUNK)
-        .cogroup(survivors.repartition(n_chunks, *CHUNK).groupBy(CHUNK))
-        .applyInArrow(lambda own, known: counter.spell(own, known), "lang string, phrase string, count bigint")
-    )
-    return spelled.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    counter = _PhraseCounter(min_count, max_words, part_bits=(n_chunks - 1).bit_length())
+
+    def to_parts(messages: DataFrame) -> DataFrame:
+        return messages.repartitionById(2**counter.part_bits, "part")
+
+    sent = chunks.groupBy(CHUNK).applyInArrow(lambda own: counter.fingerprints(own), FINGERPRINTS)
+    survivors = to_parts(sent).groupBy("part").applyInArrow(lambda own: counter.survivors(own), SURVIVORS)
+    answered = chunks.groupBy(CHUNK).cogroup(survivors.repartition(n_chunks, *CHUNK).groupBy(CHUNK))
+    spelled = answered.applyInArrow(lambda own, known: counter.spell(own, known), SPELLINGS)
+    return to_parts(spelled).groupBy("part", "lang").applyInArrow(lambda own: counter.add_up(own), COUNTS)
 
 
 def _chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
@@ -131,64 +145,108 @@ def _chunks(docs: DataFrame, chunk_bytes: int) -> tuple[DataFrame, int]:
 
 @dataclass(frozen=True)
 class _PhraseCounter:
-    """The three steps that run in tasks. An n-gram's *key* is its partition followed by its fingerprint."""
+    """The steps that run in tasks. A message packs all that one chunk and one partition tell each other into a row.
+
+    An n-gram's *key* is the number of its partition, in ``part_bits`` bits, followed by its fingerprint.
+    """
 
     min_count: int
     max_words: int
-    n_parts: int
+    part_bits: int
 
     def fingerprints(self, chunk: pa.Table) -> pa.Table:
-        """One message for each partition that has n-grams of this chunk."""
-        words, weights = _words(chunk)
-        tallies = [tally(keys, weights[starts]) for _, starts, keys in self._ngrams(chunk, words)]
-        keys, counts = tally(*map(np.concatenate, zip(*tallies)))
-        parts, lengths = np.unique(keys >> 32, return_counts=True)
-        return pa.table(
-            {
-                **{name: pa.repeat(chunk[name][0], len(parts)) for name in CHUNK},
-                "part": parts.astype(np.int32),
-                "fingerprints": as_lists(keys.astype(np.int32), lengths),
-                # A higher count proves no more, and would let one hot phrase swell its partition's mass.
-                "counts": as_lists(np.minimum(counts, self.min_count).astype(np.int32), lengths),
-            }
-        )
+        """Counts stop at ``min_count``: a higher one proves no more, and would let a hot phrase swell a partition."""
+        words, copies = _words(chunk)
+        repeats = np.minimum(copies, self.min_count)
+        keys = np.concatenate([own.repeat(repeats[starts]) for _, starts, own in self._ngrams(chunk, words)])
+        keys, counts = np.unique(keys, return_counts=True)
+        counts = np.minimum(counts, self.min_count).astype(np.min_scalar_type(self.min_count))
+        bounds = self._bounds(keys)
+        packed = {"fingerprints": _pack(keys.astype(np.uint32), bounds), "counts": _pack(counts, bounds)}
+        return _messages(chunk.select(CHUNK), bounds, packed)
 
     def survivors(self, messages: pa.Table) -> pa.Table:
-        """The messages of one partition, with only the fingerprints that its summary finds may be frequent."""
-        lists = messages["fingerprints"].combine_chunks()
-        fingerprints, counts = as_numpy(lists.flatten()), as_numpy(messages["counts"].combine_chunks().flatten())
+        """For each message to one partition, those of its fingerprints that the summary finds may be frequent."""
+        fingerprints, bounds = _unpack(messages["fingerprints"], np.dtype(np.uint32))
+        counts, _ = _unpack(messages["counts"], np.min_scalar_type(self.min_count))
         capacity = int(counts.sum(dtype=np.int64)) // self.min_count + 1
-        loads = (slice(start, start + 2 * capacity) for start in range(0, len(counts), 2 * capacity))
+        loads = (slice(start, start + 4 * capacity) for start in range(0, len(counts), 4 * capacity))
         summary = reduce(Summary.merge, (Summary.of(capacity, fingerprints[own], counts[own]) for own in loads))
-        survives = as_numpy(pc.is_in(fingerprints, pa.array(summary.may_reach(self.min_count))))
-        lengths = np.add.reduceat(survives, as_numpy(lists.offsets)[:-1], dtype=np.int64)
-        replies = as_lists(fingerprints[survives], lengths)
-        return messages.select([*CHUNK, "part"]).append_column("fingerprints", replies).filter(lengths > 0)
+        kept = np.flatnonzero(_may_be_among(fingerprints, summary.may_reach(self.min_count)))
+        replies = _pack(fingerprints[kept], kept.searchsorted(bounds))
+        return messages.select(CHUNK).append_column("fingerprints", replies).filter(pc.not_equal(replies, b""))
 
     def spell(self, chunk: pa.Table, survivors: pa.Table) -> pa.Table:
-        """The chunk's surviving n-grams by their text, and its number of words under the empty one."""
-        lists = survivors["fingerprints"].combine_chunks()
-        parts = survivors["part"].to_numpy().astype(np.int64)[as_numpy(lists.value_parent_indices())]
-        wanted = pa.array(parts << 32 | as_numpy(lists.flatten()).view(np.uint32))
-        words, weights = _words(chunk)
-        counted = [pa.table({"phrase": [""], "count": [weights.sum()]})]
-        for width, starts, keys in self._ngrams(chunk, words):
-            starts = starts[as_numpy(pc.is_in(keys, wanted))]
-            entries = {str(step): words.entries[starts + step] for step in range(width)}
-            occurrences = pa.table({**entries, "count": weights[starts]})
-            distinct = occurrences.group_by(list(entries), use_threads=False).aggregate([("count", "sum")])
-            phrases = pc.binary_join_element_wise(*(words.vocabulary.take(distinct[step]) for step in entries), " ")
-            counted.append(pa.table({"phrase": phrases, "count": distinct["count_sum"]}))
-        counted = pa.concat_tables(counted)
-        return counted.add_column(0, "lang", pa.repeat(chunk["lang"][0], len(counted)))
+        """The chunk's words and surviving n-grams by their text, and its number of words under the empty one."""
+        wanted, _ = _unpack(survivors["fingerprints"], np.dtype(np.uint32))
+        words, copies = _words(chunk)
+        phrases = [pa.array([""]), words.vocabulary]
+        keys = [self._keys(hash_strings(own)) for own in phrases]
+        counts = [copies.sum(keepdims=True), np.bincount(words.entries, copies).astype(np.int64)]
+        for width, starts, own in self._ngrams(chunk, words):
+            survives = _may_be_among(own.astype(np.uint32), wanted)
+            entries = {str(step): words.entries[step:][starts[survives]] for step in range(width)}
+            occurrences = pa.table({**entries, "count": copies[starts[survives]], "key": own[survives]})
+            distinct = occurrences.group_by([*entries], use_threads=False).aggregate([("count", "sum"), ("key", "min")])
+            columns = (words.vocabulary.take(distinct[step].combine_chunks()) for step in entries)
+            phrases.append(pc.binary_join_element_wise(*columns, " "))
+            keys.append(distinct["key_min"].to_numpy())
+            counts.append(distinct["count_sum"].to_numpy())
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        bounds, spellings = self._bounds(keys[order]), pa.concat_arrays(phrases).take(order)
+        lines = pc.binary_join(as_lists(spellings, np.diff(bounds)), "\n")
+        packed = {"phrases": lines, "counts": _pack(np.concatenate(counts)[order], bounds)}
+        return _messages(chunk.select(["lang"]), bounds, packed)
+
+    def add_up(self, messages: pa.Table) -> pa.Table:
+        """The frequent phrases of one partition and language."""
+        phrases, (counts, _) = pc.split_pattern(messages["phrases"], "\n"), _unpack(messages["counts"], np.dtype("i8"))
+        spelled = pa.table({"phrase": pc.list_flatten(phrases), "count": counts})
+        totals = spelled.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        frequent = totals.filter(pc.greater_equal(totals["count_sum"], self.min_count))
+        lang = pa.repeat(messages["lang"][0], len(frequent))
+        return pa.table({"lang": lang, "phrase": frequent["phrase"], "count": frequent["count_sum"]})
 
     def _ngrams(self, chunk: pa.Table, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each width, the words at which an n-gram starts, and its key."""
+        """For each width from two, the words at which an n-gram starts, and its key."""
         [language] = hash_strings(pa.array([chunk["lang"][0]]))
-        for width in range(1, self.max_words + 1):
-            hashes, left = words.windows(width)
-            starts = np.flatnonzero(left >= width)
-            yield width, starts, ((hashes[starts] ^ language) % np.uint64(self.n_parts << 32)).view(np.int64)
+        by_word = mix(hash_strings(words.vocabulary) ^ language)[words.entries]
+        hashes = by_word.copy()
+        for step in range(1, self.max_words):
+            hashes *= GOLDEN_GAMMA
+            hashes[:-step] += by_word[step:]
+            starts = np.flatnonzero(words.rows[:-step] == words.rows[step:])
+            yield step + 1, starts, self._keys(hashes[starts])
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        hashes >>= np.uint64(32 - self.part_bits)
+        return hashes.view(np.int64)
+
+    def _bounds(self, sorted_keys: np.ndarray) -> np.ndarray:
+        return sorted_keys.searchsorted(np.arange(2**self.part_bits + 1) << 32)
+
+
+def _may_be_among(fingerprints: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """True for every fingerprint that is known, and for less than one in a hundred of the others."""
+    marks = np.zeros(16 << len(known).bit_length(), np.uint8)
+    np.bitwise_or.at(marks, known & (len(marks) - 1), 1 << (known >> 29).astype(np.uint8))
+    return (marks[fingerprints & (len(marks) - 1)] >> (fingerprints >> 29).astype(np.uint8) & 1).view(bool)
+
+
+def _messages(sender: pa.Table, bounds: np.ndarray, packed: Mapping[str, pa.Array]) -> pa.Table:
+    parts = np.arange(len(bounds) - 1, dtype=np.int32)
+    names = {name: pa.repeat(sender[name][0], len(parts)) for name in sender.column_names}
+    return pa.table({**names, "part": parts, **packed}).filter(np.diff(bounds) > 0)
+
+
+def _pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return from_bytes(bounds * values.itemsize, values).view(pa.binary())
+
+
+def _unpack(packed: pa.ChunkedArray, item: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    offsets, content = as_bytes(packed.combine_chunks())
+    return content.view(item), offsets // item.itemsize
 
 
 def _words(chunk: pa.Table) -> tuple[Words, np.ndarray]:
