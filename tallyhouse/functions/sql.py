@@ -1,5 +1,7 @@
 """Helpers for writing Spark SQL expressions as text."""
 
+import hashlib
+
 
 def sql_text(value: str) -> str:
     """``value`` as a string literal."""
@@ -11,6 +13,15 @@ def sql_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def table_name(namespace: str, name: str) -> str:
+    return f"{sql_name(namespace)}.{sql_name(name)}"
+
+
+def unique_name(prefix: str, content: object) -> str:
+    """A name that is the same for the same content, and differs for any other."""
+    return f"{prefix}_{hashlib.sha256(repr(content).encode()).hexdigest()[:16]}"
+
+
 def all_present(*columns: str) -> str:
     """A condition that none of the columns is null. Unlike ``dropna``, it reaches a Parquet scan."""
     return " AND ".join(f"{sql_name(column)} IS NOT NULL" for column in columns) or "true"

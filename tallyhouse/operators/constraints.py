@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import UUID_PATTERN
 from tallyhouse.functions.sql import all_present, sql_text
+from tallyhouse.operators.key_set import KeySet
 from tallyhouse.operators.updates import union_all
 from tallyhouse.sources.spec import TableSpec
 
@@ -67,38 +68,79 @@ def domain_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return _offenders(rows, rules).select("*", F.inline(problems))
 
 
-def enforce(specs: Sequence[TableSpec], read: Callable[[TableSpec], DataFrame]) -> None:
+@dataclass(frozen=True)
+class Unchecked:
+    """What has happened to a table since it last kept its rules.
+
+    Attributes:
+        rows: Its new and updated rows, if there are any.
+        lost_parents: By parent table, the rows that were deleted from it.
+    """
+
+    rows: DataFrame | None
+    lost_parents: Mapping[TableSpec, DataFrame]
+
+
+def enforce(
+    specs: Sequence[TableSpec],
+    read: Callable[[TableSpec], DataFrame],
+    unchecked: Callable[[TableSpec], Unchecked | None] = lambda _: None,
+) -> None:
     """Raise ``ConstraintError`` if any row breaks a rule. ``read`` supplies the tables and their parents.
 
     Every rule is put as an allowance of rows per key value, so that one shuffle checks all rules of all tables.
+
+    Where ``unchecked`` tells what has happened to a table, only that is checked. Stored rows are then shuffled only if
+    they share a key with a new row, and their references are read only if a parent has lost rows.
     """
+    broken = violations(specs, read, unchecked)
+    if broken is not None and (found := broken.collect()):
+        raise ConstraintError({(table, rule): n_rows for table, rule, n_rows in found})
+
+
+def violations(
+    specs: Sequence[TableSpec],
+    read: Callable[[TableSpec], DataFrame],
+    unchecked: Callable[[TableSpec], Unchecked | None],
+) -> DataFrame | None:
+    """The ``table``, ``rule`` and ``n_rows`` for which ``enforce`` raises; None if there is nothing to check."""
     read = cache(read)
-    tallies = [tally for spec in specs for tally in _tallies(spec, read(spec))]
-    if not tallies:
-        return
+    counted, touching, stored = [], [], []
+    for spec in specs:
+        since = unchecked(spec)
+        for tally in _tallies(spec, read(spec)):
+            if since is None:
+                counted.append((read(tally.table), tally))
+                continue
+            new, lost = since.rows, since.lost_parents.get(tally.parent)
+            changed = new if tally.n_rows else lost
+            if changed is not None and tally.key:
+                touching.append((changed, tally))
+            if lost is not None or (new is not None and tally.allowance):
+                stored.append((read(tally.table), tally))
+            elif new is not None:
+                counted.append((new, tally))
+    if not (tallies := [tally for _, tally in counted + stored]):
+        return None
+
     rules = list(dict.fromkeys(tally.rule for tally in tallies))
     slots = [f"key_{position}" for position in range(max(len(tally.key) for tally in tallies))]
-
-    by_scan = defaultdict(list)
-    for tally in tallies:
-        by_scan[tally.table, bool(tally.key)].append(tally)
-    counted = union_all(
-        read(table)
-        .where(" OR ".join(f"({tally.applies})" for tally in group))
-        .selectExpr(f"inline(array({', '.join(tally.sql(rules.index(tally.rule), slots) for tally in group)}))")
-        for (table, _), group in by_scan.items()
-    )
-    broken = (
-        counted.where("applies")
+    entries = [_entries(counted, rules, slots)] if counted else []
+    if stored:
+        digest = F.xxhash64("rule", *slots).alias("digest")
+        touched = KeySet(_entries(touching, rules, slots).select(digest))
+        entries.append(touched.filter(_entries(stored, rules, slots).select("*", digest)))
+    names = ", ".join(f"struct({sql_text(table)} AS table, {sql_text(rule)} AS rule)" for table, rule in rules)
+    return (
+        union_all(entries)
         .groupBy("rule", *slots)
         .agg(F.sum("n_rows").alias("n_rows"), F.max("allowance").alias("allowance"))
         .where("n_rows > allowance")
         .groupBy("rule")
-        .sum("n_rows")
-        .collect()
+        .agg(F.sum("n_rows").alias("n_rows"))
+        .selectExpr(f"array({names})[rule] AS name", "n_rows")
+        .select("name.*", "n_rows")
     )
-    if broken:
-        raise ConstraintError({rules[number]: n_rows for number, n_rows in broken})
 
 
 @dataclass(frozen=True)
@@ -111,6 +153,7 @@ class _Tally:
     condition: str = "true"
     n_rows: int = 1
     allowance: int = 0
+    parent: TableSpec | None = None
 
     @property
     def applies(self) -> str:
@@ -132,10 +175,26 @@ def _tallies(spec: TableSpec, rows: DataFrame) -> Iterator[_Tally]:
     for key in filter(None, [spec.primary_key, *spec.unique]):
         yield _Tally((spec.name, f"unique {', '.join(key)}"), spec, key, allowance=1)
     for field in spec.fields:
-        if field.parent:
+        if parent := field.parent:
             rule = (spec.name, f"foreign key {field.name}")
-            yield _Tally(rule, spec, [field.name])
-            yield _Tally(rule, field.parent, field.parent.primary_key, n_rows=0, allowance=2**63 - 1)
+            yield _Tally(rule, spec, [field.name], parent=parent)
+            yield _Tally(rule, parent, parent.primary_key, n_rows=0, allowance=2**63 - 1, parent=parent)
+
+
+def _entries(
+    sources: Sequence[tuple[DataFrame, _Tally]], rules: Sequence[tuple[str, str]], slots: Sequence[str]
+) -> DataFrame:
+    """One row for each tally and each of its source's rows that it applies to. A source's keys are read together."""
+    by_scan = defaultdict(list)
+    for rows, tally in sources:
+        by_scan[rows, bool(tally.key)].append(tally)
+    entries = union_all(
+        rows.where(" OR ".join(f"({tally.applies})" for tally in group)).selectExpr(
+            f"inline(array({', '.join(tally.sql(rules.index(tally.rule), slots) for tally in group)}))"
+        )
+        for (rows, _), group in by_scan.items()
+    )
+    return entries.where("applies")
 
 
 def _check_rules(spec: TableSpec) -> list[tuple[str, str]]:

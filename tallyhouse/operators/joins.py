@@ -19,13 +19,18 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     better. Measuring first saves that shuffle. A table beyond the limit is joined by shuffle like any other.
     """
     stored = materialize(table)
-    n_rows, size = _measure(stored)
+    n_rows, size = stored.selectExpr("count(*)", size_sql(stored)).first()
     return F.broadcast(narrowed(stored, n_rows)) if size <= max_bytes else stored
 
 
-def is_small(stored: DataFrame) -> bool:
+def is_small(stored: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """Whether a table that is cheap to read again measures little enough to be broadcast."""
-    return _measure(stored)[1] <= MAX_BROADCAST_BYTES
+    return stored.selectExpr(size_sql(stored)).first()[0] <= max_bytes
+
+
+def size_sql(table: DataFrame) -> str:
+    """An aggregate for about how many bytes a table takes in memory."""
+    return f"coalesce(sum(octet_length(STRING(struct(*))) + {8 * len(table.columns)}), 0)"
 
 
 def lookup(
@@ -83,8 +88,3 @@ def join_many(
     in_blocks = spread_out.join(dealt(partners, "_partner", "_row"), key).drop("_row_block", "_partner_block")
     uncrowded = (lookup(side, grids, on, how="left_anti") for side in (rows, partners))
     return lookup(*uncrowded, on, how="inner").unionByName(in_blocks)
-
-
-def _measure(table: DataFrame) -> tuple[int, int]:
-    size = f"coalesce(sum(octet_length(STRING(struct(*))) + {8 * len(table.columns)}), 0)"
-    return table.selectExpr("count(*)", size).first()

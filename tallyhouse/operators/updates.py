@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.comparison import compare
 from tallyhouse.functions.sql import sql_text
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_group
 
 
@@ -56,6 +57,39 @@ def merge_by_key(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> Dat
     return merged.select(*key, "row.*", "action")
 
 
+def diff_by_key(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
+    """What turns one version of a table into the next: ``action`` (insert, update or delete), ``before``, ``after``.
+
+    The last two are whole rows, or null where there is none. Null equals null, in keys as in values.
+    """
+    row = F.struct(*old.columns)
+    before, after = old.select(row.alias("before")), new.select(row.alias("after"))
+    same_key = " AND ".join(f"before.`{column}` <=> after.`{column}`" for column in key)
+    action = first_reason({"insert": "before IS NULL", "delete": "after IS NULL", "update": "before != after"})
+    return before.join(after, F.expr(same_key), "full").select(action.alias("action"), "*").where("action IS NOT NULL")
+
+
+def changed_rows(changes: DataFrame) -> DataFrame:
+    """Each change of ``diff_by_key`` as its ``action`` and the row that it leaves, or that it deletes."""
+    return changes.select("action", F.coalesce("after", "before").alias("row")).select("action", "row.*")
+
+
+def signed_rows(changes: DataFrame) -> DataFrame:
+    """The rows that the changes of ``diff_by_key`` retract, with a ``sign`` of -1, and those they add, with 1."""
+    sides = "inline(array(struct(before AS row, -1L AS sign), struct(after AS row, 1L AS sign)))"
+    return changes.selectExpr(sides).where("row IS NOT NULL").select("row.*", "sign")
+
+
+def with_outdated(changes: DataFrame, rows: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Add whether each change ``is_outdated``: the stored row with its key has reached its ``version`` or a later one.
+
+    Versions compare column by column, nulls first, so a row that no change has touched outdates none.
+    """
+    stored = rows.select(*key, F.struct(*version).alias("_stored"))
+    is_outdated = F.coalesce(F.struct(*version) <= F.col("_stored"), F.lit(False))
+    return lookup(changes, stored, key).withColumn("is_outdated", is_outdated).drop("_stored")
+
+
 def compare_by_key(old: DataFrame, new: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """For the keys in both versions of a table, how each old value compares with the new, as ``<column>_cmp``."""
     both = old.alias("old").join(new.alias("new"), list(key))

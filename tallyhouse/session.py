@@ -106,6 +106,12 @@ def narrowed(rows: DataFrame, at_most: int) -> DataFrame:
     return rows.coalesce(max(rows.sparkSession.sparkContext.defaultParallelism, at_most // ROWS_PER_TASK))
 
 
+def condense(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for narrow rows that may be far fewer than their source: they are read in fewer tasks."""
+    stored = materialize(rows)
+    return narrowed(stored, stored.count())
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that the small jobs of one do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -5,25 +5,22 @@ view of its rows in one common view, and a single statement points that view at
 other tables from a reader's plan, and pushes filters and columns down to the files as usual.
 """
 
-import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tallyhouse.functions.sql import sql_name, sql_text
+from tallyhouse.functions.sql import sql_name, sql_text, table_name, unique_name
+from tallyhouse.sources.layout import DELETED, month_column, month_sql, patch_spec, with_month
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.warehouse import Snapshot
 
 
-def table_name(namespace: str, name: str) -> str:
-    return f"{sql_name(namespace)}.{sql_name(name)}"
-
-
 def expose(snapshot: Snapshot, namespace: str, specs: Sequence[TableSpec], raw: Sequence[TableSpec] = ()) -> None:
     """Offer the tables in ``namespace``, and the ``raw`` ones in ``<namespace>_raw``, all as of one release.
 
     After a stop at any point, readers see either the release that was offered before or this one. The files are
-    reached through external tables in ``<namespace>_files``; dropping one of those removes no data.
+    reached through external tables in ``<namespace>_files``; dropping one of those removes no data. A table that
+    is stored by month shows that month in one more column, and a filter on it skips the other months' files.
     """
     spark, files = snapshot.spark, f"{namespace}_files"
     homes = dict.fromkeys(specs, namespace) | dict.fromkeys(raw, f"{namespace}_raw")
@@ -34,16 +31,16 @@ def expose(snapshot: Snapshot, namespace: str, specs: Sequence[TableSpec], raw:
         cells = (
             f"{sql_name(column.name) if spec is own else f'CAST(NULL AS {column.type})'} AS {_cell(spec, column.name)}"
             for spec in homes
-            for column in spec.fields
+            for column in with_month(spec).fields
         )
         return f"SELECT {sql_text(own.name)} AS owner, {', '.join(cells)} FROM ({_rows_sql(snapshot, own, files)})"
 
-    common = table_name(files, _unique_name("current", [(spec.name, spec.ddl) for spec in homes]))
+    common = table_name(files, unique_name("current", [(spec.name, with_month(spec).ddl) for spec in homes]))
     define_view(spark, common, " UNION ALL ".join(map(branch, homes)))
     for spec, home in homes.items():
         name, origin = table_name(home, spec.name), f"Rows of {common}"
         if not (spark.catalog.tableExists(name) and spark.catalog.getTable(name).description == origin):
-            columns = ", ".join(f"{_cell(spec, column)} AS {sql_name(column)}" for column in spec.columns)
+            columns = ", ".join(f"{_cell(spec, column)} AS {sql_name(column)}" for column in with_month(spec).columns)
             own_rows = f"SELECT {columns} FROM {common} WHERE owner = {sql_text(spec.name)}"
             spark.sql(f"CREATE OR REPLACE VIEW {name} COMMENT {sql_text(origin)} AS {own_rows}")
 
@@ -56,22 +53,21 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
 def _rows_sql(snapshot: Snapshot, spec: TableSpec, namespace: str) -> str:
     """SQL for what ``snapshot.read`` returns, over one external table per folder."""
 
-    def scan(folder: str) -> str:
-        name = table_name(namespace, _unique_name(spec.name, [folder, spec.ddl]))
-        snapshot.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({spec.ddl}) USING parquet LOCATION {sql_text(folder)}")
-        return f"SELECT * FROM {name} WHERE {snapshot.current_rows(folder)}"
-
-    rows = " UNION ALL ".join(map(scan, snapshot.folders(spec)))
-    for patch in map(scan, snapshot.patches(spec)):
-        key = ", ".join(map(sql_name, spec.primary_key))
-        columns = ", ".join(map(sql_name, spec.columns))
-        rows = f"SELECT {columns} FROM ({rows}) LEFT ANTI JOIN ({patch}) USING ({key}) UNION ALL {patch}"
+    def scan(folder: str, stored_as: TableSpec) -> str:
+        layout = snapshot.layout(folder)
+        name = layout.register(snapshot.spark, namespace, stored_as, folder)
+        lacks_month = spec.monthly_by and not layout.monthly
+        month = f", {month_sql(sql_name(spec.monthly_by))} AS {month_column(spec)}" if lacks_month else ""
+        return f"SELECT *{month} FROM {name} WHERE {snapshot.current_rows(folder)}"
+
+    columns = ", ".join(map(sql_name, with_month(spec).columns))
+    same_key = " AND ".join(f"kept.{column} <=> patch.{column}" for column in map(sql_name, spec.key))
+    rows = " UNION ALL ".join(scan(folder, spec) for folder in snapshot.folders(spec))
+    for patch in (scan(folder, patch_spec(spec)) for folder in snapshot.patches(spec)):
+        rows = f"""SELECT {columns} FROM ({rows}) AS kept LEFT ANTI JOIN ({patch}) AS patch ON {same_key}
+            UNION ALL SELECT {columns} FROM ({patch}) WHERE {DELETED} IS NOT TRUE"""
     return rows
 
 
 def _cell(spec: TableSpec, column: str) -> str:
     return sql_name(f"{spec.name}__{column}")
-
-
-def _unique_name(prefix: str, content: object) -> str:
-    return f"{prefix}_{hashlib.sha256(repr(content).encode()).hexdigest()[:16]}"

@@ -47,6 +47,9 @@ class TableSpec:
         primary_key: Columns that are never null and together identify a row.
         unique: Column groups that no two rows share; nulls never collide.
         checks: SQL conditions by rule name; a row breaks one only if it is false, not if it is null.
+        nullable_key: Without a primary key, the columns that identify a row when null counts as a value.
+        bucketed_by: A column by which the table is stored in buckets, so that joins on it need no shuffle.
+        monthly_by: A date column by whose month the table is stored, so that reading a period skips the others.
     """
 
     name: str
@@ -54,6 +57,18 @@ class TableSpec:
     primary_key: Sequence[str] = ()
     unique: Sequence[Sequence[str]] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
+    nullable_key: Sequence[str] = ()
+    bucketed_by: str | None = None
+    monthly_by: str | None = None
+
+    @property
+    def key(self) -> list[str]:
+        """The columns by which a change finds its row."""
+        return list(self.primary_key or self.nullable_key)
+
+    @property
+    def parents(self) -> list[TableSpec]:
+        return list(dict.fromkeys(column.parent for column in self.fields if column.parent))
 
     @property
     def columns(self) -> list[str]:
@@ -97,10 +112,10 @@ class TableSpec:
         declared = {column.name: column for column in (*self.fields, *fields)}
         return replace(self, fields=list(declared.values()), **rules)
 
-    def quarantine(self, name: str) -> TableSpec:
+    def quarantine(self, name: str, nullable_key: Sequence[str] = ()) -> TableSpec:
         """A table for rows refused from this one: the same columns without their rules, and a ``reason``."""
         types = {column.name: column.type for column in self.fields}
-        return TableSpec(name, plain_fields(**types, reason="string"))
+        return TableSpec(name, plain_fields(**types, reason="string"), nullable_key=nullable_key)
 
 
 def plain_fields(**types: str) -> list[Field]:

@@ -3,6 +3,9 @@
 Data is only ever written to new folders, ``<root>/<table>/<random name>``. A *release* becomes visible when its
 manifest, ``<root>/_releases/<number>.json``, names the folders that now make up each table. A job that stops
 earlier leaves nothing that a reader can see, and is simply run again. One job writes to a warehouse at a time.
+
+A small change to a large table is written as a *patch*: the rows that it inserts, updates or deletes, which readers
+lay over the table by key.
 """
 
 from __future__ import annotations
@@ -13,15 +16,21 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import date
+from itertools import product
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.constraints import enforce
-from tallyhouse.operators.updates import last_by_key, replace_by_key, union_all
-from tallyhouse.session import configure, new_run_folder
+from tallyhouse.functions.sql import unique_name
+from tallyhouse.operators.constraints import Unchecked, enforce
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.key_set import KeySet, within
+from tallyhouse.operators.updates import changed_rows, diff_by_key, last_by_key, replace_by_key, union_all
+from tallyhouse.session import configure, materialize, new_run_folder, shuffle_tasks
 from tallyhouse.sources.files import Folder, absolute_path, stored_bytes
+from tallyhouse.sources.layout import DELETED, Layout, patch_spec
 from tallyhouse.sources.spec import TableSpec
 
 PARALLEL_WRITES = 8
@@ -30,6 +39,8 @@ PARALLEL_WRITES = 8
 MERGE_FAN_IN = 4
 # A folder larger than this holds more than the description of a table without rows.
 MAX_EMPTY_BYTES = 8192
+# The note with the number of buckets. Unless one is recorded, the first write takes the session's shuffle partitions.
+BUCKETS_NOTE = "buckets"
 
 
 class Snapshot:
@@ -48,6 +59,9 @@ class Snapshot:
         # By folder: the conditions of its rows that were replaced, and the bytes once written that it holds.
         self._replaced: dict[str, list[str]] = dict(manifest.get("replaced", {}))
         self._weights: dict[str, int] = dict(manifest.get("weights", {}))
+        self._layouts: dict[str, dict] = dict(manifest.get("layouts", {}))
+        # By table: the rules that it was last found to keep, its parents, and the folders that they all had then.
+        self._checked: dict[str, dict] = dict(manifest.get("checked", {}))
 
     def has(self, spec: TableSpec) -> bool:
         return spec.name in self._folders
@@ -60,12 +74,22 @@ class Snapshot:
         """A small value that a release has recorded under this name."""
         return self._notes.get(name, default)
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """The table's rows. A table that was never written is empty."""
-        if not self.has(spec):
-            return spec.empty(self.spark)
-        rows, patches = self._scan(spec, self.folders(spec)), self.patches(spec)
-        return replace_by_key(rows, self._scan_patches(spec, patches), spec.primary_key) if patches else rows
+    def read(self, spec: TableSpec, period: tuple[date, date] | None = None) -> DataFrame:
+        """The table's rows. A table that was never written is empty.
+
+        Of a table stored by month, a ``period`` from a first to a last day reads only the files of its months.
+        """
+        rows = union_all(self._layers(spec, period))
+        return rows.where(F.col(spec.monthly_by).between(*period)) if period else rows
+
+    def join(self, left: TableSpec, right: TableSpec) -> DataFrame:
+        """Join two tables on the column that both are bucketed by. Of other columns in both, the left one is kept.
+
+        Patched rows are joined apart from the others, which thus meet bucket by bucket without a shuffle.
+        """
+        repeated = set(left.columns) - {left.bucketed_by}
+        pairs = product(self._layers(left), self._layers(right))
+        return union_all(rows.join(partners.drop(*repeated), left.bucketed_by) for rows, partners in pairs)
 
     def unseen(self, feed: DataFrame, number: str, *specs: TableSpec) -> DataFrame:
         """The messages of a feed, each once, whose ``number`` stands in none of the given tables.
@@ -91,14 +115,31 @@ class Snapshot:
         """SQL for the rows of a folder that have not been replaced."""
         return " AND ".join(f"({condition}) IS NOT TRUE" for condition in self._replaced.get(folder, [])) or "true"
 
-    def _scan(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
+    def layout(self, folder: str) -> Layout:
+        return Layout(**self._layouts.get(folder, {}))
+
+    def _layers(self, spec: TableSpec, period: tuple[date, date] | None = None) -> list[DataFrame]:
+        if not self.has(spec):
+            return [spec.empty(self.spark)]
+        return self._patched(spec, self._scan(spec, self.folders(spec), period), self.patches(spec))
+
+    def _patched(self, spec: TableSpec, rows: DataFrame, patches: Sequence[str]) -> list[DataFrame]:
+        """The rows that no patch names and, if there are patches, the rows that those leave."""
+        if not patches:
+            return [rows]
+        named = self._scan(spec, patches).select(spec.key)
+        untouched = lookup(rows, named, spec.key, how="left_anti", nulls_match=True)
+        return [untouched, self._scan_patches(spec, patches).where(f"{DELETED} IS NOT TRUE").drop(DELETED)]
+
+    def _scan(self, spec: TableSpec, folders: Sequence[str], period: tuple[date, date] | None = None) -> DataFrame:
         alike = defaultdict(list)
         for folder in folders:
-            alike[self.current_rows(folder)].append(folder)
-        return union_all(self.spark.read.schema(spec.ddl).parquet(*own).where(rows) for rows, own in alike.items())
+            alike[self.layout(folder), self.current_rows(folder)].append(folder)
+        scans = (layout.read(self.spark, spec, own, period).where(rows) for (layout, rows), own in alike.items())
+        return union_all(scans)
 
     def _scan_patches(self, spec: TableSpec, folders: Sequence[str]) -> DataFrame:
-        return last_by_key([self._scan(spec, [folder]) for folder in folders], spec.primary_key)
+        return last_by_key([self._scan(patch_spec(spec), [folder]) for folder in folders], spec.key)
 
     def _manifest(self) -> dict:
         named = {folder for own in (*self._folders.values(), *self._patches.values()) for folder in own}
@@ -110,6 +151,11 @@ class Snapshot:
             "opened": sorted(set(self._opened)),
             "replaced": {folder: value for folder, value in self._replaced.items() if folder in named},
             "weights": {folder: value for folder, value in self._weights.items() if folder in named},
+            "layouts": {folder: value for folder, value in self._layouts.items() if folder in named},
+            "checked": {
+                table: {**record, "folders": sorted(named.intersection(record["folders"]))}
+                for table, record in self._checked.items()
+            },
         }
 
 
@@ -126,6 +172,7 @@ class Release(Snapshot):
         self._patch = patch
         self._pool = ThreadPoolExecutor(PARALLEL_WRITES)
         self._writes: dict[str, list[Future]] = {}
+        self._changes: dict[str, DataFrame] = {}
 
     def __enter__(self) -> Release:
         return self
@@ -142,10 +189,6 @@ class Release(Snapshot):
         else:
             self._manifests.create(_manifest_name(self.number), json.dumps(self._manifest(), indent=1))
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        self._await_writes(spec.name)
-        return super().read(spec)
-
     def adopt(self, spec: TableSpec, path: str) -> None:
         """Start a table from existing Parquet data, once, without copying or ever changing it.
 
@@ -173,6 +216,7 @@ class Release(Snapshot):
         """Put ``rows`` in place of those that meet an SQL condition. All other rows stay in the files they are in."""
         if self.patches(spec):
             self.compact(spec)
+        self._doubt_children(spec)
         for folder in self.folders(spec):
             self._replaced[folder] = list(dict.fromkeys([*self._replaced.get(folder, []), condition]))
         return self.append(spec, rows)
@@ -180,18 +224,39 @@ class Release(Snapshot):
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Insert or replace whole rows, at most one per primary key."""
         rows = spec.conform(rows)
-        if not (self._patch and self.has(spec)):
+        if self._patch and self.has(spec):
+            self._add_patch(spec, rows)
+        else:
             self.replace(spec, replace_by_key(self.read(spec), rows, spec.primary_key))
+
+    def sync(self, spec: TableSpec, rows: DataFrame, scope: KeySet | None = None) -> None:
+        """Make ``rows`` the whole table, or all of its rows that have a key in ``scope``.
+
+        With a scope, or in a release that patches, only the differences from a stored table are written.
+        """
+        if not (self.has(spec) and (self._patch or scope)):
+            self.replace(spec, rows)
             return
-        earlier = self._merge_tail(spec, self.patches(spec), self._scan_patches)
-        folder, _ = self._write(spec, rows)
-        self._patches[spec.name] = [*earlier, folder]
+        changes = materialize(diff_by_key(within(scope, self.read(spec)), spec.conform(rows), spec.key))
+        self._changes[spec.name] = changes
+        if not changes.isEmpty():
+            self._add_patch(spec, changed_rows(changes).withColumn(DELETED, F.col("action") == "delete"))
+
+    def changes(self, spec: TableSpec) -> DataFrame:
+        """What the last ``sync`` of a table, or else this release, did to it, as ``diff_by_key`` gives it."""
+        if spec.name in self._changes:
+            return self._changes[spec.name]
+        return diff_by_key(self._base.read(spec), self.read(spec), spec.key)
 
     def admit(self, spec: TableSpec, rows: DataFrame) -> None:
         """Append ``rows``, but raise ``ConstraintError`` before writing if the table would then break a rule."""
-        proposed = self.read(spec).unionByName(spec.with_defaults(rows))
-        enforce([spec], lambda table: proposed if table is spec else self.read(table))
+        new, since = spec.with_defaults(rows), self._unchecked(spec)
+        proposed = self.read(spec).unionByName(new)
+        if since:
+            since = Unchecked(new if since.rows is None else since.rows.unionByName(new), since.lost_parents)
+        enforce([spec], lambda table: proposed if table is spec else self.read(table), lambda _: since)
         self.append(spec, rows)
+        self._record_check(spec)
 
     def compact(self, spec: TableSpec) -> None:
         """Rewrite a table into one folder, without its replaced rows and with its patches applied."""
@@ -202,6 +267,8 @@ class Release(Snapshot):
         for spec in specs:
             self._folders.pop(spec.name, None)
             self._patches.pop(spec.name, None)
+            self._checked.pop(spec.name, None)
+            self._doubt_children(spec)
             self._opened = [table for table in self._opened if table != spec.name]
         self._replaced = self._manifest()["replaced"]
 
@@ -215,10 +282,56 @@ class Release(Snapshot):
             self._runs.append(run)
 
     def check(self, *specs: TableSpec) -> None:
-        """Raise ``ConstraintError``, and so publish nothing, if the written rows break a rule of their tables."""
-        enforce(specs, self.read)
+        """Raise ``ConstraintError``, and so publish nothing, if the written rows break a rule of their tables.
+
+        The warehouse remembers what has passed, so only what any release wrote or deleted since is checked.
+        """
+        enforce(specs, self.read, self._unchecked)
+        for spec in specs:
+            self._record_check(spec)
+
+    def _layers(self, spec: TableSpec, period: tuple[date, date] | None = None) -> list[DataFrame]:
+        self._await_writes(spec.name)
+        return super()._layers(spec, period)
+
+    def _unchecked(self, spec: TableSpec) -> Unchecked | None:
+        """What has happened to a table since it passed a check; None if all of it needs one."""
+        record = self._checked.get(spec.name, {})
+        if record.get("rules") != unique_name(spec.name, spec) or set(record["folders"]).isdisjoint(self.folders(spec)):
+            return None
+        for table in (spec, *spec.parents):
+            self._await_writes(table.name)
+
+        def new(folders: Sequence[str]) -> list[str]:
+            return [folder for folder in folders if folder not in record["folders"] and self._weights.get(folder) != 0]
+
+        folders, patches = new(self.folders(spec)), new(self.patches(spec))
+        added = self._scan(spec, folders) if folders else spec.empty(self.spark)
+        patched = {parent: own for parent in spec.parents if (own := new(self.patches(parent)))}
+        lost = {parent: self._scan(patch_spec(parent), own).where(DELETED) for parent, own in patched.items()}
+        return Unchecked(
+            union_all(self._patched(spec, added, patches)) if folders or patches else None,
+            {parent: rows for parent, rows in lost.items() if not rows.isEmpty()},
+        )
+
+    def _record_check(self, spec: TableSpec) -> None:
+        folders = [folder for table in (spec, *spec.parents) for folder in self.folders(table) + self.patches(table)]
+        parents = [parent.name for parent in spec.parents]
+        self._checked[spec.name] = {"rules": unique_name(spec.name, spec), "parents": parents, "folders": folders}
+
+    def _doubt_children(self, spec: TableSpec) -> None:
+        """A table may lose rows without a record of which, so the tables that refer to it need a whole check again."""
+        for table, record in list(self._checked.items()):
+            if spec.name in record["parents"]:
+                self._checked.pop(table, None)
+
+    def _add_patch(self, spec: TableSpec, rows: DataFrame) -> None:
+        earlier = self._merge_tail(patch_spec(spec), self.patches(spec), self._scan_patches)
+        folder, _ = self._write(patch_spec(spec), rows)
+        self._patches[spec.name] = [*earlier, folder]
 
     def _rewrite(self, spec: TableSpec, rows: DataFrame) -> Future[DataFrame]:
+        self._doubt_children(spec)
         folder, written = self._write(spec, rows)
         self._folders[spec.name] = [folder]
         self._patches.pop(spec.name, None)
@@ -250,11 +363,16 @@ class Release(Snapshot):
     def _write(self, spec: TableSpec, rows: DataFrame, weight: int | None = None) -> tuple[str, Future[DataFrame]]:
         folder = f"{self.root}/{spec.name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
         is_addition = self._base.has(spec)
+        # All tables of a warehouse keep one number of buckets, so that any two of them can meet bucket by bucket.
+        buckets = self._notes.setdefault(BUCKETS_NOTE, shuffle_tasks(self.spark)) if spec.bucketed_by else 0
+        layout = Layout(spec.bucketed_by, buckets, monthly=spec.monthly_by is not None)
+        if layout != Layout():
+            self._layouts[folder] = layout._asdict()
 
         @inheritable_thread_target(self.spark)
         def write() -> DataFrame:
-            spec.conform(rows).write.parquet(folder)
-            stored, size = self.spark.read.schema(spec.ddl).parquet(folder), stored_bytes(self.spark, folder)
+            layout.write(spec.conform(rows), spec, folder)
+            stored, size = layout.read(self.spark, spec, [folder]), stored_bytes(self.spark, folder)
             adds_nothing = is_addition and size <= MAX_EMPTY_BYTES and stored.isEmpty()
             self._weights[folder] = 0 if adds_nothing else weight or size
             return stored

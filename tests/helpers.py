@@ -52,6 +52,27 @@ def largest_task_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows a query writes to all its shuffles."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        children, metric = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = metric.get().value() if metric.isDefined() else 0
+        return own + sum(below(children.apply(number)) for number in range(children.size()))
+
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan()
+    return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
+
+
+def rows_written(warehouse, spec: TableSpec) -> int:
+    """How many rows of a table the newest release has written."""
+    files = Path(warehouse.root.removeprefix("file:"), spec.name).glob(f"{warehouse.snapshot().number:08d}-*/**/part-*")
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def connect(folder: str):
     """A DuckDB connection with a view for each input table in ``folder``."""
     connection = duckdb.connect()
