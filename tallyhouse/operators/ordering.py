@@ -65,6 +65,7 @@ def with_previous(rows: DataFrame, by: Sequence[str], order: Sequence[str], bloc
 
     Rows that are equal in ``by`` and ``order`` must be copies, and count once. If one group would hold up its
     task, the sorted table is cut into blocks of ``block_rows`` that each get the last row of the block before.
+    Without ``by``, the whole table is one group.
     """
     previous = F.lag(F.struct(*(column for column in rows.columns if column not in by)))
     if not _has_hot_group(rows, by, block_rows):
@@ -105,6 +106,6 @@ def _has_hot_group(rows: DataFrame, by: Sequence[str], block_rows: int) -> bool:
     Groups are counted by hash bucket, a few per task, so that the count shuffles next to nothing.
     """
     tasks = shuffle_tasks(rows.sparkSession)
-    sizes = rows.groupBy(F.pmod(F.xxhash64(*by), 4 * tasks)).count()
+    sizes = rows.groupBy(F.pmod(F.xxhash64(F.struct(*by)), 4 * tasks)).count()
     largest, total = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
     return largest > max(block_rows, total / tasks)

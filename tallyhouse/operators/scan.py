@@ -1,23 +1,30 @@
-"""A running state per key, for updates whose order matters and that no window aggregate can express."""
+"""A running state per key, for updates whose order matters and that no window aggregate can express.
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+Rows are gathered into sorted *blocks* of bounded size and folded by Spark's ``aggregate``, so no row leaves the JVM.
+An ordinary key is one block. A hot key is many, which are folded side by side once the state in which it enters each
+is known. Those states come from folding whole *stretches* of blocks, with only the columns that the step reads.
+"""
+
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import chain, count, pairwise
+from itertools import count
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
-
-from tallyhouse.operators.ordering import POSITION, SLICE, slices
-from tallyhouse.session import store
 
-State = int | None
+from tallyhouse.operators.joins import broadcast_if_small, lookup
+from tallyhouse.operators.key_set import KeySet
+from tallyhouse.operators.ordering import with_serial
+from tallyhouse.operators.updates import union_all
+from tallyhouse.session import shuffle_tasks, store
 
-# In how many passes the slices of a key are also tried from states that are only guessed.
-GUESSING_PASSES = 3
+# A key is hot if it exceeds a task's fair share of the rows, counted as at least and at most so many.
+HOT_ROWS = 64, 1024
+# A hot key's blocks are this many times smaller than that, so that they spread evenly.
+BLOCKS_PER_SHARE = 8
+STRETCH_ROWS = 2**18
+# In how many passes the later stretches of a key are also tried from states that are only guessed.
+GUESSING_PASSES = 4
 
 
 def ordered_scan(
@@ -25,113 +32,121 @@ def ordered_scan(
     key: str,
     order: Sequence[str],
     inputs: Sequence[str],
-    step: Callable[..., State],
-    initial: State = None,
+    step: Callable[..., Column],
+    initial: int | None = None,
+    stretch_rows: int = STRETCH_ROWS,
 ) -> DataFrame:
     """Run ``state = step(state, *inputs)`` over each key's rows in order, starting from ``initial``.
 
-    Adds ``state``, as it is after the row, and ``is_last``, which marks each key's final row. Keys must not be null.
-
-    The table is sorted into slices of even size, which are streamed through in batches. No key is ever held in
-    memory, and a key with very many rows spans many slices: the state in which it enters each is worked out first,
-    and then all slices run side by side.
+    ``step`` takes and returns columns; the state is a nullable whole number. Adds ``state``, as it is after the row,
+    and ``is_last``, which marks each key's final row. Keys must not be null, and ``rows`` is read more than once.
+    No task holds more than ``stretch_rows`` rows of one key.
     """
-    placed = slices(rows, [key, *order])
-    scan = _Scan(key, inputs, step, initial, _cut_keys(placed, key))
-    entering, sliced = scan.entering_states(placed), placed.drop(POSITION)
-    schema = StructType([*sliced.schema, StructField("state", LongType()), StructField("is_last", BooleanType())])
-    return sliced.mapInArrow(lambda batches: scan.annotate(batches, entering), schema).drop(SLICE)
-
-
-def _cut_keys(sliced: DataFrame, key: str) -> dict[object, list[int]]:
-    """The keys that span several slices, each with its slices in order. There are fewer of them than slices."""
-    spans = defaultdict(list)
-    for number, first_key, last_key in sorted(sliced.groupBy(SLICE).agg(F.min(key), F.max(key)).collect()):
-        for value in {first_key, last_key}:
-            spans[value].append(number)
-    return {value: span for value, span in spans.items() if len(span) > 1}
+    others = [column for column in rows.columns if column not in (key, *order)]
+    scan = _Scan(key, [*order, *others], inputs, step, F.lit(initial).cast("bigint"))
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_size"))
+    total, largest = sizes.selectExpr("coalesce(sum(_size), 0)", "coalesce(max(_size), 0)").first()
+    share = min(max(total // shuffle_tasks(rows.sparkSession), HOT_ROWS[0]), HOT_ROWS[1])
+    if largest <= share:
+        blocks = scan.whole_keys(rows)
+    else:
+        hot = broadcast_if_small(sizes.where(f"_size > {share}").select(key))
+        ordinary, crowded = (lookup(rows, hot, [key], how=how) for how in ("left_anti", "left_semi"))
+        numbered = with_serial(crowded, "_serial", [key, *order])
+        cut = scan.cut_keys(numbered, share // BLOCKS_PER_SHARE, stretch_rows, largest)
+        blocks = scan.whole_keys(ordinary).unionByName(cut)
+
+    folded = blocks.withColumn("_states", F.slice(_states(F.col("_rows"), F.col("_start"), scan.advance), 2, share))
+    pairs = F.posexplode_outer(F.arrays_zip("_rows", "_states")).alias("_number", "_pair")
+    return (
+        folded.select(key, F.expr("IF(_is_final, size(_rows) - 1, -1) AS _last"), pairs)
+        .selectExpr(key, "_pair._rows.*", "_pair._states AS state", "_number = _last AS is_last")
+        .select(*rows.columns, "state", "is_last")
+    )
+
+
+def _states(items: Column, start: Column, advance: Callable[[Column, Column], Column]) -> Column:
+    """``start`` and the state after each item."""
+    return F.aggregate(
+        items,
+        F.array(start).cast("array<bigint>"),
+        lambda states, item: F.concat(states, F.array(advance(F.element_at(states, -1), item))),
+    )
 
 
 @dataclass(frozen=True)
 class _Scan:
+    """Makes blocks: the key, its sorted ``_rows``, the state at their ``_start``, and whether each ``_is_final``."""
+
     key: str
+    columns: Sequence[str]
     inputs: Sequence[str]
-    step: Callable[..., State]
-    initial: State
-    cut_keys: Mapping[object, list[int]]
-
-    @property
-    def leaving_keys(self) -> dict[int, object]:
-        """By slice, the key that goes on in the next slice."""
-        return {number: value for value, span in self.cut_keys.items() for number in span[:-1]}
-
-    def entering_states(self, sliced: DataFrame) -> dict[int, State]:
-        """By slice, the state in which a cut key enters it.
-
-        Each pass settles at least one more slice of every key. The first few also try the later slices from likely
-        states, and a trial counts only if its start turns out to be the true one. That settles a state which forgets
-        its past, as one with a floor or a reset does, however many slices there are. Any other state then goes on
-        from slice to slice, reading each once, so the work stays linear in the rows.
+    step: Callable[..., Column]
+    initial: Column
+
+    def advance(self, state: Column, row: Column) -> Column:
+        return self.step(state, *(row[name] for name in self.inputs)).cast("bigint")
+
+    def whole_keys(self, rows: DataFrame) -> DataFrame:
+        blocks = rows.groupBy(self.key).agg(self._sorted_rows())
+        return blocks.withColumns({"_start": self.initial, "_is_final": F.lit(True)})
+
+    def cut_keys(self, numbered: DataFrame, block_rows: int, stretch_rows: int, most_rows: int) -> DataFrame:
+        ends = numbered.groupBy(self.key).agg(F.min("_serial").alias("_first"), F.max("_serial").alias("_last"))
+        per_stretch = max(stretch_rows // block_rows, 1)
+        blocks = (
+            lookup(numbered, ends, [self.key], how="inner")
+            .groupBy(self.key, F.expr(f"(_serial - _first) DIV {block_rows} AS _block"))
+            .agg(self._sorted_rows(), F.expr("any(_serial = _last) AS _is_final"))
+            .withColumn("_stretch", F.expr(f"_block DIV {per_stretch}"))
+        )
+        if most_rows <= block_rows * per_stretch:
+            stretches = self.fold_stretches(blocks.withColumn("_start", self.initial))
+        else:
+            # Unlike a checkpoint, Parquet lets a pass skip the stretches that it does not try.
+            blocks = store(blocks.repartitionByRange("_block").sortWithinPartitions("_block"))
+            stretches = self._chain(blocks)
+        starts = stretches.select(self.key, "_stretch", F.posexplode_outer("_states")).selectExpr(
+            self.key, f"_stretch * {per_stretch} + pos AS _block", "col AS _start", f"pos < {per_stretch} AS _is_own"
+        )
+        entered = blocks.join(starts.where("_is_own"), [self.key, "_block"])
+        return entered.select(self.key, "_rows", "_start", "_is_final")
+
+    def fold_stretches(self, blocks: DataFrame) -> DataFrame:
+        """For each stretch, from its ``_start``, the ``_states`` before each of its blocks and after the last."""
+        steps = F.transform("_rows", lambda row: F.struct(*(row[name].alias(name) for name in self.inputs)))
+        in_order = F.sort_array(F.collect_list(F.struct("_block", steps.alias("steps")))).alias("_blocks")
+        stretches = blocks.groupBy(self.key, "_stretch", "_start").agg(in_order)
+        states = _states(F.col("_blocks.steps"), F.col("_start"), lambda at, own: F.aggregate(own, at, self.advance))
+        return stretches.select(self.key, "_stretch", states.alias("_states"))
+
+    def _chain(self, blocks: DataFrame) -> DataFrame:
+        """Every stretch folded from its true start.
+
+        Each pass settles at least one more stretch of every key. The first few also try the later stretches from
+        likely states, and a trial counts only if its start turns out to be the true one. That settles a state which
+        forgets its past, as one with a floor or a reset does, however long the key is. Any other state is sequential
+        by nature, and goes on from stretch to stretch, folding each once more.
         """
-        ends: dict[tuple[int, State], State] = {}
-        tried_last: dict[object, State] = {}
-        for passes in count():
-            entering, trials = {}, defaultdict(set)
-            for value, span in self.cut_keys.items():
-                state, open_slices = self.initial, span
-                while len(open_slices) > 1 and (open_slices[0], state) in ends:
-                    state = entering[open_slices[1]] = ends[open_slices[0], state]
-                    open_slices = open_slices[1:]
-                if passes >= GUESSING_PASSES:
-                    open_slices = open_slices[:2]
-                for number in open_slices[:-1]:
-                    trials[number].add(state)
-                for before, number in pairwise(open_slices[:-1]):
-                    trials[number].add(ends.get((before, tried_last.get(value)), state))
-                tried_last[value] = state
-            if not trials:
-                return entering
-            if passes == GUESSING_PASSES:
-                # Unlike a checkpoint, Parquet lets a pass skip the slices that it does not try.
-                sliced = store(sliced.where(F.col(self.key).isin(list(self.cut_keys))))
-            wanted = sliced.where(F.col(SLICE).isin(list(trials)))
-            if passes >= GUESSING_PASSES:
-                wanted = wanted.coalesce(len(trials)).repartition(len(trials), SLICE).sortWithinPartitions(POSITION)
-            ends |= self._run_trials(wanted.select(SLICE, self.key, *self.inputs), dict(trials))
-
-    def annotate(self, batches: Iterator[pa.RecordBatch], entering: Mapping[int, State]) -> Iterator[pa.RecordBatch]:
-        """Add the two result columns to the batches of one slice."""
-        for index, (batch, next_batch) in enumerate(pairwise(chain(batches, [None]))):
-            if index == 0:
-                number = batch[SLICE][0].as_py()
-                state = entering.get(number, self.initial)
-            key_after = self.leaving_keys.get(number) if next_batch is None else next_batch[self.key][0].as_py()
-            is_last = [this != after for this, after in pairwise([*batch[self.key].to_pylist(), key_after])]
-            states = []
-            for values, ends_key in zip(self._input_rows(batch), is_last):
-                states.append(self.step(state, *values))
-                state = self.initial if ends_key else states[-1]
-            yield batch.append_column("state", pa.array(states, pa.int64())).append_column("is_last", pa.array(is_last))
-
-    def _run_trials(self, wanted: DataFrame, trials: Mapping[int, set[State]]) -> dict[tuple[int, State], State]:
-        """For each slice and starting state, the state in which the cut key leaves the slice."""
-        leaving_keys = self.leaving_keys
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            states = {}
-            for batch in batches:
-                number = batch[SLICE][0].as_py()
-                steps = self._input_rows(batch.filter(pc.equal(batch[self.key], leaving_keys[number])))
-                for start in trials[number]:
-                    state = states.get((number, start), start)
-                    for values in steps:
-                        state = self.step(state, *values)
-                    states[number, start] = state
-            results = [{"slice": number, "start": start, "end": end} for (number, start), end in states.items()]
-            yield pa.RecordBatch.from_pylist(results, pa.schema(dict.fromkeys(["slice", "start", "end"], pa.int64())))
-
-        outcomes = wanted.mapInArrow(run, "slice bigint, start bigint, end bigint").collect()
-        return {(number, start): end for number, start, end in outcomes}
-
-    def _input_rows(self, batch: pa.RecordBatch) -> list[tuple]:
-        return list(zip(*(batch[column].to_pylist() for column in self.inputs)))
+        stretch, chain = [self.key, "_stretch"], Window.partitionBy(self.key).orderBy("_stretch")
+        is_first = F.row_number().over(chain) == 1
+        settled, waiting = [], blocks.select(stretch).distinct()
+        due = waiting.where("_stretch = 0").withColumn("_start", self.initial)
+        for passes in count(1):
+            wanted = KeySet(due.select(stretch)).filter(blocks)
+            tried = waiting.join(self.fold_stretches(wanted.join(due, stretch)), stretch, "left")
+            handed = tried.withColumn("_handed", F.lag(F.element_at("_states", -1)).over(chain))
+            follows = F.isnotnull("_states") & (is_first | F.col("_states")[0].eqNullSafe(F.col("_handed")))
+            judged = handed.withColumn("_is_true", follows).withColumn("_is_true", F.every("_is_true").over(chain))
+            judged = store(judged)
+            settled.append(judged.where("_is_true"))
+            if (unsettled := judged.where("NOT _is_true")).isEmpty():
+                return union_all(settled)
+            # The guess is in turn the last true state and what the stretch before came to.
+            guess = F.first("_handed").over(chain) if passes % 2 else F.col("_handed")
+            is_due = is_first | F.lit(passes <= GUESSING_PASSES)
+            due = unsettled.select(*stretch, guess.alias("_start"), is_due.alias("_is_due")).where("_is_due")
+            waiting = unsettled.select(stretch)
+
+    def _sorted_rows(self) -> Column:
+        return F.sort_array(F.collect_list(F.struct(*self.columns))).alias("_rows")

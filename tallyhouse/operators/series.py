@@ -18,16 +18,19 @@ def expand(
     """Repeat ``advance`` on each seed's ``value`` while ``goes_on`` holds, giving one row per ``step`` from 0.
 
     The series of each distinct value is worked out once, inside its row, where a recursive query would run one
-    job per step. A series that needs more than ``max_steps`` fails the query instead of being cut short.
+    job per step. It also ends before a value that it already holds. A series that needs more than ``max_steps`` fails
+    the query instead of being cut short; ``recursion.recurse`` needs no such bound.
     """
     value_type = seeds.schema[value].dataType
 
+    def following(series: Column) -> Column:
+        return advance(F.element_at(series, -1)).cast(value_type)
+
     def unfinished(series: Column) -> Column:
-        return goes_on(F.element_at(series, -1))
+        return F.when(goes_on(F.element_at(series, -1)), ~F.array_contains(series, following(series)).eqNullSafe(True))
 
     def extend(series: Column, _: Column) -> Column:
-        following = advance(F.element_at(series, -1)).cast(value_type)
-        return F.when(unfinished(series), F.concat(series, F.array(following))).otherwise(series)
+        return F.when(unfinished(series), F.concat(series, F.array(following(series)))).otherwise(series)
 
     def finish(series: Column) -> Column:
         return F.when(unfinished(series), F.raise_error(f"A series has more than {max_steps} steps")).otherwise(series)

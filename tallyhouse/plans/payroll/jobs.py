@@ -8,18 +8,19 @@ skips what the stored tables show to be done, and can be repeated.
 import calendar
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.operators.updates import replace_by_key, split_refused, union_all
+from tallyhouse.operators.updates import split_refused, union_all
 from tallyhouse.plans.payroll import rates, salaries, sql_reports, staff, tables, timesheets
 from tallyhouse.plans.payroll.calls import CLOSE_PROJECT, INDEX_RATES, UPDATE_RATES, judge_rate_calls, of_kind
+from tallyhouse.plans.payroll.feeds import Feeds
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.session import materialize, side_by_side
-from tallyhouse.sources.inputs import EMPLOYEE_CHANGES, PAYROLL_CALLS, WORK_ENTRIES, input_path, read_input
+from tallyhouse.sources.inputs import EMPLOYEE_CHANGES, WORK_ENTRIES, input_path, read_input
 from tallyhouse.sources.spec import TableSpec
 from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
 
@@ -61,13 +62,16 @@ def run_month(
     return release.read(tables.PAYSLIPS).where(F.col("month_start") == begin).drop("month_start", "rate")
 
 
-def run_updates(spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE) -> DataFrame:
+def run_updates(
+    spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE, feeds: Feeds | None = None
+) -> DataFrame:
     """Apply the staff changes, calls and entries that the kept tables lack, and return control totals.
 
-    Nothing is paid, and earlier payments stand.
+    They come from ``feeds``, by default those of the input folder. A late message applies to the tables as they stand
+    and undoes nothing. Only the rows that are added or altered are written and checked. Earlier payments stand.
     """
     with _kept_tables(spark, input_folder, output_folder, namespace) as release:
-        apply_feeds(release, input_folder)
+        apply_feeds(release, feeds or Feeds.read(spark, input_folder))
     return _control_totals(release)
 
 
@@ -86,7 +90,7 @@ def run_payday(
     """
     begin, end = _month_of(month)
     with _kept_tables(spark, input_folder, output_folder, namespace) as release:
-        apply_feeds(release, input_folder, last_day=end)
+        apply_feeds(release, Feeds.read(spark, input_folder).until(end))
         if not release.has_run(_payment_name(begin)):
             _pay(release, since or begin, end)
     return release.read(tables.PAYSLIPS)
@@ -104,26 +108,20 @@ def run_replay(spark: SparkSession, input_folder: str, output_folder: str, names
     Every run starts again from the input tables, so a message that arrived late takes its rightful place.
     """
     with _kept_tables(spark, input_folder, output_folder, namespace, afresh=True) as release:
-        apply_feeds(release, input_folder)
+        apply_feeds(release, Feeds.read(spark, input_folder))
     return _control_totals(release)
 
 
-def apply_feeds(release: Release, input_folder: str, last_day: date | None = None) -> None:
-    """Apply the new messages of all feeds in one time order, leaving those timed after ``last_day`` for later.
+def apply_feeds(release: Release, feeds: Feeds) -> None:
+    """Apply the new messages of all feeds in one time order.
 
     At one instant, staff changes come first, then calls by number, then work entries. No rule ties a rate to a
     timesheet, so the two halves are replayed side by side with the same result.
     """
-
-    def feed(spec: TableSpec, time: str) -> DataFrame:
-        messages = read_input(release.spark, input_folder, spec)
-        return messages.where(f"{time} < TIMESTAMP_NTZ '{last_day + timedelta(days=1)}'") if last_day else messages
-
-    calls = feed(PAYROLL_CALLS, "called_at")
     side_by_side(
         release.spark,
-        lambda: replay_timesheets(release, feed(WORK_ENTRIES, "submitted_at"), calls),
-        lambda: replay_rates(release, calls, feed(EMPLOYEE_CHANGES, "changed_at")),
+        lambda: replay_timesheets(release, feeds.entries, feeds.calls),
+        lambda: replay_rates(release, feeds.calls, feeds.changes),
     )
 
 
@@ -162,7 +160,8 @@ def index_rates(release: Release, percent: int, run_name: str, run_date: date) -
     """Raise all rates and record them in the history. A ``run_name`` that is already done raises nothing."""
     if release.has_run(run_name):
         return
-    release.replace(tables.EMPLOYEES, rates.indexed(release.read(tables.EMPLOYEES), percent))
+    raised = rates.indexed(release.read(tables.EMPLOYEES), percent)
+    release.replace(tables.EMPLOYEES, staff.updated_on(raised, run_date))
     release.append(tables.RATE_HISTORY, staff.current_history(release.read(tables.EMPLOYEES), run_date, run_name))
     release.record_run(run_name)
 
@@ -170,28 +169,32 @@ def index_rates(release: Release, percent: int, run_name: str, run_date: date) -
 def replay_rates(
     release: Release, calls: DataFrame, changes: DataFrame | None = None, order: Sequence[str] = rates.TIME_ORDER
 ) -> None:
-    """Apply new rate calls, indexations and staff ``changes`` in order, with a history row for every update."""
+    """Apply new rate calls, indexations and staff ``changes`` in order, with a history row for every update.
+
+    A change that is older than what its employee has already taken enters the history, but alters no name or rate.
+    """
     rate_calls = of_kind(calls, UPDATE_RATES, INDEX_RATES)
     new_calls = release.unseen(rate_calls, "call_id", tables.APPLIED_CALLS, tables.REJECTED_CALLS)
     accepted, rejected = split_refused(materialize(judge_rate_calls(new_calls)))
     release.append(tables.APPLIED_CALLS, accepted)
     release.append(tables.REJECTED_CALLS, rejected)
 
+    employees = release.read(tables.EMPLOYEES)
     if changes is None:
-        changes = EMPLOYEE_CHANGES.empty(release.spark)
+        changes = current = outdated = EMPLOYEE_CHANGES.empty(release.spark)
     else:
-        changes = materialize(release.unseen(changes, "change_id", tables.APPLIED_CHANGES))
+        new_changes = release.unseen(changes, "change_id", tables.APPLIED_CHANGES)
+        changes = materialize(staff.judge_changes(employees, new_changes))
         release.append(tables.APPLIED_CHANGES, changes)
-    steps = union_all([rates.call_steps(accepted), rates.staff_steps(changes)])
-    employees = release.read(tables.EMPLOYEES)
+        current, outdated = changes.where("NOT is_outdated"), changes.where("is_outdated")
+    steps = union_all([rates.call_steps(accepted), rates.staff_steps(current)])
     final_rates, updates = rates.replay(employees, steps, rates.indexations(accepted), order)
+    release.upsert(tables.EMPLOYEES, staff.updated_rows(employees, current, final_rates, updates))
 
     # Another job may have recorded a change without applying it in this order.
     recorded = release.read(tables.RATE_HISTORY).select("change_id").join(changes, "change_id", "left_semi")
-    updates = lookup(updates, recorded, ["change_id"], how="left_anti")
-    release.append(tables.RATE_HISTORY, staff.update_history(updates))
-    renamed = replace_by_key(employees, staff.changed_rows(employees, changes), ["id"])
-    release.upsert(tables.EMPLOYEES, renamed.drop("rate").join(final_rates, "id"))
+    unrecorded = lookup(union_all([updates, rates.staff_steps(outdated)]), recorded, ["change_id"], how="left_anti")
+    release.append(tables.RATE_HISTORY, staff.update_history(unrecorded))
 
 
 def log_work(release: Release, entries: DataFrame, closings: DataFrame | None = None) -> None:
@@ -221,7 +224,7 @@ def settle_period(release: Release, begin: date, end: date) -> DataFrame:
     Only the period's due rows are joined and written; all others stay in their files.
     """
     logs, is_due = release.read(tables.WORK_LOGS), salaries.is_due(begin, end)
-    due = salaries.with_settled(logs, release.read(tables.EMPLOYEES), begin, end)
+    due = salaries.with_settled(release.read(tables.WORK_LOGS, (begin, end)), release.read(tables.EMPLOYEES), begin, end)
     if due.where("settled").isEmpty():
         return logs.withColumn("settled", F.lit(False))
     still_due = release.replace_where(tables.WORK_LOGS, is_due, due.where("NOT settled"))
@@ -300,7 +303,7 @@ def _close(release: Release, closings: DataFrame) -> None:
 
 def _pay(release: Release, begin: date, end: date) -> None:
     """Pay a period as the payment of the month in which it ends."""
-    logs, month_start = release.read(tables.WORK_LOGS), F.lit(end.replace(day=1))
+    logs, month_start = release.read(tables.WORK_LOGS, (begin, end)), F.lit(end.replace(day=1))
     payslips = materialize(salaries.payslips(logs, release.read(tables.EMPLOYEES), begin, end))
     release.append(tables.PAYSLIPS, payslips.withColumn("month_start", month_start))
     release.append(tables.REVIEW_WARNINGS, salaries.review_warnings(payslips).withColumn("month_start", month_start))

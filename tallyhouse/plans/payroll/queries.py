@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.comparison import register_comparisons
 from tallyhouse.operators.updates import union_all
 from tallyhouse.plans.payroll import calls, hours, jobs, rates, salaries, sql_reports, staff, tables, timesheets
+from tallyhouse.plans.payroll.feeds import Feeds
 from tallyhouse.session import materialize, new_run_folder
 from tallyhouse.sources import inputs
 from tallyhouse.sources.inputs import read_input
@@ -53,6 +54,19 @@ def live_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(reports).select(columns)
 
 
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the punctual messages, then the late ones, and return every employee as each of the two runs left them."""
+    warehouse, states = Warehouse.trial(spark, "payroll-late"), []
+    for run_no, feeds in enumerate(Feeds.read(spark, data_dir).split_late(), start=1):
+        jobs.run_updates(spark, data_dir, warehouse.root, TRIAL_NAMESPACE, feeds)
+        stored = warehouse.snapshot()
+        employees = stored.read(tables.EMPLOYEES).selectExpr(f"{run_no} AS run_no", "id", "name", "rate")
+        by_employee = stored.read(tables.WORK_LOGS).groupBy(F.col("employee_id").alias("id"))
+        worked = by_employee.agg(F.sum("work_hours").alias("total_hours"))
+        states.append(_with_update_counts(employees, stored, "n_history").join(worked, "id", "left"))
+    return union_all(states).select("run_no", "id", "name", "rate", "n_history", "total_hours").fillna(0, "total_hours")
+
+
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the calls with percentage changes in order, and return each employee's old and new rate."""
     with _open(spark, data_dir, tables.EMPLOYEES) as release:

@@ -5,7 +5,7 @@ into one factor. A *step* is one thing that happens to one rate: a percentage fr
 """
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
@@ -13,6 +13,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.percentages import after_percentage, exact_percentage
 from tallyhouse.operators.scan import ordered_scan
 from tallyhouse.operators.series import expand
 from tallyhouse.operators.updates import replace_by_key, union_all
@@ -26,7 +27,6 @@ BELOW_MEAN_EXTRA = 2
 LARGEST_RATE = 2**31 - 1
 # A larger percentage overflows every rate but 0, and one below its reciprocal changes none.
 LARGEST_PERCENT = 10**12
-REMEMBERED_PERCENTAGES = 100_000
 
 # The state of an id until a rate is set for it. Percentages for such an id do nothing.
 NOT_HIRED = -(2**62)
@@ -57,6 +57,12 @@ def changed_rate(rate: int | None, percent: str | None) -> int | None:
     return _scaled(rate, *_factor(percent))
 
 
+def rate_after(rate: Column, percent: Column) -> Column:
+    """``changed_rate`` as a Spark expression, for a percentage that ``exact_percentage`` has read."""
+    lifted = F.greatest(after_percentage(rate, percent), F.lit(MINIMUM_RATE))
+    return F.when(rate.isNotNull() & percent.isNotNull(), lifted.try_cast("int"))
+
+
 def indexed(employees: DataFrame, percent: int) -> DataFrame:
     """Raise every ``rate`` by ``percent``, or by a little more if it is strictly below the mean. No minimum applies."""
     # A whole number is below the mean exactly if it is below the mean rounded up.
@@ -149,28 +155,13 @@ def _scaled(rate: int, numerator: int, denominator: int) -> int | None:
 def _apply_steps(rates: DataFrame, steps: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rates that the steps name as they leave them, and the steps that applied with the rate after each."""
     named = rates.join(steps.select("employee_id").distinct(), "employee_id", "left_semi")
-    timeline = union_all([named.withColumn("sets_rate", F.lit(True)), steps])
-    scanned = ordered_scan(timeline, "employee_id", order, ["sets_rate", "rate", "percent"], _stepper(), NOT_HIRED)
+    exact = steps.withColumn("percent", exact_percentage("percent"))
+    timeline = materialize(union_all([named.withColumn("sets_rate", F.lit(True)), exact]))
+    scanned = ordered_scan(timeline, "employee_id", order, ["sets_rate", "rate", "percent"], _step, NOT_HIRED)
     hired = scanned.where(~F.col("state").eqNullSafe(NOT_HIRED))
     applied = materialize(hired.selectExpr("employee_id", "CAST(state AS INT) AS rate", "is_last", *TIME_ORDER))
     return applied.where("is_last").select(rates.columns), applied.where("happened_at IS NOT NULL").drop("is_last")
 
 
-def _stepper() -> Callable[..., int | None]:
-    """The step of the scan. Each task parses a percentage only once."""
-    factors = {}
-
-    def step(current: int | None, sets_rate: bool | None, rate: int | None, percent: str | None) -> int | None:
-        if sets_rate:
-            return rate
-        if current is None or current == NOT_HIRED:
-            return current
-        if percent is None:
-            return None
-        if percent not in factors:
-            if len(factors) >= REMEMBERED_PERCENTAGES:
-                factors.clear()
-            factors[percent] = _factor(percent)
-        return _scaled(current, *factors[percent])
-
-    return step
+def _step(current: Column, sets_rate: Column, rate: Column, percent: Column) -> Column:
+    return F.when(sets_rate, rate).when(current == NOT_HIRED, current).otherwise(rate_after(current, percent))

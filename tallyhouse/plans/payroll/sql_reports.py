@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.functions.sql import sql_name
+from tallyhouse.functions.sql import sql_name, table_name
 from tallyhouse.plans.payroll import tables
 from tallyhouse.plans.payroll.salaries import SALARY
-from tallyhouse.sources.catalog import define_view, expose, table_name
+from tallyhouse.sources.catalog import define_view, expose
+from tallyhouse.sources.layout import in_months_sql
 from tallyhouse.sources.warehouse import Snapshot
 
 # The note in which a warehouse remembers the namespace that its tables are offered in.
@@ -26,9 +27,11 @@ def offer(snapshot: Snapshot) -> None:
     expose(snapshot, namespace, tables.KEPT)
     logs, employees = (table_name(namespace, spec.name) for spec in (tables.WORK_LOGS, tables.EMPLOYEES))
     define_view(spark, table_name(namespace, BEST_WORKERS_VIEW), _best_workers_by_project(logs, employees))
-    for report, definition in (("best_workers", _best_workers), ("period_salary", _period_salary)):
+    months = in_months_sql(tables.WORK_LOGS, "first_day", "last_day")
+    reports = {"best_workers": _best_workers(logs, employees), "period_salary": _period_salary(logs, employees, months)}
+    for report, definition in reports.items():
         if not spark.catalog.functionExists(name := sql_name(f"{namespace}_{report}")):
-            spark.sql(f"CREATE FUNCTION {name}{definition(logs, employees)}")
+            spark.sql(f"CREATE FUNCTION {name}{definition}")
 
 
 def register_best_workers(logs: DataFrame, employees: DataFrame) -> None:
@@ -72,13 +75,13 @@ def _best_workers(logs: str, employees: str) -> str:
         WHERE project_id = project"""
 
 
-def _period_salary(logs: str, employees: str) -> str:
+def _period_salary(logs: str, employees: str, in_months: str = "true") -> str:
     return f"""(first_day DATE, last_day DATE)
         RETURNS TABLE (employee_id STRING, required_review BOOLEAN, worked_hours BIGINT, salary DECIMAL(18, 2))
         RETURN SELECT employee_id, required_review, worked_hours, {SALARY}
         FROM (
             SELECT employee_id, required_review, sum(work_hours) AS worked_hours
             FROM {logs}
-            WHERE work_date >= first_day AND work_date <= last_day AND NOT is_paid
+            WHERE work_date >= first_day AND work_date <= last_day AND {in_months} AND NOT is_paid
             GROUP BY employee_id, required_review
         ) JOIN {employees} ON id = employee_id"""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import stable_uuid
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.updates import compare_by_key, union_all
+from tallyhouse.operators.updates import compare_by_key, union_all, with_outdated
+from tallyhouse.plans.payroll.tables import VERSION_FIELDS
 
 # The day from which the stored rates count.
 HISTORY_START = date(2020, 12, 26)
+VERSION = [column.name for column in VERSION_FIELDS]
 
 
 def last_changes(changes: DataFrame) -> DataFrame:
@@ -19,13 +21,40 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest.selectExpr("employee_id AS id", "name", "rate", "changed_at", "change_id")
 
 
+def judge_changes(employees: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add whether each change ``is_outdated``: its employee has already taken it, or a later change or call."""
+    versioned = changes.selectExpr("*", "employee_id AS id", "BIGINT(NULL) AS call_id")
+    touched = employees.where("changed_at IS NOT NULL").join(versioned.select("id").distinct(), "id", "left_semi")
+    return with_outdated(versioned, touched, ["id"], VERSION).select(*changes.columns, "is_outdated")
+
+
 def changed_rows(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """The staff rows that the changes insert or update. An older change that arrives later overwrites nothing."""
-    latest, version = last_changes(changes), F.struct("changed_at", "change_id")
-    stored = employees.where("change_id IS NOT NULL").select("id", version.alias("stored"))
-    # An inner join lets Spark broadcast a small batch of changes, and so only scan the staff table.
-    outdated = latest.join(stored, "id").where(version <= F.col("stored")).select("id")
-    return latest.join(outdated, "id", "left_anti")
+    latest = last_changes(changes).withColumnRenamed("id", "employee_id")
+    return judge_changes(employees, latest).where("NOT is_outdated").withColumnRenamed("employee_id", "id")
+
+
+def updated_rows(employees: DataFrame, changes: DataFrame, final_rates: DataFrame, updates: DataFrame) -> DataFrame:
+    """The staff rows after a replay that took the ``changes``, made the ``updates`` and left the ``final_rates``.
+
+    A row's version never goes back, so a late call, which does apply, lets no outdated change in after it.
+    """
+    version = f"struct({', '.join(VERSION)}) AS version"
+    parts = [
+        final_rates,
+        employees.join(final_rates, "id", "left_semi").selectExpr("id", "struct(0 AS turn, name) AS naming", version),
+        last_changes(changes).selectExpr("id", "struct(1 AS turn, name) AS naming"),
+        updates.withColumnRenamed("happened_at", "changed_at").selectExpr("employee_id AS id", version),
+    ]
+    merged = union_all(parts).groupBy("id").agg(*(F.max(name).alias(name) for name in ("naming", "rate", "version")))
+    return merged.select("id", "naming.name", "rate", "version.*")
+
+
+def updated_on(employees: DataFrame, day: date) -> DataFrame:
+    """The staff rows with a version that outdates every change from before ``day``."""
+    start = f"TIMESTAMP_NTZ '{day}'"
+    later = {name: F.expr(f"IF(changed_at >= {start}, {name}, NULL)") for name in VERSION}
+    return employees.withColumns(later | {"changed_at": F.expr(f"greatest(changed_at, {start})")})
 
 
 def current_history(employees: DataFrame, from_date: date = HISTORY_START, occasion: str = "opening") -> DataFrame:

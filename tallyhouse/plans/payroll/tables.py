@@ -6,11 +6,9 @@ Rows made from a feed keep the number of their message, by which a later copy of
 from tallyhouse.sources import inputs
 from tallyhouse.sources.spec import Field, TableSpec, plain_fields
 
-EMPLOYEES = TableSpec(
-    "employees",
-    [*inputs.EMPLOYEES.fields, *plain_fields(changed_at="timestamp_ntz", change_id="bigint")],
-    primary_key=["id"],
-)
+# A staff row's version is the latest change or call that it has taken, in the order of these columns, nulls first.
+VERSION_FIELDS = plain_fields(changed_at="timestamp_ntz", call_id="bigint", change_id="bigint")
+EMPLOYEES = TableSpec("employees", [*inputs.EMPLOYEES.fields, *VERSION_FIELDS], primary_key=["id"])
 PROJECTS = inputs.PROJECTS
 WORK_LOGS = TableSpec(
     "work_logs",
@@ -21,6 +19,7 @@ WORK_LOGS = TableSpec(
         Field("entry_id", "bigint"),
     ],
     primary_key=["id"],
+    monthly_by="work_date",
 )
 RATE_HISTORY = TableSpec(
     "rate_history",

@@ -98,9 +98,12 @@ class Payroll:
     logs: dict = field(default_factory=lambda: defaultdict(list))
     history: list = field(default_factory=list)
     rejected_calls: list = field(default_factory=list)
+    moments: dict = field(default_factory=lambda: defaultdict(list))
 
     def change_staff(self, change_id, changed_at, employee_id, name, rate):
-        self.staff[employee_id] = (name, rate)
+        self.moments[employee_id].append((changed_at, 0, change_id))
+        if max(self.moments[employee_id]) == (changed_at, 0, change_id):
+            self.staff[employee_id] = (name, rate)
         self.history.append((None, None, employee_id, rate, changed_at.date()))
 
     def call(self, call_id, called_at, kind, argument):
@@ -115,6 +118,7 @@ class Payroll:
                 name, rate = self.staff[employee_id]
                 rate = None if None in (rate, percent) else _to_int(max(rate * (1 + percent / 100), floor))
                 self.staff[employee_id] = (name, rate)
+                self.moments[employee_id].append((called_at, 1, call_id))
                 self.history.append((call_id, element_no, employee_id, rate, called_at.date()))
 
     def submit(self, entry_id, submitted_at, employee_id, project_id, work_date, hours):

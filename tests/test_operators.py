@@ -2,12 +2,14 @@ import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
+from operator import add
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tallyhouse.operators import scan
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.intervals import overlapping_pairs, with_period
 from tallyhouse.operators.joins import join_many, lookup
@@ -109,16 +111,19 @@ def test_previous_row_is_found_across_blocks_and_copies_count_once(spark, many_t
 
 
 @pytest.mark.parametrize(
-    "step",
+    "step, expression",
     [
-        lambda state, value: (state * 31 + value) % 1_000_003,
-        lambda state, value: max(0, state + value - 6),
-        lambda state, value: None if state is None or state > 900 else state + value,
+        (lambda state, value: (state * 31 + value) % 1_000_003,) * 2,
+        (lambda state, value: max(0, state + value - 6), lambda state, value: F.greatest(F.lit(0), state + value - 6)),
+        (
+            lambda state, value: None if state is None or state > 900 else state + value,
+            lambda state, value: F.when(state <= 900, state + value),
+        ),
     ],
     ids=["never forgets", "has a floor", "turns null for good"],
 )
-def test_scan_carries_state_across_batches_and_slices(spark, many_tasks, set_conf, step):
-    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+@pytest.mark.parametrize("stretch_rows", [90, scan.STRETCH_ROWS])
+def test_scan_carries_state_across_blocks_and_stretches(spark, many_tasks, step, expression, stretch_rows):
     chance = random.Random(3)
     rows = [(chance.choice(["hot", "hot", "warm", f"k{i % 40}"]), i, chance.randint(0, 9)) for i in range(1200)]
     states, last = defaultdict(int), {key: number for key, number, _ in rows}
@@ -128,23 +133,43 @@ def test_scan_carries_state_across_batches_and_slices(spark, many_tasks, set_con
         expected.append((key, number, value, states[key], last[key] == number))
 
     shuffled = table(spark, "key string, n int, v int", chance.sample(rows, len(rows)))
-    scanned = ordered_scan(shuffled, "key", ["n"], ["v"], step, initial=0)
+    scanned = ordered_scan(shuffled, "key", ["n"], ["v"], expression, 0, stretch_rows)
     assert bag(scanned) == bag(expected)
     assert largest_task_share(scanned) < 0.25
 
 
-@pytest.mark.parametrize("n_slices", [8, 64])
-def test_scan_stays_linear_for_a_state_that_never_forgets(spark, many_tasks, set_conf, n_slices):
-    set_conf({"spark.sql.shuffle.partitions": str(n_slices)})
-    evaluations, size = spark.sparkContext.accumulator(0), 6400
+@pytest.fixture
+def folded_rows(monkeypatch) -> list[int]:
+    """How many rows each pass of a scan folds to find the states in which its blocks begin."""
+    by_pass, fold = [], scan._Scan.fold_stretches
 
-    def add(state: int, value: int) -> int:
-        evaluations.add(1)
-        return state + value
+    def watched(self, blocks):
+        by_pass.append(blocks.selectExpr("sum(size(_rows))").first()[0])
+        return fold(self, blocks)
 
-    scanned = ordered_scan(spark.range(size).withColumn("key", F.lit("hot")), "key", ["id"], ["id"], add, initial=0)
+    monkeypatch.setattr(scan._Scan, "fold_stretches", watched)
+    return by_pass
+
+
+@pytest.mark.parametrize("n_tasks", [8, 64])
+def test_scan_stays_linear_for_a_state_that_never_forgets(spark, set_conf, folded_rows, n_tasks):
+    set_conf({"spark.sql.shuffle.partitions": str(n_tasks)})
+    size = 6400
+    scanned = ordered_scan(spark.range(size).withColumn("key", F.lit("hot")), "key", ["id"], ["id"], add, 0, 400)
     assert bag(scanned.select("id", "state")) == bag((n, n * (n + 1) // 2) for n in range(size))
-    assert size < evaluations.value <= 7 * size
+    assert size < size + sum(folded_rows) <= 7 * size
+
+
+def test_scan_needs_few_passes_for_a_state_that_forgets(spark, folded_rows):
+    rows = spark.range(20_000).withColumn("key", F.lit("hot"))
+    scanned = ordered_scan(rows, "key", ["id"], ["id"], lambda state, n: (state + 1) * F.sign(n % 7), 0, 256)
+    assert bag(scanned.select("id", "state")) == bag((n, n % 7) for n in range(20_000))
+    assert len(folded_rows) == 3
+
+
+def test_expand_ends_where_a_series_would_repeat_itself(spark):
+    cycled = expand(table(spark, "v int", [(1,)]), "v", lambda v: v * 2 % 7, lambda v: v > 0, max_steps=50)
+    assert cycled.collect() == [(0, 1), (1, 2), (2, 4)]
 
 
 def test_expand_stops_at_its_condition_and_never_cuts_short(spark):

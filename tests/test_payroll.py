@@ -2,23 +2,27 @@
 
 import json
 import random
+import re
 from collections import defaultdict
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise, product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
+from tallyhouse.functions.percentages import exact_percentage
 from tallyhouse.operators.constraints import ConstraintError
 from tallyhouse.operators.updates import union_all
 from tallyhouse.plans.payroll import calls, expected_sql, hours, jobs, queries, rates, sql_reports, tables, timesheets
-from tallyhouse.plans.payroll.salaries import double_payments
+from tallyhouse.plans.payroll.salaries import double_payments, period_salary
 from tallyhouse.sources import inputs
 from tallyhouse.streaming import jobs as stream_jobs
 from tallyhouse.streaming import queries as streams
 from tallyhouse.streaming.sink import catch_up
 from tests.brute_force import Payroll
-from tests.helpers import bag, deliver, final_plan, largest_task_share, table, values
+from tests.helpers import bag, deliver, final_plan, rows_written, table, values
 
 ANN, BO, CY = (f"{letter * 8}-0000-4000-8000-000000000000" for letter in "abc")
 HISTORY = ["call_id", "element_no", "employee_id", "rate", "from_date"]
@@ -168,6 +172,79 @@ def test_a_paid_payroll_runs_on_and_sql_users_follow_it(spark, warehouse, tmp_pa
     assert owed.collect() == [(BO, False, 1, 672)]
 
 
+def test_late_arrivals_equal_handling_each_run_in_turn(spark, data_dir, duck):
+    payroll, runs, expected = stored_payroll(duck), {1: [], 2: []}, []
+    payroll.history = [(None, None, key) for key in payroll.staff]
+    feeds = {"employee_changes": payroll.change_staff, "payroll_calls": payroll.call, "work_entries": payroll.submit}
+    for rank, (feed, handle) in enumerate(feeds.items()):
+        rows = duck.sql(f"SELECT DISTINCT * FROM {feed} ORDER BY 1").fetchall()
+        for before, row in pairwise([rows[0], *rows]):
+            runs[2 if before[1] > row[1] else 1].append((row[1], rank, row[0], handle, row))
+    for run_no, requests in runs.items():
+        for *_, handle, row in sorted(requests):
+            handle(*row)
+        recorded, logs = [row[2] for row in payroll.history], [row for rows in payroll.logs.values() for row in rows]
+        for key, row in payroll.staff.items():
+            expected.append((run_no, key, *row, recorded.count(key), sum(own[3] or 0 for own in logs if own[0] == key)))
+    assert runs[2] and bag(queries.late_arrivals(spark, data_dir)) == bag(expected)
+
+
+def test_an_outdated_change_enters_only_the_history(spark, warehouse, tmp_path, stopped_before_publishing):
+    for spec in (inputs.PROJECTS, inputs.WORK_ENTRIES):
+        deliver(tmp_path, spec, [])
+    deliver(tmp_path, inputs.EMPLOYEES, [(ANN, "Ann", 900), (BO, "Bo", 1000), (CY, "Cy", 600)])
+    deliver(tmp_path, inputs.WORK_LOGS, [log("a", ANN, 10)])
+    deliver(tmp_path, inputs.PAYROLL_CALLS, [rate_call(1, 9, (BO, 10))])
+    folder = deliver(tmp_path, inputs.EMPLOYEE_CHANGES, [(1, datetime(2023, 12, 1), ANN, "New", 2000)])
+    jobs.run_updates(spark, folder, warehouse.root)
+
+    # The late call applies, but leaves its employee's version where the punctual one put it.
+    with warehouse.release(patch=True) as release:
+        jobs.replay_rates(release, table(spark, inputs.PAYROLL_CALLS, [rate_call(2, 3, (BO, 10))]))
+    late = [(2, datetime(2022, 3, 1), ANN, "Old", 700), (3, at(9), BO, "Old", 800), (4, at(1), CY, "Late", 650)]
+    deliver(tmp_path, inputs.EMPLOYEE_CHANGES, late)
+    with stopped_before_publishing():
+        jobs.run_updates(spark, folder, warehouse.root)
+    jobs.run_updates(spark, folder, warehouse.root)
+    by_each_attempt = [rows_written(warehouse, spec) / 2 for spec in tables.KEPT]
+    assert by_each_attempt == [1, 0, 0, 3]
+
+    assert values(jobs.run_payday(spark, folder, warehouse.root, DECEMBER[0]).select("salary")) == [20_000]
+    staff = warehouse.read(tables.EMPLOYEES).select("name", "rate")
+    assert bag(staff) == bag([("New", 2000), ("Bo", 1210), ("Late", 650)])
+    history = warehouse.read(tables.RATE_HISTORY).where("change_id IS NOT NULL").select("change_id", "rate")
+    assert bag(history) == bag([(1, 2000), (2, 700), (3, 800), (4, 650)])
+
+
+def test_an_indexation_outdates_earlier_changes(spark, warehouse):
+    warehouse.publish({tables.EMPLOYEES: table(spark, inputs.EMPLOYEES, [(ANN, "Ann", 1000), (BO, "Bo", 1000)])})
+    changes = table(spark, inputs.EMPLOYEE_CHANGES, [(1, at(4), ANN, "Old", 700), (2, at(5), BO, "New", 800)])
+    with warehouse.release() as release:
+        jobs.index_rates(release, 10, "new year", at(5).date())
+        jobs.upsert_staff(release, changes)
+    assert bag(release.read(tables.EMPLOYEES).select("name", "rate")) == bag([("Ann", 1100), ("New", 800)])
+
+
+def test_a_salary_reads_only_its_month_of_the_written_logs(spark, warehouse, set_conf):
+    set_conf({"spark.sql.maxMetadataStringLength": "2000"})
+    days = [date(2023, 11, 30), *DECEMBER, JANUARY[0], None]
+    logs = table(spark, inputs.WORK_LOGS, [log(str(n), ANN, 2**n, day=day) for n, day in enumerate(days)])
+    with warehouse.release() as release:
+        release.append(tables.WORK_LOGS, logs)
+        for spec in (tables.PROJECTS, tables.RATE_HISTORY):
+            release.append(spec, spec.empty(spark))
+        release.append(tables.EMPLOYEES, table(spark, inputs.EMPLOYEES, [(ANN, "Ann", 1000)]))
+        release.record_note(sql_reports.NAMESPACE_NOTE, "monthly")
+    sql_reports.offer(release)
+    by_call = period_salary(release.read(tables.WORK_LOGS, DECEMBER), release.read(tables.EMPLOYEES), *DECEMBER)
+    by_name = spark.sql("SELECT * FROM monthly_period_salary(DATE '2023-12-01', DATE '2023-12-31')")
+    for salary in (by_call, by_name):
+        assert salary.collect() == [(ANN, False, 6, 6000)]
+        assert re.search(r"PartitionFilters: \[[^]]*>= 202312[^]]*<= 202312", final_plan(salary))
+    assert bag(release.read(tables.WORK_LOGS).drop("entry_id")) == bag(logs)
+    assert spark.table("monthly.work_logs").count() == len(days)
+
+
 def test_history_without_its_employee_stops_a_job(spark, data_dir, warehouse):
     with warehouse.release() as release:
         jobs.record_changes(release, table(spark, inputs.EMPLOYEE_CHANGES, [(-1, at(2), CY, "Cy", 600)]))
@@ -214,8 +291,34 @@ def test_a_second_replay_puts_a_late_call_in_its_place(spark, warehouse, tmp_pat
         (None, "-200", None),
     ],
 )
-def test_one_rate_change(rate, percent, expected):
+def test_one_rate_change(spark, rate, percent, expected):
     assert rates.changed_rate(rate, percent) == expected
+    assert changed_by_spark(spark, [(rate, percent)]) == [expected]
+
+
+def changed_by_spark(spark, cases) -> list:
+    given = table(spark, "rate int, percent string", cases).withColumn("percent", exact_percentage("percent"))
+    return values(given.select(rates.rate_after(F.col("rate"), F.col("percent"))))
+
+
+def test_long_multiplication_equals_exact_fractions(spark):
+    chance = random.Random(5)
+    amounts = [0, 1, -700, 501, 777, 3**19, 2**31 - 1, -(2**31)]
+    texts = ["0", "-0.0", "+.5", "7.", "007.50E+1", "-100", "-250", "4e11", "-4e11", "21474836460", "2.4e-8", "0e99"]
+    texts += [f"{chance.uniform(-9, 9):.{chance.randint(0, 30)}f}e{chance.randint(-12, 12)}" for _ in range(150)]
+    cases = list(product(amounts, texts))
+    for rate, digits, last in product([777, 3**19], [12, 45, 400], [0, 1]):
+        # The two numbers of this many digits on either side of a change by exactly one half.
+        cases += [(rate, f"{sign}{50 * 10**digits // rate + last}e-{digits}") for sign in "+-"]
+    assert changed_by_spark(spark, cases) == [rates.changed_rate(*case) for case in cases]
+
+
+def test_rate_steps_reach_no_python_worker(spark, data_dir, monkeypatch):
+    scans, scan = [], rates.ordered_scan
+    monkeypatch.setattr(rates, "ordered_scan", lambda *arguments: scans.append(scan(*arguments)) or scans[-1])
+    queries.rate_changes(spark, data_dir)
+    [plan] = map(final_plan, scans)
+    assert "aggregate(" in plan and not re.search("Python|Arrow|Pandas", plan)
 
 
 def test_changes_compound_in_time_order_and_apply_once(spark, warehouse):
@@ -277,7 +380,9 @@ def test_one_employee_with_most_changes_is_spread_over_tasks(spark, warehouse, m
         payroll.call(*call)
     history = warehouse.read(tables.RATE_HISTORY)
     assert bag(history.select(HISTORY)) == bag(payroll.history)
-    assert largest_task_share(history) < 0.25
+    # Each task of the scan wrote one file. How a later read packs files into tasks depends on the number of cores.
+    by_task = values(history.groupBy(F.input_file_name()).count().select("count"))
+    assert max(by_task) / sum(by_task) < 0.25
 
 
 def test_odd_call_arguments(spark):
