@@ -145,3 +145,39 @@ CONTROL_TOTALS = f"WITH car_sales_raw AS MATERIALIZED ({LOADED_SALES}) " + total
     list_price_range=(LIST_PRICE_RANGE, "max_price"),
     buyers_by_prefix=(BUYERS_BY_PREFIX, "persons_from_usa_count"),
 )
+
+
+def _merged(sales: str, lines: str) -> str:
+    return MERGED_SALES.replace("car_sales_raw", sales).replace("car_feed_lines", lines)
+
+
+def _kept_rows(number: int) -> str:
+    """The rows of all five tables after a delivery, each with the values that identify it."""
+    return f"""
+        SELECT {number} AS delivery, * FROM (
+            SELECT 'buyers' AS table_name, [name, surname, phone] AS identity, * FROM ({BUYERS})
+            UNION ALL BY NAME SELECT 'colors' AS table_name, [color] AS identity, * FROM ({COLORS})
+            UNION ALL BY NAME SELECT 'origins' AS table_name, [origin] AS identity, * FROM ({ORIGINS})
+            UNION ALL BY NAME
+            SELECT 'cars' AS table_name, [brand, model] AS identity, * EXCLUDE (n_descriptions) FROM ({MODELS})
+            UNION ALL BY NAME
+            SELECT 'purchases' AS table_name, [CAST(sale_id AS VARCHAR)] AS identity, *
+            EXCLUDE (gasoline_consumption, origin) FROM ({PURCHASES}))""".replace("car_sales_raw", f"sales_{number}")
+
+
+CHANGE_LOG = f"""
+    WITH lines_1 AS (FROM car_feed_lines QUALIFY file_name < max(file_name) OVER ()),
+    lines_2 AS (FROM car_feed_lines QUALIFY file_name = max(file_name) OVER ()),
+    sales_0 AS (FROM car_sales_raw),
+    sales_1 AS MATERIALIZED (SELECT {_COLUMNS} FROM ({_merged("sales_0", "lines_1")})),
+    sales_2 AS MATERIALIZED (SELECT {_COLUMNS} FROM ({_merged("sales_1", "lines_2")})),
+    kept AS MATERIALIZED ({" UNION ALL ".join(map(_kept_rows, range(3)))}),
+    earlier AS (SELECT * REPLACE (delivery + 1 AS delivery) FROM kept WHERE delivery < 2),
+    later AS (FROM kept WHERE delivery > 0),
+    differences AS (
+        SELECT *, 'insert' AS side FROM (FROM later EXCEPT FROM earlier)
+        UNION ALL SELECT *, 'delete' FROM (FROM earlier EXCEPT FROM later))
+    SELECT delivery, table_name, IF(count(*) OVER one_row = 2, 'update', side) AS action, sale_id, name, surname, phone,
+           brand, model, color, gasoline_consumption, origin, sale_date, price, discount
+    FROM differences WINDOW one_row AS (PARTITION BY delivery, table_name, identity)
+    QUALIFY side = 'insert' OR count(*) OVER one_row = 1"""

@@ -28,7 +28,15 @@ def with_person(sales: DataFrame) -> DataFrame:
 
 
 def judge_people(sales: DataFrame) -> DataFrame:
-    """One row per person, with their first ``sale_id``. Only someone who bought exactly once can be a buyer."""
+    """``judge_counts`` for the people of the given sales."""
+    return judge_counts(with_person(sales).selectExpr(*PERSON, "1 AS n_sales", "id AS sale_ids"))
+
+
+def judge_counts(counts: DataFrame) -> DataFrame:
+    """One row per person, from partial counts of ``n_sales`` with the XOR of their ``sale_ids``.
+
+    A negative count takes sales away. Only someone who bought exactly once can be a buyer, and has a ``sale_id``.
+    """
     reason = first_reason(
         {
             "missing value": "name IS NULL OR phone IS NULL",
@@ -38,8 +46,9 @@ def judge_people(sales: DataFrame) -> DataFrame:
             "repeat buyer": "n_sales > 1",
         }
     )
-    people = with_person(sales).groupBy(*PERSON).agg(F.count("*").alias("n_sales"), F.min("id").alias("sale_id"))
-    return people.withColumn("reason", reason)
+    people = counts.groupBy(*PERSON).agg(F.sum("n_sales").alias("n_sales"), F.bit_xor("sale_ids").alias("sale_ids"))
+    sale_id = F.expr("IF(n_sales = 1, sale_ids, NULL)")
+    return people.where("n_sales > 0").withColumns({"sale_id": sale_id, "reason": reason})
 
 
 def buyers(people: DataFrame) -> DataFrame:
@@ -50,14 +59,15 @@ def buyers(people: DataFrame) -> DataFrame:
 
 def rejected_people(people: DataFrame, stored_buyers: DataFrame) -> DataFrame:
     """Everyone who did not become a buyer, with the reason."""
-    others = people.join(stored_buyers, "sale_id", "left_anti")
-    return others.withColumn("reason", F.coalesce("reason", F.lit("phone taken")))
+    outrun = people.where("reason IS NULL").join(stored_buyers, "sale_id", "left_anti")
+    return people.where("reason IS NOT NULL").unionByName(outrun.withColumn("reason", F.lit("phone taken")))
 
 
 def descriptions(sales: DataFrame) -> DataFrame:
     """The distinct ways in which sales describe their car: a small table from which three dimensions are built."""
     distinct = sales.groupBy("auto", "gasoline_consumption", F.col("brand_origin").alias("origin"))
-    return distinct.agg(F.min("id").alias("first_sale_id")).withColumns(label_parts("auto"))
+    counted = distinct.agg(F.min("id").alias("first_sale_id"), F.count("*").alias("n_sales"))
+    return counted.withColumns(label_parts("auto"))
 
 
 def judge_colors(described: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.updates import first_reason
-from tallyhouse.plans.cars import jobs, normalize, pricing, reports, staging, tables
+from tallyhouse.plans.cars import jobs, loading, normalize, pricing, reports, staging, tables
 from tallyhouse.session import materialize, new_run_folder, spread
 from tallyhouse.sources import csv_files
 from tallyhouse.sources.catalog import expose
@@ -35,9 +35,7 @@ FIRST_PREDICTED_DAY = date(2023, 1, 1)
 
 def restore_deliveries(spark: SparkSession, data_dir: str) -> str:
     """Write the archived deliveries out as CSV files, and return their folder."""
-    folder = new_run_folder(spark, "car-deliveries")
-    csv_files.restore_files(read_input(spark, data_dir, CAR_FEED_LINES), tables.STAGING, folder)
-    return folder
+    return _restore(read_input(spark, data_dir, CAR_FEED_LINES))
 
 
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,34 +65,40 @@ def files_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five normalised tables, and return the purchases joined to their dimensions."""
     with Warehouse.trial(spark, "cars").release() as release:
-        jobs.load_all(release, _sales(spark, data_dir))
+        loading.load_all(release, _sales(spark, data_dir))
         release.check(*tables.CURATED)
     expose(release, TRIAL_NAMESPACE, tables.CURATED)
-    return jobs.read_purchases(release).select("sale_id", *PURCHASE_IDS, *PURCHASE_DETAILS)
+    return loading.read_purchases(release).select("sale_id", *PURCHASE_IDS, *PURCHASE_DETAILS)
 
 
 def delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the five tables, carry the deliveries into them, and return each purchase with what happened to it."""
-    warehouse = Warehouse.trial(spark, "car-refresh")
-    with warehouse.release() as before:
-        before.adopt(tables.STAGING, input_path(data_dir, CAR_SALES_RAW))
-        jobs.load_all(before, before.read(tables.STAGING))
-        before.check(*tables.CURATED)
+    warehouse = _kept_tables(spark, data_dir)
+    before = warehouse.snapshot()
     jobs.run_delivery(spark, restore_deliveries(spark, data_dir), warehouse.root, TRIAL_NAMESPACE)
 
     details, old_ids = f"struct({', '.join(PURCHASE_DETAILS)})", [f"old_{name}" for name in PURCHASE_IDS]
-    old = jobs.read_purchases(before).selectExpr("sale_id", details, *PURCHASE_IDS).toDF("sale_id", "old", *old_ids)
+    old = loading.read_purchases(before).selectExpr("sale_id", details, *PURCHASE_IDS).toDF("sale_id", "old", *old_ids)
     status = first_reason(
         {"added": "old IS NULL", "removed": "purchase_id IS NULL", "same": f"old <=> {details}", "changed": "true"}
     )
-    both = old.join(jobs.read_purchases(warehouse.snapshot()), "sale_id", "full")
+    both = old.join(loading.read_purchases(warehouse.snapshot()), "sale_id", "full")
     return both.select("sale_id", status.alias("status"), *old_ids, *PURCHASE_IDS, *PURCHASE_DETAILS)
 
 
+def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the five tables, apply all files but the last and then the last, and return every row's changes."""
+    warehouse, archive = _kept_tables(spark, data_dir), read_input(spark, data_dir, CAR_FEED_LINES)
+    is_last = F.col("file_name") == archive.agg(F.max("file_name")).scalar()
+    for number, lines in enumerate([archive.where(~is_last), archive.where(is_last)], start=1):
+        jobs.run_delivery(spark, _restore(lines), warehouse.root, TRIAL_NAMESPACE, number)
+    return warehouse.read(tables.CHANGE_LOG)
+
+
 def buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the people who bought exactly once."""
     with Warehouse.trial(spark, "car-buyers").release() as release:
-        jobs.load_buyers(release, _sales(spark, data_dir))
+        loading.load_buyers(release, _sales(spark, data_dir))
         release.check(tables.BUYERS)
     return release.read(tables.BUYERS).drop("sale_id")
 
@@ -102,7 +106,7 @@ def buyers(spark: SparkSession, data_dir: str) -> DataFrame:
 def colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the color dimension."""
     with Warehouse.trial(spark, "car-colors").release() as release:
-        jobs.load_colors(release, _descriptions(spark, data_dir))
+        loading.load_colors(release, _descriptions(spark, data_dir))
         release.check(tables.COLORS)
     return release.read(tables.COLORS)
 
@@ -110,7 +114,7 @@ def colors(spark: SparkSession, data_dir: str) -> DataFrame:
 def origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the dimension of brand countries."""
     with Warehouse.trial(spark, "car-origins").release() as release:
-        jobs.load_origins(release, _descriptions(spark, data_dir))
+        loading.load_origins(release, _descriptions(spark, data_dir))
         release.check(tables.ORIGINS)
     return release.read(tables.ORIGINS)
 
@@ -118,9 +122,9 @@ def origins(spark: SparkSession, data_dir: str) -> DataFrame:
 def models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the car dimension with its countries, and return it."""
     with Warehouse.trial(spark, "car-models").release() as release:
-        jobs.load_cars(release, _descriptions(spark, data_dir))
+        loading.load_cars(release, _descriptions(spark, data_dir))
         release.check(tables.CARS)
-    cars = jobs.read_cars(release)
+    cars = loading.read_cars(release)
     return cars.select("car_id", "brand", "model", "gasoline_consumption", "origin", "n_descriptions")
 
 
@@ -199,6 +203,21 @@ def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, CAR_SALES_RAW)
 
 
+def _restore(archive: DataFrame) -> str:
+    folder = new_run_folder(archive.sparkSession, "car-deliveries")
+    csv_files.restore_files(archive, tables.STAGING, folder)
+    return folder
+
+
+def _kept_tables(spark: SparkSession, data_dir: str) -> Warehouse:
+    warehouse = Warehouse.trial(spark, "car-refresh")
+    with warehouse.release() as release:
+        release.adopt(tables.STAGING, input_path(data_dir, CAR_SALES_RAW))
+        loading.load_all(release, release.read(tables.STAGING))
+        release.check(tables.STAGING, *tables.CURATED)
+    return warehouse
+
+
 def _descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(normalize.descriptions(_sales(spark, data_dir)))
 

@@ -35,6 +35,7 @@ BUYERS = TableSpec(
     ],
     primary_key=["buyer_id"],
     unique=[["phone"]],
+    bucketed_by="buyer_id",
 )
 COLORS = TableSpec(
     "colors",
@@ -75,9 +76,28 @@ PURCHASES = TableSpec(
     ],
     primary_key=["purchase_id"],
     unique=[["car_id", "buyer_id", "sale_date", "color_id"]],
+    bucketed_by="buyer_id",
 )
 CURATED = (BUYERS, COLORS, ORIGINS, CARS, PURCHASES)
 
+# The distinct ways in which staged sales describe their car, counted so that a changed sale can be taken out again.
+DESCRIPTIONS = TableSpec(
+    "descriptions",
+    plain_fields(
+        auto="string", gasoline_consumption="decimal(3,1)", origin="string", first_sale_id="bigint", n_sales="bigint"
+    ),
+    nullable_key=["auto", "gasoline_consumption", "origin"],
+)
+CHANGE_LOG = TableSpec(
+    "change_log",
+    [
+        *plain_fields(delivery="int", table_name="string", action="string", row_id="bigint", sale_id="bigint"),
+        *plain_fields(name="string", surname="string", phone="string", brand="string", model="string", color="string"),
+        *plain_fields(gasoline_consumption="decimal(3,1)", origin="string"),
+        *plain_fields(sale_date="date", price=PRICE_TYPE, discount="int"),
+    ],
+)
+
 ALL_BUYERS = TableSpec(
     "all_buyers",
     plain_fields(
@@ -89,23 +109,30 @@ ALL_BUYERS = TableSpec(
 
 REJECTED_LINES = TableSpec("rejected_lines", plain_fields(file_name="string", line_text="string", reason="string"))
 UNLANDED_LINES = TableSpec("unlanded_lines", REJECTED_LINES.fields)
+# ``sale_ids`` is the XOR of a person's sale ids. Any sale can be taken out of it, and the last one left is its value.
 REJECTED_BUYERS = TableSpec(
-    "rejected_buyers", plain_fields(name="string", surname="string", phone="string", n_sales="bigint", reason="string")
+    "rejected_buyers",
+    plain_fields(name="string", surname="string", phone="string", n_sales="bigint", sale_ids="bigint", reason="string"),
+    nullable_key=["name", "surname", "phone"],
+)
+REJECTED_COLORS = TableSpec("rejected_colors", plain_fields(color="string", reason="string"), nullable_key=["color"])
+REJECTED_ORIGINS = TableSpec(
+    "rejected_origins", plain_fields(origin="string", reason="string"), nullable_key=["origin"]
 )
-REJECTED_COLORS = TableSpec("rejected_colors", plain_fields(color="string", reason="string"))
-REJECTED_ORIGINS = TableSpec("rejected_origins", plain_fields(origin="string", reason="string"))
 REJECTED_DESCRIPTIONS = TableSpec(
     "rejected_descriptions",
     plain_fields(
         auto="string", gasoline_consumption="decimal(3,1)", origin="string", first_sale_id="bigint", reason="string"
     ),
+    nullable_key=DESCRIPTIONS.nullable_key,
 )
-LOST_SALES = TableSpec("lost_sales", plain_fields(sale_id="bigint", reason="string"))
+LOST_SALES = TableSpec("lost_sales", plain_fields(sale_id="bigint", reason="string"), primary_key=["sale_id"])
+QUARANTINES = (REJECTED_BUYERS, REJECTED_COLORS, REJECTED_ORIGINS, REJECTED_DESCRIPTIONS, LOST_SALES)
 
 FUEL_COVERAGE = TableSpec("fuel_coverage", plain_fields(n_sales="bigint", n_with_fuel="bigint", share="decimal(3,2)"))
 BRAND_YEAR_PRICE = TableSpec("brand_year_price", plain_fields(brand="string", sale_year="int", avg_price=PRICE_TYPE))
 MONTHLY_PRICE = TableSpec("monthly_price", plain_fields(sale_month="int", sale_year="int", avg_price=PRICE_TYPE))
-PER_BUYER = TableSpec("per_buyer", plain_fields(person="string", cars="string"))
+PER_BUYER = TableSpec("per_buyer", plain_fields(person="string", cars="string"), primary_key=["person"])
 LIST_PRICE_RANGE = TableSpec(
     "list_price_range", plain_fields(origin="string", max_price="decimal(18,2)", min_price="decimal(18,2)")
 )
