@@ -74,6 +74,7 @@ def _parser() -> argparse.ArgumentParser:
         ("cars", "load delivered CSV files, normalise them and write the car reports", cars, cars.run),
         ("cars-delivery", "merge delivered CSV files into the kept car tables by sale id", cars, cars.run_delivery),
         ("cafes", "normalise venue reports and menus and write the restaurant reports", cafes, cafes.run),
+        ("cafes-delivery", "carry new, late and corrected reports into the kept tables", cafes, cafes.run_delivery),
         ("payroll-update", "apply new staff changes, calls and work to the kept tables", payroll, payroll.run_updates),
         ("payroll-replay", "rebuild the payroll tables from all feeds in time order", payroll, payroll.run_replay),
     ):

@@ -213,3 +213,39 @@ CONTROL_TOTALS = totals(
     closest_pair=(f"SELECT cafe_type FROM ({SITES}) GROUP BY cafe_type HAVING count(*) > 1 LIMIT 1", "NULL"),
     district_extremes=(DISTRICT_EXTREMES, "cnt"),
 )
+
+VENUE_REACH = """
+    WITH RECURSIVE moves AS (
+        SELECT DISTINCT lag(cafe_name) OVER (PARTITION BY manager_phone ORDER BY report_date, report_id) AS source,
+               cafe_name AS target
+        FROM cafe_sales_raw WHERE cafe_name IS NOT NULL AND manager_phone IS NOT NULL AND report_date IS NOT NULL),
+    reached(cafe_name, hops, seed_name) USING KEY (cafe_name) AS (
+        SELECT DISTINCT cafe_name, 0, cafe_name FROM cafe_sales_raw WHERE cafe_name IS NOT NULL AND avg_check < 0
+        UNION ALL
+        SELECT target, min(hops) + 1, min(seed_name) FROM reached JOIN moves ON source = cafe_name
+        WHERE target NOT IN (SELECT cafe_name FROM recurring.reached) GROUP BY target)
+    FROM reached"""
+
+# The rows of all four tables, each with what identifies it and with the values that a delivery can change.
+_KEPT_ROWS = f"""{_WITH_MENUS},
+    spans AS (
+        SELECT cafe_name, manager, min(report_date) AS date_begin, max(report_date) AS date_end FROM cafe_sales_raw
+        WHERE report_date IS NOT NULL GROUP BY ALL)
+    SELECT *, (table_name, cafe_name, cafe_type, longitude, latitude, menu, manager_phone, report_date) AS identity,
+           (IF(table_name = 'managers', manager, NULL), date_begin, date_end, avg_check) AS content
+    FROM (
+        SELECT 'restaurants' AS table_name, * FROM restaurants
+        UNION ALL BY NAME SELECT 'managers' AS table_name, * FROM managers
+        UNION ALL BY NAME
+        SELECT 'tenures' AS table_name, * FROM restaurants JOIN spans USING (cafe_name) JOIN managers USING (manager)
+        UNION ALL BY NAME SELECT 'daily_bills' AS table_name, * FROM restaurants JOIN bills USING (cafe_name))"""
+
+REVISED_ROWS = f"""
+    WITH first_delivery AS (FROM cafe_sales_raw WHERE received_at < TIMESTAMP '2024-01-01'),
+    earlier AS (SELECT identity, content FROM ({_KEPT_ROWS.replace("cafe_sales_raw", "first_delivery")}))
+    SELECT table_name,
+           CASE WHEN earlier.identity IS NULL THEN 'added'
+                WHEN earlier.content IS DISTINCT FROM later.content THEN 'changed' ELSE 'same' END AS status,
+           cafe_name, cafe_type, longitude, latitude, manager, manager_phone, date_begin, date_end,
+           report_date AS sales_date, avg_check
+    FROM ({_KEPT_ROWS}) AS later LEFT JOIN earlier ON earlier.identity IS NOT DISTINCT FROM later.identity"""

@@ -1,15 +1,19 @@
-"""Loading and publishing the restaurant tables. ``run`` is the whole job; the other steps write into a release."""
+"""Loading and publishing the restaurant tables.
+
+``run``, ``run_delivery`` and ``deliver`` are whole jobs; the ``load_`` steps write into an open release.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.sql import sql_name
+from tallyhouse.functions.sql import sql_name, table_name
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.updates import first_reason, passes_all, split_refused
+from tallyhouse.operators.key_set import KeySet, within
+from tallyhouse.operators.updates import changed_rows, first_reason, passes_all, split_refused, union_all
 from tallyhouse.plans.cafes import bills, managers, menus, normalize, places, tables
 from tallyhouse.plans.totals import control_totals
 from tallyhouse.session import configure, materialize, side_by_side
-from tallyhouse.sources.catalog import define_view, expose, table_name
+from tallyhouse.sources.catalog import define_view, expose
 from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS, input_path, read_checked_input
 from tallyhouse.sources.warehouse import Release, Snapshot, Warehouse
 
@@ -32,12 +36,13 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, namespace: s
     """Rebuild the normalised tables and the reports from the raw feeds, and return control totals.
 
     Everything is published in one release, after the constraints have been checked. The catalog then offers the
-    tables, the reports and the top-three view in ``namespace``.
+    tables, the reports and the top-three view in ``namespace``. A delivery after this starts afresh as well.
     """
     reports, raw_menus, districts = (
         read_checked_input(spark, input_folder, spec) for spec in (CAFE_SALES_RAW, CAFE_MENUS, DISTRICTS)
     )
     with Warehouse(spark, output_folder).release() as release:
+        release.forget(tables.RECEIVED_REPORTS, tables.DECISIVE_REPORTS)
         load_all(release, reports, raw_menus)
         write_reports(release, districts)
         release.check(*tables.CURATED)
@@ -48,6 +53,43 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, namespace: s
     return control_totals(outputs, CONTROL_COLUMNS, scale=2)
 
 
+def run_delivery(spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE) -> DataFrame:
+    """``deliver`` the reports and menus of an input folder, and return control totals."""
+    reports, raw_menus = (read_checked_input(spark, input_folder, spec) for spec in (CAFE_SALES_RAW, CAFE_MENUS))
+    stored = deliver(Warehouse(spark, output_folder), reports, raw_menus, namespace)
+    return control_totals({spec.name: stored.read(spec) for spec in tables.CURATED}, CONTROL_COLUMNS, scale=2)
+
+
+def deliver(warehouse: Warehouse, reports: DataFrame, raw_menus: DataFrame, namespace: str = NAMESPACE) -> Snapshot:
+    """Carry the reports not received before into the four kept tables, and offer those in ``namespace``.
+
+    The tables and their quarantines then equal a fresh load of all delivered reports and the given menus, and no UUID
+    has changed. Only the rows that differ are written and checked, so the same reports again write nothing.
+
+    The dimensions and tenures follow from a few decisive reports. The history is searched only for the days that the
+    new reports name, and for the names that gain or lose a restaurant.
+    """
+    with warehouse.release(patch=True) as release:
+        is_first = not release.has(tables.RECEIVED_REPORTS)
+        unseen = release.unseen(reports, "report_id", tables.RECEIVED_REPORTS)
+        new = release.append(tables.RECEIVED_REPORTS, unseen).result()
+        decisive = materialize(normalize.decisive_reports(release.read(tables.DECISIVE_REPORTS).unionByName(new)))
+        side_by_side(
+            release.spark,
+            lambda: release.sync(tables.DECISIVE_REPORTS, decisive),
+            lambda: load_dimensions(release, decisive, raw_menus),
+        )
+        received = release.read(tables.RECEIVED_REPORTS)
+        side_by_side(
+            release.spark,
+            lambda: load_tenures(release, decisive),
+            lambda: load_bills(release, received, None if is_first else _touched_days(release, new)),
+        )
+        release.check(*tables.CURATED)
+    expose(release, namespace, tables.CURATED)
+    return release
+
+
 def load_all(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:
     """Rebuild the four normalised tables and their quarantines."""
     load_dimensions(release, reports, raw_menus)
@@ -64,31 +106,42 @@ def load_dimensions(release: Release, reports: DataFrame, raw_menus: DataFrame)
 
 def load_restaurants(release: Release, reports: DataFrame, raw_menus: DataFrame) -> None:
     usable_menus, rejected_menus = split_refused(materialize(normalize.judge_menus(raw_menus)))
-    release.replace(tables.REJECTED_MENUS, rejected_menus)
+    release.sync(tables.REJECTED_MENUS, rejected_menus)
     sites, rejected_places = split_refused(materialize(normalize.judge_places(reports, usable_menus)))
-    release.replace(tables.REJECTED_PLACES, rejected_places)
-    release.replace(tables.RESTAURANTS, normalize.restaurants(sites, usable_menus))
+    release.sync(tables.REJECTED_PLACES, rejected_places)
+    release.sync(tables.RESTAURANTS, normalize.restaurants(sites, usable_menus))
 
 
 def load_managers(release: Release, reports: DataFrame) -> None:
     contacts = materialize(normalize.judge_contacts(reports))
     winners = normalize.managers(contacts)
-    release.replace(tables.MANAGERS, winners)
-    release.replace(tables.REJECTED_MANAGERS, normalize.rejected_contacts(contacts, winners))
+    release.sync(tables.MANAGERS, winners)
+    release.sync(tables.REJECTED_MANAGERS, normalize.rejected_contacts(contacts, winners))
 
 
 def load_tenures(release: Release, reports: DataFrame) -> None:
     """Needs the restaurants and managers loaded."""
     restaurants = release.read(tables.RESTAURANTS)
     assignments = normalize.assignments(reports, restaurants)
-    release.replace(tables.TENURES, normalize.tenures(assignments, restaurants, release.read(tables.MANAGERS)))
-
-
-def load_bills(release: Release, reports: DataFrame) -> None:
-    """Needs the restaurants loaded."""
-    restaurants = release.read(tables.RESTAURANTS)
-    release.replace(tables.DAILY_BILLS, normalize.for_each_restaurant(normalize.bills(reports), restaurants))
-    release.replace(tables.REJECTED_REPORTS, normalize.rejected_reports(reports, restaurants))
+    release.sync(tables.TENURES, normalize.tenures(assignments, restaurants, release.read(tables.MANAGERS)))
+
+
+def load_bills(release: Release, reports: DataFrame, days: KeySet | None = None) -> None:
+    """Needs the restaurants loaded. With ``days`` of a ``cafe_name`` and ``report_date``, only those are loaded."""
+    restaurants, reports, scope = release.read(tables.RESTAURANTS), within(days, reports), None
+    if days:
+        reports = materialize(reports)
+        closed = changed_rows(release.changes(tables.RESTAURANTS)).where("action = 'delete'")
+        dated = reports.selectExpr("cafe_name", "report_date AS sales_date").where("sales_date IS NOT NULL")
+        scope = KeySet(
+            normalize.for_each_restaurant(dated, union_all([restaurants, closed])).select(tables.DAILY_BILLS.key)
+        )
+    daily = normalize.for_each_restaurant(normalize.bills(reports), restaurants)
+    side_by_side(
+        release.spark,
+        lambda: release.sync(tables.DAILY_BILLS, daily, scope),
+        lambda: release.sync(tables.REJECTED_REPORTS, normalize.rejected_reports(reports, restaurants), days),
+    )
 
 
 def write_reports(release: Release, districts: DataFrame) -> None:
@@ -180,3 +233,9 @@ def update_live_bills(release: Release, reports: DataFrame) -> None:
         changed = current.join(changed, "report_id", "left_semi")
     release.upsert(tables.LIVE_DAILY_BILLS, changed)
     release.upsert(tables.LIVE_YEARLY_BILLS, bills.yearly_means(current))
+
+
+def _touched_days(release: Release, new_reports: DataFrame) -> KeySet:
+    opened_or_closed = changed_rows(release.changes(tables.RESTAURANTS)).where("action != 'update'")
+    earlier = KeySet(opened_or_closed.select("cafe_name")).filter(release.read(tables.RECEIVED_REPORTS))
+    return KeySet(new_reports.unionByName(earlier).select("cafe_name", "report_date"))

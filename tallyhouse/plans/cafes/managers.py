@@ -8,6 +8,7 @@ from tallyhouse.functions.sql import all_present
 from tallyhouse.operators.intervals import overlapping_pairs
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordering import with_previous
+from tallyhouse.operators.recursion import fewest_hops
 
 SIGNED_REPORT = ["cafe_name", "report_date", "manager_phone"]
 
@@ -81,3 +82,16 @@ def moves(reports: DataFrame) -> DataFrame:
             geodesy.distance("previous.longitude", "previous.latitude", "longitude", "latitude").alias("distance_m"),
         )
     )
+
+
+def venue_reach(reports: DataFrame) -> DataFrame:
+    """The scope of an audit: the names that reported a negative bill, and all that managers' moves lead to from them.
+
+    A phone moves from one name to another if it signs their reports one after the other. ``hops`` is the fewest moves,
+    whatever their dates, and ``seed_name`` the first of the suspect names that is so near.
+    """
+    signed = reports.where(all_present(*SIGNED_REPORT)).select(*SIGNED_REPORT, "report_id")
+    paired = with_previous(signed, ["manager_phone"], ["report_date", "report_id"])
+    suspects = reports.where("cafe_name IS NOT NULL AND avg_check < 0").selectExpr("cafe_name AS node")
+    reached = fewest_hops(suspects, paired.selectExpr("previous.cafe_name AS source", "cafe_name AS target"))
+    return reached.toDF("cafe_name", "hops", "seed_name")

@@ -12,12 +12,14 @@ from tallyhouse.functions.geodesy import point
 from tallyhouse.functions.ids import stable_uuid
 from tallyhouse.functions.sql import all_present
 from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
+from tallyhouse.operators.key_set import KeySet
 from tallyhouse.operators.ranking import first_per_group
-from tallyhouse.operators.updates import first_reason, passes_all
+from tallyhouse.operators.updates import first_reason, passes_all, union_all
 from tallyhouse.plans.cafes.tables import CAFE_TYPES, MANAGER_LENGTH, PHONE_LENGTH
 from tallyhouse.session import spread
 
 SITE = ["cafe_name", "cafe_type", "longitude", "latitude"]
+CONTACT = ["manager", "manager_phone"]
 
 # Why a row cannot be used, first reason first.
 PLACE_FAULTS = {
@@ -144,5 +146,18 @@ def rejected_reports(reports: DataFrame, venues: DataFrame) -> DataFrame:
     return judged.select(*reports.columns, reason.alias("reason")).where("reason IS NOT NULL").distinct()
 
 
+def decisive_reports(reports: DataFrame) -> DataFrame:
+    """A few reports that give the same places, managers and tenures as all of them, also together with later ones.
+
+    They are the first of each place and of each manager and phone, and those with the first and the last day of each
+    name and manager.
+    """
+    dated, moment = reports.where("report_date IS NOT NULL"), F.struct("report_date", "report_id")
+    spans = dated.groupBy("cafe_name", "manager").agg(F.array(F.min(moment), F.max(moment)).alias("ends"))
+    firsts = (reports.groupBy(key).agg(F.min("report_id").alias("report_id")) for key in (SITE, CONTACT))
+    ids = union_all([spans.select(F.inline("ends")), *firsts]).select("report_id")
+    return KeySet(ids).filter(reports)
+
+
 def _names(rows: DataFrame) -> DataFrame:
     return rows.select("cafe_name").distinct()

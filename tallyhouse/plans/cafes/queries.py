@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.functions.comparison import register_comparisons
 from tallyhouse.operators.joins import lookup
-from tallyhouse.plans.cafes import bills, corrections, jobs, managers, menus, normalize, places, tables
+from tallyhouse.plans.cafes import bills, corrections, jobs, managers, menus, normalize, places, revisions, tables
 from tallyhouse.session import new_run_folder, spread
 from tallyhouse.sources.catalog import expose
 from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW, DISTRICTS, read_input
@@ -17,6 +17,8 @@ TRIAL_NAMESPACE = f"trial_{jobs.NAMESPACE}"
 # The reports that the first yearly snapshot was built from, and the day for which bills are forecast.
 IN_FIRST_SNAPSHOT = "received_at < TIMESTAMP_NTZ '2022-02-01 00:00:00'"
 FORECAST_DAY = date(2024, 7, 1)
+# The reports that the kept tables hold before a delivery brings the others.
+IN_FIRST_DELIVERY = "received_at < TIMESTAMP_NTZ '2024-01-01 00:00:00'"
 
 
 def feed_to_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +36,16 @@ def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.select("restaurant_uuid", *normalize.SITE, "sales_date", "avg_check")
 
 
+def delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the four tables, deliver the later reports to them, and return every row with what happened to it."""
+    warehouse, reports = Warehouse.trial(spark, "cafe-refresh"), _reports(spark, data_dir)
+    before, after = (
+        jobs.deliver(warehouse, reports.where(received), _menus(spark, data_dir), TRIAL_NAMESPACE)
+        for received in (IN_FIRST_DELIVERY, f"NOT {IN_FIRST_DELIVERY}")
+    )
+    return revisions.revised_rows(before, after)
+
+
 def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the restaurant dimension."""
     with Warehouse.trial(spark, "cafe-restaurants").release() as release:
@@ -117,6 +129,11 @@ def tenure_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return managers.tenure_overlaps(_reports(spark, data_dir))
 
 
+def venue_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The venues that managers' moves lead to from those that reported a negative bill."""
+    return managers.venue_reach(_reports(spark, data_dir))
+
+
 def manager_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far managers travel between the places they report from."""
     return managers.moves(_reports(spark, data_dir))

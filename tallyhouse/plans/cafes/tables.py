@@ -55,13 +55,20 @@ CURATED = (RESTAURANTS, MANAGERS, TENURES, DAILY_BILLS)
 REJECTED_PLACES = TableSpec(
     "rejected_places",
     plain_fields(cafe_name="string", cafe_type="string", longitude="double", latitude="double", reason="string"),
+    nullable_key=["cafe_name", "cafe_type", "longitude", "latitude"],
 )
 REJECTED_MANAGERS = TableSpec(
     "rejected_managers",
     plain_fields(manager="string", manager_phone="string", first_report_id="bigint", reason="string"),
+    nullable_key=["manager", "manager_phone"],
 )
-REJECTED_MENUS = CAFE_MENUS.quarantine("rejected_menus")
-REJECTED_REPORTS = CAFE_SALES_RAW.quarantine("rejected_reports")
+REJECTED_MENUS = CAFE_MENUS.quarantine("rejected_menus", nullable_key=["cafe_name", "menu"])
+REJECTED_REPORTS = CAFE_SALES_RAW.quarantine("rejected_reports", nullable_key=["report_id"])
+QUARANTINES = (REJECTED_PLACES, REJECTED_MANAGERS, REJECTED_MENUS, REJECTED_REPORTS)
+
+# What deliveries keep besides: every report once, and of those the few that the dimensions and tenures follow from.
+RECEIVED_REPORTS = TableSpec("received_reports", CAFE_SALES_RAW.fields, primary_key=["report_id"])
+DECISIVE_REPORTS = TableSpec("decisive_reports", CAFE_SALES_RAW.fields, primary_key=["report_id"])
 
 YEARLY_CHANGE = TableSpec(
     "yearly_change",

@@ -42,6 +42,7 @@ EXACT = [
     (cafes.yearly_refresh, cafes_sql.YEARLY_REFRESH),
     (cafes.report_corrections, cafes_sql.REPORT_CORRECTIONS),
     (cafes.manager_turnover, cafes_sql.MANAGER_TURNOVER),
+    (cafes.venue_reach, cafes_sql.VENUE_REACH),
     (cafes.manager_stints, cafes_sql.MANAGER_STINTS),
     (cafes.tenure_overlaps, cafes_sql.TENURE_OVERLAPS),
     (cafes.menu_items, cafes_sql.MENU_ITEMS),
