@@ -18,16 +18,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import sql_let, sql_text
-from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
-from tallyhouse.session import materialize, store
+from tallyhouse.llm.texts import UNSPACED
+from tallyhouse.operators.joins import broadcast_if_small, is_small, join_many, lookup
+from tallyhouse.operators.key_set import KeySet
+from tallyhouse.session import condense, materialize, store
 
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # How far a signature exceeds the shingles that may be lost, so that one common phrase makes no candidate.
 SPARE_HITS = 2
 # A shingle of more items than this belongs to a template. That changes which pairs are verified, not which are found.
 TEMPLATE_ITEMS = 16
-# Up to this size the items' signatures are broadcast; beyond it the documents' signatures are shuffled to them.
-MAX_INDEX_BYTES = 256 * 2**20
+# Up to this size the items' signatures are broadcast. Beyond it, a document's hashes are shuffled to them, but only
+# those that pass a filter of the signatures' values.
+MAX_INDEX_BYTES = 32 * 2**20
 
 DIGEST = "xxhash64(text) AS digest"
 IDENTITY = ["doc_id", "digest"]
@@ -36,8 +39,9 @@ IDENTITY = ["doc_id", "digest"]
 def find_leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
     """``doc_id``, ``item_id`` and ``containment`` for each document that holds ``threshold`` of an item's shingles.
 
-    Words are runs of letters and digits, and case is ignored. A text with fewer words than a shingle, such as a null
-    one, neither holds nor is a leak: so short a phrase proves nothing. Repeated documents or items count once.
+    Words are runs of letters and digits, or single characters of a script without spaces, and case is ignored. An item
+    with fewer words than a shingle leaks where they all stand in a row. A text that is null or has no word neither
+    holds nor is a leak. Repeated documents or items count once.
     """
     sets = _shingle_sets(items, shingle_words)
     leaks = materialize(_leaks(docs, sets, threshold, shingle_words))
@@ -77,10 +81,11 @@ def _leaks(docs: DataFrame, sets: DataFrame, threshold: float, shingle_words: in
     """Each different document with each ``item`` that it holds, and the ``containment``."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    texts, shingles = docs.selectExpr("doc_id", DIGEST, "text"), _shingles(shingle_words)
+    widths = sets.agg(F.sort_array(F.collect_set("width"))).first()[0] or [shingle_words]
+    texts, shingles = docs.selectExpr("doc_id", DIGEST, "text"), _shingles(*widths)
     items = store(_signed_items(sets, threshold))
     candidates = _signature_hits(texts, items, shingles).where("count >= needed_hits").select(*IDENTITY, "item")
-    return _verified(materialize(candidates), texts, items, shingles)
+    return _verified(condense(candidates), texts, items, shingles)
 
 
 def _signature_hits(texts: DataFrame, items: DataFrame, shingles: str) -> DataFrame:
@@ -89,7 +94,11 @@ def _signature_hits(texts: DataFrame, items: DataFrame, shingles: str) -> DataFr
     ceilings = "".join(f", IF(size(hashes) >= {needed}, {highest}L, NULL)" for _, needed, highest in partitions)
     lowest = sql_let("ceiling", f"greatest(BIGINT(NULL), NULL{ceilings})", "filter(hashes, hash -> hash <= ceiling)")
     signatures = texts.selectExpr(*IDENTITY, f"explode(array_distinct({sql_let('hashes', shingles, lowest)})) AS hash")
-    index = broadcast_if_small(items.selectExpr("explode(signature) AS hash", "item", "needed_hits"), MAX_INDEX_BYTES)
+    index = items.selectExpr("explode(signature) AS hash", "item", "needed_hits")
+    if is_small(index, MAX_INDEX_BYTES):
+        index = F.broadcast(index)
+    else:
+        signatures = KeySet(index.select("hash")).filter(signatures)
     return lookup(signatures, index, ["hash"], how="inner").groupBy(*IDENTITY, "item", "needed_hits").count()
 
 
@@ -99,11 +108,10 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, shingle
         *IDENTITY, "item", "needed", "size", "explode(shingles) AS hash"
     )
     suspects = broadcast_if_small(candidates.select(IDENTITY).distinct())
-    sought = broadcast_if_small(wanted.select("hash").distinct(), MAX_INDEX_BYTES)
     own = lookup(texts, suspects, IDENTITY, how="left_semi", nulls_match=True).selectExpr(
         *IDENTITY, f"explode({shingles}) AS hash"
     )
-    held = lookup(own, sought, ["hash"], how="left_semi").distinct()
+    held = KeySet(wanted.select("hash")).filter(own).distinct()
     return (
         lookup(wanted, held, [*IDENTITY, "hash"], how="left_semi", nulls_match=True)
         .groupBy(*IDENTITY, "item", "needed", "size")
@@ -114,8 +122,9 @@ def _verified(candidates: DataFrame, texts: DataFrame, items: DataFrame, shingle
 
 
 def _shingle_sets(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each ``item_id`` with its sorted ``shingles``. Equal sets have the same ``item``."""
-    sets = items.selectExpr("item_id", f"sort_array(array_distinct({_shingles(shingle_words)})) AS shingles")
+    """Each ``item_id`` with its sorted ``shingles`` and their ``width``. Equal sets have the same ``item``."""
+    cut = items.selectExpr("item_id", f"{_item_shingles(shingle_words)} AS cut")
+    sets = cut.selectExpr("item_id", "cut.width", "sort_array(array_distinct(cut.hashes)) AS shingles")
     return store(sets.distinct().withColumn("item", F.xxhash64("shingles"))).where("size(shingles) > 0")
 
 
@@ -140,9 +149,25 @@ def _signed_items(sets: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _shingles(width: int) -> str:
-    """SQL for the hashes of all windows of ``width`` words in ``text``. Upper case also makes ß equal to SS."""
-    words = f"transform(regexp_extract_all(upper(coalesce(text, '')), {sql_text(WORD)}, 0), word -> xxhash64(word))"
+def _shingles(*widths: int) -> str:
+    """SQL for the hashes of all windows in ``text`` that have one of these numbers of words."""
+    return _of_words(f"concat({', '.join(map(_windows, widths))})" if len(widths) > 1 else _windows(*widths))
+
+
+def _item_shingles(width: int) -> str:
+    """Like ``_shingles``, with their ``width``. A text that is too short for a window is a narrower one."""
+    cases = (f"WHEN size(words) >= {n} THEN struct({n} AS width, {_windows(n)} AS hashes)" for n in range(width, 0, -1))
+    return _of_words(f"CASE {' '.join(cases)} END")
+
+
+def _of_words(result: str) -> str:
+    """``result`` with the hashes of the ``words`` in ``text``. Upper case also makes ß equal to SS."""
+    unspaced = sql_text(f"[{UNSPACED[0]}-{UNSPACED[-1]}&&[{UNSPACED}]]")
+    spaced = f"regexp_replace(upper(coalesce(text, '')), {unspaced}, ' $0 ')"
+    words = f"transform(regexp_extract_all({spaced}, {sql_text(WORD)}, 0), word -> xxhash64(word))"
+    return sql_let("words", words, result)
+
+
+def _windows(width: int) -> str:
     window = ", ".join(f"words[start + {step}]" for step in range(width))
-    starts = f"slice(words, 1, greatest(size(words) - {width - 1}, 0))"
-    return sql_let("words", words, f"transform({starts}, (word, start) -> xxhash64({window}))")
+    return f"transform(slice(words, 1, greatest(size(words) - {width - 1}, 0)), (word, start) -> xxhash64({window}))"

@@ -17,6 +17,8 @@ SLICE_BYTES = 2**20
 # What a row costs besides its text, so that a slice of tiny texts stays small too.
 ROW_BYTES = 1024
 WHITE_SPACE = re.compile(rb"\s")
+# For a character class: the scripts written without spaces. They are Thai, Lao, Myanmar, Khmer, Kana and Han.
+UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
 
 # The increment and the multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -126,7 +128,10 @@ class Words:
 
     def total(self, by_word: np.ndarray) -> np.ndarray:
         """The sum, for each text, of a number given for each word."""
-        return np.bincount(self.rows, by_word, len(self.per_row)).astype(np.int64)
+        totals, has_words = np.zeros(len(self.per_row), np.int64), self.per_row > 0
+        firsts = np.cumsum(self.per_row) - self.per_row
+        totals[has_words] = np.add.reduceat(by_word, firsts[has_words], dtype=np.int64)
+        return totals
 
     def total_by_entry(self, by_entry: np.ndarray) -> np.ndarray:
         """The sum, for each text, of a number given for each entry of the vocabulary."""

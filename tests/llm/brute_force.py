@@ -31,10 +31,14 @@ def near_duplicate_classes(texts: dict[int, str]) -> dict[int, int]:
 
 def leaks(texts: dict[int, str], items: dict[int, str], threshold: str = "0.8") -> list[tuple[int, int, float]]:
     """Each text and item with a containment that reaches the threshold."""
-    in_texts, in_items = (
-        {key: set(windows(regex.findall(r"[\p{L}\p{M}\p{N}]+", text.upper()))) for key, text in side.items()}
-        for side in (texts, items)
-    )
+
+    def words(text: str) -> list[str]:
+        spaced = regex.sub(r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]", r" \g<0> ", text.upper())
+        return regex.findall(r"[\p{L}\p{M}\p{N}]+", spaced)
+
+    in_items = {key: set(windows(own, min(len(own), 5))) for key, text in items.items() if (own := words(text))}
+    widths = {len(shingle) for wanted in in_items.values() for shingle in wanted}
+    in_texts = {key: {own for width in widths for own in windows(words(text), width)} for key, text in texts.items()}
     least = Fraction(threshold)
     return [
         (key, item, len(own & wanted) / len(wanted))

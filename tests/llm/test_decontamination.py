@@ -5,7 +5,7 @@ import pytest
 
 from tallyhouse.llm import decontamination, queries
 from tallyhouse.llm.tables import BENCHMARK
-from tests.helpers import bag, final_plan, table
+from tests.helpers import bag, final_plan, shuffled_rows, table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, documents, words
 
@@ -35,6 +35,28 @@ def test_partial_leaks_of_all_sizes_equal_brute_force(spark, many_tasks, monkeyp
     assert bag(found) == bag(brute_force.leaks(texts, items, threshold))
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    # The questions and the pages that quote them are made up for this test.
+    items = ["Who painted Las Meninas?", "世界上最高的山峰叫什么名字，它位于哪个国家？", "Kato", "2 + 2", "one two three four five"]
+    texts = [f"Quiz: {item.upper()} Think first." for item in items]
+    texts += ["Who painted Las Vegas?", f"请回答{items[1]}谢谢", "世界上最高的楼", "Katomi", "kato", "one two three four"]
+    items, texts = dict(enumerate(items)), dict(enumerate(texts))
+    found = decontamination.find_leaks(documents(spark, texts.items()), table(spark, BENCHMARK, items.items()))
+    expected = brute_force.leaks(texts, items)
+    assert bag(found) == bag(expected) and [key for key, _, _ in expected] == [0, 1, 2, 3, 4, 6, 9]
+
+
+def test_without_a_broadcast_only_hashes_of_signatures_are_shuffled(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr(decontamination, "MAX_INDEX_BYTES", 0)
+    chance = random.Random(15)
+    items = [" ".join(words(chance, 7)) for _ in range(20)]
+    docs = documents(spark, [" ".join([*words(chance, 5000), item]) for item in items])
+    benchmark = table(spark, BENCHMARK, enumerate(items))
+    signed = decontamination._signed_items(decontamination._shingle_sets(benchmark, 5), 0.8)
+    texts = docs.selectExpr("doc_id", decontamination.DIGEST, "text")
+    assert 0 < shuffled_rows(decontamination._signature_hits(texts, signed, decontamination._shingles(5))) < 500
+
+
 def test_a_template_of_many_items_hides_no_leak_and_meets_few_signatures(spark):
     chance = random.Random(16)
     template = words(chance, 40)
@@ -60,14 +82,15 @@ def test_a_document_that_holds_a_whole_benchmark(spark):
 def test_odd_rows(spark, odd_docs, no_docs):
     at_the_very_end, repeated, unnamed = (" ".join(ODD_ROWS[row][1].split()[-12:]) for row in (6, 8, 10))
     rows = [(1, at_the_very_end.upper().replace(" ", ", ")), (3, repeated), (2, repeated), (2, repeated)]
-    items = table(spark, BENCHMARK, [*rows, (None, unnamed), (4, None), (5, ""), (6, "Kato")])
+    items = table(spark, BENCHMARK, [*rows, (None, unnamed), (4, None), (5, ""), (6, "34 = 46"), (7, "?")])
 
     flagged = decontamination.flag_contaminated(odd_docs, items).collect()
     hits = [(6, True, 1, 1, 1.0), (8, True, 2, 2, 1.0), (8, True, 2, 2, 1.0), (None, True, 1, None, 1.0)]
+    hits.append((3, True, 1, 6, 1.0))
     assert len(flagged) == len(ODD_ROWS) and bag(row for row in flagged if row.contaminated) == bag(hits)
     kept = decontamination.drop_contaminated(odd_docs, items)
     assert kept.columns == odd_docs.columns
-    assert bag(row[:4] for row in kept.collect()) == bag([*ODD_ROWS[:6], ODD_ROWS[7], ODD_ROWS[11]])
+    assert bag(row[:4] for row in kept.collect()) == bag([*ODD_ROWS[:3], *ODD_ROWS[4:6], ODD_ROWS[7], ODD_ROWS[11]])
 
     assert decontamination.find_leaks(no_docs, items).collect() == []
     assert decontamination.find_leaks(odd_docs, items.limit(0)).collect() == []
