@@ -4,65 +4,51 @@ Each language is a reference text, held as a suffix automaton. A document is cut
 phrases that the reference contains. Naming a phrase takes log2(length of the reference) bits, and the language that
 needs the fewest bits wins. Case is ignored, and whatever stands between letters counts as one space.
 
-Texts are parsed whole, in blocks that run through an automaton side by side. Nothing is shuffled but the sample.
+Texts are parsed whole and exactly, whatever their alphabet. Nothing is shuffled but the sample.
 """
 
 import unicodedata
 from collections.abc import Mapping, Sequence
 from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.sampling import sample_texts_by
+from tallyhouse.llm.suffix_automaton import FOREIGN, STUCK, Automaton
 from tallyhouse.llm.texts import as_struct, per_text, readable
 
 UNDETERMINED = "und"
 SPACE = ord(" ")
-# A phrase ends with its block, which costs every language at most one more phrase per block.
+# Texts run through an automaton in blocks side by side, and a long one in stretches, one after another. The state is
+# carried across both, so neither has any bearing on the result.
 BLOCK_CHARS = 256
-# A longer text is parsed in stretches of this length, one after another, which bounds the memory that it takes.
-STRETCH_CHARS = 2**19
-# Symbols of an automaton: one that fills up a block, one for all characters foreign to the reference, then its own.
-PADDING, FOREIGN, FIRST_OWN, MAX_SYMBOLS = 0, 1, 2, 64
+STRETCH_CHARS = 2**20
 # A foreign character has to be spelled out as a code point.
 FOREIGN_BITS = 21
 # The lead in bits that makes one language e times as likely as another.
 BITS_PER_NAT = 8
 
 
-class Automaton(NamedTuple):
-    """A suffix automaton that, where it would fail, starts the next phrase instead.
-
-    A state is the offset of its row in ``moves``. Reaching one of the first ``symbols`` rows starts a phrase.
-    """
-
-    characters: np.ndarray
-    symbols: int
-    moves: np.ndarray
-    phrase_bits: float
-
-
 def learn_references(
-    labelled: DataFrame, sample_size: int = 256, excerpt_chars: int = 128, max_total_chars: int = 2**19
+    labelled: DataFrame, sample_size: int = 128, language_chars: int = 2**16, max_total_chars: int = 2**20
 ) -> dict[str, str]:
     """A reference text for each non-null ``lang`` whose texts hold a letter.
 
-    It joins the middle ``excerpt_chars`` characters of at most ``sample_size`` different texts, and of fewer if all
-    languages together would exceed ``max_total_chars``. That bounds the model, whose automata take at most 512 bytes
-    per character. Raises ``ValueError`` if it leaves no room for even one excerpt of each language.
+    Of ``sample_size`` different texts drawn at random, it joins as many whole ones as fit into ``language_chars``, or
+    into an even share of ``max_total_chars`` if that is less. That bounds the model, whose automata take about 100
+    bytes per character. Texts that would fill over an eighth of a reference come last, the shortest first. Only a
+    language none of whose drawn texts fits at all has to do with as much of one as does.
     """
     languages = labelled.agg(F.count_distinct("lang")).first()[0]
-    sample_size = min(sample_size, max_total_chars // (max(languages, 1) * excerpt_chars))
-    if sample_size < 1:
-        raise ValueError(f"{languages} languages do not fit into {max_total_chars} characters")
-    text = readable("text")
-    excerpt = F.substring(text, F.greatest((F.length(text) - excerpt_chars) / 2, F.lit(1)).cast("int"), excerpt_chars)
+    room = max(min(language_chars, max_total_chars // max(languages, 1)), 1)
     sample = sample_texts_by(labelled.where(F.col("text").rlike(r"\p{L}")), "lang", sample_size)
-    rows = sorted(sample.select("lang", "draw", excerpt).collect())
+    in_turn = Window.partitionBy("lang").orderBy(F.greatest(F.length("text"), F.lit(room // 8)), "draw")
+    text = F.left(readable("text"), F.lit(room))
+    filled = sample.select("lang", "draw", text, F.sum(F.length(text)).over(in_turn).alias("filled"))
+    rows = sorted(filled.where(F.col("filled") <= room).collect())
     return {lang: " ".join(row[2] for row in group) for lang, group in groupby(rows, lambda row: row[0])}
 
 
@@ -84,53 +70,52 @@ def keep_identified(docs: DataFrame, references: Mapping[str, str], min_score: f
 
 
 def build_automaton(reference: str) -> Automaton:
-    """In a large script, the rarer characters share symbols, so that the table of moves stays narrow."""
-    points, _, _ = _normalized([reference])
-    characters, counts = np.unique(points, return_counts=True)
-    characters = characters[np.argsort(-counts, kind="stable")]
-    symbols = min(FIRST_OWN + len(characters), MAX_SYMBOLS)
-    edges = _suffix_automaton(_symbol_table(characters, points)[points].tolist())
-
-    # Row s < symbols is the state after a phrase that so far is symbol s; the automaton's own states follow.
-    moves = np.tile(np.arange(symbols, dtype=np.int32), (symbols + len(edges), 1))
-    for state, own_edges in enumerate(edges):
-        for symbol, target in own_edges.items():
-            moves[symbols + state, symbol] = symbols + target
-    for symbol, target in edges[0].items():
-        moves[symbol] = moves[symbols + target]
-    moves[:, PADDING] = symbols
-    return Automaton(characters, symbols, moves.ravel() * symbols, float(np.log2(len(points) + 2)))
+    return Automaton.of(_normalized([f" {reference}"])[0])
 
 
 def cross_parse(texts: Sequence[str], automata: Sequence[Automaton]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By text and automaton the phrases, and the foreign characters among them; and by text the letters."""
-    totals = _parse([text[:STRETCH_CHARS] for text in texts], automata)
+    states = np.full((len(texts), len(automata)), STUCK, np.uint64)
+    points, lengths, letters = _normalized([f" {text}" if len(text) <= STRETCH_CHARS else " " for text in texts])
+    counts, _ = _parse(points, lengths, automata, states)
     for row, text in enumerate(texts):
-        for start in range(STRETCH_CHARS, len(text), STRETCH_CHARS):
-            for total, further in zip(totals, _parse([text[start : start + STRETCH_CHARS]], automata)):
-                total[row] += further[0]
-    return totals
-
-
-def _parse(texts: Sequence[str], automata: Sequence[Automaton]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    points, lengths, letters = _normalized(texts)
-    blocks = -(-lengths // BLOCK_CHARS)
-    owners = np.repeat(np.arange(len(texts)), blocks)
-    shifts = (np.cumsum(blocks) - blocks) * BLOCK_CHARS - (np.cumsum(lengths) - lengths)
-    padded = np.zeros(len(owners) * BLOCK_CHARS, np.uint32)
-    padded[np.arange(len(points)) + np.repeat(shifts, lengths)] = points
-    steps = np.ascontiguousarray(padded.reshape(-1, BLOCK_CHARS).T, dtype=np.intp)
-
-    phrases, foreign = np.zeros((2, len(texts), len(automata)))
-    for number, (characters, symbols, moves, _) in enumerate(automata):
-        inputs = _symbol_table(characters, points).take(steps)
-        states, started = np.zeros((2, len(owners)), np.int32)
-        for step in inputs:
-            states = moves.take(states + step)
-            started += states < symbols * symbols
-        phrases[:, number] = np.bincount(owners, started, len(texts))
-        foreign[:, number] = np.bincount(owners, (inputs == FOREIGN).sum(axis=0), len(texts))
-    return phrases, foreign, letters
+        if len(text) > STRETCH_CHARS:
+            counts[:, row : row + 1], letters[row] = _parse_long(text, automata, states[:1])
+    return counts[0], counts[1], letters
+
+
+def _parse_long(text: str, automata: Sequence[Automaton], states: np.ndarray) -> tuple[np.ndarray, int]:
+    """The counts and the letters of one text. What a stretch leaves over of a block is parsed with the next."""
+    counts, letters, waiting = 0, 0, np.array([SPACE], np.uint32)
+    for start in range(0, len(text), STRETCH_CHARS):
+        # The character before a stretch decides whether it begins with a space of its own.
+        before = text[start - 1] if start else " "
+        points, _, [own_letters] = _normalized([before + text[start : start + STRETCH_CHARS]])
+        letters, waiting = letters + own_letters, np.append(waiting, points[1:])
+        due = len(waiting) - len(waiting) % BLOCK_CHARS * (start + STRETCH_CHARS < len(text))
+        if due:
+            own_counts, states = _parse(waiting[:due], np.array([due]), automata, states)
+            counts, waiting = counts + own_counts, waiting[due:]
+    return counts, letters
+
+
+def _parse(
+    points: np.ndarray, lengths: np.ndarray, automata: Sequence[Automaton], states: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """By text and automaton, the phrases and the foreign characters; and the state after the text's last block."""
+    n_blocks = -(-lengths // BLOCK_CHARS)
+    firsts, padding = np.cumsum(n_blocks) - n_blocks, n_blocks * BLOCK_CHARS - lengths
+    padded = np.zeros(n_blocks.sum() * BLOCK_CHARS, points.dtype)
+    padded[np.tile([True, False], len(lengths)).repeat(np.column_stack([lengths, padding]).ravel())] = points
+    blocks = np.ascontiguousarray(padded.reshape(-1, BLOCK_CHARS).T)
+
+    counts, states = np.zeros((2, len(lengths), len(automata)), np.int64), states.copy()
+    for number, automaton in enumerate(automata):
+        symbols = automaton.symbols(blocks)
+        phrases, leaving = automaton.parse(symbols, firsts, states[:, number])
+        states[:, number] = leaving[firsts + n_blocks - 1]
+        counts[:, :, number] = np.add.reduceat([phrases, (symbols == FOREIGN).sum(axis=0)], firsts, axis=1) - padding
+    return counts, states
 
 
 def _guess(spark: SparkSession, references: Mapping[str, str]) -> Column:
@@ -140,7 +125,7 @@ def _guess(spark: SparkSession, references: Mapping[str, str]) -> Column:
     def guess(texts: pa.Array) -> pa.Array:
         automata = [Automaton(*fields) for fields in shared.value]
         phrases, foreign, letters = cross_parse(texts.to_pylist(), automata)
-        bits = (phrases - foreign) * [automaton.phrase_bits for automaton in automata] + foreign * FOREIGN_BITS
+        bits = (phrases - foreign) * np.log2([automaton.n_chars + 2 for automaton in automata]) + foreign * FOREIGN_BITS
         rows, best = np.arange(len(texts)), bits.argmin(axis=1)
         probability = 1 / np.exp((bits[rows, best, None] - bits) / BITS_PER_NAT).sum(axis=1)
         known = np.clip((letters - foreign[rows, best]) / np.maximum(letters, 1), 0, 1)
@@ -150,9 +135,9 @@ def _guess(spark: SparkSession, references: Mapping[str, str]) -> Column:
 
 
 def _normalized(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The code points of all texts, each starting with a space; and each text's length and number of letters."""
-    raw = np.frombuffer("".join(f" {text}" for text in texts).encode("utf-32-le"), np.uint32).astype(np.intp)
-    starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
+    """The folded code points of texts that are not empty; and each one's length, and letters after its first place."""
+    raw = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    starts = np.cumsum([0, *map(len, texts[:-1])])
     present = np.flatnonzero(np.bincount(raw))
     folded, is_letter = np.full(present[-1] + 1, SPACE, np.uint32), np.zeros(present[-1] + 1, bool)
     for point in present.tolist():
@@ -160,45 +145,8 @@ def _normalized(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarra
         if kind in "LM":
             folded[point], is_letter[point] = ord(chr(point).lower()[0]), kind == "L"
 
-    points = folded.take(raw)
+    points, letters = folded[raw], is_letter[raw]
     kept = points != SPACE
     kept[1:] |= points[:-1] != SPACE
-    kept[starts] = True
-    lengths, letters = (np.add.reduceat(flags, starts, dtype=np.int64) for flags in (kept, is_letter.take(raw)))
-    return points[kept], lengths, letters
-
-
-def _symbol_table(characters: np.ndarray, points: np.ndarray) -> np.ndarray:
-    table = np.full(max(characters.max(), points.max()) + 1, FOREIGN, np.uint8)
-    table[characters] = FIRST_OWN + np.arange(len(characters)) % (MAX_SYMBOLS - FIRST_OWN)
-    table[0] = PADDING
-    return table
-
-
-def _suffix_automaton(symbols: Sequence[int]) -> list[dict[int, int]]:
-    """The edges of each state of the smallest automaton whose paths from state 0 spell the substrings."""
-    edges, links, depths, last = [{}], [-1], [0], 0
-
-    def add_state(own_edges: dict[int, int], link: int, depth: int) -> int:
-        edges.append(own_edges)
-        links.append(link)
-        depths.append(depth)
-        return len(edges) - 1
-
-    for symbol in symbols:
-        state, last = last, add_state({}, 0, depths[last] + 1)
-        while state >= 0 and symbol not in edges[state]:
-            edges[state][symbol] = last
-            state = links[state]
-        if state < 0:
-            continue
-        target = edges[state][symbol]
-        if depths[target] == depths[state] + 1:
-            links[last] = target
-            continue
-        clone = add_state(dict(edges[target]), links[target], depths[state] + 1)
-        links[last] = links[target] = clone
-        while state >= 0 and edges[state].get(symbol) == target:
-            edges[state][symbol] = clone
-            state = links[state]
-    return edges
+    kept[starts], letters[starts] = True, False
+    return points[kept], *(np.add.reduceat(flags, starts, dtype=np.int64) for flags in (kept, letters))

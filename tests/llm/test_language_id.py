@@ -12,14 +12,12 @@ from tests.llm.corpus import ODD_ROWS, documents, prose
 def count_phrases(text: str, reference: str) -> int:
     """By searching the reference for ever longer substrings."""
     text, reference = (regex.sub(r"[^\p{L}\p{M}]+", " ", f" {own}".lower()) for own in (text, reference))
-    phrases = 0
-    for first in range(0, len(text), language_id.BLOCK_CHARS):
-        rest = text[first : first + language_id.BLOCK_CHARS]
-        while rest:
-            length = 1
-            while length < len(rest) and rest[: length + 1] in reference:
-                length += 1
-            rest, phrases = rest[length:], phrases + 1
+    phrases = start = 0
+    while start < len(text):
+        stop = start + 1
+        while stop < len(text) and text[start : stop + 1] in reference:
+            stop += 1
+        start, phrases = stop, phrases + 1
     return phrases
 
 
@@ -31,12 +29,17 @@ def references(spark):
     return language_id.learn_references(documents(spark, labelled + unusable))
 
 
-def test_automata_parse_like_a_search_for_substrings():
-    chance = random.Random(7)
-    known = [prose(chance, 60, "ka"), prose(chance, 30, "wel"), "aab" * 40, "x"]
+@pytest.mark.parametrize("stretch_chars", [100, 700, language_id.STRETCH_CHARS])
+def test_automata_parse_like_a_search_for_substrings(monkeypatch, stretch_chars):
+    monkeypatch.setattr(language_id, "STRETCH_CHARS", stretch_chars)
+    chance, han = random.Random(7), [chr(0x4E00 + number) for number in range(3000)]
+    known = [prose(chance, 110, "ka"), prose(chance, 30, "wel"), "aab" * 40, "x", "".join(chance.choices(han, k=9000))]
     texts = ["", "?", "ab" * 300, known[0], *(prose(chance, n, lang) for n in (1, 12) for lang in ("ka", "wel", "sla"))]
-    phrases, _, _ = language_id.cross_parse(texts, list(map(language_id.build_automaton, known)))
+    texts += ["aab" * 2000, known[4][50:5050], "".join(chance.choices(han, k=900)), "a" + "?" * 900 + "b", "x" * 255]
+    phrases, _, letters = language_id.cross_parse(texts, list(map(language_id.build_automaton, known)))
     assert phrases.tolist() == [[count_phrases(text, reference) for reference in known] for text in texts]
+    assert len(known[0]) > 5000 and phrases[3, 0] == 1
+    assert letters.tolist() == [sum(map(str.isalpha, text)) for text in texts]
 
 
 def test_held_out_documents_of_the_sample(spark, sample_dir, sample):
@@ -61,9 +64,16 @@ def test_copies_do_not_crowd_the_sample(spark):
     rows = [(0, prose(chance, 1), "ka") for _ in range(10)]
     once, often = (language_id.learn_references(documents(spark, rows * n), sample_size=4) for n in (1, 30))
     assert once == often and once["ka"].count(".") == 4
-    assert language_id.learn_references(documents(spark, rows), max_total_chars=4 * 128) == once
-    with pytest.raises(ValueError, match="do not fit"):
-        language_id.learn_references(documents(spark, rows), max_total_chars=100)
+
+
+def test_references_are_whole_texts_within_the_bound(spark):
+    chance = random.Random(10)
+    texts, only = [prose(chance, 10) for _ in range(20)] + [prose(chance, 500)], prose(chance, 500, "wel")
+    labelled = documents(spark, [*((0, text, "ka") for text in texts), (0, only, "wel")])
+    references = language_id.learn_references(labelled, max_total_chars=10_000)
+    whole = [text for text in texts if text in references["ka"]]
+    assert 4000 < len(" ".join(whole)) == len(references["ka"]) <= 5000 + len(whole)
+    assert references["wel"] == only[:5000]
 
 
 def test_a_tie_goes_to_the_first_name(spark):
