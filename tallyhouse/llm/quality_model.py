@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.linear import fit_logistic, softmax
 from tallyhouse.llm.sampling import sample_texts
 from tallyhouse.llm.statistics import WordForms, is_repeated
-from tallyhouse.llm.texts import Words, as_lists, as_struct, hash_strings, mix, per_text
+from tallyhouse.llm.texts import UNSPACED, Words, as_lists, as_struct, hash_strings, mix, per_text, repeat_numbered
 
 JUNK, PROSE, ABSTAIN = 0, 1, 2
 # Before the data is seen, each labeller is credited with these votes (junk, prose) on junk and on prose.
 # They settle which class is which, and keep a corpus without junk from being split in two.
 PRIOR_VOTES = np.array([[2.0, 2.0], [0.1, 20.0]])
+# Every text counts as having so many more words, which lie half way between prose and junk.
+NEUTRAL_WORDS = 2
 
 
 class Labeller(NamedTuple):
@@ -33,12 +35,14 @@ class Labeller(NamedTuple):
     prose_from: float
     junk_from: float
 
-    def vote(self, shares: np.ndarray) -> np.ndarray:
-        towards_junk = (shares - self.prose_from) / (self.junk_from - self.prose_from)
+    def vote(self, shares: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        """The fewer words a text has, the further out its share must lie. Without any, there is no vote."""
+        seen = (shares - self.prose_from) / (self.junk_from - self.prose_from)
+        towards_junk = (n_words * seen + NEUTRAL_WORDS / 2) / (n_words + NEUTRAL_WORDS)
         return np.select([towards_junk <= 0, towards_junk >= 1], [PROSE, JUNK], ABSTAIN)
 
 
-# Each looks at the share of a text's words that are as its name says.
+# Each looks at the share of a text's words, or of their characters, that are as its name says.
 LABELLERS = {
     "plain": Labeller(0.7, 0.55),
     "with_letters": Labeller(0.8, 0.6),
@@ -48,9 +52,15 @@ LABELLERS = {
     "in_repeated_window": Labeller(0.5, 0.9),
     "same_as_previous": Labeller(0.1, 0.35),
     "same_as_second_previous": Labeller(0.1, 0.35),
+    "letter_characters": Labeller(0.75, 0.5),
+    "digit_characters": Labeller(0.1, 0.4),
 }
-# On fewer words a share says little, and all labellers abstain.
-MIN_WORDS_TO_VOTE = 5
+
+# A longer run without spaces is read in pieces: two characters of a script that has no spaces, or twelve of any other.
+LONGEST_WORD_BYTES = 48
+PIECE = rf"[{UNSPACED}]{{1,2}}\pP{{0,2}}|[^{UNSPACED}]{{1,12}}"
+# Full-width punctuation, and the marks that it stands for.
+WIDE_MARKS = dict(zip("。，、！？：；", ".,,!?:;"))
 
 
 @dataclass(frozen=True)
@@ -140,41 +150,61 @@ class _Reading:
     """What the labellers and the scorer see in some texts."""
 
     def __init__(self, texts: pa.Array):
-        self.words = Words.of(texts)
-        self._forms = WordForms.of(self.words.vocabulary)
-        self._repeats = {
-            "in_repeated_window": is_repeated(self.words),
-            "same_as_previous": self._equals_word_before(1),
-            "same_as_second_previous": self._equals_word_before(2),
-        }
-
-    def votes(self) -> np.ndarray:
-        words, forms = self.words, self._forms
+        self.words = words = _in_pieces(Words.of(texts))
+        self._forms = forms = WordForms.of(words.vocabulary)
         few_marks = forms.chars - forms.letters <= np.maximum(2, forms.chars // 4)
-        by_entry = {
+        self._kinds = {
             "plain": (forms.letters > 0) & few_marks & (forms.symbols == 0) & ~forms.is_upper,
             "with_letters": forms.letters > 0,
             "with_symbols": forms.symbols > 0,
             "upper_case": forms.is_upper,
             "sentence_end": forms.ends_sentence,
         }
-        by_word = {name: flags[words.entries] for name, flags in by_entry.items()} | self._repeats
-        sizes = np.where(words.per_row >= MIN_WORDS_TO_VOTE, words.per_row, np.nan)
-        return np.column_stack([rule.vote(words.total(by_word[name]) / sizes) for name, rule in LABELLERS.items()])
+        self._repeats = {
+            "in_repeated_window": is_repeated(words),
+            "same_as_previous": self._equals_word_before(1),
+            "same_as_second_previous": self._equals_word_before(2),
+        }
+        chars = np.maximum(words.total_by_entry(forms.chars), 1)
+        by_class = {"letter": forms.letters, "digit": forms.digits, "symbol": forms.symbols}
+        self._characters = {f"{name}_characters": words.total_by_entry(own) / chars for name, own in by_class.items()}
+
+    def votes(self) -> np.ndarray:
+        words = self.words
+        by_word = {name: flags.take(words.entries) for name, flags in self._kinds.items()} | self._repeats
+        shares = {name: words.total(flags) / np.maximum(words.per_row, 1) for name, flags in by_word.items()}
+        shares |= self._characters
+        return np.column_stack([rule.vote(shares[name], words.per_row) for name, rule in LABELLERS.items()])
 
     def features(self, dimension: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row, feature and value: the root of the share of the words with each spelling, shape and kind of repeat.
+        """Row, feature and value. The values of a feature that a row has several times add up.
 
-        Spellings are hashed into one half of the features, so that they cannot drown the few shapes in the other.
+        A value is the root of a share: of the words with one spelling, shape, kind or kind of repeat, or of their
+        characters in one class. A share beyond its labeller's limit is one more feature, by which the scorer knows junk
+        of kinds that it never saw. Spellings are hashed into one half of the features, so as not to drown the others.
         """
         words, half = self.words, np.uint64(dimension // 2)
-        spelling = hash_strings(pc.utf8_lower(words.vocabulary)) % half + half
-        kinds_of_repeat = mix(np.arange(2 ** len(self._repeats), dtype=np.uint64)) % half
-        repeat = sum(flags << bit for bit, flags in enumerate(self._repeats.values()))
-        hashed = np.stack([spelling[words.entries], (self._forms.shape % half)[words.entries], kinds_of_repeat[repeat]])
-        cells, counts = np.unique(words.rows * dimension + hashed.view(np.int64), return_counts=True)
-        rows, features = np.divmod(cells, dimension)
-        return rows, features, np.sqrt(counts / words.per_row[rows])
+
+        def hashed(family: int, size: int) -> np.ndarray:
+            return mix(np.arange(size, dtype=np.uint64) + np.uint64(family << 32)) % half
+
+        def shares(by_code: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            cells = words.rows.astype(np.min_scalar_type(len(words.per_row) * dimension)) * dimension
+            cells, counts = np.unique(cells + by_code.astype(cells.dtype)[codes], return_counts=True)
+            return cells.astype(np.int64), counts / words.per_row[cells // dimension]
+
+        kind, repeat = (np.packbits(list(own.values()), axis=0)[0] for own in (self._kinds, self._repeats))
+        by_text = np.vstack([*self._characters.values(), self.votes().T == JUNK])
+        whole = np.arange(len(words.per_row)) * dimension + hashed(2, len(by_text)).view(np.int64)[:, None]
+        families = [
+            shares(hash_strings(pc.utf8_lower(words.vocabulary)) % half + half, words.entries),
+            shares(self._forms.shape % half, words.entries),
+            shares(hashed(0, 256)[kind], words.entries),
+            shares(hashed(1, 256), repeat),
+            (whole[by_text > 0], by_text[by_text > 0]),
+        ]
+        cells, values = map(np.concatenate, zip(*families))
+        return *np.divmod(cells, dimension), np.sqrt(values)
 
     def _equals_word_before(self, distance: int) -> np.ndarray:
         entries, rows = self.words.entries, self.words.rows
@@ -183,6 +213,20 @@ class _Reading:
         return equal
 
 
+def _in_pieces(words: Words) -> Words:
+    """The same texts with every overlong run cut into several words."""
+    is_long = pc.greater(pc.binary_length(words.vocabulary), LONGEST_WORD_BYTES)
+    if not is_long.true_count:
+        return words
+    runs = words.vocabulary.filter(is_long)
+    for wide, mark in WIDE_MARKS.items():
+        runs = pc.replace_substring(runs, wide, mark)
+    pieces = Words.of(pc.replace_with_mask(words.vocabulary, is_long, pc.replace_substring_regex(runs, PIECE, r"\0 ")))
+    owners, numbers = repeat_numbered(pieces.per_row[words.entries])
+    entries = pieces.entries[(np.cumsum(pieces.per_row) - pieces.per_row)[words.entries[owners]] + numbers]
+    return Words(pieces.vocabulary, entries, words.rows[owners], words.total_by_entry(pieces.per_row))
+
+
 def _as_rows(matrix: np.ndarray) -> pa.Array:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
 
@@ -191,11 +235,11 @@ def _training_set(sample: DataFrame, dimension: int) -> tuple[np.ndarray, np.nda
     def describe(texts: pa.Array) -> pa.Array:
         reading = _Reading(texts)
         rows, features, values = reading.features(dimension)
-        lengths = np.bincount(rows, minlength=len(texts))
+        lengths, by_row = np.bincount(rows, minlength=len(texts)), np.argsort(rows, kind="stable")
         return as_struct(
             votes=_as_rows(reading.votes()),
-            features=as_lists(features.astype(np.int32), lengths),
-            values=as_lists(values.astype(np.float32), lengths),
+            features=as_lists(features[by_row].astype(np.int32), lengths),
+            values=as_lists(values[by_row].astype(np.float32), lengths),
         )
 
     example = per_text(describe, "struct<votes: array<bigint>, features: array<int>, values: array<float>>", "text")
@@ -203,5 +247,6 @@ def _training_set(sample: DataFrame, dimension: int) -> tuple[np.ndarray, np.nda
     table = drawn.sort_by("draw").drop_columns("draw")
     votes, features, values = (pc.list_flatten(column).to_numpy() for column in table.columns)
     matrix = np.zeros((len(table), dimension), np.float32)
-    matrix[np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy()), features] = values
+    rows = np.repeat(np.arange(len(table)), pc.list_value_length(table["features"]).to_numpy())
+    np.add.at(matrix, (rows, features), values)
     return matrix, votes.reshape(-1, len(LABELLERS))

@@ -22,6 +22,7 @@ class WordForms:
 
     chars: np.ndarray
     letters: np.ndarray
+    digits: np.ndarray
     symbols: np.ndarray
     is_upper: np.ndarray
     ends_sentence: np.ndarray
@@ -38,6 +39,7 @@ class WordForms:
         return cls(
             chars,
             letters,
+            as_numpy(pc.count_substring_regex(marks, r"\pN"))[own],
             as_numpy(pc.count_substring_regex(marks, SYMBOLS))[own],
             is_upper,
             as_numpy(pc.match_substring_regex(marks, SENTENCE_END))[own],
