@@ -28,7 +28,7 @@ from tallyhouse.llm.signature_tree import similar_pairs
 from tallyhouse.llm.texts import as_lists, as_struct, mix, per_text, repeat_numbered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.session import materialize, store
+from tallyhouse.session import condense, store
 
 DIGEST = "unhex(md5(coalesce(text, ''))) AS digest"
 IDENTITY = ["doc_id", "digest"]
@@ -105,7 +105,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
     rows = store(rows.withColumn("row", F.monotonically_increasing_id()))
     by_text = rows.where("n_shingles > 0").groupBy("digest")
 
-    members = materialize(_members(by_text.agg(F.min("row").alias("node"), F.first("keys").alias("keys"))))
+    members = condense(_members(by_text.agg(F.min("row").alias("node"), F.first("keys").alias("keys"))))
     candidates = rows.selectExpr("row AS node", *IDENTITY, "n_shingles").join(members, "node", "left_semi")
     candidates = broadcast_if_small(candidates)
     texts = lookup(docs.selectExpr("doc_id", DIGEST, "text"), candidates, IDENTITY, how="inner", nulls_match=True)
@@ -116,7 +116,7 @@ def similarity_components(docs: DataFrame, similarity: Similarity = Similarity()
 
     copies = by_text.agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     linked = lookup(copies, components, ["node"]).where("copies > 1 OR component IS NOT NULL")
-    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    linked = condense(linked.withColumn("component", F.coalesce("component", "node")))
     named = linked.groupBy("component").agg(F.min("doc_id").alias("lowest"), F.sum("copies").alias("size"))
     return lookup(rows, lookup(linked.select("digest", "component"), named, ["component"]), ["digest"]).selectExpr(
         "doc_id", "n_shingles", "coalesce(lowest, doc_id) AS component_id", "coalesce(size, 1) AS component_size"
@@ -133,17 +133,17 @@ def _members(nodes: DataFrame) -> DataFrame:
 def _components(members: DataFrame, sets: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """``node`` and ``component`` of the nodes that link with another."""
     layouts = members.groupBy("group").agg(F.ceil(F.sum("load") / block_texts).alias("n_blocks"))
-    members = materialize(lookup(members, layouts, ["group"], how="inner"))
+    members = condense(lookup(members, layouts, ["group"], how="inner"))
     deals = "transform(sequence(0, INT(n_blocks > 1)), deal -> deal * n_blocks + pmod(xxhash64(node, deal), n_blocks))"
     blocks = members.join(sets, "node").selectExpr("group", f"explode({deals}) AS block", "node AS label", "shingles")
-    components = materialize(_connect(blocks, ["group", "block"], similarity))
+    components = condense(_connect(blocks, ["group", "block"], similarity))
 
     labelled = lookup(members.where("n_blocks > 1"), components, ["node"])
-    unsettled = materialize(_unsettled(labelled.withColumn("label", F.coalesce("component", "node"))))
+    unsettled = _unsettled(condense(labelled.withColumn("label", F.coalesce("component", "node"))))
     if unsettled.isEmpty():
         return components
-    tiles = _tiles(materialize(_unsettled(_uncleared(unsettled, sets, similarity))), sets, block_texts)
-    merged = materialize(_connect(tiles, ["group", "low", "high"], similarity))
+    tiles = _tiles(_unsettled(_uncleared(unsettled, sets, similarity)), sets, block_texts)
+    merged = condense(_connect(tiles, ["group", "low", "high"], similarity))
     onward = lookup(components, merged.toDF("component", "final"), ["component"])
     moved = onward.selectExpr("node", "coalesce(final, component) AS component")
     return moved.unionByName(merged.join(components, "node", "left_anti"))
@@ -162,7 +162,8 @@ def _unsettled(members: DataFrame) -> DataFrame:
         .groupBy("group")
         .agg(F.expr("max(struct(count, label)).label AS main"), F.min("size").alias("least"), F.count("*").alias("n"))
     )
-    return lookup(members, mixed.where("n > 1"), ["group"], how="inner").withColumn("is_stray", F.expr("label != main"))
+    unsettled = lookup(members, broadcast_if_small(mixed.where("n > 1")), ["group"], how="inner")
+    return unsettled.withColumn("is_stray", F.expr("label != main"))
 
 
 def _uncleared(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,7 +179,7 @@ def _uncleared(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     )
     above, below = similarity.ratio.as_integer_ratio()
     may_link = f"own IS NULL OR {below} * (n_shingles - own) >= {above} * greatest(n_shingles, least + own)"
-    return materialize(members.join(own, ["group", "node"], "left").where(may_link))
+    return condense(members.join(own, ["group", "node"], "left").where(may_link))
 
 
 def _tiles(members: DataFrame, sets: DataFrame, block_texts: int) -> DataFrame:
@@ -189,7 +190,7 @@ def _tiles(members: DataFrame, sets: DataFrame, block_texts: int) -> DataFrame:
     )
     block = "IF(is_stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
     return (
-        lookup(members, layouts, ["group"], how="inner")
+        lookup(members, broadcast_if_small(layouts), ["group"], how="inner")
         .join(sets, "node")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr("explode(sequence(0, strays - 1 + IF(is_stray, others, 0)))"))
