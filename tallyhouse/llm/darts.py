@@ -16,6 +16,8 @@ from tallyhouse.llm.texts import GOLDEN_GAMMA, mix, repeat_numbered
 
 # The hash values below which a unit of area holds at most 0, 1, 2, ... darts: the Poisson distribution of mean 1.
 DART_COUNT_LIMITS = (np.cumsum([math.exp(-1) / math.factorial(darts) for darts in range(15)]) * 2**64).astype(np.uint64)
+# Darts are thrown at so many elements at a time, however large a set is.
+ELEMENTS_PER_THROW = 2**14
 
 
 def dart_signatures(
@@ -29,9 +31,10 @@ def dart_signatures(
     earliest = np.full((n_sets, length), np.inf)
     darts_wanted = length * (math.log(length) + 2)
     while len(sets):
-        for hit, darts, ranks in _darts(elements, weights, darts_wanted / totals[sets]):
-            coordinates = (mix(darts) % np.uint64(length)).view(np.int64)
-            np.minimum.at(earliest.reshape(-1), sets[hit] * length + coordinates, ranks)
+        for own in (slice(first, first + ELEMENTS_PER_THROW) for first in range(0, len(sets), ELEMENTS_PER_THROW)):
+            for hit, darts, ranks in _darts(elements[own], weights[own], darts_wanted / totals[sets[own]]):
+                coordinates = (mix(darts) % np.uint64(length)).view(np.int64)
+                np.minimum.at(earliest.reshape(-1), sets[own][hit] * length + coordinates, ranks)
         unfinished = np.isinf(earliest).any(axis=1)[sets]
         elements, weights, sets = elements[unfinished], weights[unfinished], sets[unfinished]
         darts_wanted *= 2

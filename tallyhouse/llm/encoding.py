@@ -2,7 +2,8 @@
 
 import string
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +11,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tallyhouse.llm.texts import Words, as_numpy, slices
-from tallyhouse.llm.tokenizing import Cache
+from tallyhouse.llm.texts import Words, stretches
+from tallyhouse.llm.tokenizing import PackedCache
 
 TOKEN = np.dtype("<u4")
 
@@ -22,7 +23,7 @@ MARKS = '.,;:!?)"#$%&*'
 PROBE = f" Two words,\t12 34\r\n! ?\x0b's\x0c. {LETTERS}{MARKS} " + " ".join(map("".join, zip(LETTERS, MARKS * 10)))
 STEMS_PER_CALL = 512
 # The larger a slice of text, the fewer of its words are distinct and have to be looked up.
-SLICE_BYTES = 6 * 2**20
+SLICE_BYTES = 2 * 2**20
 
 
 class Encoder:
@@ -32,7 +33,7 @@ class Encoder:
     stem and the marks of a plain word are then remembered apart, and new stems go straight to the tokenizer's model.
     """
 
-    def __init__(self, tokenizer_json: str, cache_entries: int):
+    def __init__(self, tokenizer_json: str, cache_bytes: int):
         tokenizer = Tokenizer.from_str(tokenizer_json)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -40,7 +41,7 @@ class Encoder:
         word_end = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._by_word = bool(word_end and tokenizer.pre_tokenizer)
         if self._by_word:
-            self._known = Cache(self._encode_whole, cache_entries)
+            self._known = PackedCache(cache_bytes)
             self._spelling = {ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in LETTERS}
             self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
             self._ends_word[[own for token, own in tokenizer.get_vocab().items() if token.endswith(word_end)]] = True
@@ -49,12 +50,13 @@ class Encoder:
             self._by_word = list(self.encode(pa.array([PROBE]))) == [self._encode_whole(PROBE)]
 
     def encode(self, texts: pa.Array) -> Iterator[bytes]:
-        for rows in slices(texts, size=SLICE_BYTES):
-            part = texts[rows]
-            yield from self._encode_by_word(part) if self._by_word else map(self._encode_whole, part.to_pylist())
+        if not self._by_word:
+            return (self._encode_whole(text.as_py()) for text in texts)
+        parts = (own for part, rows in stretches(texts, SLICE_BYTES) for own in zip(rows, self._encode_by_word(part)))
+        return (b"".join(ids for _, ids in own) for _, own in groupby(parts, itemgetter(0)))
 
     def _encode_by_word(self, texts: pa.Array) -> Iterator[bytes]:
-        words = Words.of(texts.cast(pa.string()))
+        words = Words.of(texts)
         endings = pc.utf8_ltrim(words.vocabulary, LETTERS)
         is_plain = pc.equal(pc.ascii_ltrim(endings, MARKS), "")
         stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words.vocabulary, MARKS)), "")
@@ -70,14 +72,7 @@ class Encoder:
 
     def _look_up(self, strings: pa.Array, encode_new: Callable[[Sequence[str]], Iterable[bytes]]) -> pa.Array:
         coded = strings.dictionary_encode()
-        distinct = as_numpy(coded.dictionary).tolist()
-        self._known[""] = b""
-        encoded = list(map(self._known.get, distinct))
-        new = [entry for entry, ids in enumerate(encoded) if ids is None]
-        for entry, ids in zip(new, encode_new([distinct[entry] for entry in new])):
-            encoded[entry] = ids
-            self._known.remember(distinct[entry], ids)
-        return pa.array(encoded, pa.binary()).take(coded.indices)
+        return self._known.look_up(coded.dictionary, encode_new).take(coded.indices)
 
     def _encode_stems(self, stems: Sequence[str]) -> Iterator[bytes]:
         for first in range(0, len(stems), STEMS_PER_CALL):

@@ -14,7 +14,6 @@ reaches a threshold. A class is whatever links connect. Every link is verified e
 
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.darts import dart_signatures
-from tallyhouse.llm.texts import Words, as_lists, mix, per_text, repeat_numbered
+from tallyhouse.llm.forest import EDGES, Forest
+from tallyhouse.llm.shingles import counted_shingles
+from tallyhouse.llm.texts import as_lists, mix, per_text, repeat_numbered
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.session import materialize, store
+from tallyhouse.session import condense, materialize, store
 
 DIGEST = "unhex(md5(coalesce(text, ''))) AS digest"
 IDENTITY = ["doc_id", "digest"]
@@ -34,7 +35,9 @@ IDENTITY = ["doc_id", "digest"]
 # One side of a tile has about this many texts, or fewer if their differences add up to this many shingles.
 BLOCK_TEXTS = 1024
 BLOCK_SHINGLES = 2**20
-SHINGLES_PER_PRODUCT = 4096
+SHINGLES_PER_PRODUCT = 1024
+# The alike pairs of so many texts at a time are listed, and at once reduced to a forest.
+STRIP_TEXTS = 64
 
 
 @dataclass(frozen=True)
@@ -71,33 +74,31 @@ class Likeness:
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """As few edges between labels as connect the alike texts of a tile's ``low`` and ``high`` block."""
         sides = [tile.filter(pc.field("block") == pc.field(end)) for end in ("low", "high")]
-        sizes = np.add.outer(*(side["size"].to_numpy().astype(np.int64) for side in sides))
         differences = [side["difference"].combine_chunks() for side in sides]
-        apart = np.add.outer(*(own.value_lengths().to_numpy() for own in differences)) - 2 * _overlaps(*differences)
+        sizes, other_sizes = (side["size"].to_numpy().astype(np.int64) for side in sides)
+        lengths, other_lengths = (own.value_lengths().to_numpy() for own in differences)
         numerator, denominator = Fraction(self.threshold).limit_denominator().as_integer_ratio()
-        pairs = np.nonzero(denominator * (sizes - apart) >= numerator * (sizes + apart))
-        return _spanning_forest(*(side["label"].to_numpy()[rows] for side, rows in zip(sides, pairs)))
+        forest, overlaps = Forest(np.concatenate([side["label"].to_numpy() for side in sides])), _overlaps(*differences)
+        for first in range(0, len(sizes), STRIP_TEXTS):
+            strip = slice(first, first + STRIP_TEXTS)
+            both, apart = sizes[strip, None] + other_sizes, lengths[strip, None] + other_lengths - 2 * overlaps[strip]
+            rows, partners = np.nonzero(denominator * (both - apart) >= numerator * (both + apart))
+            forest.link(first + rows, len(sizes) + partners)
+        return forest.edges()
 
     def _weighted_shingles(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = Words.of(pc.utf8_lower(texts))
-        hashes, left = words.windows(self.shingle_words)
-        sizes = np.maximum(words.per_row - self.shingle_words + 1, 1)
-        rows, bounds = np.repeat(np.arange(len(texts)), sizes), np.append(0, np.cumsum(sizes))
-        shingles = np.zeros(len(rows), np.uint64)
-        shingles[words.per_row[rows] > 0] = hashes[left >= np.minimum(words.per_row, self.shingle_words)[words.rows]]
-        for start, stop in pairwise(bounds.tolist()):
-            shingles[start:stop].sort()
-        is_first = np.append(True, shingles[1:] != shingles[:-1])
-        is_first[bounds[:-1]] = True
-        firsts = np.flatnonzero(is_first)
-        return shingles[firsts], np.diff(firsts, append=len(shingles)), rows[firsts]
+        shingles, counts, sizes = counted_shingles(texts, self.shingle_words, pc.utf8_lower)
+        blank = np.cumsum(sizes)[sizes == 0]
+        rows = np.repeat(np.arange(len(texts), dtype=np.int32), np.maximum(sizes, 1))
+        return np.insert(shingles, blank, 0), np.insert(counts, blank, 1), rows
 
 
 def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the lowest id in its class), ``class_size``, and ``keep`` for one row of each.
 
     Case and the kind of white space are ignored. A text too short for a shingle is one shingle, so all that are null,
-    empty or blank form one class. Of repeated rows one is kept, and a null id only if its class has no other.
+    empty or blank form one class. Of repeated rows one is kept, and a null id only if its class has no other. A
+    long text is split in stretches and compared whole.
     """
     return _classes(docs, likeness).drop("digest")
 
@@ -122,7 +123,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
 
     nodes = rows.groupBy("digest").agg(F.min("row").alias("node"), F.first("buckets").alias("buckets"))
     banded = nodes.selectExpr("node", "explode(buckets) AS bucket")
-    members = materialize(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"], how="inner"))
+    members = condense(lookup(banded, banded.groupBy("bucket").count().where("count > 1"), ["bucket"], how="inner"))
     centrality = members.groupBy("node").agg(F.sum("count").alias("centrality"))
     candidates = broadcast_if_small(rows.selectExpr("row AS node", *IDENTITY).join(centrality, "node"))
     texts = lookup(docs.selectExpr("doc_id", DIGEST, "text"), candidates, IDENTITY, how="inner", nulls_match=True)
@@ -134,7 +135,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, digest, row)) AS first")
     copies = rows.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"), first)
     linked = lookup(copies, components, ["node"]).where("copies > 1 OR component IS NOT NULL")
-    linked = materialize(linked.withColumn("component", F.coalesce("component", "node")))
+    linked = condense(linked.withColumn("component", F.coalesce("component", "node")))
     classes = linked.groupBy("component").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
     by_text = lookup(linked.select("digest", "component"), classes, ["component"], how="inner")
     return lookup(rows, by_text, ["digest"]).selectExpr(
@@ -175,7 +176,7 @@ def _components(nodes: DataFrame, followers: DataFrame, likeness: Likeness) -> D
     followers = labelled(followers)
     to_leaders = labelled(followers.where("is_alike").selectExpr("label AS source", "leader AS node"))
     tiles = _tiles(_undecided(followers, likeness)).groupBy("leader", "low", "high")
-    among_followers = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), "source bigint, target bigint")
+    among_followers = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), EDGES)
     merged = connected_components(to_leaders.selectExpr("source", "label AS target").unionByName(among_followers))
     return lookup(labelled(nodes), merged.toDF("label", "component"), ["label"]).selectExpr(
         "node", "coalesce(component, label) AS component"
@@ -237,18 +238,7 @@ def _overlaps(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
         matrix[rows[inside], columns[inside] % SHINGLES_PER_PRODUCT] = 1
         return matrix
 
-    overlaps = np.zeros((len(left), len(right)), np.int64)
+    overlaps = np.zeros((len(left), len(right)), np.int32)
     for part in range(-(-len(common) // SHINGLES_PER_PRODUCT)):
-        overlaps += (incidence(part, *cells[0]) @ incidence(part, *cells[1]).T).astype(np.int64)
+        overlaps += (incidence(part, *cells[0]) @ incidence(part, *cells[1]).T).astype(np.int32)
     return overlaps
-
-
-def _spanning_forest(sources: np.ndarray, targets: np.ndarray) -> pa.Table:
-    names, ends = np.unique(np.append(sources, targets), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(names))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    return pa.table({"source": names, "target": names[roots]})

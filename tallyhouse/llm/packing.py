@@ -48,7 +48,7 @@ def pack_documents(
     end_id: int,
     group_bytes: int = 4 * 2**20,
     seed: int = 0,
-    cache_entries: int = 1_200_000,
+    cache_bytes: int = 40 * 2**20,
 ) -> DataFrame:
     """One row per piece, with the columns of ``PIECES``.
 
@@ -56,7 +56,8 @@ def pack_documents(
     document, repeated or not. It is cut only at multiples of ``sequence_length``. ``ids`` holds a piece's ids as
     little-endian unsigned 32-bit integers, ``start`` says how many of its document's ids come before it, and
     ``offset`` how many of its sequence's. Sequence ids are unique but not consecutive. Ties between pieces go to the
-    lower ``doc_id``, so the result does not depend on the partitioning.
+    lower ``doc_id``, so the result does not depend on the partitioning. A long text is encoded in stretches, and a
+    worker remembers words in at most ``cache_bytes``.
     """
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
@@ -65,7 +66,7 @@ def pack_documents(
     groups = math.ceil(total_bytes / group_bytes)
     group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)).cast("int")
     dealt = texts.withColumn("group", group).repartitionById(min(groups, shuffle_tasks(docs.sparkSession)), "group")
-    encoder = PerWorker(docs.sparkSession, Encoder, tokenizer_json, cache_entries)
+    encoder = PerWorker(docs.sparkSession, Encoder, tokenizer_json, cache_bytes)
     end = np.array([end_id], TOKEN).tobytes()
 
     def pack_group(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -82,6 +83,8 @@ def pack_documents(
             columns = [*map(list, zip(*load)), [next_sequence + number for number in bins], offsets]
             yield pa.record_batch(columns, PIECES)
             next_sequence += max(bins) + 1
+        # A worker outlives its job, and would otherwise keep its peak while idle.
+        pa.default_memory_pool().release_unused()
 
     return dealt.groupBy("group").applyInArrow(pack_group, from_arrow_schema(PIECES))
 

@@ -1,12 +1,17 @@
 """Shipping a tokenizer to the workers, and remembering there what it answered."""
 
 import os
-from collections.abc import Callable, Sized
+from collections.abc import Callable, Iterable, Sized
 from pathlib import Path
 from typing import Generic, TypeVar
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
+from tallyhouse.llm.texts import as_bytes, as_numpy, hash_strings
+
 # Longer strings seldom come again, and are not remembered. With the number of entries, this bounds a cache.
 MAX_CACHED_LENGTH = 48
 
@@ -60,3 +65,39 @@ class Cache(dict):
             if len(self) > self._capacity:
                 for _ in range(len(self) - self._capacity // 2):
                     self.popitem()
+
+
+class PackedCache:
+    """Remembers bytes for strings in ``max_bytes`` of flat arrays, about a third of what a dict would take.
+
+    A string's hash picks a slot, which names its entry unless another string has taken the slot since. When full, the
+    cache keeps what it has: the strings that came first are the frequent ones.
+    """
+
+    def __init__(self, max_bytes: int):
+        self._slots = np.zeros(max_bytes // 16 + 1, np.int32)
+        # Strings and values lie in turn in one buffer. The first entry gives the empty string no bytes.
+        self._offsets, self._content = np.zeros(max_bytes // 24 + 3, np.int32), np.zeros(7 * max_bytes // 12, np.uint8)
+        self._size = 2
+
+    def look_up(self, strings: pa.Array, compute: Callable[[list[str]], Iterable[bytes]]) -> pa.Array:
+        """The bytes for each of some distinct strings. Those that are not remembered are computed in one call."""
+        slots = (hash_strings(strings) % np.uint64(len(self._slots))).view(np.int64)
+        entries = self._slots[slots] * as_numpy(pc.not_equal(strings, ""))
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._content)]
+        stored = pa.Array.from_buffers(pa.binary(), self._size, buffers)
+        is_new = pc.not_equal(stored.take(entries), strings.view(pa.binary()))
+        new = strings.filter(is_new)
+        computed = pa.array(list(compute(new.to_pylist())), pa.binary())
+        is_short = as_numpy(pc.binary_length(new)) <= MAX_CACHED_LENGTH
+        self._remember(slots[as_numpy(is_new)][is_short], new.filter(is_short), computed.filter(is_short))
+        return pc.replace_with_mask(stored.take(entries + 1), is_new, computed)
+
+    def _remember(self, slots: np.ndarray, strings: pa.Array, values: pa.Array) -> None:
+        in_turn = np.arange(2 * len(slots)).reshape(2, -1).T.ravel()
+        offsets, content = as_bytes(pa.concat_arrays([strings.view(pa.binary()), values]).take(in_turn))
+        size, used = self._size + len(in_turn), self._offsets[self._size]
+        if size < len(self._offsets) and used + len(content) <= len(self._content):
+            self._offsets[self._size : size + 1] = used + offsets
+            self._content[used : used + len(content)] = content
+            self._slots[slots], self._size = np.arange(self._size, size, 2), size

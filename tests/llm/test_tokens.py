@@ -10,11 +10,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import queries
+from tallyhouse.llm import encoding, queries
 from tallyhouse.llm.encoding import TOKEN, Encoder
 from tallyhouse.llm.packing import assemble_sequences, first_fit, pack_documents
 from tallyhouse.llm.token_counts import TokenCounter, frequent_lengths, with_token_count
-from tallyhouse.llm.tokenizing import Cache, read_tokenizer
+from tallyhouse.llm.tokenizing import Cache, PackedCache, read_tokenizer
 from tests.helpers import bag, final_plan
 from tests.llm.corpus import ODD_ROWS, documents
 
@@ -23,8 +23,8 @@ FRAGMENTS = [*" \t\n\r\x0b\x1c\x85\xa0　'.!a1éΣ́", "'s", "'LL", "  ", " the"
 
 
 def ids_of(definition: str, texts) -> list[list[int]]:
-    encodings = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encodings]
+    encoded = Tokenizer.from_str(definition).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [own.ids for own in encoded]
 
 
 def random_texts() -> list[str]:
@@ -57,6 +57,26 @@ def test_a_cache_stays_bounded_and_keeps_its_oldest_entries():
     assert len(cache) <= 10 and "0" in cache
 
 
+def test_a_packed_cache_is_exact_when_full_and_when_slots_clash():
+    cache, chance, computed = PackedCache(2000), random.Random(1), []
+
+    def double(strings: list[str]) -> list[bytes]:
+        computed.extend(strings)
+        return [2 * own.encode() for own in strings]
+
+    for number in range(200):
+        strings = ["", "é" * 100, *map(str, chance.sample(range(10 + number), 10))]
+        assert cache.look_up(pa.array(strings), double).to_pylist() == [2 * own.encode() for own in strings]
+    assert len(computed) < 2000
+
+
+def test_a_text_is_encoded_alike_in_stretches(monkeypatch):
+    monkeypatch.setattr(encoding, "SLICE_BYTES", 300)
+    texts = ["", " ".join(random_texts()[:500]), "", ODD_ROWS[7][1], ODD_ROWS[8][1]]
+    encoded = Encoder(WORD_LEVEL, cache_bytes=10**6).encode(pa.array(texts))
+    assert [np.frombuffer(ids, TOKEN).tolist() for ids in encoded] == ids_of(WORD_LEVEL, texts)
+
+
 def test_caches_are_freed_without_the_garbage_collector():
     dropped = [weakref.ref(TokenCounter(BYTE_LEVEL, {}, 10)), weakref.ref(Encoder(WORD_LEVEL, 10))]
     assert [owner() for owner in dropped] == [None, None]
@@ -88,7 +108,7 @@ def test_odd_rows_are_counted_without_a_shuffle(odd_docs, no_docs):
 @pytest.mark.parametrize("definition", [WORD_LEVEL, BYTE_LEVEL], ids=["word level", "byte level"])
 def test_encoding_is_exact_on_random_unicode_with_a_tiny_cache(definition):
     texts = ["", *random_texts()]
-    encoded = Encoder(definition, cache_entries=50).encode(pa.array(texts))
+    encoded = Encoder(definition, cache_bytes=5000).encode(pa.array(texts))
     assert [np.frombuffer(ids, TOKEN).tolist() for ids in encoded] == ids_of(definition, texts)
 
 
