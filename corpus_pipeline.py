@@ -32,7 +32,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the lowest id, of each class of exact and near copies."""
+    """Keep one row, that with the lowest id, of each class of exact and near copies.
+
+    Texts that are null, empty or blank are one class, a repeated row stays once, and long texts are compared whole.
+    """
     return near_duplicates.drop_near_duplicates(_prepared(spark, docs))
 
 
@@ -42,7 +45,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a training sequence."""
+    """One row per piece of a document, with its token ids and its place in a training sequence.
+
+    A null or empty text is the end token alone, a long one is cut into full sequences, and repeated rows all count.
+    """
     configure(spark)
     return queries.pack(docs)
 
@@ -57,11 +63,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder as Parquet and read again."""
-    docs = read_input(spark, sf_dir, DOCUMENTS)
-    for _, stage in STAGES:
+    """Apply all stages to ``documents``. What a filter keeps is written to the shared folder and read again."""
+    docs, (*filters, (_, last_stage)) = read_input(spark, sf_dir, DOCUMENTS), STAGES
+    for _, stage in filters:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)
 
 
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
