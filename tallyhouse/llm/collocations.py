@@ -20,6 +20,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +38,7 @@ from tallyhouse.llm.texts import (
     mix,
     readable,
 )
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.ranking import top_per_group
 from tallyhouse.session import shuffle_tasks, store
 
@@ -49,8 +50,8 @@ CHUNK_BYTES = 8 * 2**20
 
 CHUNK = ["chunk", "lang"]
 FINGERPRINTS = "chunk int, lang string, part int, fingerprints binary, counts binary"
-SURVIVORS = "chunk int, lang string, fingerprints binary"
-SPELLINGS = "lang string, part int, phrases string, counts binary"
+SURVIVORS = "chunk int, lang string, part int, survives binary"
+SPELLINGS = "lang string, part int, phrases binary, counts binary"
 COUNTS = "lang string, phrase string, count bigint"
 
 
@@ -65,28 +66,28 @@ def find_collocations(
     for ``absorbing_percent`` of its count. See ``frequent_phrases`` for how texts are read.
     """
     counts = store(frequent_phrases(docs, min_count, max_words))
-    phrases = counts.where("contains(phrase, ' ')").withColumn("words", F.split("phrase", " "))
+    phrases, width = counts.where("contains(phrase, ' ')"), "size(split(phrase, ' '))"
 
     inner = """flatten(transform(sequence(2, size(words) - 1), width ->
         transform(sequence(1, size(words) - width + 1), start -> array_join(slice(words, start, width), ' '))))"""
-    held = phrases.where("size(words) > 2").selectExpr("lang", f"explode({inner}) AS phrase", "count")
+    longer = phrases.withColumn("words", F.split("phrase", " ")).where("size(words) > 2")
+    held = longer.selectExpr("lang", f"explode({inner}) AS phrase", "count")
     holders = held.groupBy("lang", "phrase").agg(F.max("count").alias("holder_count"))
     is_absorbed = f"100 * holder_count >= {absorbing_percent} * count"
-    cuts = (
-        lookup(phrases, holders, ["lang", "phrase"], how="left_anti", also=is_absorbed)
-        .withColumn("cut", F.expr("explode(sequence(1, size(words) - 1))"))
-        .withColumn("left_part", F.expr("substring_index(phrase, ' ', cut)"))
-        .withColumn("right_part", F.expr("substring_index(phrase, ' ', cut - size(words))"))
-    )
-    for side in ("left", "right"):
-        cuts = lookup(cuts, counts.toDF("lang", f"{side}_part", f"{side}_count"), ["lang", f"{side}_part"], how="inner")
+    standing = lookup(phrases, holders, ["lang", "phrase"], how="left_anti", also=is_absorbed)
+
+    cuts = standing.withColumn("cut", F.expr(f"explode(sequence(1, {width} - 1))"))
+    parts = counts.where(f"{width} < {max_words}")
+    for name, n_words in (("left_count", "cut"), ("right_count", f"cut - {width}")):
+        with_part = cuts.withColumn("part", F.expr(f"substring_index(phrase, ' ', {n_words})"))
+        cuts = lookup(with_part, parts.toDF("lang", "part", name), ["lang", "part"], how="inner").drop("part")
 
     wide = "DECIMAL(19, 0)"
     score = f"(CAST(count AS {wide}) * count * {SCORE_SCALE}) DIV (CAST(left_count AS {wide}) * right_count)"
     weakest = F.expr(f"min(struct({score} AS score, cut, left_count, right_count)) AS weakest")
     scored = cuts.groupBy("lang", "phrase", "count").agg(weakest).select("lang", "phrase", "count", "weakest.*")
     totals = counts.where("phrase = ''").selectExpr("lang", "count AS n_words")
-    return lookup(scored.drop("cut"), totals, ["lang"], how="inner")
+    return lookup(scored.drop("cut"), broadcast_if_small(totals), ["lang"], how="inner")
 
 
 def best_collocations(collocations: DataFrame, n: int) -> DataFrame:
@@ -104,8 +105,8 @@ def frequent_phrases(docs: DataFrame, min_count: int, max_words: int, chunk_byte
     phrase counts a language's words. A null language is ``und``; a null or empty text has no words; every row counts,
     repeated or without an id. A very long text is spread over chunks at its ``BREAKS``.
     """
-    if min(min_count, max_words) < 1:
-        raise ValueError("min_count and max_words must be at least 1")
+    if min_count < 1 or max_words < 2:
+        raise ValueError("min_count must be at least 1, and max_words at least 2")
     chunks, n_chunks = _chunks(docs, chunk_bytes)
     counter = _PhraseCounter(min_count, max_words, part_bits=(n_chunks - 1).bit_length())
 
@@ -166,24 +167,25 @@ class _PhraseCounter:
         return _messages(chunk.select(CHUNK), bounds, packed)
 
     def survivors(self, messages: pa.Table) -> pa.Table:
-        """For each message to one partition, those of its fingerprints that the summary finds may be frequent."""
+        """For each message to one partition, a bit per fingerprint: whether the summary finds it may be frequent."""
         fingerprints, bounds = _unpack(messages["fingerprints"], np.dtype(np.uint32))
         counts, _ = _unpack(messages["counts"], np.min_scalar_type(self.min_count))
         capacity = int(counts.sum(dtype=np.int64)) // self.min_count + 1
         loads = (slice(start, start + 4 * capacity) for start in range(0, len(counts), 4 * capacity))
         summary = reduce(Summary.merge, (Summary.of(capacity, fingerprints[own], counts[own]) for own in loads))
-        kept = np.flatnonzero(_may_be_among(fingerprints, summary.may_reach(self.min_count)))
-        replies = _pack(fingerprints[kept], kept.searchsorted(bounds))
-        return messages.select(CHUNK).append_column("fingerprints", replies).filter(pc.not_equal(replies, b""))
+        survives = _may_be_among(fingerprints, summary.may_reach(self.min_count))
+        replies = [np.packbits(own).tobytes() for own in np.split(survives, bounds[1:-1])]
+        return messages.select([*CHUNK, "part"]).append_column("survives", pa.array(replies, pa.binary()))
 
-    def spell(self, chunk: pa.Table, survivors: pa.Table) -> pa.Table:
+    def spell(self, chunk: pa.Table, replies: pa.Table) -> pa.Table:
         """The chunk's words and surviving n-grams by their text, and its number of words under the empty one."""
-        wanted, _ = _unpack(survivors["fingerprints"], np.dtype(np.uint32))
         words, copies = _words(chunk)
+        ngrams = list(self._ngrams(chunk, words))
+        wanted = self._answered(np.concatenate([keys for _, _, keys in ngrams]), replies)
         phrases = [pa.array([""]), words.vocabulary]
         keys = [self._keys(hash_strings(own)) for own in phrases]
         counts = [copies.sum(keepdims=True), np.bincount(words.entries, copies).astype(np.int64)]
-        for width, starts, own in self._ngrams(chunk, words):
+        for width, starts, own in ngrams:
             survives = _may_be_among(own.astype(np.uint32), wanted)
             entries = {str(step): words.entries[step:][starts[survives]] for step in range(width)}
             occurrences = pa.table({**entries, "count": copies[starts[survives]], "key": own[survives]})
@@ -196,18 +198,28 @@ class _PhraseCounter:
         order = np.argsort(keys)
         bounds, spellings = self._bounds(keys[order]), pa.concat_arrays(phrases).take(order)
         lines = pc.binary_join(as_lists(spellings, np.diff(bounds)), "\n")
-        packed = {"phrases": lines, "counts": _pack(np.concatenate(counts)[order], bounds)}
+        packed = {"phrases": _compress(lines), "counts": _compress(_pack(np.concatenate(counts)[order], bounds))}
         return _messages(chunk.select(["lang"]), bounds, packed)
 
     def add_up(self, messages: pa.Table) -> pa.Table:
         """The frequent phrases of one partition and language."""
-        phrases, (counts, _) = pc.split_pattern(messages["phrases"], "\n"), _unpack(messages["counts"], np.dtype("i8"))
+        phrases = pc.split_pattern(_decompress(messages["phrases"]).cast(pa.string()), "\n")
+        counts, _ = _unpack(_decompress(messages["counts"]), np.dtype(np.int64))
         spelled = pa.table({"phrase": pc.list_flatten(phrases), "count": counts})
         totals = spelled.group_by("phrase", use_threads=False).aggregate([("count", "sum")])
         frequent = totals.filter(pc.greater_equal(totals["count_sum"], self.min_count))
         lang = pa.repeat(messages["lang"][0], len(frequent))
         return pa.table({"lang": lang, "phrase": frequent["phrase"], "count": frequent["count_sum"]})
 
+    def _answered(self, keys: np.ndarray, replies: pa.Table) -> np.ndarray:
+        """The fingerprints that the replies mark among those that were sent for these keys."""
+        sent, _ = np.unique(keys, return_counts=True)
+        survives, bounds = np.zeros(len(sent), bool), self._bounds(sent)
+        for part, bits in zip(replies["part"].to_pylist(), replies["survives"].to_pylist()):
+            own = survives[bounds[part] : bounds[part + 1]]
+            own[:] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(own))
+        return sent[survives].astype(np.uint32)
+
     def _ngrams(self, chunk: pa.Table, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each width from two, the words at which an n-gram starts, and its key."""
         [language] = hash_strings(pa.array([chunk["lang"][0]]))
@@ -249,6 +261,14 @@ def _unpack(packed: pa.ChunkedArray, item: np.dtype) -> tuple[np.ndarray, np.nda
     return content.view(item), offsets // item.itemsize
 
 
+def _compress(values: pa.Array) -> pa.Array:
+    return pa.array(map(zstandard.ZstdCompressor().compress, values.view(pa.binary()).to_pylist()), pa.binary())
+
+
+def _decompress(values: pa.ChunkedArray) -> pa.ChunkedArray:
+    return pa.chunked_array([list(map(zstandard.ZstdDecompressor().decompress, values.to_pylist()))], pa.binary())
+
+
 def _words(chunk: pa.Table) -> tuple[Words, np.ndarray]:
     """The words of a chunk, whose rows are the pieces between breaks, and how many copies each word stands for."""
     spelling = np.frombuffer(bytes(range(256)).lower(), np.uint8).copy()
