@@ -62,8 +62,10 @@ def shuffled_rows(rows: DataFrame) -> int:
         own = metric.get().value() if metric.isDefined() else 0
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 
-    rows.collect()
-    plan = rows._jdf.queryExecution().executedPlan()
+    # A query that has run before would skip its shuffles.
+    afresh = rows.select("*")
+    afresh.collect()
+    plan = afresh._jdf.queryExecution().executedPlan()
     return below(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan)
 
 

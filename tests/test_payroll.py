@@ -518,7 +518,7 @@ def test_settling_a_month_writes_only_its_due_rows(spark, data_dir, duck, wareho
     adopted, *written = release.folders(tables.WORK_LOGS)
     due = duck.sql("FROM work_logs WHERE strftime(work_date, '%Y-%m') = '2023-12' AND NOT is_paid")
     assert adopted.endswith(inputs.input_path(data_dir, tables.WORK_LOGS))
-    assert spark.read.parquet(*written).count() == len(due)
+    assert spark.read.parquet(*written, recursiveFileLookup=True).count() == len(due)
     stored = warehouse.read(tables.WORK_LOGS).select("id", "employee_id", "work_date", "is_paid")
     assert bag(stored) == bag(row[:4] for row in duck.sql(expected_sql.SETTLED_LOGS).fetchall())
 
