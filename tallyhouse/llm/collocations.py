@@ -47,6 +47,8 @@ BREAKS = ".,;:!?\n\v\f\r"
 UNKNOWN_LANGUAGE = "und"
 SCORE_SCALE = 1_000_000
 CHUNK_BYTES = 8 * 2**20
+# A language's phrases are ranked in heats, and a task takes on the winners of about this many.
+HEATS_PER_TASK = 256
 
 CHUNK = ["chunk", "lang"]
 FINGERPRINTS = "chunk int, lang string, part int, fingerprints binary, counts binary"
@@ -93,8 +95,11 @@ def find_collocations(
 def best_collocations(collocations: DataFrame, n: int) -> DataFrame:
     """Each language's first ``n`` with their ``rank``: by falling score, falling count, and the phrase's bytes."""
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    heats = collocations.withColumn("heat", F.pmod(F.xxhash64("phrase"), shuffle_tasks(collocations.sparkSession)))
-    finalists = top_per_group(heats, ["lang", "heat"], order, n).select(collocations.columns)
+    finalists, n_heats = collocations, shuffle_tasks(collocations.sparkSession)
+    while n_heats > 1:
+        heats = finalists.withColumn("heat", F.pmod(F.xxhash64("phrase"), n_heats))
+        finalists = top_per_group(heats, ["lang", "heat"], order, n).select(collocations.columns)
+        n_heats //= HEATS_PER_TASK
     return top_per_group(finalists, ["lang"], order, n, name="rank")
 
 
