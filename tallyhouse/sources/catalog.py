@@ -63,8 +63,9 @@ def _rows_sql(snapshot: Snapshot, spec: TableSpec, namespace: str) -> str:
     columns = ", ".join(map(sql_name, with_month(spec).columns))
     same_key = " AND ".join(f"kept.{column} <=> patch.{column}" for column in map(sql_name, spec.key))
     rows = " UNION ALL ".join(scan(folder, spec) for folder in snapshot.folders(spec))
-    for patch in (scan(folder, patch_spec(spec)) for folder in snapshot.patches(spec)):
-        rows = f"""SELECT {columns} FROM ({rows}) AS kept LEFT ANTI JOIN ({patch}) AS patch ON {same_key}
+    for folder in snapshot.patches(spec):
+        patch, hint = scan(folder, patch_spec(spec)), "/*+ BROADCAST(patch) */" * snapshot.can_broadcast(folder)
+        rows = f"""SELECT {hint} {columns} FROM ({rows}) AS kept LEFT ANTI JOIN ({patch}) AS patch ON {same_key}
             UNION ALL SELECT {columns} FROM ({patch}) WHERE {DELETED} IS NOT TRUE"""
     return rows
 

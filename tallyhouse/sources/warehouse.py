@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import unique_name
 from tallyhouse.operators.constraints import Unchecked, enforce
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import MAX_BROADCAST_BYTES, lookup, size_sql
 from tallyhouse.operators.key_set import KeySet, within
 from tallyhouse.operators.updates import changed_rows, diff_by_key, last_by_key, replace_by_key, union_all
 from tallyhouse.session import configure, materialize, new_run_folder, shuffle_tasks
@@ -60,6 +60,8 @@ class Snapshot:
         self._replaced: dict[str, list[str]] = dict(manifest.get("replaced", {}))
         self._weights: dict[str, int] = dict(manifest.get("weights", {}))
         self._layouts: dict[str, dict] = dict(manifest.get("layouts", {}))
+        # By patch: the measured size of its keys in memory.
+        self._key_bytes: dict[str, int] = dict(manifest.get("key_bytes", {}))
         # By table: the rules that it was last found to keep, its parents, and the folders that they all had then.
         self._checked: dict[str, dict] = dict(manifest.get("checked", {}))
 
@@ -118,6 +120,10 @@ class Snapshot:
     def layout(self, folder: str) -> Layout:
         return Layout(**self._layouts.get(folder, {}))
 
+    def can_broadcast(self, *patches: str) -> bool:
+        """Whether the keys of patches are so few that the rows under them need no shuffle."""
+        return sum(self._key_bytes.get(folder, math.inf) for folder in patches) <= MAX_BROADCAST_BYTES
+
     def _layers(self, spec: TableSpec, period: tuple[date, date] | None = None) -> list[DataFrame]:
         if not self.has(spec):
             return [spec.empty(self.spark)]
@@ -128,6 +134,7 @@ class Snapshot:
         if not patches:
             return [rows]
         named = self._scan(spec, patches).select(spec.key)
+        named = F.broadcast(named) if self.can_broadcast(*patches) else named
         untouched = lookup(rows, named, spec.key, how="left_anti", nulls_match=True)
         return [untouched, self._scan_patches(spec, patches).where(f"{DELETED} IS NOT TRUE").drop(DELETED)]
 
@@ -152,6 +159,7 @@ class Snapshot:
             "replaced": {folder: value for folder, value in self._replaced.items() if folder in named},
             "weights": {folder: value for folder, value in self._weights.items() if folder in named},
             "layouts": {folder: value for folder, value in self._layouts.items() if folder in named},
+            "key_bytes": {folder: value for folder, value in self._key_bytes.items() if folder in named},
             "checked": {
                 table: {**record, "folders": sorted(named.intersection(record["folders"]))}
                 for table, record in self._checked.items()
@@ -373,7 +381,12 @@ class Release(Snapshot):
         def write() -> DataFrame:
             layout.write(spec.conform(rows), spec, folder)
             stored, size = layout.read(self.spark, spec, [folder]), stored_bytes(self.spark, folder)
-            adds_nothing = is_addition and size <= MAX_EMPTY_BYTES and stored.isEmpty()
+            if DELETED in spec.columns:
+                keys = stored.select(spec.key)
+                self._key_bytes[folder] = keys.selectExpr(size_sql(keys)).first()[0]
+                adds_nothing = self._key_bytes[folder] == 0
+            else:
+                adds_nothing = is_addition and size <= MAX_EMPTY_BYTES and stored.isEmpty()
             self._weights[folder] = 0 if adds_nothing else weight or size
             return stored
 

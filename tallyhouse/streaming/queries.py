@@ -28,7 +28,7 @@ def rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def employee_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staff table after the streamed changes."""
-    return _run(jobs.employee_upsert, spark, data_dir).read(tables.EMPLOYEES).drop("change_id")
+    return _run(jobs.employee_upsert, spark, data_dir).read(tables.EMPLOYEES).drop("change_id").drop("call_id")
 
 
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
