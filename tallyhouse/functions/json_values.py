@@ -41,16 +41,16 @@ def document(text: str) -> Column:
     return F.expr(document_sql(text))
 
 
-def document_sql(text: str) -> str:
-    """SQL for ``document``."""
+def document_sql(text: str, raises: bool = True) -> str:
+    """SQL for ``document``. Unless it ``raises``, a text beyond the limits is null like a malformed one."""
     may_need_marks = sql_text(rf"[0-9](?:[eE][-+]?[0-9]++\s*+(?:[\]}},]|$)|[0-9]{{{EXACT_DIGITS}}})|\\u0000")
     with_mark = sql_text(r'$1"\\u0000$2$3"')
     marked = f"IF({text} RLIKE {may_need_marks}, regexp_replace({text}, {sql_text(NEXT_TO_MARK)}, {with_mark}), {text})"
     long_key = sql_text(rf'(?<!\\)"(?:[^"\\]|\\.){{{MAX_KEY_LENGTH},}}+"\s*+:')
     flattened = sql_let("flat", _flattened("marked"), _whole("flat"))
+    error = "raise_error('A JSON text exceeds the limits of the parser: ' || left(marked, 100))"
     unreadable = f"""CASE
-        WHEN octet_length(marked) > {MAX_TEXT_BYTES} OR marked RLIKE {long_key}
-            THEN raise_error('A JSON text exceeds the limits of the parser: ' || left(marked, 100))
+        WHEN octet_length(marked) > {MAX_TEXT_BYTES} OR marked RLIKE {long_key} THEN {error if raises else "NULL"}
         WHEN regexp_count(marked, '[\\\\[{{]') >= {MAX_DEPTH} THEN {flattened} END"""
     return sql_let("marked", marked, f"coalesce({_whole('marked')}, {unreadable})")
 
@@ -105,6 +105,20 @@ def rounded(number: Column, precision: int, scale: int) -> Column:
     return moderate.try_cast(f"decimal({precision},{scale})")
 
 
+def compare_numbers(number: Column, other: Column) -> Column:
+    """Negative, zero or positive as the text of one number is less than, equal to or greater than another, exactly."""
+    (sign, size), (other_sign, other_size) = map(_sign_and_size, (number, other))
+    exact = F.when(sign != other_sign, sign - other_sign).when(size > other_size, sign).when(size < other_size, -sign)
+    rough, other_rough = number.cast("double"), other.cast("double")
+    return F.when(rough == other_rough, exact.otherwise(0)).otherwise(F.signum(rough - other_rough))
+
+
+def is_integer(number: Column) -> Column:
+    """Whether the text of a number has a whole value, exactly."""
+    sign, size = _sign_and_size(number)
+    return ~number.rlike("[.eE]") | (sign == 0) | (size["point"] >= F.length(size["digits"]))
+
+
 def canonical(text: str) -> Column:
     """One spelling for all well-formed texts with the same JSON value; null for a malformed one.
 
@@ -125,6 +139,15 @@ def canonical_sql(value: str) -> str:
     return sql_let("compact", f"to_json({value})", f"IF({has_marks}, {respelled}, compact)")
 
 
+def _sign_and_size(number: Column) -> tuple[Column, Column]:
+    """The size has the significant ``digits``, and before them how far from the first the ``point`` stands."""
+    digits = F.regexp_replace(F.regexp_replace(number, "[eE].*|[-.]", ""), "^0+", "")
+    exponent = F.coalesce(F.regexp_extract(number, "[eE](.*)", 1).try_cast("double"), F.lit(0))
+    point = F.length(digits) - F.length(F.regexp_extract(number, "[.]([0-9]*)", 1)) + exponent
+    sign = F.when(digits == "", 0).when(number.startswith("-"), -1).otherwise(1)
+    return sign, F.struct(point.alias("point"), F.rtrim(digits, F.lit("0")).alias("digits"))
+
+
 def _shortest(number: str) -> str:
     """A number as a variant would print it if it fits one, and otherwise as its significant digits and an exponent."""
     digits = f"trim(LEADING '0' FROM regexp_replace({number}, '[eE].*|[-.]', ''))"
