@@ -34,7 +34,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     linked. What is wrong is listed in ``issues``: ``unknown_tool``, ``malformed_arguments``, ``invalid_arguments``
     with the broken rule, ``missing_call_id``, ``duplicate_call_id``, ``missing_result``, ``unknown_dependency``,
     ``later_dependency``, ``circular_dependency``, ``orphan_result`` and ``duplicate_result``. A null ``conv_id`` is
-    one conversation, a null turn comes last, and tied turns are ordered by a hash of their content.
+    one conversation, a null turn comes last, and tied turns are ordered by a hash of their content. Arguments beyond
+    the limits of Spark's JSON parser, 16 MB or a key of 50,000 characters, stay a string and count as malformed.
     """
     own = store(_read_alone(messages, tools))
     calls = own.selectExpr("conversation", "place", "posexplode(calls) AS (rank, call)").selectExpr(
@@ -92,7 +93,8 @@ def _read_alone(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         "struct(turn IS NULL AS is_untimed, turn, unhex(md5(to_json(struct(*)))) AS digest) AS place",
         f"{_in_dependency_order('tool_calls')} AS calls",
     )
-    arguments = sql_let("value", document_sql("call.arguments"), f"struct(value, {canonical_sql('value')} AS json)")
+    value = document_sql("call.arguments", raises=False)
+    arguments = sql_let("value", value, f"struct(value, {canonical_sql('value')} AS json)")
     parsed = F.expr(f"transform(calls, call -> {arguments})")
     read = F.zip_with("calls", parsed, lambda call, own: _read(call, own, tools))
     return ordered.withColumn("read", read).select(

@@ -44,11 +44,14 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
 def _own_rules(value: Column, members: Column, elements: Column, schema: Mapping) -> dict[str, Column]:
     """By keyword, whether the value itself obeys it; null where the keyword does not apply to the value's type."""
     text, string = F.to_json(value), json_values.as_string(value)
-    number = json_values.as_number(value).cast("double")
+    number = json_values.as_number(value)
+
+    def beyond(limit: float) -> Column:
+        return json_values.compare_numbers(number, F.lit(str(limit)))
 
     def is_equal(option: object) -> Column:
         if type(option) in (int, float):
-            return number.eqNullSafe(float(option))
+            return beyond(option).eqNullSafe(0)
         return text == F.to_json(F.parse_json(F.lit(json.dumps(option))))
 
     is_of_type = {
@@ -56,7 +59,7 @@ def _own_rules(value: Column, members: Column, elements: Column, schema: Mapping
         "array": text.startswith("["),
         "string": string.isNotNull(),
         "number": number.isNotNull(),
-        "integer": (number % 1).eqNullSafe(0),
+        "integer": json_values.is_integer(number).eqNullSafe(True),
         "boolean": text.isin("true", "false"),
         "null": text == "null",
     }
@@ -71,13 +74,13 @@ def _own_rules(value: Column, members: Column, elements: Column, schema: Mapping
     if schema.get("additionalProperties") is False:
         declared = list(schema.get("properties", {}))
         rules["additionalProperties"] = F.forall(F.map_keys(members), lambda key: key.isin(declared))
-    for lower, upper, measure in [
-        ("minimum", "maximum", number),
-        ("minLength", "maxLength", F.length(string)),
-        ("minItems", "maxItems", F.array_size(elements)),
+    for lower, upper, excess in [
+        ("minimum", "maximum", beyond),
+        ("minLength", "maxLength", lambda limit: F.length(string) - limit),
+        ("minItems", "maxItems", lambda limit: F.array_size(elements) - limit),
     ]:
         if lower in schema:
-            rules[lower] = measure >= schema[lower]
+            rules[lower] = excess(schema[lower]) >= 0
         if upper in schema:
-            rules[upper] = measure <= schema[upper]
+            rules[upper] = excess(schema[upper]) <= 0
     return rules

@@ -53,7 +53,7 @@ def test_arguments_are_checked_against_their_schema(spark):
         '{"town": "Oslo"}': ["$: additionalProperties", "$.city: required"],
         '{"city": "o", "days": 0.5}': ["$.city: pattern", "$.city: minLength", "$.days: type", "$.days: minimum"],
         '{"city": null, "days": "3", "unit": "1"}': ["$.city: type", "$.days: type", "$.unit: enum"],
-        '{"city": 1e5, "days": 1e400}': ["$.city: type", "$.days: type", "$.days: maximum"],
+        '{"city": 1e5, "days": 1e400}': ["$.city: type", "$.days: maximum"],
         '{"city": "Oslo", "stops": [1, {}, {}]}': ["$.stops: maxItems", "$.stops[]: type", "$.stops[].at: required"],
     }
     texts = table(spark, "text string", [(text,) for text in cases])
@@ -62,6 +62,21 @@ def test_arguments_are_checked_against_their_schema(spark):
         violations(F.col("value"), {"oneOf": []})
 
 
+def test_numbers_are_compared_by_all_their_digits(spark):
+    schema = {"type": "integer", "minimum": 0, "maximum": 9007199254740992}
+    cases = {"9007199254740992": [], "9007199254740993": ["$: maximum"], "900719925474099.20e1": [], "-0.0": []}
+    cases |= {"1.00000000000000001": ["$: type"], "-1e-400": ["$: type", "$: minimum"], "1e-400": ["$: type"]}
+    texts = table(spark, "text string", zip(cases))
+    assert dict(zip(cases, values(texts.select(violations(document("text"), schema))))) == cases
+
+
+def test_arguments_beyond_the_parser_spoil_only_their_message(spark):
+    arguments = json.dumps({"k" * 60_000: 1})
+    asked, answered = linked(spark, [asks(1, 0, call("a", arguments=arguments)), answers(1, 1, "a")]).collect()
+    assert (asked.issues, answered.issues) == (["malformed_arguments"], [])
+    assert json.loads(asked.json)["tool_calls"][0]["arguments"] == arguments
+
+
 def test_a_conversation_becomes_canonical_json(spark):
     arguments = ' {"days": 1.0e1, "city":"\\u00d8 \\"x\\"", "z": {"b": 1, "a": [0.50, 12345678901234567890123]}} '
     rows = [
