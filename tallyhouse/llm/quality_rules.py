@@ -9,6 +9,7 @@ is one aggregation of moments by distance, so a large source is spread over all
 import math
 from itertools import combinations_with_replacement
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -21,8 +22,8 @@ from tallyhouse.session import store
 
 BASE_FAILED = "n_words < 10 OR 100 * n_repeat_words > 20 * n_words"
 
-# Each coordinate with its least spread. Most prose has no symbol or repeat at all; without a floor the scatter would
-# be singular, and a single ampersand infinitely far away.
+# Each coordinate, with the spread that it is given among peers where it is degenerate. Most prose has no symbol or
+# repeat at all; the scatter would then be singular, and a single ampersand infinitely far away.
 COORDINATES = {
     "ln(n_words)": 1.5,
     "ln(word_chars / n_words)": 0.1,
@@ -34,7 +35,13 @@ COORDINATES = {
 }
 AXES = [f"x{axis}" for axis in range(len(COORDINATES))]
 PRODUCTS = [f"{left} * {right}" for left, right in combinations_with_replacement(AXES, 2)]
-MODEL_SCHEMA = "peers string, centre array<double>, whitening array<double>, log_determinant double, settled boolean"
+MODEL_SCHEMA = """peers string, centre array<double>, whitening array<double>, log_determinant double, settled boolean,
+    factor double, ridge array<double>"""
+
+# A coordinate is degenerate if more than this share of the peers have one and the same value.
+TIED_SHARE = 0.25
+# Any other is shrunk towards its own robust scale, which weighs as much as so many peers.
+SCALE_ROWS = 30
 
 # A step groups documents whose squared distances differ by about 1 / BINS_PER_NAT, and takes the last bin in part.
 BINS_PER_NAT = 64
@@ -43,15 +50,36 @@ TOLERANCE = 1e-3
 RANDOM_STARTS = 8
 
 
+class Correction(NamedTuple):
+    """What turns the covariance of a concentrated subset into a scatter that is consistent and never singular."""
+
+    factor: float
+    ridge: np.ndarray
+
+    @classmethod
+    def of(cls, points: np.ndarray, support: float) -> "Correction":
+        """The factor widens a subset to the normal whose core it would be, in the coordinates that vary."""
+        most_tied = np.array([np.unique(values, return_counts=True)[1].max() for values in points.T])
+        varies = most_tied <= TIED_SHARE * len(points)
+        scales = np.median(np.abs(points - np.median(points, axis=0)), axis=0) / NormalDist().inv_cdf(0.75)
+        ridge = np.where(varies, scales**2 * SCALE_ROWS / len(points), np.square(list(COORDINATES.values())))
+        size = max(int(varies.sum()), 1)
+        return cls(support / _chi_squared_share(_chi_squared_quantile(support, size), size + 2), ridge)
+
+    def scatter(self, covariance: np.ndarray | float) -> np.ndarray:
+        return self.factor * covariance + np.diag(self.ridge)
+
+
 def judge_documents(
-    docs: DataFrame, max_distance: float = 6.0, support: float = 0.6, min_peers: int = 30, start_rows: int = 1_500
+    docs: DataFrame, false_alarms: float = 1e-5, support: float = 0.6, min_peers: int = 30, start_rows: int = 1_500
 ) -> DataFrame:
     """Per row: ``doc_id``, ``lang``, ``source``, the text's statistics, ``base_failed``, ``distance`` and ``kept``.
 
     A text of under 10 words (so a null or empty one), or with over a fifth of them in repeated windows, fails the base
-    rules: it is not kept, has no distance, and is nobody's peer. The others are kept up to a Mahalanobis distance of
-    ``max_distance`` from the most concentrated ``support`` share of their peers. Null is a language and a source like
-    any other. Sources with fewer than ``min_peers`` documents are pooled by language, and small pools into one.
+    rules: it is not kept, has no distance, and is nobody's peer. The others have a Mahalanobis distance from the most
+    concentrated ``support`` share of their peers. They are kept up to and including the chi-squared quantile beyond
+    which a share ``false_alarms`` of normal data lies, so tied documents get one verdict. Null is a language and a
+    source like any other. Sources with fewer than ``min_peers`` documents are pooled by language, small pools into one.
     The starts are tried on about ``start_rows`` peers; the estimates cover all, repeated rows included.
     """
     described = docs.select("doc_id", "lang", "source", text_statistics("text").alias("statistics"))
@@ -62,6 +90,7 @@ def judge_documents(
         {axis: F.expr(f"IF(base_failed, NULL, {value})") for axis, value in zip(AXES, COORDINATES)}
     )
     models = fit_models(vectors.where("NOT base_failed"), support, start_rows)
+    max_distance = math.sqrt(_chi_squared_quantile(1 - false_alarms, len(AXES)))
     return (
         lookup(vectors, models, ["peers"])
         .withColumn("distance", F.expr(f"sqrt({_squared_distance()})"))
@@ -75,7 +104,7 @@ def fit_models(vectors: DataFrame, support: float, start_rows: int) -> DataFrame
 
     def start(sample: pd.DataFrame) -> pd.DataFrame:
         points = sample.sort_values("draw")[AXES].to_numpy()
-        return _model_row(sample["peers"][0], *best_start(points, support), math.inf)
+        return _model_row(sample["peers"][0], *best_start(points, support), math.inf, Correction.of(points, support))
 
     def concentrate(bins: pd.DataFrame) -> pd.DataFrame:
         bins = bins.sort_values("bin", ignore_index=True)
@@ -85,7 +114,8 @@ def fit_models(vectors: DataFrame, support: float, start_rows: int) -> DataFrame
         centre, products = weights @ bins[AXES].to_numpy(), np.zeros((len(AXES), len(AXES)))
         products[np.triu_indices(len(AXES))] = weights @ bins[PRODUCTS].to_numpy()
         covariance = products + np.triu(products, 1).T - np.outer(centre, centre)
-        return _model_row(bins["peers"][0], centre, consistent_scatter(covariance, support), bins["log_determinant"][0])
+        correction, before = Correction(bins["factor"][0], bins["ridge"][0]), bins["log_determinant"][0]
+        return _model_row(bins["peers"][0], centre, correction.scatter(covariance), before, correction)
 
     drawn = vectors.select("peers", "n_peers", *AXES, F.xxhash64("doc_id", *AXES).alias("draw"))
     sample = drawn.where(F.pmod("draw", "n_peers") < start_rows).distinct()
@@ -95,8 +125,9 @@ def fit_models(vectors: DataFrame, support: float, start_rows: int) -> DataFrame
     while not models.where("NOT settled").isEmpty():
         stepped = (
             lookup(vectors, models.where("NOT settled"), ["peers"], how="inner")
-            .groupBy("peers", "log_determinant", F.expr(f"floor({BINS_PER_NAT} * log1p({_squared_distance()})) AS bin"))
+            .groupBy("peers", F.expr(f"floor({BINS_PER_NAT} * log1p({_squared_distance()})) AS bin"))
             .agg(F.count("*").alias("count"), *(F.sum(F.expr(term)).alias(term) for term in AXES + PRODUCTS))
+            .join(models.select("peers", "log_determinant", *Correction._fields), "peers")
             .groupBy("peers")
             .applyInPandas(concentrate, MODEL_SCHEMA)
         )
@@ -106,15 +137,15 @@ def fit_models(vectors: DataFrame, support: float, start_rows: int) -> DataFrame
 
 def best_start(points: np.ndarray, support: float) -> tuple[np.ndarray, np.ndarray]:
     """The centre and scatter of least determinant that concentration reaches from the median or a random point."""
-    size = _subset_size(len(points), support)
+    size, correction = _subset_size(len(points), support), Correction.of(points, support)
 
     def concentrate(centre: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        scatter, before = consistent_scatter(0, support), math.inf
+        scatter, before = correction.scatter(0), math.inf
         while True:
             distances = np.square((points - centre) @ _whitening(scatter).T).sum(axis=1)
             subset = points[np.argsort(distances, kind="stable")[:size]]
             centre = subset.mean(axis=0)
-            scatter = consistent_scatter((subset - centre).T @ (subset - centre) / size, support)
+            scatter = correction.scatter((subset - centre).T @ (subset - centre) / size)
             log_determinant = np.linalg.slogdet(scatter)[1]
             if log_determinant > before - TOLERANCE:
                 return log_determinant, centre, scatter
@@ -124,16 +155,17 @@ def best_start(points: np.ndarray, support: float) -> tuple[np.ndarray, np.ndarr
     return min(map(concentrate, centres), key=lambda fit: fit[0])[1:]
 
 
-def consistent_scatter(covariance: np.ndarray | float, support: float) -> np.ndarray:
-    """A subset's covariance, widened to that of the normal whose core it would be, with the floors added.
+def _cube_root_law(degrees: int) -> NormalDist:
+    """Wilson and Hilferty's approximation for the cube root of a chi-squared value over its degrees of freedom."""
+    return NormalDist(1 - 2 / (9 * degrees), math.sqrt(2 / (9 * degrees)))
 
-    The chi-squared quantile and probability in that factor are Wilson and Hilferty's approximations.
-    """
-    normal, size = NormalDist(), len(AXES)
-    spread, wider_spread = 2 / (9 * size), 2 / (9 * (size + 2))
-    radius = size * (1 - spread + normal.inv_cdf(support) * math.sqrt(spread)) ** 3
-    inside = normal.cdf(((radius / (size + 2)) ** (1 / 3) - 1 + wider_spread) / math.sqrt(wider_spread))
-    return covariance * support / inside + np.diag(np.square(list(COORDINATES.values())))
+
+def _chi_squared_quantile(share: float, degrees: int) -> float:
+    return degrees * _cube_root_law(degrees).inv_cdf(share) ** 3
+
+
+def _chi_squared_share(value: float, degrees: int) -> float:
+    return _cube_root_law(degrees).cdf((value / degrees) ** (1 / 3))
 
 
 def _peer_groups(passed: DataFrame, min_peers: int) -> DataFrame:
@@ -166,7 +198,9 @@ def _whitening(scatter: np.ndarray) -> np.ndarray:
     return np.linalg.inv(np.linalg.cholesky(scatter))
 
 
-def _model_row(peers: str, centre: np.ndarray, scatter: np.ndarray, before: float) -> pd.DataFrame:
+def _model_row(
+    peers: str, centre: np.ndarray, scatter: np.ndarray, before: float, correction: Correction
+) -> pd.DataFrame:
     log_determinant = np.linalg.slogdet(scatter)[1]
     settled = log_determinant > before - TOLERANCE
-    return pd.DataFrame([(peers, centre, _whitening(scatter).ravel(), log_determinant, settled)])
+    return pd.DataFrame([(peers, centre, _whitening(scatter).ravel(), log_determinant, settled, *correction)])
