@@ -79,6 +79,50 @@ NOTICES = {
     ),
 }
 
+# What each family is called. These words tell a notice from that of another licence in the same wording.
+NAMES = {
+    "mit": ("MIT",),
+    "apache": ("Apache",),
+    "bsd": ("BSD",),
+    "gpl": ("GNU General Public", "GPL"),
+    "lgpl": ("GNU Lesser General Public", "LGPL"),
+    "agpl": ("GNU Affero General Public", "AGPL"),
+    "mpl": ("Mozilla Public", "MPL"),
+    "cc-by": ("CC BY", "Creative Commons Attribution"),
+    "cc-by-sa": ("CC BY-SA", "Creative Commons Attribution-ShareAlike"),
+    "cc-by-nc": ("CC BY-NC", "Creative Commons Attribution-NonCommercial"),
+    "cc-by-nd": ("CC BY-ND", "Creative Commons Attribution-NoDerivatives"),
+    "public-domain": ("CC0", "Unlicense"),
+}
+
+# Wordings that grant whichever licence they name, and wordings that name one without granting it.
+GRANTS = (
+    "Licensed under the {} License, Version 2.0.",
+    "Licensed under {} 4.0.",
+    "This software is released under the {} license.",
+    "This project is licensed under the terms of the {} license.",
+    "The code is distributed under the {} License, version 3.",
+    "This file is made available under a {} licence.",
+    "Use of this library is governed by the {} license, version 1.0 or later.",
+    "The text is published under {} 3.0.",
+    "License: {}",
+    "SPDX-License-Identifier: {}",
+    "SPDX-License-Identifier: {}-1.0",
+    "SPDX-License-Identifier: {}-2.0-or-later",
+    "SPDX-License-Identifier: {}-3.0-only",
+)
+DENIALS = (
+    "This project is not licensed under the {} License.",
+    "The code is not released under the {} license.",
+    "This software is not distributed under the terms of the {} license.",
+    "Not available under {} 4.0.",
+    "This file is no longer licensed under the {} License, Version 2.0.",
+    "The library is no longer released under the {} license.",
+    "This work was never published under the {} license.",
+    "It was never released under {} 3.0.",
+    "This software is incompatible with the {} License.",
+)
+
 # Ordinary sentences that use the words of notices and grant or reserve nothing.
 DECOYS = (
     "You need a license to drive on a public road.",

@@ -1,8 +1,9 @@
 """Licence scans with a trained paragraph classifier.
 
-A logistic regression over sparse word unigrams and bigrams gives each paragraph a licence family or ``unknown``. Its
-temperature and the bias of ``unknown`` are calibrated on held-out examples. A prediction counts as confirmed only if
-the paragraph also holds most of one of that family's notices.
+A logistic regression over sparse word unigrams and bigrams gives each paragraph a licence family or ``unknown``. All
+words that it never saw are read as one, so the name of a foreign licence is evidence too. Its temperature and the bias
+of ``unknown`` are calibrated on wordings held out whole. A prediction counts as confirmed only if the paragraph also
+holds most of one of that family's notices, and all of the name in it.
 
 The model is fitted once on a bounded set of examples. The scan is a single Spark expression and shuffles nothing.
 """
@@ -10,9 +11,11 @@ The model is fitted once on a bounded set of examples. The scan is a single Spar
 import json
 import random
 import zlib
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise, product
+from typing import NamedTuple
 
 import numpy as np
 import regex
@@ -20,79 +23,107 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.sql import sql_let, sql_text
-from tallyhouse.llm.license_notices import DECOYS, NOTICES
-from tallyhouse.llm.linear import fit_logistic, softmax
+from tallyhouse.llm.license_notices import DECOYS, DENIALS, GRANTS, NAMES, NOTICES
+from tallyhouse.llm.linear import fit_rare_features, softmax
 from tallyhouse.llm.sampling import sample_texts
 
 UNKNOWN = "unknown"
 WORD = r"[\p{L}\p{N}]+"
-# A line end, except within a wrapped sentence: after a letter or comma, and before a lower-case letter.
-PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\r?\n)|(?![ \t]*\p{Ll}))\s*"
+# A line end, except within a wrapped sentence: after a letter or comma, and before a lower-case letter or a comment.
+PARAGRAPH_BREAK = r"\n(?:(?<![\p{L},]\r?\n)|(?![ \t]*(?:\p{Ll}|[#*/;-]{1,3}[ \t]+[\p{L}\p{N}(])))\s*"
+# What stands for every word that no example has.
+FOREIGN = "?"
 # A term made only of these says nothing about a licence.
-FUNCTION_WORDS = frozenset("a an and any are as be by can in into is it not of or that the this to with".split())
-
-VARIANTS_PER_NOTICE = 60
-HELD_OUT_SHARE = 0.25
+FUNCTION_WORDS = frozenset(
+    [FOREIGN, *"a an and any are as be by can for in into is it of on or that the this to was with".split()]
+)
+NEGATIONS = frozenset(["not", "no", "longer", "never", "incompatible"])
+
+VARIANTS_PER_NOTICE = 30
+VARIANTS_PER_NAME = 6
+# One in so many of the wordings that suit any licence is held out for calibration.
+HELD_OUT_EVERY = 4
+# A term is a feature if so many examples have it.
+LEAST_SEEN = 15
+PENALTY = 1e-5
 TEMPERATURES = np.geomspace(0.5, 4, 16)
 UNKNOWN_SHIFTS = np.linspace(-3, 3, 25)
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """``families`` starts with ``unknown``; ``bias`` and each term's ``weights`` follow its order."""
+    """``families`` starts with ``unknown``; ``bias`` and each term's ``weights`` follow its order.
+
+    A template has the ``terms`` of a notice, and those of the ``name`` in it.
+    """
 
     families: Sequence[str]
     weights: Mapping[str, Sequence[float]]
     bias: Sequence[float]
-    templates: Mapping[str, Sequence[Sequence[str]]]
+    templates: Mapping[str, Sequence[Mapping[str, Sequence[str]]]]
+    vocabulary: frozenset[str]
+
+
+class _Example(NamedTuple):
+    family: str
+    text: str
+    name: str
+    variants: int
+    is_held_out: bool = False
+
+    def template(self) -> dict[str, list[str]]:
+        return {"terms": terms(words(self.text)), "name": terms(words(self.name))}
 
 
 def train_license_model(
-    background: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, sample_size: int = 1_000
+    background: DataFrame,
+    notices: Mapping[str, Sequence[str]] = NOTICES,
+    sample_size: int = 1_000,
+    names: Mapping[str, Sequence[str]] = NAMES,
 ) -> LicenseModel:
-    """Fit the classifier on damaged copies of the ``notices``, against text that is no notice.
+    """Fit the classifier on damaged copies of the ``notices`` and of grants of the ``names``, against all else.
 
-    That text is decoys, jumbles of the notices' words, and at most ``sample_size`` paragraphs from as many
-    ``background`` documents, leaving out those that resemble a notice. ``background`` may be empty.
+    That is grants of foreign licences, denials, decoys, jumbles of all their words, and at most ``sample_size``
+    paragraphs from as many ``background`` documents, leaving out those that resemble a notice. These may be none.
     """
-    templates = {family: [terms(words(notice)) for notice in own] for family, own in notices.items()}
-    every_template = [set(template) for own in templates.values() for template in own]
-    columns = {term: column for column, term in enumerate(sorted(set().union(*every_template)))}
-    families = [UNKNOWN, *notices]
-
-    ordinary = [
-        found
-        for found in _background_terms(background, list(columns), sample_size)
-        if all(2 * len(template.intersection(found)) < len(template) for template in every_template)
-    ]
-    chance = random.Random(0)
-    examples = [*_made_examples(notices, chance), *((UNKNOWN, found) for found in ordinary)]
-    chance.shuffle(examples)
+    families, written = [UNKNOWN, *notices], list(_written_examples(notices, names))
+    vocabulary = frozenset(word for example in written for word in words(example.text))
+    templates = {family: [own.template() for own in written if own.family == family] for family in notices}
+    every_template = [set(template["terms"]) for own in templates.values() for template in own]
+    examples = list(_damaged_examples(written, random.Random(0)))
+    seen = Counter(term for _, own, _ in examples for term in own)
+    columns = {term: column for column, term in enumerate(sorted(term for term in seen if seen[term] >= LEAST_SEEN))}
+    for found in _background_terms(background, vocabulary, sample_size):
+        if all(2 * len(template.intersection(found)) < len(template) for template in every_template):
+            examples.append((UNKNOWN, found, False))
+
     features = np.zeros((len(examples), len(columns)), np.float32)
-    for row, (_, found) in enumerate(examples):
+    for row, (_, found, _) in enumerate(examples):
         features[row, [columns[term] for term in found if term in columns]] = 1
-    labels = np.array([families.index(family) for family, _ in examples])
+    labels = np.array([families.index(family) for family, _, _ in examples])
+    targets, held_out = np.eye(len(families))[labels], np.array([is_held_out for _, _, is_held_out in examples])
+    weights, bias = fit_rare_features(features[~held_out], targets[~held_out], PENALTY)
+    temperature, shift = _calibration(features[held_out] @ weights + bias, labels[held_out])
 
-    held_out = int(len(examples) * HELD_OUT_SHARE)
-    weights, bias = fit_logistic(features[held_out:], np.eye(len(families))[labels[held_out:]], penalty=1e-4)
-    temperature, shift = _calibration(features[:held_out] @ weights + bias, labels[:held_out])
-    weights, bias = (np.round(values.astype(float) / temperature, 3).tolist() for values in (weights, bias))
+    fitted = fit_rare_features(features, targets, PENALTY)
+    weights, bias = (np.round(values.astype(float) / temperature, 3).tolist() for values in fitted)
     bias[0] += shift
-    return LicenseModel(families, dict(zip(columns, weights)), bias, templates)
+    return LicenseModel(families, dict(zip(columns, weights)), bias, templates, vocabulary)
 
 
 def with_licenses(docs: DataFrame, model: LicenseModel, min_similarity: float = 0.6) -> DataFrame:
     """Add ``notices``, and the ``license`` and ``probability`` of the best confirmed one.
 
     ``notices`` lists each paragraph that is given a family: its number from 0, ``text``, ``family``, ``probability``,
-    its ``similarity`` (the largest share that it holds of the terms of one of the family's notices), and whether that
+    its ``similarity`` (the largest share that it holds of a notice of the family whose name it has), and whether that
     reaches ``min_similarity`` and so has ``confirmed`` it. Of equally probable notices the first is the best. Without
     a confirmed one, as in a null or empty text, ``license`` is ``unknown`` and ``probability`` null.
     """
     paragraphs = f"split(coalesce(text, ''), {sql_text(PARAGRAPH_BREAK)})"
-    # Without any word of the model, a paragraph gets the bias alone, which says unknown.
-    telling = _one_of(sorted({word for term in model.weights for word in term.split()} - FUNCTION_WORDS))
-    classified = sql_let("terms", _terms_sql("words"), _notice_sql(min_similarity))
+    # A paragraph without any word of a notice is none, and need not be scored.
+    of_notices = {term for own in model.templates.values() for template in own for term in template["terms"]}
+    telling = _one_of(sorted(of_notices & model.vocabulary))
+    classified = sql_let("terms", _terms_sql("words", model.vocabulary), _notice_sql(min_similarity))
     notice = sql_let("words", _words_sql("paragraph"), f"IF(exists(words, word -> word {telling}), {classified}, NULL)")
     notices = f"filter(transform({paragraphs}, (paragraph, number) -> {notice}), found -> found IS NOT NULL)"
     for name, constant in _constants(model).items():
@@ -115,21 +146,47 @@ def terms(own_words: Sequence[str]) -> list[str]:
     return sorted({" ".join(gram) for gram in grams if not FUNCTION_WORDS.issuperset(gram)})
 
 
-def _made_examples(notices: Mapping[str, Sequence[str]], chance: random.Random) -> Iterator[tuple[str, list[str]]]:
-    labelled = [(family, words(text)) for family, own in {**notices, UNKNOWN: DECOYS}.items() for text in own]
-    everyday_words = [word for text in DECOYS for word in words(text)]
-    all_words = [word for _, own_words in labelled for word in own_words]
-    for (family, own_words), _ in product(labelled, range(VARIANTS_PER_NOTICE)):
-        loss = chance.choice([0, 0.05, 0.15])
-        damaged = [word for word in own_words if chance.random() >= loss]
-        before, after = (chance.choices(everyday_words, k=chance.choice([0, 0, 2, 6])) for _ in range(2))
-        yield family if len(damaged) > 2 else UNKNOWN, terms([*before, *damaged, *after])
-        if chance.random() < 0.5:
-            yield UNKNOWN, terms(chance.choices(all_words, k=chance.choice([0, 1, 2, 4, 8, 16, 32])))
+def _written_examples(notices: Mapping[str, Sequence[str]], names: Mapping[str, Sequence[str]]) -> Iterator[_Example]:
+    """A text with ``{}`` left in it grants a foreign licence."""
+    for family, texts in {**notices, UNKNOWN: DECOYS}.items():
+        for text in texts:
+            name = next((name for name in names.get(family, ()) if name in text), "")
+            yield _Example(family, text, name, VARIANTS_PER_NOTICE)
+            if name:
+                yield _Example(UNKNOWN, text.replace(name, "{}"), "", VARIANTS_PER_NOTICE)
+    for number, wording in enumerate([*GRANTS, *DENIALS], start=2):
+        is_held_out = number % HELD_OUT_EVERY == 0
+        yield _Example(UNKNOWN, wording, "", VARIANTS_PER_NOTICE, is_held_out)
+        for family in notices:
+            for name in names.get(family, ()):
+                label = family if wording in GRANTS else UNKNOWN
+                yield _Example(label, wording.format(name), name, VARIANTS_PER_NAME, is_held_out)
 
 
-def _background_terms(background: DataFrame, vocabulary: Sequence[str], size: int) -> list[list[str]]:
-    known = sql_let("words", _words_sql("paragraph"), f"filter({_terms_sql('words')}, t -> t {_one_of(vocabulary)})")
+def _damaged_examples(written: Sequence[_Example], chance: random.Random) -> Iterator[tuple[str, list[str], bool]]:
+    """Family, terms and whether held out, for copies that have lost some words and gained others around them.
+
+    A grant also comes denied, so that a negation learns to outweigh all that speaks for a family.
+    """
+    everyday_words = [word for text in DECOYS for word in words(text) if word not in NEGATIONS] + [FOREIGN] * 100
+    all_words = [word for example in written if not example.name for word in words(example.text)]
+    for family, text, name, variants, is_held_out in written:
+        head, gap, tail = text.partition("{}")
+        for _ in range(variants):
+            own = [*words(head), *[FOREIGN] * (chance.randint(1, 2) if gap else 0), *words(tail)]
+            loss, telling = chance.choice([0, 0.05, 0.15]), NEGATIONS.union(words(name))
+            damaged = [word for word in own if word in telling or len(own) <= 3 or chance.random() >= loss]
+            before, after = (chance.choices(everyday_words, k=chance.choice([0, 0, 2, 6])) for _ in range(2))
+            yield family, terms([*before, *damaged, *after]), is_held_out
+            if family != UNKNOWN and "under" in own[1:]:
+                verb, denial = own.index("under") - 1, words(chance.choice(["not", "never", "no longer"]))
+                yield UNKNOWN, terms([*before, *own[:verb], *denial, *own[verb:]]), is_held_out
+            if chance.random() < 0.15:
+                yield UNKNOWN, terms(chance.choices(all_words, k=chance.choice([0, 1, 2, 4, 8, 16, 32]))), is_held_out
+
+
+def _background_terms(background: DataFrame, vocabulary: frozenset[str], size: int) -> list[list[str]]:
+    known = sql_let("words", _words_sql("paragraph"), _terms_sql("words", vocabulary))
     paragraphs = sample_texts(background, size).select(F.explode(F.split("text", PARAGRAPH_BREAK)).alias("paragraph"))
     return [found for (found,) in paragraphs.orderBy(F.xxhash64("paragraph")).limit(size).selectExpr(known).collect()]
 
@@ -155,7 +212,10 @@ def _constants(model: LicenseModel) -> dict[str, str]:
         "buckets": (buckets, "array<map<string, array<double>>>"),
         "bias": (model.bias, "array<double>"),
         "families": (model.families, "array<string>"),
-        "templates": ([model.templates.get(family, []) for family in model.families], "array<array<array<string>>>"),
+        "templates": (
+            [model.templates.get(family, []) for family in model.families],
+            "array<array<struct<terms: array<string>, name: array<string>>>>",
+        ),
     }
     return {name: f"from_json({sql_text(json.dumps(value))}, '{kind}')" for name, (value, kind) in parts.items()}
 
@@ -166,7 +226,8 @@ def _notice_sql(min_similarity: float) -> str:
         array_compact(transform(terms, term -> try_element_at(buckets[INT(crc32(term) % size(buckets))], term))),
         bias,
         (total, weights) -> zip_with(total, weights, (so_far, weight) -> so_far + weight))"""
-    similarity = "array_max(transform(templates[best], own -> size(array_intersect(own, terms)) / size(own)))"
+    share = "IF(size(array_except(own.name, terms)) = 0, size(array_intersect(own.terms, terms)) / size(own.terms), 0)"
+    similarity = f"array_max(transform(templates[best], own -> {share}))"
     notice = f"""named_struct(
         'number', number,
         'text', paragraph,
@@ -182,9 +243,10 @@ def _words_sql(text: str) -> str:
     return f"regexp_extract_all(lower({text}), {sql_text(WORD)}, 0)"
 
 
-def _terms_sql(own: str) -> str:
-    bigrams = f"transform(slice({own}, 2, size({own})), (word, before) -> concat({own}[before], ' ', word))"
-    return f"array_distinct(concat({own}, {bigrams}))"
+def _terms_sql(own: str, vocabulary: frozenset[str]) -> str:
+    known = f"transform({own}, word -> IF(word {_one_of(sorted(vocabulary))}, word, '{FOREIGN}'))"
+    bigrams = "transform(slice(known, 2, size(known)), (word, before) -> concat(known[before], ' ', word))"
+    return sql_let("known", known, f"array_distinct(concat(known, {bigrams}))")
 
 
 def _one_of(texts: Sequence[str]) -> str:

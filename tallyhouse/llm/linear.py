@@ -4,6 +4,8 @@ import numpy as np
 
 BATCH_ROWS = 256
 MOMENTUM = 0.9
+SQUARE_MOMENTUM = 0.95
+ADAM_RATE = 0.3
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
@@ -29,3 +31,19 @@ def fit_logistic(
         velocity = MOMENTUM * velocity + np.vstack([batch.T @ errors + penalty * weights, errors.sum(axis=0)])
         parameters -= rate * (1 - step / steps) * velocity
     return weights, bias
+
+
+def fit_rare_features(
+    features: np.ndarray, targets: np.ndarray, penalty: float, steps: int = 200
+) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``fit_logistic``, by Adam on all rows at once: a feature that few rows have learns as fast as any other."""
+    parameters = np.zeros((features.shape[1] + 1, targets.shape[1]), np.float32)
+    weights, bias, mean, square = parameters[:-1], parameters[-1], 0.0, 0.0
+    bias += np.log(targets.mean(axis=0) + 1e-6)
+    for step in range(1, steps + 1):
+        errors = ((softmax(features @ weights + bias) - targets) / len(features)).astype(np.float32)
+        gradient = np.vstack([features.T @ errors + penalty * weights, errors.sum(axis=0)])
+        mean += (gradient - mean) * max(1 - MOMENTUM, 1 / step)
+        square += (gradient**2 - square) * max(1 - SQUARE_MOMENTUM, 1 / step)
+        parameters -= ADAM_RATE * (1 - step / steps) * mean / (np.sqrt(square) + 1e-12)
+    return weights, bias

@@ -1,12 +1,13 @@
 """Licence scans. The notices and the sentences that resemble them are made up for these tests."""
 
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm import licenses, queries
-from tallyhouse.llm.license_notices import NOTICES
+from tallyhouse.llm.license_notices import NAMES, NOTICES
 from tallyhouse.llm.linear import softmax
 from tests.helpers import bag, final_plan, values
 from tests.llm.corpus import ODD_ROWS, documents
@@ -24,6 +25,15 @@ UNSEEN = {
     "The general spoke in public about the new version of the plan.": "unknown",
     "Human rights belong to all.": "unknown",
     "Apache helicopters were released from duty.": "unknown",
+    "SPDX-License-Identifier: SSPL-1.0": "unknown",
+    "SPDX-License-Identifier: GPL-2.0-only": "gpl",
+    "This project is licensed under the terms of the Acme commercial license.": "unknown",
+    "Licensed under the Elastic License, Version 2.0.": "unknown",
+    "This software is not released under the MIT License.": "unknown",
+    "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General "
+    "Public License as published by\n# the Free Software Foundation, either version 3 of the License": "gpl",
+    " * This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser "
+    "General Public\n * License as published by the Free Software Foundation; either\n * version 2.1": "lgpl",
 }
 
 
@@ -41,13 +51,35 @@ def test_known_and_unseen_wordings_are_told_from_lookalikes(spark, model):
 def test_the_expression_scores_like_the_model(spark, model):
     scanned = licenses.with_licenses(documents(spark, UNSEEN), model)
     for text, notices in scanned.select("text", "notices").collect():
-        found = [model.weights[term] for term in licenses.terms(licenses.words(text)) if term in model.weights]
+        own = [word if word in model.vocabulary else licenses.FOREIGN for word in licenses.words(text)]
+        found = [model.weights[term] for term in licenses.terms(own) if term in model.weights]
         odds = softmax(np.sum([model.bias, *found], axis=0))
         expected = [(model.families[odds.argmax()], pytest.approx(odds.max()))] if odds.argmax() else []
         assert [(notice.family, notice.probability) for notice in notices] == expected
     assert softmax(np.array(model.bias))[0] > 0.9
 
 
+def test_precision_recall_and_calibration_on_wordings_and_licences_never_trained_on(spark, model):
+    grants = ["Our toolkit is licensed under the {} license.", "Both datasets are released under the {} License 2.1."]
+    grants += ["These plugins are distributed under the {} license, version 3, see COPYING.", "// License: {} 2.0"]
+    denials = ["Our toolkit is not licensed under the {} license.", "These plugins were never distributed under {}."]
+    named = {name: family for family, own in NAMES.items() for name in own}
+    named |= dict.fromkeys(["Eclipse Public", "Business Source", "Artistic", "ISC", "Server Side Public"], "unknown")
+    cases = {text.format(name): family for text in grants for name, family in named.items()}
+    cases |= {text.format(name): "unknown" for text in denials for name in named}
+    rows = licenses.with_licenses(documents(spark, cases), model).where("license != 'unknown'").collect()
+    right = [row.license == cases[row.text] for row in rows]
+    assert np.mean(right) >= 0.97 and sum(right) >= 0.9 * sum(family != "unknown" for family in cases.values())
+    assert np.mean([row.probability for row in rows]) == pytest.approx(np.mean(right), abs=0.1)
+
+
+def test_of_tied_notices_the_first_is_the_best(spark, model):
+    certain = replace(model, weights={term: [1000 * w for w in own] for term, own in model.weights.items()})
+    notices = [NOTICES["mit"][0], NOTICES["apache"][0]]
+    scanned = licenses.with_licenses(documents(spark, map("\n".join, [notices, notices[::-1]])), certain)
+    assert scanned.select("license", "probability").collect() == [("mit", 1), ("apache", 1)]
+
+
 def test_a_prediction_needs_its_template_to_be_confirmed(spark, model):
     docs = documents(spark, ["Kato.\n\nLicensed under the GNU General Public License, version 2."])
     [row] = licenses.with_licenses(docs, model, min_similarity=0.99).collect()
