@@ -25,7 +25,7 @@ class Layout(NamedTuple):
     monthly: bool = False
 
     def write(self, rows: DataFrame, spec: TableSpec, folder: str) -> None:
-        """Each bucket becomes one file, and each month as few as its size allows."""
+        """Each bucket becomes one file. Months need no shuffle: a task writes a file for each one that it has."""
         if self.buckets and self.monthly:
             raise ValueError(f"{spec.name} cannot be stored both in buckets and by month")
         if self.buckets:
@@ -34,7 +34,7 @@ class Layout(NamedTuple):
             writer.sortBy(self.bucketed_by).saveAsTable(name, "parquet", path=folder)
         elif self.monthly:
             dated = rows.withColumn(month_column(spec), F.expr(month_sql(sql_name(spec.monthly_by))))
-            dated.hint("rebalance", month_column(spec)).write.parquet(folder, partitionBy=month_column(spec))
+            dated.write.parquet(folder, partitionBy=month_column(spec))
         else:
             rows.write.parquet(folder)
 
