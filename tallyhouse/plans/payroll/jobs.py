@@ -224,7 +224,8 @@ def settle_period(release: Release, begin: date, end: date) -> DataFrame:
     Only the period's due rows are joined and written; all others stay in their files.
     """
     logs, is_due = release.read(tables.WORK_LOGS), salaries.is_due(begin, end)
-    due = salaries.with_settled(release.read(tables.WORK_LOGS, (begin, end)), release.read(tables.EMPLOYEES), begin, end)
+    of_period = release.read(tables.WORK_LOGS, (begin, end))
+    due = salaries.with_settled(of_period, release.read(tables.EMPLOYEES), begin, end)
     if due.where("settled").isEmpty():
         return logs.withColumn("settled", F.lit(False))
     still_due = release.replace_where(tables.WORK_LOGS, is_due, due.where("NOT settled"))
