@@ -2,8 +2,11 @@
 
 A message has ``conv_id``, ``turn``, ``role`` and ``text``. It may make ``tool_calls`` (see ``CALLS``; ``arguments`` is
 JSON text, ``depends_on`` lists the ids of the calls whose results it needs), or with the role ``tool`` answer the call
-``tool_call_id``. Ids are local to a conversation. Only Spark expressions are used, and no conversation is ever held in
-one row or task.
+``tool_call_id``. Ids are local to a conversation. Only Spark expressions are used, and no long conversation is ever
+held in one row or task.
+
+Links, order and positions are worked out on a narrow outline of the messages. Texts and arguments are never stored:
+they are read again and go straight to the task that writes their part of the conversation.
 """
 
 from collections.abc import Mapping
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import DIGEST_MARK_IN_JSON, canonical_sql, document_sql
 from tallyhouse.functions.sql import sql_let
+from tallyhouse.llm.dependencies import CIRCULAR, dependency_levels
 from tallyhouse.llm.tool_schemas import violations
 from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.operators.ordering import with_serial
@@ -21,14 +25,17 @@ from tallyhouse.session import configure, store
 
 CALLS = "array<struct<id: string, name: string, arguments: string, depends_on: array<string>>>"
 CALL_KEY = ["conversation", "call_id"]
+PART_KEY = ["conv_id", "part"]
 
 
-def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """Per message: ``conv_id``, its ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``json`` and ``issues``.
+def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping], part_messages: int = 256) -> DataFrame:
+    """Per message: ``conv_id``, ``position`` from 0, ``turn``, ``role``, ``n_calls``, ``json``, ``issues``, ``part``.
 
-    ``tools`` gives the JSON Schema of each tool's arguments. A message's calls are listed so that each follows those
-    it depends on, and otherwise as given. Its results are moved right behind it, in the same order. ``json`` has
-    sorted keys, also within arguments, and no spare white space; a null field is left out.
+    ``tools`` gives the JSON Schema of each tool's arguments. A message lists its calls by their longest chain of
+    dependencies, which may lead through other messages, and otherwise as given; those that lie on a cycle or wait for
+    one come last. Its results are moved right behind it, in the same order. ``json`` has sorted keys, also within
+    arguments, and no spare white space; a null field is left out. A conversation is cut into parts of
+    ``part_messages`` messages, numbered from 0. ``messages`` is read more than once.
 
     Nothing is dropped, except that exactly repeated rows count once. Of calls or results with one id, the first is
     linked. What is wrong is listed in ``issues``: ``unknown_tool``, ``malformed_arguments``, ``invalid_arguments``
@@ -37,108 +44,144 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     one conversation, a null turn comes last, and tied turns are ordered by a hash of their content. Arguments beyond
     the limits of Spark's JSON parser, 16 MB or a key of 50,000 characters, stay a string and count as malformed.
     """
-    own = store(_read_alone(messages, tools))
-    calls = own.selectExpr("conversation", "place", "posexplode(calls) AS (rank, call)").selectExpr(
-        "conversation", "call.id AS call_id", "call.depends_on AS depends_on", "struct(place, rank) AS site"
+    if part_messages < 1:
+        raise ValueError("part_messages must be at least 1")
+    messages = _with_digest(messages)
+    outline = _outline(messages)
+    placed = _placed(outline).withColumn("part", F.expr(f"position DIV {part_messages}"))
+
+    long = outline.groupBy("conv_id").agg(F.sum("copies").alias("n_rows")).where(f"n_rows > {part_messages}")
+    long = broadcast_if_small(long.select("conv_id"))
+    whole, parted = (lookup(messages, long, ["conv_id"], how, nulls_match=True) for how in ("left_anti", "left_semi"))
+    parted = parted.dropDuplicates(["digest"]).join(placed.select("digest", "part"), "digest")
+    # Unlike a join, grouping a message with its place keeps the partitioning by part, which ``transcripts`` reuses.
+    halves = union_all([whole.withColumn("part", F.lit(0)), parted, placed]).repartition(*PART_KEY)
+    values = (F.first(name, ignorenulls=True).alias(name) for name in halves.drop(*PART_KEY, "digest").columns)
+    return _serialized(halves.groupBy(*PART_KEY, "digest").agg(*values), tools)
+
+
+def transcripts(linked: DataFrame) -> DataFrame:
+    """Linked messages as JSON arrays: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``issues`` and ``json``."""
+    return linked.groupBy(PART_KEY).agg(
+        F.count("*").alias("n_messages"),
+        F.sum("n_calls").alias("n_calls"),
+        F.expr("array_sort(array_distinct(flatten(collect_set(issues)))) AS issues"),
+        F.expr("concat('[', array_join(sort_array(collect_list(struct(position, json))).json, ','), ']') AS json"),
     )
-    callers = calls.groupBy(CALL_KEY).agg(F.min("site").alias("caller"))
-    answers = own.where("role = 'tool'").groupBy(CALL_KEY).agg(F.min("place").alias("answer"))
-    links = store(callers.where("call_id IS NOT NULL").join(answers.hint("shuffle_hash"), CALL_KEY, "left"))
 
-    is_linked = F.expr("answer <=> place")
-    result_issue = first_reason(
-        {"orphan_result": "role = 'tool' AND caller IS NULL", "duplicate_result": "answer != place"}
+
+def _with_digest(messages: DataFrame) -> DataFrame:
+    """The columns of a message, without null calls, and a ``digest`` that only its exact repeats share."""
+    configure(messages.sparkSession)
+    optional = {"tool_calls": CALLS, "tool_call_id": "string"}
+    absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns}
+    return (
+        messages.withColumns(absent)
+        .select("conv_id", "turn", "role", "text", *optional)
+        .withColumn("digest", F.expr("unhex(md5(to_json(struct(*))))"))
+        .withColumn("tool_calls", F.expr("array_compact(coalesce(tool_calls, array()))"))
     )
-    issues = F.concat("issues", F.coalesce("link_issues", F.array()), F.array_compact(F.array(result_issue)))
-    results, others = own.where("role = 'tool'"), own.where("role IS DISTINCT FROM 'tool'")
-    with_callers = union_all([lookup(results, links, CALL_KEY), others])
-    judged = lookup(with_callers, broadcast_if_small(_link_issues(calls, links)), ["place"]).select(
+
+
+def _outline(messages: DataFrame) -> DataFrame:
+    """The ids in each distinct message. Its ``place`` numbers all messages by conversation and turn."""
+    ids = messages.selectExpr(
         "conv_id",
         "turn",
-        "role",
-        F.size("calls").alias("n_calls"),
-        "json",
-        F.array_sort(F.array_distinct(issues)).alias("issues"),
-        F.when(is_linked, F.col("caller.place")).otherwise(F.col("place")).alias("anchor"),
-        F.when(is_linked, F.col("caller.rank")).otherwise(-1).alias("step"),
+        "digest",
+        "role <=> 'tool' AS is_result",
+        "tool_call_id AS call_id",
+        "transform(tool_calls, call -> struct(call.id AS id, call.depends_on AS depends_on)) AS calls",
+    )
+    distinct = ids.groupBy(ids.columns).agg(F.count("*").alias("copies"))
+    numbered = with_serial(distinct, "place", ["conv_id", F.asc_nulls_last("turn"), "digest"], wide=True)
+    return numbered.withColumn("conversation", F.struct("conv_id"))
+
+
+def _placed(outline: DataFrame) -> DataFrame:
+    """By ``digest``: a message's ``position``, the ``call_order`` as indexes of its calls, and its ``link_issues``."""
+    results = outline.where("is_result").select(*CALL_KEY, "place")
+    calls = outline.selectExpr("conversation", "place", "posexplode(calls) AS (given, call)").selectExpr(
+        "conversation", "call.id AS call_id", "call.depends_on AS depends_on", "place", "struct(place, given) AS site"
     )
-    ordered = with_serial(judged, "serial", ["conv_id", "anchor", "step"], wide=True)
-    firsts = broadcast_if_small(ordered.groupBy("conv_id").agg(F.min("serial").alias("first")))
+    callers = calls.where("call_id IS NOT NULL").groupBy(CALL_KEY).agg(F.min("site").alias("caller"))
+    answers = results.groupBy(CALL_KEY).agg(F.min("place").alias("answer"))
+    links = store(callers.join(answers.hint("shuffle_hash"), CALL_KEY, "left"))
+
+    needs = calls.selectExpr("conversation", "place", "site", "explode(array_compact(depends_on)) AS call_id")
+    needs = store(lookup(needs, links, CALL_KEY).select("place", "site", "caller"))
+    levels = dependency_levels(needs.selectExpr("site AS node", "caller AS needed")).toDF("site", "level")
+    calls = lookup(lookup(calls.drop("depends_on"), links, CALL_KEY), levels, ["site"]).fillna({"level": 0})
+
+    findings = [
+        outline.select("place", "conv_id", "digest"),
+        calls.selectExpr("place", "struct(level, site.given) AS call"),
+        calls.where("caller = site AND answer IS NOT NULL").selectExpr(
+            "answer AS place", "struct(site.place, level, site.given) AS behind"
+        ),
+        _link_issues(calls, needs, lookup(results, links, CALL_KEY)),
+    ]
+    by_message = union_all(findings).groupBy("place")
+    judged = by_message.agg(
+        F.max("conv_id").alias("conv_id"),
+        F.max("digest").alias("digest"),
+        F.expr("coalesce(max(behind), struct(place, -1L AS level, 0 AS given)) AS behind"),
+        F.expr("sort_array(collect_list(call)).given AS call_order"),
+        F.collect_set("issue").alias("link_issues"),
+    )
+    ordered = with_serial(judged.drop("place"), "serial", ["behind"], wide=True)
+    firsts = broadcast_if_small(outline.groupBy("conv_id").agg(F.min("place").alias("first")))
     return lookup(ordered, firsts, ["conv_id"], how="inner", nulls_match=True).selectExpr(
-        "conv_id", "serial - first AS position", "turn", "role", "n_calls", "json", "issues"
+        "conv_id", "digest", "serial - first AS position", "call_order", "link_issues"
     )
 
 
-def transcripts(linked: DataFrame, part_messages: int = 256) -> DataFrame:
-    """Linked messages as JSON arrays: ``conv_id``, ``part``, ``n_messages``, ``n_calls``, ``issues`` and ``json``.
-
-    A conversation with more than ``part_messages`` messages goes on in further parts, numbered from 0.
-    """
-    return linked.groupBy("conv_id", F.expr(f"position DIV {part_messages} AS part")).agg(
-        F.count("*").alias("n_messages"),
-        F.sum("n_calls").alias("n_calls"),
-        F.expr("array_sort(array_distinct(flatten(collect_set(issues)))) AS issues"),
-        F.expr("concat('[', array_join(sort_array(collect_list(struct(position, json))).json, ','), ']') AS json"),
-    )
+def _link_issues(calls: DataFrame, needs: DataFrame, results: DataFrame) -> DataFrame:
+    """The ``place`` of a message with each ``issue`` of its links. All rows carry the link that their id names."""
+    of_calls = {
+        "missing_call_id": "call_id IS NULL",
+        "duplicate_call_id": "caller != site",
+        "missing_result": "answer IS NULL",
+    }
+    checks = [
+        (calls, of_calls),
+        (calls, {"circular_dependency": f"level = {CIRCULAR}"}),
+        (needs, {"unknown_dependency": "caller IS NULL", "later_dependency": "caller.place > place"}),
+        (results, {"orphan_result": "caller IS NULL", "duplicate_result": "answer != place"}),
+    ]
+    return union_all(rows.select("place", first_reason(rules).alias("issue")) for rows, rules in checks).dropna()
 
 
-def _read_alone(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
-    """All that a message tells without the others. Its ``place`` is unique, and sorts in the order of turns."""
-    configure(messages.sparkSession)
-    optional = {"tool_calls": CALLS, "tool_call_id": "string"}
-    absent = {name: F.lit(None).cast(kind) for name, kind in optional.items() if name not in messages.columns}
-    distinct = messages.withColumns(absent).select("conv_id", "turn", "role", "text", *optional).distinct()
-    ordered = distinct.selectExpr(
-        "*",
-        "struct(turn IS NULL AS is_untimed, turn, unhex(md5(to_json(struct(*)))) AS digest) AS place",
-        f"{_in_dependency_order('tool_calls')} AS calls",
-    )
+def _serialized(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
+    """Validate the calls of messages that know their place, and write them in their order."""
     value = document_sql("call.arguments", raises=False)
     arguments = sql_let("value", value, f"struct(value, {canonical_sql('value')} AS json)")
     parsed = F.expr(f"transform(calls, call -> {arguments})")
     read = F.zip_with("calls", parsed, lambda call, own: _read(call, own, tools))
+    ordered = messages.withColumn("calls", F.expr("transform(call_order, given -> tool_calls[given])"))
     return ordered.withColumn("read", read).select(
         "conv_id",
-        F.struct("conv_id").alias("conversation"),
+        "position",
         "turn",
         "role",
-        "place",
-        F.expr("IF(role = 'tool', tool_call_id, NULL) AS call_id"),
-        F.expr("transform(calls, call -> struct(call.id AS id, call.depends_on AS depends_on)) AS calls"),
-        F.flatten("read.issues").alias("issues"),
+        F.size("calls").alias("n_calls"),
         _json_object(
             content=_json(F.col("text")),
             role=_json(F.col("role")),
             tool_call_id=_json(F.col("tool_call_id")),
             tool_calls=F.expr("IF(size(read) > 0, concat('[', array_join(read.json, ','), ']'), NULL)"),
         ).alias("json"),
+        F.expr("array_sort(array_union(flatten(read.issues), link_issues)) AS issues"),
+        "part",
     )
 
 
-def _in_dependency_order(calls: str) -> str:
-    """SQL for Kahn's algorithm: round by round, take the calls that wait for none of those still waiting."""
-    given = f"array_compact(coalesce({calls}, array()))"
-    is_blocked = "arrays_overlap(call.depends_on, ids) IS TRUE"
-    after_round = f"""struct(
-        concat(state.taken, filter(state.waiting, call -> NOT ({is_blocked}))) AS taken,
-        filter(state.waiting, call -> {is_blocked}) AS waiting)"""
-    fields = "call.id AS id, call.name AS name, call.arguments AS arguments, call.depends_on AS depends_on"
-    return f"""aggregate(
-        {given},
-        struct(slice({given}, 1, 0) AS taken, {given} AS waiting),
-        (state, _) -> {sql_let("ids", "state.waiting.id", after_round)},
-        state -> transform(
-            concat(state.taken, state.waiting),
-            (call, rank) -> struct({fields}, rank >= size(state.taken) AS is_stuck)))"""
-
-
 def _read(call: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Column:
     """A call's ``json`` and ``issues``. Arguments that are no JSON, or too deeply nested to respell, stay a string."""
     broken = F.when(call["name"].isNull() | ~call["name"].isin(list(tools)), F.lit(["unknown_tool"]))
     for name, schema in tools.items():
         broken = broken.when(call["name"] == name, violations(arguments["value"], schema, "invalid_arguments $"))
-    is_malformed = arguments["value"].isNull()
-    flaws = F.array(F.when(is_malformed, "malformed_arguments"), F.when(call["is_stuck"], "circular_dependency"))
+    flaws = F.array(F.when(arguments["value"].isNull(), "malformed_arguments"))
 
     is_whole = ~arguments["json"].contains(f'"{DIGEST_MARK_IN_JSON}')
     needs = F.array_sort(F.array_distinct(F.array_compact(call["depends_on"])))
@@ -151,23 +194,6 @@ def _read(call: Column, arguments: Column, tools: Mapping[str, Mapping]) -> Colu
     return F.struct(text.alias("json"), F.concat(broken, F.array_compact(flaws)).alias("issues"))
 
 
-def _link_issues(calls: DataFrame, links: DataFrame) -> DataFrame:
-    """By ``place``, what is wrong with the links of a message's calls."""
-    as_call = {
-        "missing_call_id": "call_id IS NULL",
-        "duplicate_call_id": "caller != site",
-        "missing_result": "answer IS NULL",
-    }
-    as_need = {"unknown_dependency": "caller IS NULL", "later_dependency": "caller.place > site.place"}
-    needs = calls.selectExpr("conversation", "site", "explode(array_compact(depends_on)) AS call_id")
-    called, needed = (
-        lookup(rows, links, CALL_KEY).select("site.place", first_reason(rules).alias("issue"))
-        for rows, rules in [(calls, as_call), (needs, as_need)]
-    )
-    found = called.unionByName(needed).where("issue IS NOT NULL")
-    return found.groupBy("place").agg(F.collect_set("issue").alias("link_issues"))
-
-
 def _json(text: Column) -> Column:
     return F.to_json(text.cast("variant"))
 

@@ -1,8 +1,10 @@
-"""Slow, obvious versions of the similarity searches."""
+"""Slow, obvious versions of the similarity searches and of tool-call linking."""
 
+import json
+import math
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, groupby
 
 import regex
 
@@ -46,3 +48,52 @@ def leaks(texts: dict[int, str], items: dict[int, str], threshold: str = "0.8")
         for item, wanted in in_items.items()
         if own & wanted and len(own & wanted) >= least * len(wanted)
     ]
+
+
+def linked_messages(rows: list[tuple]) -> list[tuple]:
+    """Link sorted messages with distinct turns, whose calls are all valid calls of known tools."""
+    conversations = (_linked_conversation(list(own)) for _, own in groupby(rows, lambda row: row[0]))
+    return [message for conversation in conversations for message in conversation]
+
+
+def _linked_conversation(rows: list[tuple]) -> list[tuple]:
+    calls = {(turn, given): call for _, turn, _, _, own, _ in rows for given, call in enumerate(own or [])}
+    callers = {call["id"]: site for site, call in reversed(calls.items()) if call["id"]}
+    answers = {call_id: turn for _, turn, role, _, _, call_id in reversed(rows) if role == "tool"}
+    needs = {site: sorted(set(call["depends_on"]) - {None}) for site, call in calls.items()}
+    levels = dict.fromkeys(calls, math.inf)
+    for _ in calls:
+        for site in calls:
+            levels[site] = max((levels[callers[own]] + 1 for own in needs[site] if own in callers), default=0)
+
+    messages = []
+    for conv_id, turn, role, text, _, call_id in rows:
+        sites = sorted((site for site in calls if site[0] == turn), key=levels.get)
+        named = [site for site in sites if calls[site]["id"]]
+        firsts = [site for site in named if callers[calls[site]["id"]] == site]
+        needed = [callers.get(own) for site in sites for own in needs[site]]
+        faults = {
+            "circular_dependency": any(levels[site] == math.inf for site in sites),
+            "duplicate_call_id": firsts != named,
+            "duplicate_result": call_id in callers and answers[call_id] != turn,
+            "later_dependency": any(site and site[0] > turn for site in needed),
+            "missing_call_id": named != sites,
+            "missing_result": any(calls[site]["id"] not in answers for site in firsts),
+            "orphan_result": role == "tool" and call_id not in callers,
+            "unknown_dependency": None in needed,
+        }
+        issues = [name for name, applies in faults.items() if applies]
+        listed = [
+            _present({**calls[at], "arguments": json.loads(calls[at]["arguments"]), "depends_on": needs[at] or None})
+            for at in sites
+        ]
+        members = _present({"content": text, "role": role, "tool_call_id": call_id, "tool_calls": listed or None})
+        caller = callers[call_id] if role == "tool" and not issues else None
+        order = (caller[0], levels[caller], caller[1]) if caller else (turn, -1, 0)
+        written = json.dumps(members, sort_keys=True, separators=(",", ":"))
+        messages.append((order, conv_id, turn, role, len(sites), written, issues))
+    return [(conv_id, position, *rest) for position, (_, conv_id, *rest) in enumerate(sorted(messages))]
+
+
+def _present(members: dict) -> dict:
+    return {key: value for key, value in members.items() if value is not None}

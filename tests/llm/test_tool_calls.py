@@ -3,14 +3,17 @@
 import json
 import random
 from graphlib import TopologicalSorter
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import document
+from tallyhouse.llm import dependencies
 from tallyhouse.llm.tool_calls import CALLS, link_tool_calls, transcripts
 from tallyhouse.llm.tool_schemas import violations
-from tests.helpers import largest_task_share, table, values
+from tests.helpers import largest_task_share, shuffled_rows, table, values
+from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, text string, tool_calls {CALLS}, tool_call_id string"
@@ -121,19 +124,47 @@ def test_random_dependencies_are_ordered_like_a_topological_sort(spark):
     assert not any(message.issues for message in messages)
 
 
+def test_tangled_conversations_equal_a_plain_linker(spark, many_tasks):
+    chance, rows = random.Random(16), []
+    for conv_id in range(60):
+        ids = [None, *(f"c{number}" for number in range(chance.randint(2, 14)))]
+        for turn in range(chance.randint(1, 12)):
+            calls = [call(*chance.choices(ids, k=chance.choice([1, 2, 2, 3]))) for _ in range(chance.randint(1, 4))]
+            rows.append(chance.choice([asks(conv_id, turn, *calls), answers(conv_id, turn, chance.choice(ids))]))
+    found = link_tool_calls(table(spark, MESSAGES, rows + rows[::7]), TOOLS, part_messages=6).collect()
+    expected = [(*row, row[1] // 6) for row in brute_force.linked_messages(rows)]
+    assert sorted(map(tuple, found)) == expected
+    assert len({issue for row in found for issue in row.issues}) == 8
+
+
+def test_a_long_chain_takes_logarithmically_many_passes(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "store", Mock(wraps=dependencies.store))
+    chain = [call("0"), *(call(str(number + 1), str(number)) for number in range(10_000))]
+    [message] = linked(spark, [asks(1, 0, *random.Random(17).sample(chain, len(chain)))]).collect()
+    assert [own["id"] for own in json.loads(message.json)["tool_calls"]] == [own["id"] for own in chain]
+    assert message.issues == ["missing_result"] and dependencies.store.call_count <= 16
+
+
+def test_transcripts_need_no_shuffle_of_their_own(spark, many_tasks):
+    messages = link_tool_calls(table(spark, MESSAGES, [asks(1, 0, call("a")), answers(1, 1, "a")]), TOOLS)
+    assert shuffled_rows(transcripts(messages)) == shuffled_rows(messages)
+
+
 def test_every_fault_is_reported_and_no_message_lost(spark):
     cases = [
         (asks(1, 0, call("a", name="fly")), ["missing_result", "unknown_tool"]),
         (asks(2, 0, call("a", name="forecast")), ["invalid_arguments $.city: required", "missing_result"]),
         (asks(3, 0, call(None, arguments='{"cut')), ["malformed_arguments", "missing_call_id"]),
         (asks(4, 0, call("a", "b"), call("b", "a")), ["circular_dependency", "missing_result"]),
-        (asks(5, 0, call("a", "b", "nobody")), ["later_dependency", "unknown_dependency"]),
+        (asks(5, 0, call("a", "b", "nobody")), ["circular_dependency", "later_dependency", "unknown_dependency"]),
         (answers(5, 1, "a"), []),
         (answers(5, 2, "a"), ["duplicate_result"]),
-        (asks(5, 3, call("b", "a")), ["missing_result"]),
+        (asks(5, 3, call("b", "a")), ["circular_dependency", "missing_result"]),
         (asks(5, 4, call("a")), ["duplicate_call_id"]),
         (answers(6, 0, "a"), ["orphan_result"]),
         (answers(6, 1, None), ["orphan_result"]),
+        (asks(7, 0, call("a", "b")), ["later_dependency", "missing_result"]),
+        (asks(7, 1, call("b")), ["missing_result"]),
     ]
     assert values(linked(spark, [row for row, _ in cases]).select("issues")) == [issues for _, issues in cases]
 
@@ -150,7 +181,7 @@ def test_odd_rows(spark):
 
 def test_a_huge_conversation_is_spread_over_tasks_and_parts(spark, many_tasks):
     messages = spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS conv_id", "id AS turn")
-    ordered = link_tool_calls(messages.selectExpr("*", "'user' AS role", "'' AS text"), {})
+    ordered = link_tool_calls(messages.selectExpr("*", "'user' AS role", "'' AS text"), {}, part_messages=10)
     assert ordered.where("conv_id = 0 AND turn = 3 * position").count() == 3000
-    parts = transcripts(ordered, part_messages=10).where("conv_id = 0")
+    parts = transcripts(ordered).where("conv_id = 0")
     assert values(parts.select("n_messages")) == [10] * 300 and largest_task_share(parts) < 0.25
