@@ -8,7 +8,8 @@ reaches a threshold. A class is whatever links connect. Every link is verified e
    That settles a group of near copies in linear time.
 3. Where a leader's followers are not yet known to belong together, those with too many shingles of their own to be
    like any other are cleared. That settles, in linear time too, texts that merely quote the same passage.
-4. The strays that remain are compared with the other followers in tiles of bounded size, each a matrix product of
+4. Crowds of strays, as from a template, are regrouped by their rarest shingles; see ``crowds``.
+5. The strays that remain are compared with the other followers in tiles of bounded size, each a matrix product of
    their differences in a task of its own. A tile returns a spanning forest, so pairs are never listed.
 """
 
@@ -21,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.crowds import split_crowds
 from tallyhouse.llm.darts import dart_signatures
 from tallyhouse.llm.forest import EDGES, Forest
 from tallyhouse.llm.shingles import counted_shingles
@@ -130,7 +132,7 @@ def _classes(docs: DataFrame, likeness: Likeness) -> DataFrame:
     bag = per_text(likeness.bags, "array<bigint>", "text").alias("bag")
     bags = store(texts.dropDuplicates(["node"]).select("node", bag))
     ranked = lookup(members, candidates.select("node", "centrality"), ["node"], how="inner")
-    components = _components(candidates.select("node"), store(_followers(ranked, bags, likeness)), likeness)
+    components = _components(candidates.select("node"), store(_followers(ranked, bags, likeness)), bags, likeness)
 
     first = F.expr("min(struct(doc_id IS NULL AS unnamed, doc_id, digest, row)) AS first")
     copies = rows.groupBy("digest").agg(F.min("row").alias("node"), F.count("*").alias("copies"), first)
@@ -165,7 +167,7 @@ def _followers(members: DataFrame, bags: DataFrame, likeness: Likeness) -> DataF
     )
 
 
-def _components(nodes: DataFrame, followers: DataFrame, likeness: Likeness) -> DataFrame:
+def _components(nodes: DataFrame, followers: DataFrame, bags: DataFrame, likeness: Likeness) -> DataFrame:
     """Each ``node`` with its ``component``. Nodes that are like the same leader share a label, and need no more."""
     best_leader = F.expr("max(struct(centrality, leader)).leader AS label")
     labels = broadcast_if_small(followers.where("is_alike").groupBy("node").agg(best_leader))
@@ -173,9 +175,15 @@ def _components(nodes: DataFrame, followers: DataFrame, likeness: Likeness) -> D
     def labelled(rows: DataFrame) -> DataFrame:
         return lookup(rows, labels, ["node"]).withColumn("label", F.coalesce("label", "node"))
 
+    def differences(members: DataFrame) -> DataFrame:
+        both = lookup(bags.join(members, "node"), bags.toDF("family", "model"), ["family"], how="inner")
+        difference = "concat(array_except(bag, model), array_except(model, bag)) AS difference"
+        return both.selectExpr("node", "size(bag) AS size", difference)
+
     followers = labelled(followers)
     to_leaders = labelled(followers.where("is_alike").selectExpr("label AS source", "leader AS node"))
-    tiles = _tiles(_undecided(followers, likeness)).groupBy("leader", "low", "high")
+    undecided = split_crowds(_undecided(followers, likeness), bags, likeness.suffices, differences, BLOCK_TEXTS)
+    tiles = _tiles(undecided).groupBy("group", "low", "high")
     among_followers = tiles.applyInArrow(lambda tile: likeness.link_tile(tile), EDGES)
     merged = connected_components(to_leaders.selectExpr("source", "label AS target").unionByName(among_followers))
     return lookup(labelled(nodes), merged.toDF("label", "component"), ["label"]).selectExpr(
@@ -205,22 +213,23 @@ def _undecided(followers: DataFrame, likeness: Likeness) -> DataFrame:
         open_followers.join(own_shingles, ["leader", "node"], "left")
         .where(f"own IS NULL OR {likeness.suffices('size - own', 'greatest(size, least + own)')}")
         .selectExpr("leader", "node", "label", "label != main AS is_stray", "size", "concat(added, lost) AS difference")
+        .withColumnRenamed("leader", "group")
     )
 
 
 def _tiles(undecided: DataFrame) -> DataFrame:
     """Each follower once for every tile of its block. Blocks of strays come first, and meet all other blocks."""
     load = f"1 / {BLOCK_TEXTS} + size(difference) / {BLOCK_SHINGLES}"
-    layouts = undecided.groupBy("leader").agg(
+    layouts = undecided.groupBy("group").agg(
         F.expr(f"ceil(sum(IF(is_stray, {load}, 0))) AS strays"), F.expr(f"ceil(sum(IF(is_stray, 0, {load}))) AS others")
     )
     block = "IF(is_stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), others))"
     return (
-        lookup(undecided, broadcast_if_small(layouts.where("strays > 0")), ["leader"], how="inner")
+        lookup(undecided, broadcast_if_small(layouts.where("strays > 0")), ["group"], how="inner")
         .withColumn("block", F.expr(block))
         .withColumn("partner", F.expr("explode(sequence(0, strays - 1 + IF(is_stray, others, 0)))"))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select("leader", "low", "high", "block", "label", "size", "difference")
+        .select("group", "low", "high", "block", "label", "size", "difference")
     )
 
 

@@ -4,7 +4,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tallyhouse.llm import near_duplicates, queries
+from tallyhouse.llm import crowds, near_duplicates, queries
 from tallyhouse.llm.darts import dart_signatures
 from tallyhouse.llm.texts import mix
 from tests.helpers import bag
@@ -72,6 +72,48 @@ def test_huge_groups_and_shared_passages_are_settled_before_the_tiles(spark, mon
     assert sum(tiled) < len(texts) / 10
 
 
+def templated(chance: random.Random, template: list[str], edits: int) -> str:
+    """The template with some words swapped for one of a few, so that no text has shingles of its own."""
+    changed = set(chance.sample(range(len(template)), edits))
+    return " ".join(chance.choice("xyz") if place in changed else word for place, word in enumerate(template))
+
+
+@pytest.fixture
+def tile_rows(monkeypatch) -> list[tuple[int, int]]:
+    """For each search, the rows that its tiles would have without splitting crowds, and those that they have."""
+    counts = []
+
+    def counting(undecided, *rest):
+        split = crowds.split_crowds(undecided, *rest)
+        counts.append(tuple(near_duplicates._tiles(rows).count() for rows in (undecided, split)))
+        return split
+
+    monkeypatch.setattr(near_duplicates, "split_crowds", counting)
+    return counts
+
+
+def test_a_split_crowd_loses_no_link(spark, monkeypatch, tile_rows):
+    monkeypatch.setattr(crowds, "CROWD_STRAYS", 0)
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 16)
+    chance = random.Random(14)
+    template, edits = words(chance, 120), [1, *[3, 4] * 6]
+    texts = [templated(chance, template[: chance.randint(100, 120)], chance.choice(edits)) for _ in range(300)]
+    expected = expected_rows(dict(enumerate(texts)))
+    assert bag(near_duplicates.near_duplicate_classes(documents(spark, texts))) == bag(expected)
+    [(unsplit, split)] = tile_rows
+    assert split < unsplit and 50 < sum(keep for *_, keep in expected) < 280
+
+
+def test_the_work_on_a_template_grows_with_its_pages_and_not_with_their_pairs(spark, tile_rows):
+    chance = random.Random(15)
+    template = words(chance, 200)
+    texts = [templated(chance, template, 6) for _ in range(8000)]
+    for n_texts in (4000, 8000):
+        near_duplicates.near_duplicate_classes(documents(spark, texts[:n_texts]))
+    (_, half), (unsplit, whole) = tile_rows
+    assert whole < 2.4 * half and whole < unsplit
+
+
 def test_odd_rows(odd_docs):
     kept = near_duplicates.drop_near_duplicates(odd_docs)
     assert kept.columns == odd_docs.columns
