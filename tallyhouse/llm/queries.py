@@ -19,7 +19,7 @@ from tallyhouse.llm import (
 )
 from tallyhouse.llm.tables import BENCHMARK, DOCUMENTS
 from tallyhouse.llm.tokenizing import read_tokenizer
-from tallyhouse.session import spread
+from tallyhouse.session import spread, store
 from tallyhouse.sources.inputs import read_input
 
 SHARDS = 8
@@ -42,14 +42,11 @@ def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, for shards of nearly equal bytes that keep equal texts together."""
-    return sharding.shard_documents(read_input(spark, data_dir, DOCUMENTS), SHARDS).selectExpr(
-        "doc_id",
-        "size",
-        "crc32(coalesce(text, '')) AS text_crc32",
-        "'bytes' AS law",
-        "shard",
-        "slot",
-        "INT(NULL) AS grown_shard",
+    measures = [f"{sharding.TEXT_KEY} AS key", f"{sharding.TEXT_SIZE} AS size"]
+    docs = read_input(spark, data_dir, DOCUMENTS)
+    measured = store(docs.selectExpr("doc_id", *measures, "crc32(coalesce(text, '')) AS text_crc32"))
+    return sharding.shard_documents(measured, SHARDS, F.col("key"), size=F.col("size")).selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "INT(NULL) AS grown_shard"
     )
 
 

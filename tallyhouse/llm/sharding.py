@@ -22,6 +22,9 @@ from tallyhouse.operators.ordering import with_serial
 # A range is split into at most 2 ** RANGE_BITS + 1 finer ones at a time.
 RANGE_BITS = 10
 
+TEXT_KEY = "xxhash64(text)"
+TEXT_SIZE = "BIGINT(coalesce(octet_length(text), 0)) + 1"
+
 
 class Range(NamedTuple):
     """The groups with keys from ``first`` to ``last``."""
@@ -33,24 +36,29 @@ class Range(NamedTuple):
 
 
 def shard_documents(
-    docs: DataFrame, shards: int, group_key: Column | None = None, range_bits: int = RANGE_BITS
+    docs: DataFrame,
+    shards: int,
+    group_key: Column | None = None,
+    range_bits: int = RANGE_BITS,
+    size: Column | None = None,
 ) -> DataFrame:
     """Add ``size`` (the text's UTF-8 bytes plus 1), ``shard`` and ``slot``, the last two counting from 0 without gaps.
 
     ``group_key`` is an integer that orders the rows; rows with one key are never parted, and a null key comes first.
     By default it is a hash of the text, which shuffles the corpus and keeps equal texts together. Within a group,
-    slots follow ``doc_id``, and repeated rows get a slot each. A null text has size 1.
+    slots follow ``doc_id``, and repeated rows get a slot each. A null text has size 1. Given both a key and a
+    positive ``size``, rows need no text, so shards can be planned without moving any.
 
     A group that exceeds what the other shards need gets a shard to itself, and the others are balanced without it.
     A shard stays empty only if there are fewer groups than shards.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
-    key = F.xxhash64("text") if group_key is None else F.coalesce(group_key.cast("bigint"), F.lit(-(2**63)))
+    key = F.expr(TEXT_KEY) if group_key is None else F.coalesce(group_key.cast("bigint"), F.lit(-(2**63)))
     keyed = docs.select(
         F.struct(*map(sql_name, docs.columns)).alias("row"),
         key.alias("key"),
-        F.expr("BIGINT(coalesce(octet_length(text), 0)) + 1 AS size"),
+        (F.expr(TEXT_SIZE) if size is None else size.cast("bigint")).alias("size"),
     )
     ordered = with_serial(keyed, "serial", ["key", "row.doc_id"], start=0, wide=True)
 
