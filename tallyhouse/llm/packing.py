@@ -1,6 +1,6 @@
 """Packing documents into training sequences by first-fit decreasing.
 
-Documents are dealt at random into groups of a few megabytes, which is the only shuffle. One task tokenizes a group,
+Documents are dealt at random into groups of a few megabytes, which is their only shuffle. One task tokenizes a group,
 cuts the documents that exceed a sequence, and places the pieces, longest first, in the first sequence that has room.
 A tournament tree over the free room finds that sequence in logarithmic time.
 """
@@ -18,8 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyhouse.llm.encoding import TOKEN, Encoder
 from tallyhouse.llm.texts import ROW_BYTES, readable
 from tallyhouse.llm.tokenizing import PerWorker
+from tallyhouse.operators.joins import broadcast_if_small, lookup
 from tallyhouse.session import shuffle_tasks
 
+# The copies of one row are spread once they fill more than one part in so many of a group.
+HEAVY_SHARE = 4
+
 PIECES = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -62,10 +66,7 @@ def pack_documents(
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     texts = docs.select(F.col("doc_id").cast("bigint"), readable("text").alias("text"))
-    total_bytes = docs.selectExpr(f"sum(coalesce(octet_length(text), 0) + {ROW_BYTES // 8})").first()[0] or 1
-    groups = math.ceil(total_bytes / group_bytes)
-    group = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(groups)).cast("int")
-    dealt = texts.withColumn("group", group).repartitionById(min(groups, shuffle_tasks(docs.sparkSession)), "group")
+    dealt = deal_groups(texts, group_bytes, seed)
     encoder = PerWorker(docs.sparkSession, Encoder, tokenizer_json, cache_bytes)
     end = np.array([end_id], TOKEN).tobytes()
 
@@ -89,6 +90,35 @@ def pack_documents(
     return dealt.groupBy("group").applyInArrow(pack_group, from_arrow_schema(PIECES))
 
 
+def deal_groups(texts: DataFrame, group_bytes: int, seed: int = 0) -> DataFrame:
+    """``doc_id`` and ``text``, partitioned by a random ``group`` of about ``group_bytes``.
+
+    A hash of the row picks its group, so a task that is run again deals alike. A row whose copies would crowd that
+    group is counted instead, and its copies go to consecutive groups.
+    """
+    rows = texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
+    size = f"octet_length(text) + {ROW_BYTES // 8}"
+    draws = rows.groupBy("draw").agg(F.count("*").alias("copies"), F.expr(f"sum({size}) AS bytes"))
+    is_heavy = f"copies > 1 AND bytes > {group_bytes // HEAVY_SHARE}"
+    total_bytes, has_heavy = draws.selectExpr("sum(bytes)", f"any({is_heavy})").first()
+    groups = math.ceil((total_bytes or 1) / group_bytes)
+    tasks, group = min(groups, shuffle_tasks(texts.sparkSession)), f"INT(pmod(draw, {groups})) AS group"
+    if not has_heavy:
+        return rows.selectExpr("doc_id", "text", group).repartitionById(tasks, "group")
+
+    heavy = broadcast_if_small(draws.where(is_heavy).select("draw"))
+    single = lookup(rows, heavy, ["draw"], how="left_anti").selectExpr("doc_id", "text", group, "1L AS copies")
+    counted = lookup(rows, heavy, ["draw"], how="left_semi").groupBy(rows.columns).count()
+    shares = counted.withColumn("turn", F.expr(f"explode(sequence(0, least(count, {groups}) - 1))")).selectExpr(
+        "doc_id",
+        "text",
+        f"INT((pmod(draw, {groups}) + turn) % {groups}) AS group",
+        f"(count - turn + {groups - 1}) DIV {groups} AS copies",
+    )
+    dealt = single.unionByName(shares).repartitionById(tasks, "group")
+    return dealt.withColumn("copies", F.expr("explode(sequence(1, copies))")).drop("copies")
+
+
 def assemble_sequences(pieces: DataFrame, sequence_length: int, pad_id: int) -> DataFrame:
     """One row per sequence: ``sequence_id``, its padded ``ids``, and the ``lengths`` of its pieces for the mask."""
     padding = F.lit(np.array([pad_id], TOKEN).tobytes())
@@ -130,7 +160,7 @@ def _cut(doc_id: int | None, ids: bytes, sequence_length: int) -> Iterator[Piece
 
 
 def _loads(pieces: Iterable[Piece], max_bytes: int) -> Iterator[list[Piece]]:
-    """A group as one load, or as several if one row, repeated very often, has made it too large for memory."""
+    """A group as one load, or as several if very long texts have made it too large for memory."""
     load, size = [], 0
     for piece in pieces:
         load.append(piece)

@@ -149,6 +149,15 @@ def test_odd_rows_are_packed_in_many_groups_whatever_the_partitioning(odd_docs,
     assert pack_documents(no_docs, WORD_LEVEL, 512, end_id=7).collect() == []
 
 
+def test_the_copies_of_one_row_are_spread_over_all_groups(spark):
+    rows = [(0, "the same row again")] * 1001 + [(key, f"row number {key}") for key in range(1, 2000)]
+    pieces = pack_documents(documents(spark, rows), WORD_LEVEL, 64, end_id=1, group_bytes=10_000).collect()
+    check_sequences(pieces, 64)
+    assert sorted(piece.doc_id for piece in pieces) == [key for key, _ in rows]
+    by_group = bag((piece.sequence_id >> 32,) for piece in pieces if piece.doc_id == 0)
+    assert len(by_group) > 8 and max(by_group.values()) - min(by_group.values()) <= 1
+
+
 def test_sequences_are_assembled_longest_piece_first_and_padded(spark):
     packed = pack_documents(documents(spark, ["a", "b c", None]), WORD_LEVEL, 8, end_id=1)
     [[a, b, c]], [sequence] = ids_of(WORD_LEVEL, ["a b c"]), assemble_sequences(packed, 8, pad_id=9).collect()
