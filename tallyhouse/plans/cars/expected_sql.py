@@ -181,3 +181,10 @@ CHANGE_LOG = f"""
            brand, model, color, gasoline_consumption, origin, sale_date, price, discount
     FROM differences WINDOW one_row AS (PARTITION BY delivery, table_name, identity)
     QUALIFY side = 'insert' OR count(*) OVER one_row = 1"""
+
+REFRESHED_PRICES = f"""
+    WITH merged_sales AS MATERIALIZED (SELECT {_COLUMNS} FROM ({MERGED_SALES}))
+    SELECT brand, model, origin, CAST(date_trunc('month', sale_date) AS DATE) AS sale_month, discount,
+           count(*) AS n_purchases, CAST(sum(price) AS DECIMAL(28, 2)) AS total_price,
+           min(price) AS min_price, max(price) AS max_price
+    FROM ({PURCHASES.replace("car_sales_raw", "merged_sales")}) GROUP BY ALL"""

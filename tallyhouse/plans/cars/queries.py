@@ -95,6 +95,17 @@ def change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(tables.CHANGE_LOG)
 
 
+def price_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables and reports, carry the deliveries into them, and return the kept prices by model and month."""
+    warehouse = _kept_tables(spark, data_dir)
+    with warehouse.release() as release:
+        loading.write_reports(release)
+    jobs.run_delivery(spark, restore_deliveries(spark, data_dir), warehouse.root, TRIAL_NAMESPACE)
+    prices = ["n_rows AS n_purchases", "sum_price AS total_price", "min_price", "max_price"]
+    summary = loading.read_price_summary(warehouse.snapshot())
+    return summary.selectExpr("brand", "model", "origin", "sale_month", "discount", *prices)
+
+
 def buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and return the people who bought exactly once."""
     with Warehouse.trial(spark, "car-buyers").release() as release:

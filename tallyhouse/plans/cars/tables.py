@@ -139,6 +139,16 @@ LIST_PRICE_RANGE = TableSpec(
 BUYERS_BY_PREFIX = TableSpec("buyers_by_prefix", plain_fields(persons_from_usa_count="bigint"))
 REPORTS = (FUEL_COVERAGE, BRAND_YEAR_PRICE, MONTHLY_PRICE, PER_BUYER, LIST_PRICE_RANGE, BUYERS_BY_PREFIX)
 
+# What the price reports need to know of the purchases. It grows with models and months, but not with sales.
+PRICE_SUMMARY = TableSpec(
+    "price_summary",
+    [
+        *plain_fields(car_id="bigint", sale_month="date", discount="int", n_rows="bigint", n_price="bigint"),
+        *plain_fields(sum_price="decimal(28,2)", min_price=PRICE_TYPE, max_price=PRICE_TYPE),
+    ],
+    nullable_key=["car_id", "sale_month", "discount"],
+)
+
 PRICE_MODEL = TableSpec(
     "price_model", plain_fields(grouping="string", label="string", log_price="double", growth_per_day="double")
 )
