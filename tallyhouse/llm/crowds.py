@@ -38,10 +38,14 @@ def split_crowds(
     """
     sizes = undecided.groupBy("group").agg(F.count("*").alias("n_texts"), F.count_if("is_stray").alias("n_strays"))
     crowds = broadcast_if_small(sizes.where(f"n_strays > {CROWD_STRAYS}"))
-    if crowds.isEmpty():
+    crowded = lookup(undecided.select("group", "node", "label", "is_stray"), crowds, ["group"], how="left_semi")
+    # Strays that fit into one block meet each text in one tile, which costs less than ranking its shingles.
+    strays, exceed_block = crowded.where("is_stray"), (F.count_distinct("node") > block_texts).alias("is_large")
+    if not strays.agg(exceed_block).first()[0]:
         return undecided
-    crowded = lookup(undecided.select("group", "node", "label"), crowds, ["group"], how="left_semi")
     crowds = broadcast_if_small(_with_family(crowds, crowded))
+    large = lookup(strays, crowds, ["group"], how="inner").groupBy("family").agg(exceed_block).where("is_large")
+    crowds = broadcast_if_small(lookup(crowds, large, ["family"], how="left_semi"))
     members = _members(lookup(crowded, crowds, ["group"], how="inner"))
     prefixes = _prefixes(members, bags, suffices)
     groups = _distinct_groups(prefixes)
