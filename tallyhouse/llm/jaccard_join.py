@@ -8,7 +8,8 @@ divided, without losing a link, into groups that each get trees of their own:
 2. A group is dealt into blocks of bounded size. A task builds a block's signature tree, traverses it against itself,
    and returns a spanning forest. A group of several blocks is dealt twice, which connects near copies across blocks.
 3. Where such a group still falls into several components, members that share too little with all others together are
-   cleared. The trees of the remaining strays are traversed against those of all blocks.
+   cleared. More strays than fill a block are regrouped by their rarest shingles, which parts no similar pair.
+4. The trees of a group's remaining strays are traversed against those of all its blocks.
 
 So groups of near copies, and texts that share a template or a passage, take linear time. No pair is ever listed.
 """
@@ -22,6 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.crowds import split_crowds
 from tallyhouse.llm.forest import EDGES, Forest
 from tallyhouse.llm.shingles import counted_shingles
 from tallyhouse.llm.signature_tree import similar_pairs
@@ -51,6 +53,10 @@ class Similarity:
     def ratio(self) -> Fraction:
         return Fraction(str(self.threshold))
 
+    def suffices(self, intersection: str, union: str) -> str:
+        """SQL for whether two sets link, given SQL for the sizes of their intersection and their union."""
+        return f"{self.ratio.denominator}L * ({intersection}) >= {self.ratio.numerator}L * ({union})"
+
     def sets(self, texts: pa.Array) -> pa.Array:
         shingles, _, sizes = counted_shingles(texts, self.shingle_words, pc.ascii_lower)
         return as_lists(shingles.view(np.int64), sizes)
@@ -142,7 +148,8 @@ def _components(members: DataFrame, sets: DataFrame, similarity: Similarity, blo
     unsettled = _unsettled(condense(labelled.withColumn("label", F.coalesce("component", "node"))))
     if unsettled.isEmpty():
         return components
-    tiles = _tiles(_unsettled(_uncleared(unsettled, sets, similarity)), sets, block_texts)
+    undecided = _unsettled(_uncleared(unsettled, sets, similarity))
+    tiles = _tiles(_regrouped(undecided, sets, similarity, block_texts), sets, block_texts)
     merged = condense(_connect(tiles, ["group", "low", "high"], similarity))
     onward = lookup(components, merged.toDF("component", "final"), ["component"])
     moved = onward.selectExpr("node", "coalesce(final, component) AS component")
@@ -182,6 +189,18 @@ def _uncleared(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     return condense(members.join(own, ["group", "node"], "left").where(may_link))
 
 
+def _regrouped(members: DataFrame, sets: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """The members, with crowds split. Clearing leaves a template's texts together if each of its variations recurs."""
+    loads = members.select("node", "load").distinct()
+    return split_crowds(
+        members.select("group", "node", "label", "is_stray", "load"),
+        sets.withColumnRenamed("shingles", "bag"),
+        similarity.suffices,
+        lambda moved: moved.join(loads, "node"),
+        block_texts,
+    )
+
+
 def _tiles(members: DataFrame, sets: DataFrame, block_texts: int) -> DataFrame:
     """Each member once for every tile of its block. Blocks of strays come first, and meet all blocks of their group."""
     layouts = members.groupBy("group").agg(

@@ -109,6 +109,24 @@ def test_near_copies_and_templates_need_no_tiles(spark, monkeypatch):
     assert bag(sizes) == bag([(1500, 1500), (1, 1500)]) and tiled == [0]
 
 
+def test_a_template_whose_variations_recur_is_split_without_losing_a_link(spark, monkeypatch):
+    chance, tile_rows, regrouped = random.Random(5), [], jaccard_join._regrouped
+
+    def watched(members, sets, similarity, block_texts):
+        split = regrouped(members, sets, similarity, block_texts)
+        tile_rows.extend(jaccard_join._tiles(own, sets, block_texts).count() for own in (members, split))
+        return split
+
+    monkeypatch.setattr(jaccard_join, "_regrouped", watched)
+    template = list(enumerate(words(chance, 100)))
+    pages = [[f"v{chance.randrange(150)}" if k % 30 == 9 else word for k, word in template] for _ in range(800)]
+    rows = list(enumerate([*map(" ".join, pages), *(edited(chance, page, 1) for page in pages[:40])]))
+    expected = components(rows, TRIPLES)
+    assert bag(similarity_components(documents(spark, rows), TRIPLES, block_texts=32)) == bag(expected)
+    unsplit, split = tile_rows
+    assert sum(size > 1 for *_, size in expected) >= 80 and split < unsplit / 10
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     docs = odd_docs.selectExpr("*", "1 AS keys", "2 AS n_shingles", "3 AS component")
     assert bag(similarity_components(docs, TRIPLES)) == bag(components(ODD_ROWS, TRIPLES))
