@@ -27,6 +27,10 @@ PRE_TOKEN_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 BYTE_SPELLING = {byte: 256 + number for number, byte in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
 # All but plain white space and the Latin letters and signs, which every version of Unicode classes alike.
 UNUSUAL_CHARACTER = r"[^\t\n\r\x20-\x7e\xa1-\u024f]"
+# A pre-token ends here whatever surrounds it: before white space, or with a letter or digit before a stop or comma.
+SURE_END = re.compile(r"\S(?=[\t\n\r ])|[0-9A-Za-z\u4e00-\u9fa5](?=[.,。，])")
+# A long text is cut into pre-tokens about this many characters at a time.
+STRETCH_CHARACTERS = 2**16
 
 
 def with_token_count(
@@ -40,7 +44,7 @@ def with_token_count(
 
     The string of a special token counts as that one token, and a null or empty text has none. The first tier holds
     the ``table_entries`` most frequent pre-tokens of ``sample_size`` texts, the second ``cache_entries`` per worker.
-    Raises ``ValueError`` for another kind of tokenizer.
+    A long text is counted in stretches that end with a pre-token. Raises ``ValueError`` for another kind of tokenizer.
     """
     _require_byte_level(json.loads(tokenizer_json))
     frequent = frequent_lengths(sample_texts(docs, sample_size), tokenizer_json, table_entries)
@@ -57,8 +61,8 @@ def frequent_lengths(sample: DataFrame, tokenizer_json: str, entries: int) -> di
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter, seen = TokenCounter(tokenizer_json, {}, 0), Counter()
-        for text in (text.as_py() for batch in batches for text in batch.column(0)):
-            seen.update(counter.pre_tokens(text))
+        for stretch in (own for batch in batches for text in batch.column(0) for own in _stretches(text.as_py())):
+            seen.update(counter.pre_tokens(stretch))
             if len(seen) > 8 * entries:
                 seen = Counter(dict(seen.most_common(4 * entries)))
         chosen = [pre_token for pre_token, _ in seen.most_common(entries) if len(pre_token) <= MAX_CACHED_LENGTH]
@@ -85,7 +89,8 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         parts = self._added.split(text)
-        return len(parts) - 1 + sum(sum(map(self._lengths.__getitem__, self.pre_tokens(part))) for part in parts)
+        stretches = (stretch for part in parts for stretch in _stretches(part))
+        return len(parts) - 1 + sum(sum(map(self._lengths.__getitem__, self.pre_tokens(own))) for own in stretches)
 
     def pre_tokens(self, text: str) -> list[str]:
         """The tokenizer's own slower cut is used where it may know another version of Unicode than the pattern."""
@@ -103,6 +108,15 @@ class _FirstTier(dict):
         return self._second_tier[pre_token]
 
 
+def _stretches(text: str) -> Iterator[str]:
+    """Consecutive parts of a text that have the same pre-tokens apart as together."""
+    start = 0
+    while last := SURE_END.search(text, start + STRETCH_CHARACTERS - 1):
+        yield text[start : last.end()]
+        start = last.end()
+    yield text[start:]
+
+
 def _encoded_length(model: Model, pre_token: str) -> int:
     return len(model.tokenize(pre_token.encode().decode("latin-1").translate(BYTE_SPELLING)))
 

@@ -1,6 +1,7 @@
 """Token counts and packing against the tokenizer itself."""
 
 import random
+import tracemalloc
 import weakref
 import zlib
 from collections import defaultdict
@@ -10,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tallyhouse.llm import encoding, queries
+from tallyhouse.llm import encoding, queries, token_counts
 from tallyhouse.llm.encoding import TOKEN, Encoder
 from tallyhouse.llm.packing import assemble_sequences, first_fit, pack_documents
 from tallyhouse.llm.token_counts import TokenCounter, frequent_lengths, with_token_count
@@ -50,6 +51,25 @@ def test_counts_are_exact_on_random_unicode_with_a_tiny_cache():
     assert list(map(counter.count, texts)) == list(map(len, ids_of(BYTE_LEVEL, texts)))
 
 
+def test_counts_are_exact_when_a_text_is_cut_wherever_it_may_be(monkeypatch):
+    monkeypatch.setattr(token_counts, "STRETCH_CHARACTERS", 1)
+    chance, counter = random.Random(5), TokenCounter(BYTE_LEVEL, {}, cache_entries=1000)
+    texts = random_texts() + ["".join(chance.choices([*FRAGMENTS, *"山水。，,"], k=20)) for _ in range(2000)]
+    assert list(map(counter.count, texts)) == list(map(len, ids_of(BYTE_LEVEL, texts)))
+
+
+@pytest.mark.parametrize("sentence", [" Some words, and 12 more.", "山高水长，风和日丽。"])
+def test_counting_a_long_text_holds_only_a_stretch_of_pre_tokens(sentence):
+    counter, repeats = TokenCounter(BYTE_LEVEL, {}, cache_entries=1000), 2_000_000 // len(sentence)
+    text = sentence * repeats
+    tracemalloc.start()
+    try:
+        counted, (_, peak) = counter.count(text), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == repeats * len(ids_of(BYTE_LEVEL, [sentence])[0]) and peak < 8 * 2**20
+
+
 def test_a_cache_stays_bounded_and_keeps_its_oldest_entries():
     cache = Cache(len, 10)
     assert [cache[str(number)] for number in range(100)] == [1] * 10 + [2] * 90
