@@ -72,6 +72,33 @@ RATE_RECORDS = r"""
            TRY_CAST(item.value ->> '$.rate_change' AS DECIMAL(18, 6)) AS rate_change
     FROM lists, json_each(argument) AS item"""
 
+# Exact for percentages with at most twelve digits on either side of the point.
+CHANGED_RATES = r"""
+    WITH RECURSIVE lists AS MATERIALIZED (
+        SELECT DISTINCT call_id, called_at, argument FROM payroll_calls
+        WHERE kind = 'update_rates' AND CASE WHEN json_valid(argument) THEN json_type(argument) = 'ARRAY' END),
+    items AS (
+        SELECT call_id, called_at, CAST(item.key AS INTEGER) AS element_no, item.type = 'OBJECT' AS is_object,
+               lower(item.value ->> '$.employee_id') AS employee_id, item.value ->> '$.rate_change' AS points
+        FROM lists, json_each(argument) AS item),
+    accepted AS MATERIALIZED (
+        FROM items QUALIFY bool_and(
+            is_object
+            AND regexp_full_match(employee_id, '[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}') IS NOT FALSE
+            AND regexp_full_match(points, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') IS NOT FALSE
+        ) OVER (PARTITION BY call_id)),
+    steps AS MATERIALIZED (
+        SELECT employee_id AS id, (100 + CAST(points AS DECIMAL(24, 12))) * 0.01 AS factor,
+               row_number() OVER (PARTITION BY employee_id ORDER BY called_at, call_id, element_no) - 1 AS n_updates
+        FROM accepted),
+    folded AS (
+        SELECT id, rate AS old_rate, rate AS new_rate, CAST(0 AS BIGINT) AS n_updates FROM employees
+        UNION ALL
+        SELECT id, old_rate, IF(new_rate * factor < 500, 500, TRY_CAST(round(new_rate * factor) AS INTEGER)),
+               n_updates + 1
+        FROM folded JOIN steps USING (id, n_updates))
+    FROM folded QUALIFY n_updates = max(n_updates) OVER (PARTITION BY id)"""
+
 ENTRY_OUTCOMES = """
     SELECT entry_id, employee_id, project_id, work_date, work_hours,
            CASE WHEN is_active = false THEN 'Project closed'

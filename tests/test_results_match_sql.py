@@ -52,6 +52,7 @@ EXACT = [
     (cafes.district_extremes, cafes_sql.DISTRICT_EXTREMES),
     (cafes.district_bills, cafes_sql.DISTRICT_BILLS),
     (payroll.month_end, payroll_sql.PAYSLIPS),
+    (payroll.rate_changes, payroll_sql.CHANGED_RATES),
     (payroll.indexation, payroll_sql.INDEXATION),
     (payroll.employee_upsert, payroll_sql.EMPLOYEE_UPSERT),
     (payroll.log_work, payroll_sql.ENTRY_OUTCOMES),
