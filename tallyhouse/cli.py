@@ -84,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
     payday.add_argument("--since", type=_month, help="also pay what is left over from this month on, as YYYY-MM")
     for job in (month, payday):
         job.add_argument("--month", required=True, type=_month, help="the month to pay, as YYYY-MM")
+    command("payroll-restate", "put late changes and calls in order and issue back pay", _restate, payroll.NAMESPACE)
     job = command("stream", "follow a feed from where the last run stopped", _stream)
     job.add_argument("name", choices=STREAMS)
     job.add_argument("--every", help="keep running at this interval, such as '1 minute'; default: catch up and stop")
@@ -128,6 +129,11 @@ def _payday(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return _total_pay(payslips.where(payslips.month_start == options.month))
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    owed = payroll.run_restatement(spark, options.input, options.output, options.namespace)
+    return control_totals({"pay_adjustments": owed}, {"pay_adjustments": "amount"}, scale=2)
+
+
 def _total_pay(payslips: DataFrame) -> DataFrame:
     return control_totals({"payslips": payslips}, {"payslips": "salary"}, scale=2)
 

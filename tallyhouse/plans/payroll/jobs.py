@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import broadcast_if_small, lookup
-from tallyhouse.operators.updates import split_refused, union_all
-from tallyhouse.plans.payroll import rates, salaries, sql_reports, staff, tables, timesheets
+from tallyhouse.operators.key_set import KeySet
+from tallyhouse.operators.updates import replace_by_key, split_refused, union_all
+from tallyhouse.plans.payroll import back_pay, rates, salaries, sql_reports, staff, tables, timesheets
 from tallyhouse.plans.payroll.calls import CLOSE_PROJECT, INDEX_RATES, UPDATE_RATES, judge_rate_calls, of_kind
 from tallyhouse.plans.payroll.feeds import Feeds
 from tallyhouse.plans.totals import control_totals
@@ -82,20 +83,36 @@ def run_payday(
     month: date,
     since: date | None = None,
     namespace: str = NAMESPACE,
+    feeds: Feeds | None = None,
 ) -> DataFrame:
     """Apply all that is timed up to the end of a month, pay that month, and return the payslips of all months.
 
     The payment covers the unpaid hours from ``since``, by default the month's first day, so it can include what
     earlier months left over. A month is paid once; running it again only applies what has arrived in the meantime.
+    The messages come from ``feeds``, by default those of the input folder.
     """
     begin, end = _month_of(month)
     with _kept_tables(spark, input_folder, output_folder, namespace) as release:
-        apply_feeds(release, Feeds.read(spark, input_folder).until(end))
+        apply_feeds(release, (feeds or Feeds.read(spark, input_folder)).until(end))
         if not release.has_run(_payment_name(begin)):
             _pay(release, since or begin, end)
     return release.read(tables.PAYSLIPS)
 
 
+def run_restatement(
+    spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE
+) -> DataFrame:
+    """Put all staff changes and rate calls in their rightful order, also after a payday; return all back pay so far.
+
+    Staff and rate history become what a replay gives, and each payslip at a wrong rate gets an adjustment. Only rows
+    that differ are written, and the timesheet is not read. The input folder must still hold the whole feeds.
+    """
+    feeds = Feeds.read(spark, input_folder)
+    with _kept_tables(spark, input_folder, output_folder, namespace) as release:
+        restate_rates(release, read_input(spark, input_folder, tables.EMPLOYEES), feeds.calls, feeds.changes)
+    return release.read(tables.PAY_ADJUSTMENTS)
+
+
 def run_opening(spark: SparkSession, input_folder: str, output_folder: str, namespace: str = NAMESPACE) -> Snapshot:
     """Only start the kept tables from the input tables, and offer them to SQL users."""
     with _kept_tables(spark, input_folder, output_folder, namespace) as release:
@@ -141,8 +158,7 @@ def seed_history(release: Release, employees: DataFrame) -> None:
 
 def record_changes(release: Release, changes: DataFrame) -> None:
     """Append a history row for each staff change that has none yet."""
-    new = release.unseen(changes, "change_id", tables.RATE_HISTORY)
-    release.append(tables.RATE_HISTORY, staff.update_history(rates.staff_steps(new)))
+    release.append(tables.RATE_HISTORY, _unrecorded(release, changes))
 
 
 def upsert_staff(release: Release, changes: DataFrame) -> None:
@@ -197,6 +213,35 @@ def replay_rates(
     release.append(tables.RATE_HISTORY, staff.update_history(unrecorded))
 
 
+def restate_rates(release: Release, opening: DataFrame, calls: DataFrame, changes: DataFrame) -> None:
+    """Replay all rate calls and staff changes from the ``opening`` staff, and correct what is stored otherwise.
+
+    All employees are replayed, as one late change can move the mean of a later indexation and so anyone's rate.
+    Raises ``ValueError`` if the history holds an update that is in neither feed.
+    """
+    if lost := staff.unexplained_history(release.read(tables.RATE_HISTORY), calls, changes).first():
+        raise ValueError(f"Restating would undo rate updates that the feeds do not hold, such as {lost.asDict()}")
+    judged = materialize(judge_rate_calls(of_kind(calls, UPDATE_RATES, INDEX_RATES).distinct()))
+    new_calls = release.unseen(judged.drop("changes"), "call_id", tables.APPLIED_CALLS, tables.REJECTED_CALLS)
+    for spec, rows in zip((tables.APPLIED_CALLS, tables.REJECTED_CALLS), split_refused(new_calls)):
+        _append_if_any(release, spec, rows)
+    _append_if_any(release, tables.APPLIED_CHANGES, release.unseen(changes, "change_id", tables.APPLIED_CHANGES))
+    _append_if_any(release, tables.RATE_HISTORY, _unrecorded(release, changes))
+
+    (accepted, _), changes = split_refused(judged), changes.distinct()
+    steps = union_all([rates.call_steps(accepted), rates.staff_steps(changes)])
+    final_rates, updates = rates.replay(opening, steps, rates.indexations(accepted))
+    month_rates = back_pay.month_end_rates(opening, updates)
+    owed = back_pay.adjustments(release.read(tables.PAYSLIPS), release.read(tables.PAY_ADJUSTMENTS), month_rates)
+    _append_if_any(release, tables.PAY_ADJUSTMENTS, owed.withColumn("release_no", F.lit(release.number)))
+
+    updated = staff.updated_rows(opening, changes, final_rates, updates)
+    release.sync(tables.EMPLOYEES, replace_by_key(opening, updated, ["id"]))
+    # A staff change names its own rate, so only the history rows of calls depend on the order.
+    by_calls = staff.update_history(updates.where("call_id IS NOT NULL"))
+    release.sync(tables.RATE_HISTORY, by_calls, KeySet(accepted.select("call_id")))
+
+
 def log_work(release: Release, entries: DataFrame, closings: DataFrame | None = None) -> None:
     """Append new entries to the timesheet, or to the quarantine if they are refused."""
     new = release.unseen(entries, "entry_id", tables.WORK_LOGS, tables.REJECTED_ENTRIES)
@@ -266,6 +311,17 @@ def _kept_tables(
     sql_reports.offer(release)
 
 
+def _unrecorded(snapshot: Snapshot, changes: DataFrame) -> DataFrame:
+    """The history rows of the staff changes that have none yet."""
+    return staff.update_history(rates.staff_steps(snapshot.unseen(changes, "change_id", tables.RATE_HISTORY)))
+
+
+def _append_if_any(release: Release, spec: TableSpec, rows: DataFrame) -> None:
+    """Even an append of no rows may merge a table's small folders, and so publish a release."""
+    if not (stored := materialize(rows)).isEmpty():
+        release.append(spec, stored)
+
+
 def _control_totals(snapshot: Snapshot) -> DataFrame:
     return control_totals({spec.name: snapshot.read(spec) for spec in REPLAY_OUTPUTS}, CONTROL_COLUMNS, scale=0)
 

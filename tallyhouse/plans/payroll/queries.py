@@ -67,6 +67,13 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(states).select("run_no", "id", "name", "rate", "n_history", "total_hours").fillna(0, "total_hours")
 
 
+def back_pay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay from the punctual messages, put the late ones in their rightful place, and return what each payslip lacks."""
+    folder, (punctual, _) = new_run_folder(spark, "payroll-back-pay"), Feeds.read(spark, data_dir).split_late()
+    jobs.run_payday(spark, data_dir, folder, PAYROLL_MONTH, PAY_PERIOD[0], TRIAL_NAMESPACE, punctual)
+    return jobs.run_restatement(spark, data_dir, folder, TRIAL_NAMESPACE).drop("release_no")
+
+
 def rate_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the calls with percentage changes in order, and return each employee's old and new rate."""
     with _open(spark, data_dir, tables.EMPLOYEES) as release:

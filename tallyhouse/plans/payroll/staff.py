@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.ids import stable_uuid
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.updates import compare_by_key, union_all, with_outdated
 from tallyhouse.plans.payroll.tables import VERSION_FIELDS
@@ -75,6 +76,14 @@ def update_history(updates: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_history(history: DataFrame, calls: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history rows that are no opening rate, and come from none of the ``calls`` and ``changes``."""
+    updates = history.where(f"coalesce(call_id, change_id) IS NOT NULL OR from_date != DATE '{HISTORY_START}'")
+    for feed, number in ((calls, "call_id"), (changes, "change_id")):
+        updates = lookup(updates, feed.select(number).distinct(), [number], how="left_anti")
+    return updates
+
+
 def rate_periods(employees: DataFrame, changes: DataFrame) -> DataFrame:
     """Each employee's rates as periods without gaps or overlaps; ``valid_to`` is null for the last.
 

@@ -65,6 +65,19 @@ PAYSLIPS = TableSpec(
         salary="decimal(18,2)",
     ),
 )
+PAY_ADJUSTMENTS = TableSpec(
+    "pay_adjustments",
+    plain_fields(
+        release_no="int",
+        month_start="date",
+        employee_id="string",
+        required_review="boolean",
+        worked_hours="bigint",
+        old_rate="int",
+        rate="int",
+        amount="decimal(19,2)",
+    ),
+)
 REVIEW_WARNINGS = TableSpec(
     "review_warnings", plain_fields(month_start="date", employee_id="string", worked_hours="bigint", warning="string")
 )
