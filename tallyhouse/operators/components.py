@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import is_small, lookup
-from tallyhouse.session import materialize, narrowed
+from tallyhouse.session import materialize, narrowed, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,7 +15,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmic number of passes, and no task ever holds a whole component.
     """
     moves, offers = [], []
-    edges = materialize(_links(edges))
+    # Files have a measured size. A checkpoint would hand on Spark's estimate, whose digits the joins of each pass
+    # triple until they fill the memory of the process that plans them.
+    edges = store(_links(edges))
     while n_edges := edges.count():
         edges = narrowed(edges, n_edges)
         moves.append(materialize(narrowed(_moves(edges, seed=len(moves)), 2 * n_edges)))
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         for end in ("source", "target"):
             moved = offers[-1](moves[-1].toDF(end, "component"))
             edges = lookup(edges, moved, [end], how="inner").drop(end).withColumnRenamed("component", end)
-        edges = materialize(narrowed(_links(edges), n_edges))
+        edges = store(narrowed(_links(edges), n_edges))
 
     # Composed from the last pass backwards, so that the large early tables are each joined only once.
     components = later = edges.toDF("node", "component").limit(0)

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -231,3 +232,11 @@ def test_changes_replace_whole_rows_including_nulls(spark):
     merged = [(1, "a", "kept"), (2, None, "updated"), (3, None, "unchanged"), (4, None, "inserted")]
     assert bag(merge_by_key(rows, changes, ["id"])) == bag(merged)
     assert bag(replace_by_key(rows, changes, ["id"])) == bag(row[:2] for row in merged)
+
+
+def test_size_estimates_do_not_compound_over_the_passes_of_a_contraction(spark, capsys):
+    components = connected_components(spark.range(200).selectExpr("id AS source", "id + 1 AS target"))
+    components.explain("cost")
+    digits = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert max(int(number or 0) for number in digits) < 100
+    assert values(components.groupBy("component").count().select("count")) == [201]
