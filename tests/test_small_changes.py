@@ -130,3 +130,37 @@ def test_bucketed_tables_join_without_a_shuffle(spark, warehouse, set_conf):
     joined = release.join(members, clubs)
     assert bag(joined) == bag(release.read(members).join(release.read(clubs), "club"))
     assert re.search("SortMergeJoin|ShuffledHashJoin", final_plan(joined)) and shuffled_rows(joined) < 10
+
+
+def test_inserted_rows_cost_readers_neither_a_broadcast_nor_a_shuffle(spark, warehouse):
+    warehouse.publish(league(spark))
+    with warehouse.release(patch=True) as release:
+        release.sync(MEMBERS, spark.range(30_000).selectExpr("id", "id % 4999 AS club"))
+    assert release.read(MEMBERS).count() == 30_000 and "Exchange" not in final_plan(release.read(MEMBERS))
+
+
+def test_a_row_that_moves_into_a_scope_replaces_its_stored_version(spark, warehouse):
+    warehouse.publish(league(spark))
+    with warehouse.release() as release:
+        release.sync(MEMBERS, table(spark, MEMBERS, [(3, 4999)]), KeySet(table(spark, "club bigint", [(4999,)])))
+    assert bag(release.read(MEMBERS).where("id = 3")) == bag([(3, 4999)])
+
+
+def test_a_deleted_row_stays_hidden_when_its_return_is_merged_in(spark, warehouse):
+    versions = [{"a": 1}, {}, {"a": 2}, {"a": 2, "b": 1}, {"a": 2, "c": 1}, {"a": 2, "d": 1}]
+    for version in versions:
+        with warehouse.release(patch=True) as release:
+            release.sync(TALLIES, table(spark, TALLIES, version.items()))
+    expose(release, "returns", [TALLIES])
+    assert len(release.patches(TALLIES)) == 2
+    assert bag(release.read(TALLIES)) == bag(spark.table("returns.tallies")) == bag(versions[-1].items())
+
+
+def test_short_keys_are_not_broadcast_once_their_hash_table_is_large(spark, warehouse, many_tasks):
+    many = spark.range(500_000)
+    assert "SortMergeJoin" in final_plan(KeySet(many).filter(spark.range(10)))
+    warehouse.publish(league(spark))
+    with warehouse.release(patch=True) as release:
+        release.upsert(MEMBERS, many.selectExpr("id", "1 AS club"))
+    assert not release.can_broadcast(*release.patches(MEMBERS))
+    assert release.read(MEMBERS).groupBy("club").count().collect() == [(1, 500_000)]
