@@ -54,12 +54,22 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def shuffled_rows(rows: DataFrame) -> int:
     """How many rows a query writes to all its shuffles."""
+    return _metric_total(rows, "shuffleRecordsWritten")
+
+
+def broadcast_rows(rows: DataFrame) -> int:
+    """How many rows a query collects for all its broadcasts."""
+    return _metric_total(rows, "numOutputRows", "BroadcastExchange")
+
+
+def _metric_total(rows: DataFrame, name: str, node_prefix: str = "") -> int:
+    """The sum of one metric over the nodes of a query's plan."""
 
     def below(node) -> int:
         if node.nodeName().endswith("QueryStage"):
             return below(node.plan())
-        children, metric = node.children(), node.metrics().get("shuffleRecordsWritten")
-        own = metric.get().value() if metric.isDefined() else 0
+        children, metric = node.children(), node.metrics().get(name)
+        own = metric.get().value() if metric.isDefined() and node.nodeName().startswith(node_prefix) else 0
         return own + sum(below(children.apply(number)) for number in range(children.size()))
 
     # A query that has run before would skip its shuffles.

@@ -13,7 +13,7 @@ from tallyhouse.operators.updates import changed_rows
 from tallyhouse.sources.catalog import expose
 from tallyhouse.sources.layout import BUCKET_NAMESPACE
 from tallyhouse.sources.spec import Field, TableSpec, plain_fields
-from tests.helpers import bag, final_plan, shuffled_rows, table
+from tests.helpers import bag, broadcast_rows, final_plan, shuffled_rows, table
 
 CLUBS = TableSpec("clubs", plain_fields(club="bigint", name="string"), primary_key=["club"], unique=[["name"]])
 MEMBERS = TableSpec(
@@ -164,3 +164,17 @@ def test_short_keys_are_not_broadcast_once_their_hash_table_is_large(spark, ware
         release.upsert(MEMBERS, many.selectExpr("id", "1 AS club"))
     assert not release.can_broadcast(*release.patches(MEMBERS))
     assert release.read(MEMBERS).groupBy("club").count().collect() == [(1, 500_000)]
+
+
+@pytest.mark.parametrize("n_keys", [1_000_000, 2_500_000])
+def test_what_a_key_set_broadcasts_does_not_grow_with_its_keys(spark, many_tasks, n_keys):
+    picked = KeySet(spark.range(0, 2 * n_keys, 2)).filter(spark.range(1000))
+    assert broadcast_rows(picked) < 200_000 and bag(picked) == bag(spark.range(0, 1000, 2))
+
+
+def test_a_check_of_more_new_rows_than_can_be_broadcast_is_exact(spark, warehouse):
+    warehouse.publish(league(spark))
+    with pytest.raises(ConstraintError) as refusal, warehouse.release(patch=True) as release:
+        release.append(MEMBERS, spark.range(19_999, 300_000).selectExpr("id", "IF(id = 25000, -1, id % 50) AS club"))
+        release.check(CLUBS, MEMBERS)
+    assert refusal.value.violations == {("members", "unique id"): 2, ("members", "foreign key club"): 1}
