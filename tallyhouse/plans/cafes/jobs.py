@@ -67,11 +67,12 @@ def deliver(warehouse: Warehouse, reports: DataFrame, raw_menus: DataFrame, name
     has changed. Only the rows that differ are written and checked, so the same reports again write nothing.
 
     The dimensions and tenures follow from a few decisive reports. The history is searched only for the days that the
-    new reports name, and for the names that gain or lose a restaurant.
+    new reports name, and for the names that gain or lose a restaurant. Reports and bills are stored venue by
+    venue: what they repeat then compresses, and is summed up before a shuffle, however many venues there are.
     """
     with warehouse.release(patch=True) as release:
         is_first = not release.has(tables.RECEIVED_REPORTS)
-        unseen = release.unseen(reports, "report_id", tables.RECEIVED_REPORTS)
+        unseen = release.unseen(reports, "report_id", tables.RECEIVED_REPORTS, order=normalize.DAY)
         new = release.append(tables.RECEIVED_REPORTS, unseen).result()
         decisive = materialize(normalize.decisive_reports(release.read(tables.DECISIVE_REPORTS).unionByName(new)))
         side_by_side(
@@ -139,7 +140,7 @@ def load_bills(release: Release, reports: DataFrame, days: KeySet | None = None)
     daily = normalize.for_each_restaurant(normalize.bills(reports), restaurants)
     side_by_side(
         release.spark,
-        lambda: release.sync(tables.DAILY_BILLS, daily, scope),
+        lambda: release.sync(tables.DAILY_BILLS, daily.sortWithinPartitions(tables.DAILY_BILLS.key), scope),
         lambda: release.sync(tables.REJECTED_REPORTS, normalize.rejected_reports(reports, restaurants), days),
     )
 

@@ -11,15 +11,16 @@ from tallyhouse.functions import json_values
 from tallyhouse.functions.geodesy import point
 from tallyhouse.functions.ids import stable_uuid
 from tallyhouse.functions.sql import all_present
-from tallyhouse.operators.joins import broadcast_if_small, join_many, lookup
+from tallyhouse.operators.joins import join_many, lookup
 from tallyhouse.operators.key_set import KeySet
 from tallyhouse.operators.ranking import first_per_group
 from tallyhouse.operators.updates import first_reason, passes_all, union_all
 from tallyhouse.plans.cafes.tables import CAFE_TYPES, MANAGER_LENGTH, PHONE_LENGTH
-from tallyhouse.session import spread
+from tallyhouse.session import materialize, spread
 
 SITE = ["cafe_name", "cafe_type", "longitude", "latitude"]
 CONTACT = ["manager", "manager_phone"]
+DAY = ["cafe_name", "report_date"]
 
 # Why a row cannot be used, first reason first.
 PLACE_FAULTS = {
@@ -136,27 +137,38 @@ def for_each_restaurant(rows: DataFrame, known_restaurants: DataFrame) -> DataFr
 
 
 def rejected_reports(reports: DataFrame, venues: DataFrame) -> DataFrame:
-    """The reports that give none of the ``venues`` a bill, each once, with the reason."""
-    day = ["cafe_name", "report_date"]
+    """The reports that give none of the ``venues`` a bill, each once, with the reason.
+
+    Unknown names and corrected days are found from their keys alone, so that accepted reports need not be moved whole.
+    """
+    usable, names = reports.where(passes_all(BILL_FAULTS)), _names(venues)
+    unknown = KeySet(lookup(_names(usable), names, ["cafe_name"], how="left_anti")).filter(usable)
     ends = F.min("report_id").alias("first_id"), F.max("report_id").alias("last_id")
-    corrected = reports.where(passes_all(BILL_FAULTS)).groupBy(day).agg(*ends).where("first_id < last_id")
-    names = _names(venues).withColumn("is_known", F.lit(True))
-    reason = first_reason({**BILL_FAULTS, "no restaurant": "is_known IS NULL", "superseded": "report_id < last_id"})
-    judged = lookup(lookup(reports, names, ["cafe_name"]), broadcast_if_small(corrected), day)
-    return judged.select(*reports.columns, reason.alias("reason")).where("reason IS NOT NULL").distinct()
+    corrected = usable.groupBy(DAY).agg(*ends).where("first_id < last_id")
+    corrected = materialize(lookup(corrected, names, ["cafe_name"], how="inner"))
+    suspects = KeySet(corrected.select(DAY)).narrow(usable)
+    superseded = lookup(suspects, corrected, DAY, how="left_semi", also="report_id < last_id")
+    judged = [
+        reports.withColumn("reason", first_reason(BILL_FAULTS)).where("reason IS NOT NULL"),
+        unknown.withColumn("reason", F.lit("no restaurant")),
+        superseded.withColumn("reason", F.lit("superseded")),
+    ]
+    return union_all(judged).distinct()
 
 
 def decisive_reports(reports: DataFrame) -> DataFrame:
     """A few reports that give the same places, managers and tenures as all of them, also together with later ones.
 
-    They are the first of each place and of each manager and phone, and those with the first and the last day of each
-    name and manager.
+    Of the reports that agree in place, manager and phone, they are the first, and those with the first and last day.
     """
-    dated, moment = reports.where("report_date IS NOT NULL"), F.struct("report_date", "report_id")
-    spans = dated.groupBy("cafe_name", "manager").agg(F.array(F.min(moment), F.max(moment)).alias("ends"))
-    firsts = (reports.groupBy(key).agg(F.min("report_id").alias("report_id")) for key in (SITE, CONTACT))
-    ids = union_all([spans.select(F.inline("ends")), *firsts]).select("report_id")
-    return KeySet(ids).filter(reports)
+    key = [*SITE, *CONTACT]
+    details = [column for column in reports.columns if column not in key]
+    # One number, since Spark would sort all reports for the extremes of a struct. The id only breaks a day's ties.
+    timed = reports.withColumn("moment", F.unix_date("report_date") * 2**32 + F.pmod("report_id", 2**32))
+    picks = (F.min_by, "report_id"), (F.min_by, "moment"), (F.max_by, "moment")
+    ends = [F.struct([pick(column, order).alias(column) for column in details]) for pick, order in picks]
+    picked = timed.groupBy(key).agg(F.array_distinct(F.array(ends)).alias("ends")).select(*key, F.inline("ends"))
+    return picked.where("report_id IS NOT NULL").select(reports.columns)
 
 
 def _names(rows: DataFrame) -> DataFrame:

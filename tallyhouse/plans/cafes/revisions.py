@@ -21,7 +21,9 @@ def revised_rows(before: Snapshot, after: Snapshot) -> DataFrame:
 
     def revised(spec: TableSpec, *values: str) -> DataFrame:
         row = f"struct({', '.join([*spec.key, *values])})"
-        both = after.read(spec).join(before.read(spec).selectExpr(*spec.key, f"{row} AS old"), spec.key, "left")
+        untouched, old, new = after.split_since(before, spec)
+        compared = new.join(old.selectExpr(*spec.key, f"{row} AS old"), spec.key, "left")
+        both = compared.unionByName(untouched.withColumn("old", F.expr(row)))
         status = first_reason({"added": "old IS NULL", "same": f"old = {row}", "changed": "true"})
         old_uuid = F.col("old")[spec.key[0]] if len(spec.key) == 1 else F.lit(None).cast("string")
         labelled = both.withColumns({"table_name": F.lit(spec.name), "status": status, "old_uuid": old_uuid})

@@ -1,13 +1,13 @@
 """Deliveries to the kept restaurant tables against loading everything afresh. All managers and phones are made up."""
 
 import random
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from tallyhouse.cli import main
-from tallyhouse.plans.cafes import expected_sql, jobs, queries, tables
+from tallyhouse.plans.cafes import expected_sql, jobs, normalize, queries, revisions, tables
 from tallyhouse.sources.inputs import CAFE_MENUS, CAFE_SALES_RAW
 from tallyhouse.sources.warehouse import Warehouse
-from tests.helpers import bag, deliver, rows_written, table
+from tests.helpers import bag, deliver, rows_written, shuffled_rows, table
 
 
 def random_report(chance: random.Random, report_id: int) -> tuple:
@@ -23,6 +23,10 @@ def random_report(chance: random.Random, report_id: int) -> tuple:
     return report_id, datetime(2024, 2, 1), *map(chance.choice, columns), 0.0
 
 
+def daily_report(report_id: int, name: str, day: int, bill: int = 10) -> tuple:
+    return report_id, datetime(2024, 2, 1), date(2020, 1, 1) + timedelta(day), name, "bar", bill, "Ann", "1", 0.0, 0.0
+
+
 def test_deliveries_equal_a_fresh_load(spark, warehouse, tmp_path):
     chance = random.Random(3)
     reports = [random_report(chance, number) for number in range(300)]
@@ -60,3 +64,26 @@ def test_the_refreshed_sample_matches_sql_and_keeps_its_uuids(spark, data_dir, d
     for row in rows:
         own = {"restaurants": row.restaurant_uuid, "managers": row.manager_uuid}.get(row.table_name)
         assert row.old_uuid == (None if row.status == "added" else own)
+
+
+def test_accepted_reports_are_not_shuffled_to_find_the_rejected(spark, many_tasks):
+    later = [daily_report(1000, "A", 5), daily_report(1001, "B", 5), daily_report(1002, "A", 6, bill=-1)]
+    reports = table(spark, CAFE_SALES_RAW, [daily_report(n, "A", n) for n in range(1000)] + later * 2)
+    rejected = normalize.rejected_reports(reports, table(spark, "cafe_name string", [("A",)]))
+    reasons = [(5, "superseded"), (1001, "no restaurant"), (1002, "negative bill")]
+    assert bag(rejected.select("report_id", "reason")) == bag(reasons) and shuffled_rows(rejected) < 20
+
+
+def test_only_the_rows_that_a_delivery_wrote_are_compared(spark, warehouse, many_tasks):
+    first = [daily_report(n, "AB"[n % 2], n // 2) for n in range(1000)]
+    later = [daily_report(1000, "A", 5, bill=20), daily_report(1001, "B", 500)]
+    menus = table(spark, CAFE_MENUS, [("A", "{}"), ("B", "{}")])
+    before, after = (jobs.deliver(warehouse, table(spark, CAFE_SALES_RAW, rows), menus) for rows in (first, later))
+    revised = revisions.revised_rows(before, after)
+    statuses = revised.where("table_name = 'daily_bills'").groupBy("status").count()
+    assert dict(statuses.collect()) == {"same": 999, "changed": 1, "added": 1}
+    assert shuffled_rows(revised) < 1100
+
+    with warehouse.release() as compacted:
+        compacted.compact(tables.DAILY_BILLS)
+    assert bag(revisions.revised_rows(before, compacted)) == bag(revised)
